@@ -1,0 +1,68 @@
+"""Upserts into a `FolderTable` that write only the keys a batch touches.
+
+Rewriting a large table for every small batch would cost more than all other work together. A
+merge therefore stores the new rows of the touched keys as a segment of their own, and reading
+takes each key from its newest segment. After `max_changes` such segments, the next merge writes
+the whole table once.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tablewash.operators.joins import join_balanced
+from tablewash.sinks.folder_table import SEGMENT, FolderTable
+from tablewash.storage import checkpoint
+
+
+class KeyedTable:
+    """A table whose rows are replaced key by key. A key may have several rows; null is a key."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+        self.folder = FolderTable(spark, path)
+        self._keys = list(keys)
+        self._max_changes = max_changes
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(SEGMENT)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", SEGMENT)
+
+    def _sharing_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = others.select(*self._keys).distinct()
+        return join_balanced(rows, keys, self._keys, how, match_nulls=True)
+
+    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return self._sharing_keys(rows, changed, "left_anti").unionByName(changed)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        segments = self.folder.segments()
+        base = self.folder.read_segments(segments[:1]).drop(SEGMENT)
+        if len(segments) == 1:
+            return base
+        return self._overlay(base, self._newest(self.folder.read_segments(segments[1:])))
+
+    def put(self, changed: DataFrame, label: str = "") -> None:
+        """Replace the rows of the keys in `changed`, or insert them. A stored label is skipped."""
+        if len(self.folder.segments()) <= self._max_changes:
+            self.folder.append(changed, label)
+        elif label not in self.folder.labels():
+            self.folder.replace(self._overlay(self.read(), checkpoint(changed)), label)
+
+    def merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = ""
+    ) -> None:
+        """Combine a batch with the stored rows of its keys, and store the outcome.
+
+        `combine` reduces any rows of the table's shape to the rows that should be stored. It is
+        applied to the batch first, so a hot key is small before it meets the table.
+        """
+        if label in self.folder.labels():
+            return
+        changed, segments = combine(batch), self.folder.segments()
+        if segments:
+            changed = checkpoint(changed)
+            stored = self._sharing_keys(self.folder.read_segments(segments), changed, "left_semi")
+            changed = combine(self._newest(stored).unionByName(changed))
+        self.put(changed, label)

@@ -1,0 +1,145 @@
+"""Metadata and ratings in CSV files.
+
+The `read_` functions are for well-formed files with one common header. They use Spark's CSV
+reader, take files of any size and fail on the first bad row.
+
+The `scan_` functions are for deliveries in which each file has its own header and any may be
+broken. Spark's reader matches columns by position and reads on past an unclosed quote, so these
+cut the text with expressions instead, and set aside what does not fit.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewash.functions.conversions import to_decimal, to_integer
+from tablewash.operators.columns import column, compute_once, require_columns
+from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
+from tablewash.sources.files import Scan, to_scan, unfold_entries, without_byte_order_mark
+
+# Texts that exporters write for a missing value.
+NULL_MARKERS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
+
+# The header of a ratings file, in the order of RATING_COLUMNS, and how each field is read.
+RATING_HEADER = {
+    "userId": to_integer,
+    "movieId": to_integer,
+    "rating": to_decimal,
+    "timestamp": to_integer,
+}
+_RATING_FILE_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
+
+# A quote opens a field only at its start. Possessive quantifiers keep matching linear and off the
+# stack however long a field is.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:{_QUOTED}|(?!")){_PLAIN}'
+_ROW = rf"{_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FILE = rf"\A{_ROW}(?:\r?\n{_ROW})*+\z"
+_NEXT_ROW = rf"\G(?:\r?\n)*+(?!\z)({_ROW})"
+_NEXT_FIELD = rf"\G({_FIELD}),"
+
+
+def read_metadata_csv(
+    spark: SparkSession, path: str, null_markers: Sequence[str] = ()
+) -> DataFrame:
+    """Metadata files as text columns, after a `row_no` that sorts by file name, then by row."""
+    rows = spark.read.csv(
+        path, header=True, multiLine=True, escape='"', enforceSchema=False, recursiveFileLookup=True
+    )
+    require_columns(rows, METADATA_COLUMNS)
+    row_no = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("row"))
+    rows = rows.select(row_no.alias("row_no"), *METADATA_COLUMNS)
+    return rows.replace(list(null_markers), None) if null_markers else rows
+
+
+def read_ratings_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Rating files with their declared schema. Large files are split across tasks."""
+    rows = spark.read.csv(
+        path,
+        schema=_RATING_FILE_SCHEMA,
+        header=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        recursiveFileLookup=True,
+    )
+    return rows.toDF(*RATING_COLUMNS)
+
+
+def _unless_missing(field: Column) -> Column:
+    return F.when(~field.isin("", *NULL_MARKERS), field)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _quoted_fields(row: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.transform(fields, _unquote)
+
+
+def _places(header: Column, names: Sequence[str]) -> Column:
+    """The zero-based place of each name in a header, -1 where it is missing."""
+    return F.transform(
+        F.lit(list(names)), lambda name: (F.array_position(header, name) - 1).cast("int")
+    )
+
+
+def _after_header(rows: Column) -> Column:
+    return F.slice(rows, 2, F.size(rows))
+
+
+def scan_text_csv(files: DataFrame, names: Sequence[str] = METADATA_COLUMNS) -> Scan:
+    """Parse (file, text) rows of quoted CSV into the text columns `names`, found by header name.
+
+    Missing columns, the missing end of a short row, empty fields and `NULL_MARKERS` are null. A
+    file that ends inside quotes or has a row longer than its header is rejected whole.
+    """
+    text, rows = without_byte_order_mark(F.col("text")), F.col("rows")
+    header = F.get(rows, 0)
+    cut = F.transform(F.regexp_extract_all(text, F.lit(_NEXT_ROW), 1), _quoted_fields)
+    fault = (
+        F.when(F.col("text") == "", "empty_file")
+        .when(~text.rlike(_CLOSED_FILE), "ends_inside_quotes")
+        .when(F.exists(rows, lambda row: F.size(row) > F.size(header)), "row_longer_than_header")
+    )
+    parsed = compute_once(compute_once(files, "rows", cut), "file_fault", fault)
+    entries = unfold_entries(parsed.withColumn("places", _places(header, names)), _after_header(rows))
+    values = F.transform("places", lambda place: _unless_missing(F.get("entry", place)))
+    columns = [F.col("values")[no].alias(name) for no, name in enumerate(names)]
+    no_fault = F.lit(None).cast("string")
+    return to_scan(compute_once(entries, "values", values), no_fault, no_fault, *columns)
+
+
+def scan_ratings_csv(files: DataFrame) -> Scan:
+    """Parse (file, text) rows of unquoted rating CSV into `RATING_COLUMNS`.
+
+    The header must name exactly the four fields, in any order, or the file is rejected whole. A
+    line with another number of fields, or with text where a number belongs, is rejected by itself.
+    """
+    text, lines = F.col("text"), F.col("lines")
+    unix_text = F.replace(without_byte_order_mark(text), F.lit("\r\n"), F.lit("\n"))
+    header = F.split(F.get(lines, 0), ",")
+    has_header = F.sort_array(header).eqNullSafe(F.lit(sorted(RATING_HEADER)))
+    parsed = compute_once(files, "lines", F.array_remove(F.split(unix_text, "\n"), "")).withColumns(
+        {
+            "file_fault": F.when(text == "", "empty_file").when(~has_header, "wrong_header"),
+            "places": _places(header, RATING_HEADER),
+        }
+    )
+    entries = unfold_entries(parsed, _after_header(lines))
+    entries = compute_once(entries, "fields", F.split("entry", ","))
+
+    fields, is_unreadable, columns = column("fields"), F.lit(False), []
+    for no, (name, convert) in enumerate(zip(RATING_COLUMNS, RATING_HEADER.values())):
+        field = _unless_missing(F.trim(F.get(fields, F.col("places")[no])))
+        value = convert(field)
+        is_unreadable |= field.isNotNull() & value.isNull()
+        columns.append(value.alias(name))
+    fault = F.when(F.size(fields) != len(RATING_HEADER), "wrong_field_count").when(
+        is_unreadable, "not_a_number"
+    )
+    return to_scan(entries, fault, F.col("entry"), *columns)
