@@ -1,13 +1,21 @@
 """The queries stated a second time, in DuckDB's SQL, for the tests to compare them with.
 
-Each file is one SELECT over the dataset's tables. A first line such as `-- uses: a, b` names other
-files that it reads like tables.
+Each file is one SELECT over the dataset's tables, and may start with two kinds of line:
+
+    -- uses: a, b           the files a and b can be read like tables
+    -- reads: a as ratings  the file a stands in for the table, here and in all files used
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_READS = re.compile(r"^-- reads: (\w+) as (\w+)$", re.MULTILINE)
+
+
+def _with_tables(tables: dict[str, str], select: str) -> str:
+    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{body}\n)" for name, body in tables.items())
+    return f"WITH {parts}\nSELECT * FROM (\n{select}\n)" if tables else select
 
 
 def load_statements(*more_folders: Path) -> dict[str, str]:
@@ -15,12 +23,17 @@ def load_statements(*more_folders: Path) -> dict[str, str]:
     folders = (Path(__file__).parent, *more_folders)
     bodies = {f.stem: f.read_text("utf-8") for folder in folders for f in folder.glob("*.sql")}
 
-    def needed_by(name: str) -> list[str]:
-        direct = [used for line in _USES.findall(bodies[name]) for used in line.split(", ")]
-        return list(dict.fromkeys(part for used in direct for part in (*needed_by(used), used)))
+    def used_tables(name: str) -> dict[str, str]:
+        tables = {}
+        for used in (used for line in _USES.findall(bodies[name]) for used in line.split(", ")):
+            if _READS.search(bodies[used]):
+                tables[used] = complete(used)
+            else:
+                tables |= {**used_tables(used), used: bodies[used]}
+        return tables
 
     def complete(name: str) -> str:
-        parts = ",\n".join(f"{used} AS MATERIALIZED (\n{bodies[used]})" for used in needed_by(name))
-        return f"WITH {parts}\nSELECT * FROM (\n{bodies[name]})" if parts else bodies[name]
+        stand_ins = {table: complete(source) for source, table in _READS.findall(bodies[name])}
+        return _with_tables(stand_ins | used_tables(name), bodies[name])
 
     return {name: complete(name) for name in bodies}
