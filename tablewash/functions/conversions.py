@@ -7,6 +7,9 @@ the layout first, ignore outer spaces, and give null for everything else.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Texts that exporters write for a missing value.
+NULL_MARKERS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
+
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -31,6 +34,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def marker_to_null(text: Column) -> Column:
+    """Null for empty text and for `NULL_MARKERS`; any other text unchanged."""
+    return F.when(~text.isin("", *NULL_MARKERS), text)
+
+
 def to_integer(text: Column) -> Column:
     """An optional sign and digits, within 64 bits."""
     return F.when(_is_written_as(text, _INTEGER), text.try_cast("bigint"))

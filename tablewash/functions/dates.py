@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewash.functions.binding import let
 from tablewash.functions.text import any_of, first_match
 
 # English month names and the four accepted layouts, in order of preference. Only the days 10 to
@@ -42,7 +43,7 @@ def token_date(token: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """The first date in the text, or null."""
-    return token_date(date_token(text))
+    return let(date_token(text), token_date)
 
 
 def epoch_timestamp(seconds: Column) -> Column:

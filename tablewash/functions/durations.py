@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewash.functions.binding import let
 from tablewash.functions.text import capture_groups
 
 # Hours with optional extra minutes, or plain minutes.
@@ -19,9 +20,13 @@ def duration_parts(text: Column) -> list[Column]:
     return capture_groups(text, DURATION)
 
 
-def parse_minutes(text: Column) -> Column:
-    """The first duration in the text. Unreadable text gives 0, the catalogue's 'unknown'."""
+def _minutes(text: Column) -> Column:
     zero = F.lit(0.0)
     hours, extra, plain = (F.coalesce(part.cast("double"), zero) for part in duration_parts(text))
     # A match fills only one side of the pattern, so the parts can simply be added.
     return F.when(text.isNotNull(), hours * 60 + extra + plain)
+
+
+def parse_minutes(text: Column) -> Column:
+    """The first duration in the text. Unreadable text gives 0, the catalogue's 'unknown'."""
+    return let(text, _minutes)

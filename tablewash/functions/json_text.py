@@ -7,6 +7,8 @@ null, a string from a list under the same key, and keys that differ only in case
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewash.functions.binding import let
+
 RECORD_TYPE = "map<string,variant>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,8 +32,7 @@ def _parse_whole(text: Column, schema: str) -> Column:
         is_whole = found["end_mark"] & found["fault"].isNull() & (F.size(found["body"]) == 1)
         return F.when(is_whole, found["body"][0])
 
-    # Passing the result to a lambda names it, so that the text is parsed only once.
-    return F.transform(F.array(parsed), body)[0]
+    return let(parsed, body)
 
 
 def _outline(text: Column) -> Column:
@@ -49,17 +50,20 @@ def _parse_cell_by_cell(text: Column) -> Column:
         parsed = F.try_parse_json(F.coalesce(raw, F.lit("null")))
         return F.coalesce(F.when(~outline.eqNullSafe(""), parsed), raw.cast("variant"))
 
-    texts = _parse_whole(text, "map<string,string>")
-    outlines = F.from_json(_outline(text), "map<string,string>")
-    keys = F.reverse(F.map_keys(texts))
-    cells = F.reverse(F.zip_with(F.map_values(texts), F.map_values(outlines), to_cell))
-    return _first_per_key(keys, cells)
+    def to_record(texts: Column) -> Column:
+        outlines = F.from_json(_outline(text), "map<string,string>")
+        cells = F.zip_with(F.map_values(texts), F.map_values(outlines), to_cell)
+        return _last_wins(F.map_keys(texts), cells)
+
+    return let(_parse_whole(text, "map<string,string>"), to_record)
+
 
+def _last_wins(keys: Column, cells: Column) -> Column:
+    def last_cells(backwards: Column) -> Column:
+        return F.transform(distinct, lambda key: backwards[F.array_position(F.reverse(keys), key) - 1])
 
-def _first_per_key(keys: Column, cells: Column) -> Column:
     distinct = F.array_distinct(keys)
-    chosen = F.transform(distinct, lambda key: cells[F.array_position(keys, key) - 1])
-    return F.map_from_arrays(distinct, chosen)
+    return F.map_from_arrays(distinct, let(F.reverse(cells), last_cells))
 
 
 def parse_object(text: Column) -> Column:
@@ -88,5 +92,5 @@ def parse_object_array(text: Column) -> Column:
 def last_per_key(record: Column) -> Column:
     """Keep only the last value of a key that the JSON text repeated."""
     keys = F.map_keys(record)
-    settled = _first_per_key(F.reverse(keys), F.reverse(F.map_values(record)))
+    settled = _last_wins(keys, F.map_values(record))
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), settled).otherwise(record)

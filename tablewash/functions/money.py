@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewash.functions.binding import let
 from tablewash.functions.text import any_of, first_match, replace_pattern, strip_pattern
 
 # The two accepted ways of writing an amount, the lower end of a range, and a citation mark.
@@ -40,4 +41,4 @@ def token_dollars(token: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """The first dollar amount in the text, or null."""
-    return token_dollars(money_token(text))
+    return let(money_token(text), token_dollars)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 def arrival_batches(backlog: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """At most `count` batches of similar size, in order of the non-null column `arrival`.
 
-    That column holds integers or timestamps without zone. Rows with equal values stay together.
+    Rows with equal values stay together. Each batch is a range filter that reaches the scan.
     """
-    order = F.col(arrival)
-    if dict(backlog.dtypes)[arrival] == "timestamp_ntz":
-        order = (order - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("bigint")
-    shares = [(no + 1) / count for no in range(count)]
-    ends = sorted(set(backlog.agg(F.percentile_approx(order, shares)).first()[0] or []))
-    starts = [F.lit(True), *(order > end for end in ends[:-1])]
-    stops = [*(order <= end for end in ends[:-1]), F.lit(True)]
+    order, shares = F.col(arrival), [(no + 1) / count for no in range(count)]
+    # As text, the cut points pass through Python untouched by its time zone.
+    ends = F.array_distinct(F.percentile_approx(order, shares)).cast("array<string>")
+    texts = backlog.agg(ends).first()[0] or []
+    cuts = [F.lit(text).cast(backlog.schema[arrival].dataType) for text in texts[:-1]]
+    starts = [F.lit(True), *(order > cut for cut in cuts)]
+    stops = [*(order <= cut for cut in cuts), F.lit(True)]
     return [backlog.where(start & stop) for start, stop in zip(starts, stops)]

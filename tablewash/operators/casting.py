@@ -1,6 +1,8 @@
 """Giving text columns their types, leniently or strictly."""
 
 from collections.abc import Callable, Mapping
+from functools import cache
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +16,26 @@ Conversions = Mapping[str, Callable[[Column], Column]]
 _EXAMPLES_IN_ERROR = 5
 
 
+@cache
+def _converted(name: str, convert: Callable[[Column], Column]) -> Column:
+    return convert(column(name))
+
+
+@cache
+def _cell_if_unreadable(name: str, convert: Callable[[Column], Column]) -> Column:
+    text = column(name)
+    cell = F.struct(F.lit(name).alias("column_name"), text.alias("raw_text"))
+    return F.when(has_content(text) & _converted(name, convert).isNull(), cell)
+
+
 def unreadable_cells(conversions: Conversions) -> Column:
     """A row's cells that hold text but convert to null, as (column_name, raw_text) structs."""
-    cells = []
-    for name, convert in conversions.items():
-        text = column(name)
-        cell = F.struct(F.lit(name).alias("column_name"), text.alias("raw_text"))
-        cells.append(F.when(has_content(text) & convert(text).isNull(), cell))
-    return F.array_compact(F.array(*cells))
+    return F.array_compact(F.array(*starmap(_cell_if_unreadable, conversions.items())))
 
 
 def cast_lenient(frame: DataFrame, conversions: Conversions) -> DataFrame:
     """Convert the given columns; unreadable text becomes null."""
-    return frame.withColumns({name: convert(column(name)) for name, convert in conversions.items()})
+    return frame.withColumns({name: _converted(name, conversions[name]) for name in conversions})
 
 
 def cast_strict(frame: DataFrame, conversions: Conversions) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.joins import join_balanced
-from tablewash.storage import checkpoint
+from tablewash.storage import checkpoint, materialize
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -40,7 +40,8 @@ def _components(edges: DataFrame) -> DataFrame:
         for end in "ab":
             moved = join_balanced(edges, leaders.withColumnRenamed("node", end), [end])
             edges = moved.drop(end).withColumnRenamed("leader", end)
-        edges = checkpoint(_without_loops(edges))
+        # A checkpoint would keep the plan's size estimate, which each step cubes.
+        edges = materialize(_without_loops(edges))
         steps.append(leaders)
     for leaders in reversed(steps):
         followed = join_balanced(leaders, labels.toDF("leader", "final"), ["leader"], "left")

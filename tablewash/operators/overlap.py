@@ -71,9 +71,9 @@ def _shared_counts(links: DataFrame, cell_count: int, min_shared: int, shard_wor
     lists = links.groupBy("member", chunk.alias("chunk")).agg(F.collect_list("item").alias("items"))
     return (
         anchors.join(lists, "member")
-        .select("cell", "chunk", "anchors", "items")
-        .repartition(cell_count, "cell", "chunk")
-        .groupBy("cell", "chunk")
+        .selectExpr(f"CAST((cell + chunk) % {cell_count} AS int) AS cell", "anchors", "items")
+        .repartitionById(cell_count, "cell")
+        .groupBy("cell")
         .applyInArrow(_overlap_counter(), "first bigint, second bigint, shared bigint")
         .groupBy("first", "second")
         .agg(F.sum("shared").alias("shared"))

@@ -4,6 +4,7 @@ All of these expect the record in a column named `record`.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,24 @@ from tablewash.storage import checkpoint
 SPARSE_PERCENT = 90
 
 
+@cache
+def _parsed(text: str) -> Column:
+    return parse_object(F.col(text))
+
+
+@cache
+def _settled() -> Column:
+    return last_per_key(F.col("record"))
+
+
 def parse_records(frame: DataFrame, text: str) -> DataFrame:
     """Replace a column of JSON text with `record`, which is null where the text is no object."""
-    return settle_keys(compute_once(frame, "record", parse_object(F.col(text))).drop(text))
+    return settle_keys(compute_once(frame, "record", _parsed(text)).drop(text))
 
 
 def settle_keys(records: DataFrame) -> DataFrame:
     """Keep the last value of each key that a freshly parsed record repeats."""
-    return compute_once(records, "record", last_per_key(F.col("record")))
+    return compute_once(records, "record", _settled())
 
 
 def filter_by_keys(
@@ -128,10 +139,7 @@ def narrow(table: DataFrame) -> DataFrame:
     """Undo `widen`: one (field, cell) row per non-null cell, beside the other columns."""
     keys = {field.name: field.metadata["key"] for field in table.schema if "key" in field.metadata}
     others = [quoted(name) for name in table.columns if name not in keys]
-    cells = F.expr(f"array({', '.join(map(quoted, keys))})")
-    key = F.lit(list(keys.values())).cast("array<string>")[F.col("key_no")]
-    return (
-        table.select(*others, F.posexplode_outer(cells).alias("key_no", "cell"))
-        .where(F.col("cell").isNotNull())
-        .select(*others, key.alias("field"), "cell")
-    )
+    cells = F.expr(f"array({', '.join(map(quoted, keys))})").alias("cell")
+    pairs = F.arrays_zip(F.lit(list(keys.values())).cast("array<string>").alias("field"), cells)
+    filled = F.filter(pairs, lambda pair: pair["cell"].isNotNull())
+    return table.select(*others, F.inline_outer(filled)).where(F.col("field").isNotNull())

@@ -1,5 +1,6 @@
 """Estimates from summaries of fixed size, for inputs where exact answers cost a full shuffle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -48,22 +49,26 @@ def approximate_percentiles(
     )
 
 
-def frequent_values(frame: DataFrame, name: str, share: float) -> DataFrame:
-    """(value, value_count, count_estimate) for the values that fill at least `share` of a column.
+def frequent_values(frame: DataFrame, names: Sequence[str], share: float) -> DataFrame:
+    """The values that fill at least `share` of one of the named columns, which have one type.
 
-    All of those appear, and none that fills less than half of it. `value_count` is exact, and an
-    estimate is off by less than a tenth of `share` of it.
+    Returns (column_name, value, value_count, count_estimate). All such values appear, and none that
+    fills less than half as much. `value_count` is the column's exact number of non-null values, and
+    an estimate is off by less than a tenth of `share` of it.
     """
-    tracked, reported = round(40 / share), round(2 / share)
-    summary = (
-        frame.dropna(subset=[name])
-        .select(F.col(name).alias("value"), (F.spark_partition_id() % MERGE_TASKS).alias("task"))
-        .groupBy("task")
+    tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
+    parts = (
+        frame.unpivot([], list(names), "column_name", "value")
+        .dropna()
+        .withColumn("task", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy("column_name", "task")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(value, {tracked}) AS part"))
-        .agg(F.sum("n").alias("value_count"), F.expr(f"approx_top_k_combine(part, {tracked}) AS whole"))
+    )
+    merged = parts.groupBy("column_name").agg(
+        F.sum("n").alias("value_count"), F.expr(f"approx_top_k_combine(part, {tracked}) AS whole")
     )
     return (
-        summary.selectExpr("value_count", f"inline(approx_top_k_estimate(whole, {reported}))")
+        merged.selectExpr("*", f"inline(approx_top_k_estimate(whole, {reported}))")
         .where(F.col("count") >= 0.75 * share * F.col("value_count"))
-        .selectExpr("item AS value", "value_count", "count AS count_estimate")
+        .selectExpr("column_name", "item AS value", "value_count", "count AS count_estimate")
     )

@@ -6,6 +6,7 @@ tables under `<folder>/quarantine`, load the rest, and account for both.
 
 import logging
 import time
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
@@ -14,23 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.errors import LoadCheckError
+from tablewash.functions.binding import let
 from tablewash.functions.cells import cell_kind, cell_string
-from tablewash.operators.columns import fill_nulls
+from tablewash.operators.columns import compute_once, fill_nulls
 from tablewash.operators.joins import join_balanced
 from tablewash.plans import metadata
 from tablewash.plans.load import Inputs, LoadOptions, film_table_rows
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.target import append_rows, create_table
-from tablewash.sources.csv_files import scan_ratings_csv, scan_text_csv
+from tablewash.sources import files
 from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
-from tablewash.sources.files import Scan, read_delivery
 from tablewash.sources.json_files import numbered_records, scan_json_arrays
+from tablewash.sources.metadata_csv import scan_metadata_csv
+from tablewash.sources.ratings_csv import scan_ratings_csv
+from tablewash.sources.scan import Scan
 from tablewash.storage import cached, checkpoint
 
 log = logging.getLogger(__name__)
 
+
+@dataclass(frozen=True)
+class FileFormat:
+    """How one source's files become rows, how those are parsed, and how copies are recognised."""
+
+    read: Callable[[SparkSession, str], DataFrame]
+    parse: Callable[[DataFrame], Scan]
+    digests: Callable[[DataFrame], DataFrame]
+
+    def scan(self, spark: SparkSession, path: str) -> Scan:
+        """Read and parse the files under a path."""
+        return self.parse(self.read(spark, path))
+
+
 WIKI, METADATA, RATINGS = "wiki_files", "metadata_files", "rating_files"
-PARSERS = {WIKI: scan_json_arrays, METADATA: scan_text_csv, RATINGS: scan_ratings_csv}
+FORMATS = {
+    WIKI: FileFormat(files.delivered_texts, scan_json_arrays, files.text_digests),
+    METADATA: FileFormat(files.delivered_texts, scan_metadata_csv, files.text_digests),
+    RATINGS: FileFormat(files.delivered_lines, scan_ratings_csv, files.line_digests),
+}
 
 
 @dataclass(frozen=True)
@@ -63,7 +85,7 @@ def quarantine(spark: SparkSession, folder: str, source: str) -> FolderTable:
 
 def accept_files(spark: SparkSession, source: str, path: str, folder: str) -> DataFrame:
     """Read one source's files, quarantine what is rejected, and return the accepted rows."""
-    scan = PARSERS[source](read_delivery(spark, path))
+    scan = FORMATS[source].scan(spark, path)
     quarantine(spark, folder, source).append(scan.rejects)
     return scan.rows
 
@@ -85,24 +107,18 @@ def record_overview(rows: DataFrame) -> DataFrame:
 
 def _reject_unconvertible(scan: Scan) -> Scan:
     """Also reject the metadata rows that would fail the strict conversions."""
-    names = metadata.faults()["column_name"]
-    reason = F.when(F.size(names) > 0, F.concat(F.lit("unreadable "), F.array_join(names, ", ")))
-    row_text = F.when(reason.isNotNull(), F.to_json(F.struct(*METADATA_COLUMNS)))
-    return Scan(
-        scan.entries.withColumns(
-            {
-                "reason": F.coalesce("reason", reason),
-                "rejected_text": F.coalesce("rejected_text", row_text),
-            }
-        )
-    )
+    names = F.array_join(metadata.faults()["column_name"], ", ")
+    fault = let(names, lambda listed: F.when(listed != "", F.concat(F.lit("unreadable "), listed)))
+    judged = compute_once(scan.entries, "reason", F.coalesce("reason", fault))
+    row_text = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(*METADATA_COLUMNS)))
+    return Scan(judged.withColumn("rejected_text", F.coalesce("rejected_text", row_text)))
 
 
 def load_delivery(
     spark: SparkSession, inputs: Inputs, folder: str, options: LoadOptions = LoadOptions()
 ) -> list[SourceReport]:
     """Create the film table and append the ratings from whatever is sound in a delivery."""
-    scans = {s: PARSERS[s](read_delivery(spark, path)) for s, path in _folders(inputs).items()}
+    scans = {s: FORMATS[s].scan(spark, path) for s, path in _folders(inputs).items()}
     scans[METADATA] = _reject_unconvertible(scans[METADATA])
     with ExitStack() as stack:
         scans = {s: Scan(stack.enter_context(cached(scan.entries))) for s, scan in scans.items()}
@@ -120,9 +136,9 @@ def load_delivery(
         return reports
 
 
-def _earlier_copies(files: DataFrame) -> DataFrame:
+def _earlier_copies(digests: DataFrame) -> DataFrame:
     """Per file, `same_as`: the first file with the same text, unless that is the file itself."""
-    digests = checkpoint(files.select("file", F.sha2("text", 256).alias("digest")))
+    digests = checkpoint(digests)
     firsts = digests.groupBy("digest").agg(F.min("file").alias("first"))
     return join_balanced(digests, firsts, ["digest"]).select(
         "file", F.nullif("first", "file").alias("same_as")
@@ -130,13 +146,14 @@ def _earlier_copies(files: DataFrame) -> DataFrame:
 
 
 def _store_and_audit(spark: SparkSession, source: str, path: str, folder: str) -> DataFrame:
-    started, files = time.monotonic(), read_delivery(spark, path)
-    with cached(PARSERS[source](files).entries) as entries:
+    started, file_format = time.monotonic(), FORMATS[source]
+    content = file_format.read(spark, path)
+    with cached(file_format.parse(content).entries) as entries:
         scan = Scan(entries)
         FolderTable(spark, f"{folder}/{source}").create(scan.rows)
         quarantine(spark, folder, source).append(scan.rejects)
         tallies = checkpoint(_tally(scan, "file"))
-    audit = _earlier_copies(files).join(tallies, "file", "left")
+    audit = _earlier_copies(file_format.digests(content)).join(tallies, "file", "left")
     return fill_nulls(audit, ["rows_loaded", "rows_rejected", "files_rejected"]).select(
         F.lit(source).alias("source_table"),
         "file",
@@ -158,7 +175,7 @@ def audit_delivery(spark: SparkSession, inputs: Inputs, folder: str) -> DataFram
     table.create(reduce(DataFrame.unionByName, audits))
     audit = table.read()
     audited = dict(audit.groupBy("source_table").agg(F.sum("rows_loaded")).collect())
-    for source in PARSERS:
+    for source in FORMATS:
         stored = FolderTable(spark, f"{folder}/{source}").count()
         if stored != audited.get(source, 0):
             raise LoadCheckError(f"{source}: {stored} rows stored, {audited.get(source)} audited")

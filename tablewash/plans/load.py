@@ -9,16 +9,19 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.errors import LoadCheckError, TableExistsError
+from tablewash.errors import TableExistsError
 from tablewash.operators.columns import rename_columns, union_labelled
 from tablewash.operators.joins import join_lookup
 from tablewash.plans import metadata
 from tablewash.plans.films import build_films, with_rating_counts
 from tablewash.plans.ratings import STORED_COUNT_NAMES
+from tablewash.plans.wiki import LIST_FIELDS
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.target import LoadReport, Target, append_rows, create_table, replace_rows
-from tablewash.sources.csv_files import read_metadata_csv, read_ratings_csv
 from tablewash.sources.json_files import read_json_arrays, read_json_lines
+from tablewash.sources.metadata_csv import read_metadata_csv
+from tablewash.sources.ratings_csv import read_ratings_csv
+from tablewash.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +67,13 @@ def film_table_rows(
     return rename_columns(with_rating_counts(films, ratings), STORED_COUNT_NAMES)
 
 
-def _read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> DataFrame:
+def _read_films(inputs: Inputs, ratings: DataFrame, options: LoadOptions) -> DataFrame:
+    spark = ratings.sparkSession
     read_records = read_json_lines if options.json_lines else read_json_arrays
     return film_table_rows(
         read_records(spark, inputs.wiki),
         metadata.clean(read_metadata_csv(spark, inputs.metadata, options.null_markers)),
-        read_ratings_csv(spark, inputs.ratings),
+        ratings,
         options,
     )
 
@@ -89,7 +93,7 @@ def load_catalog(
     Unreadable metadata stops the job before any write. So does an existing film table, which keeps
     a second run from appending the ratings twice.
     """
-    films = _read_films(spark, inputs, options)
+    films = _read_films(inputs, read_ratings_csv(spark, inputs.ratings), options)
     return [
         create_table(target.table(spark, options.film_table), films),
         append_ratings(spark, inputs.ratings, target, options),
@@ -100,9 +104,9 @@ def reload_catalog(
     spark: SparkSession, inputs: Inputs, target: Target, options: LoadOptions = LoadOptions()
 ) -> list[LoadReport]:
     """Replace the rows of both tables, keeping their definitions. Bad input changes neither."""
-    films, ratings = _read_films(spark, inputs, options), read_ratings_csv(spark, inputs.ratings)
     # Parse every rating first: a bad line must not come to light after the films are replaced.
-    ratings.write.format("noop").mode("append").save()
+    ratings = materialize(read_ratings_csv(spark, inputs.ratings))
+    films = _read_films(inputs, ratings, options)
     return [
         replace_rows(target.table(spark, options.film_table), films),
         replace_rows(target.table(spark, options.rating_table), ratings),
@@ -134,10 +138,9 @@ def resume_load(
     films = FolderTable(spark, f"{folder}/{options.film_table}")
     ratings = FolderTable(spark, f"{folder}/{options.rating_table}")
     if plan not in films.labels():
-        try:
-            films.create(_read_films(spark, inputs, options), plan)
-        except TableExistsError as error:
-            raise LoadCheckError(f"{folder} was loaded from other files or portions") from error
+        if films.exists():
+            raise TableExistsError(f"{folder} was loaded from other files or in other portions")
+        films.create(_read_films(inputs, read_ratings_csv(spark, inputs.ratings), options), plan)
 
     done = ratings.labels()
     pending = [label for label in files_by_label if label not in done]
@@ -159,7 +162,9 @@ class LoadedCatalog:
     def films(self) -> DataFrame:
         """The film table, with count names that need no backticks: rating_0_5 for rating_0.5."""
         stored = self.target.table(self.spark, self.options.film_table).read()
-        return stored.withColumnsRenamed({dot: plain for plain, dot in STORED_COUNT_NAMES.items()})
+        lists_as_json = [n for n, kind in stored.dtypes if n in LIST_FIELDS and kind == "string"]
+        decoded = stored.withColumns({n: F.from_json(n, "array<string>") for n in lists_as_json})
+        return decoded.withColumnsRenamed({dot: plain for plain, dot in STORED_COUNT_NAMES.items()})
 
     def ratings(self) -> DataFrame:
         """The raw ratings table."""

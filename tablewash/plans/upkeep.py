@@ -2,6 +2,7 @@
 
 Each merge is all-or-nothing, gives the same table however the deliveries are batched or ordered
 (the scrape excepted, where the first page seen wins), and can be repeated after a failure.
+`start` leaves a table that is already there as it is.
 """
 
 import uuid
@@ -18,8 +19,8 @@ from tablewash.plans import metadata, ratings, wiki
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.keyed_table import KeyedTable
 from tablewash.sources.dataset import RATING_COLUMNS
-from tablewash.sources.files import Scan
 from tablewash.sources.json_files import numbered_records, scan_json_arrays
+from tablewash.sources.scan import Scan
 from tablewash.storage import cached
 
 HISTORY_VALUES = ("imdb_id", "title", "budget", "revenue")
@@ -61,7 +62,7 @@ class CurrentCatalog:
 
     def start(self, raw_metadata: DataFrame) -> None:
         """Create the table from a full export."""
-        self._films.folder.create(
+        self._films.start(
             metadata.catalog(raw_metadata).selectExpr(
                 "movie_id",
                 *metadata.CATALOG_VALUES,
@@ -72,10 +73,10 @@ class CurrentCatalog:
             )
         )
 
-    def merge(self, updates: DataFrame, label: str = "") -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Apply later exports. A row that is not marked as non-adult removes its film."""
         faulty = updates.withColumn("reason", _update_fault()).dropna(subset=["reason"])
-        self.quarantine.append(faulty, label)
+        self.quarantine.append_new(faulty, ["update_no"])
         changes = usable_updates(updates).select(
             "movie_id",
             *metadata.CATALOG_VALUES,
@@ -84,7 +85,7 @@ class CurrentCatalog:
             is_untrue(metadata.is_not_adult()).alias("is_removed"),
             F.lit(False).alias("was_in_start"),
         )
-        self._films.merge(changes, self._newest_export, label)
+        self._films.merge(changes, self._newest_export)
 
     @staticmethod
     def _newest_export(rows: DataFrame) -> DataFrame:
@@ -126,15 +127,16 @@ class ScrapedFilms:
 
     def start(self, records: DataFrame) -> None:
         """Create the table from the full scrape."""
-        self._films.create(self._rows(records, F.lit(None)))
+        if not self._films.exists():
+            self._films.create(self._rows(records, F.lit(None)))
 
-    def merge(self, files: DataFrame, label: str = "") -> None:
+    def merge(self, files: DataFrame) -> None:
         """Insert the new films of JSON array files, given as (file, text)."""
         with cached(scan_json_arrays(files).entries) as entries:
             scan = Scan(entries)
-            self.quarantine.append(scan.rejects, label)
+            self.quarantine.append_new(scan.rejects, ["file", "entry_no"])
             found = self._rows(numbered_records(scan.rows), F.col("record_no.file"))
-            self._films.append(found.join(self.read(), "imdb_id", "left_anti"), label)
+            self._films.append_new(found, ["imdb_id"])
 
     def read(self) -> DataFrame:
         """The films, with the `file` that brought each; null for the full scrape."""
@@ -149,12 +151,12 @@ class LatestRatings:
 
     def start(self, log: DataFrame) -> None:
         """Create the table from the rating log."""
-        self._ratings.folder.create(ratings.latest_ratings(log))
+        self._ratings.start(ratings.latest_ratings(log))
 
-    def merge(self, feed: DataFrame, label: str = "") -> None:
+    def merge(self, feed: DataFrame) -> None:
         """Apply the valid rows of the feed. A late rating never overrides a newer one."""
         rows = ratings.valid_feed(feed).select(*RATING_COLUMNS)
-        self._ratings.merge(rows, ratings.latest_ratings, label)
+        self._ratings.merge(rows, ratings.latest_ratings)
 
     def read(self) -> DataFrame:
         """One row per user and film."""
@@ -176,7 +178,7 @@ class RatingDistributions:
 
     def start(self, log: DataFrame) -> None:
         """Create the table from the rating log."""
-        self._counts.folder.create(ratings.rating_counts(log))
+        self._counts.start(ratings.rating_counts(log))
 
     def applied_deliveries(self) -> DataFrame:
         """The `received_at` of every delivery that the counts include."""

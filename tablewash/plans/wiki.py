@@ -3,6 +3,8 @@
 The input is (record_no, record), where `record_no` is anything that sorts in scrape order.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,12 +167,16 @@ def tidy_money(field: Column, text: Column) -> Column:
     return F.when(field == "Budget", tidy_budget(text)).otherwise(text)
 
 
-def typed_columns(resolve_box_office_ranges: bool = False) -> list[Column]:
-    """The expressions behind `CLEAN_COLUMNS`. No malformed cell makes them fail."""
+@cache
+def typed_columns(resolve_box_office_ranges: bool = False) -> tuple[Column, ...]:
+    """The expressions behind `CLEAN_COLUMNS`. No malformed cell makes them fail.
+
+    Building them takes hundreds of calls into the JVM, hence the cache.
+    """
     box_office, budget, released, length = (cell_text(cell(f)) for f in PARSED_FIELDS.values())
     if resolve_box_office_ranges:
         box_office = collapse_ranges(box_office)
-    return [
+    return (
         F.col("record_no"),
         F.col("imdb_id"),
         *(cell_text(cell(field)).alias(field) for field in TEXT_FIELDS),
@@ -179,7 +185,7 @@ def typed_columns(resolve_box_office_ranges: bool = False) -> list[Column]:
         parse_date(released).alias("release_date"),
         parse_minutes(length).alias("running_time"),
         *(cell_list(cell(field)).alias(name) for name, field in LIST_FIELDS.items()),
-    ]
+    )
 
 
 def clean_films(records: DataFrame, resolve_box_office_ranges: bool = False) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tablewash.errors import SchemaMismatchError, TableExistsError, TableMissingError
 from tablewash.operators.columns import select_columns
+from tablewash.operators.joins import join_balanced
 from tablewash.storage import Folder, scratch_folder
 
 SEGMENT = "table_segment"
@@ -96,6 +97,13 @@ class FolderTable:
         if label not in self.labels():
             self._write(self._conform(rows), "add", label)
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys are not stored yet, so that offering them again adds nothing."""
+        if self.exists():
+            stored = self.read().select(*keys)
+            rows = join_balanced(rows, stored, keys, "left_anti", match_nulls=True)
+        self.append(rows)
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Swap all rows for new ones. The table keeps its columns and their types."""
         self._write(self._conform(rows), "all", label)

@@ -29,12 +29,16 @@ class KeyedTable:
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", SEGMENT)
 
     def _sharing_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*self._keys).distinct()
-        return join_balanced(rows, keys, self._keys, how, match_nulls=True)
+        return join_balanced(rows, others.select(*self._keys), self._keys, how, match_nulls=True)
 
     def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return self._sharing_keys(rows, changed, "left_anti").unionByName(changed)
 
+    def start(self, rows: DataFrame) -> None:
+        """Make the table from its first rows, unless an earlier run has done so."""
+        if not self.folder.exists():
+            self.folder.create(rows)
+
     def read(self) -> DataFrame:
         """The current rows."""
         segments = self.folder.segments()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.operators.records import parse_records
+from tablewash.storage import Folder
 
 # The columns of the metadata export, in file order.
 METADATA_COLUMNS = (
@@ -48,17 +49,34 @@ SCHEMAS = {
     "rating_files": _FILES,
 }
 
+# A Parquet row group is read by one task, however costly its text is to parse.
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_WORTH_A_TASK = 128 * 2**10
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def _read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table`, dealt out to all cores if it has too few row groups to keep them busy."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = Folder(spark, _path(data_dir, name)).size()
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 1 + size // _ROW_GROUP_BYTES else table
 
 
 def read_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped pages as (record_no, record)."""
-    return parse_records(read_table(spark, data_dir, "wiki_records"), "record_json")
+    return parse_records(_read_for_parsing(spark, data_dir, "wiki_records"), "record_json")
 
 
 def read_archived_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of unread files as (file, text), the shape that the file parsers take."""
-    return read_table(spark, data_dir, name).selectExpr("file_no AS file", "file_text AS text")
+    files = _read_for_parsing(spark, data_dir, name)
+    return files.selectExpr("file_no AS file", "file_text AS text")

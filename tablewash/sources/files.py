@@ -1,83 +1,103 @@
-"""Delivered files as rows, and what a parser makes of them."""
+"""Delivered files as rows: whole, or line by line where a format allows it.
 
-from dataclasses import dataclass
+A JSON array or a CSV file with quoted line breaks can only be parsed from its start, so such a
+file is one (file, text) row and must fit into a task's memory. Line-based files are split across
+tasks as (file, size, block, line) rows and may have any size.
+"""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-REJECT_COLUMNS = ("file", "entry_no", "reason", "rejected_text")
+# The block of the blank line that stands in for a file without lines.
+_NO_BLOCK = -1
 
 
-@dataclass(frozen=True)
-class Scan:
-    """The outcome of parsing files, in which nothing is lost silently.
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty files under a path as (file, text)."""
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return texts.selectExpr("_metadata.file_path AS file", "value AS text")
 
-    `entries` has `REJECT_COLUMNS` and the parsed columns. An accepted entry has no `reason`. A
-    file that is rejected whole is one entry without `entry_no`.
-    """
 
-    entries: DataFrame
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files under a path, in batch or as a stream. Only a line feed ends one."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS block",
+        "value AS line",
+    )
 
-    @property
-    def rows(self) -> DataFrame:
-        """The accepted entries."""
-        return self.entries.where(F.col("reason").isNull()).drop("reason", "rejected_text")
 
-    @property
-    def rejects(self) -> DataFrame:
-        """The rejected files and entries, each with its reason and its text."""
-        return self.entries.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The names that Spark listed for a scan. They include empty files, which the scan skips."""
+    names = pa.table({"file": pa.array(scan.inputFiles(), pa.string())})
+    # The listing writes 'file:///a' where the scan writes 'file:/a'.
+    as_scanned = F.regexp_replace("file", "^([^:/]+):///", "$1:/").alias("file")
+    return scan.sparkSession.createDataFrame(names).select(as_scanned)
 
 
-def unfold_entries(files: DataFrame, entries: Column) -> DataFrame:
-    """One (entry_no, entry) row per element of `entries`, or a bare row if `file_fault` is set.
+def _files_below(spark: SparkSession, path: str, size: int) -> DataFrame:
+    """(file, size) for the files of less than `size` bytes, without reading any content."""
+    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    sizes = found.selectExpr("_metadata.file_path AS file", "length AS size")
+    return _listed_files(found).join(sizes, "file", "left").fillna(0).where(F.col("size") < size)
 
-    Only a rejected file keeps its `text`, which would otherwise be copied into every entry.
-    """
-    is_rejected = F.col("file_fault").isNotNull()
-    unfolded = F.posexplode_outer(F.when(~is_rejected, entries)).alias("entry_no", "entry")
-    return (
-        files.withColumn("file_text", F.when(is_rejected, F.col("text")))
-        .select("*", unfolded)
-        .where(is_rejected | F.col("entry_no").isNotNull())
-    )
 
+def delivered_texts(spark: SparkSession, path: str) -> DataFrame:
+    """`read_texts` with a row for every file, empty ones included."""
+    empty = _files_below(spark, path, 1).selectExpr("file", "'' AS text")
+    return read_texts(spark, path).unionByName(empty)
 
-def to_scan(entries: DataFrame, fault: Column, text: Column, *parsed: Column | str) -> Scan:
-    """Finish `unfold_entries`, given each entry's `fault` (null if none) and raw `text`."""
-    return Scan(
-        entries.select(
-            "file",
-            "entry_no",
-            F.coalesce("file_fault", fault).alias("reason"),
-            F.coalesce("file_text", F.when(fault.isNotNull(), text)).alias("rejected_text"),
-            *parsed,
-        )
-    )
 
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` with at least one row for every file, even a lone byte order mark."""
+    tiny = _files_below(spark, path, 4).selectExpr("*", f"{_NO_BLOCK}L AS block", "'' AS line")
+    return read_lines(spark.read, path).unionByName(tiny)
 
-def without_byte_order_mark(text: Column) -> Column:
-    """The text without a leading byte order mark."""
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
+def number_lines(lines: DataFrame, heading: Column) -> DataFrame:
+    """Add each line's zero-based `line_no`, and what its file starts with.
 
-def as_files(texts: DataFrame) -> DataFrame:
-    """A batch or streaming whole-text read as (file, text)."""
-    return texts.selectExpr("_metadata.file_path AS file", "value AS text")
+    That is `heading`, a number, at the first line where it is not null, and `heading_no`, the
+    number of that line. Lines are counted within their blocks, and a table with one row per block
+    supplies the rest, so no file is ever gathered.
+    """
+    is_scanned = F.col("block") != _NO_BLOCK
+    lines = lines.withColumn("id", F.when(is_scanned, F.monotonically_increasing_id()).otherwise(0))
+    heading_id = F.when(F.col("heading").isNotNull(), F.col("id"))
+    blocks = (
+        lines.withColumn("heading", heading)
+        .groupBy("file", "block")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.max("id").alias("last_id"),
+            F.min(heading_id).alias("heading_id"),
+            F.min_by("heading", heading_id).alias("heading"),
+        )
+    )
+    so_far, shift = Window.partitionBy("file").orderBy("block"), F.col("shift")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shifted = blocks.withColumn("shift", F.sum("line_count").over(so_far) - 1 - F.col("last_id"))
+    placed = shifted.select(
+        "file",
+        "block",
+        shift,
+        F.first("heading", ignorenulls=True).over(whole_file).alias("heading"),
+        F.min(F.col("heading_id") + shift).over(whole_file).alias("heading_no"),
+    )
+    numbered = lines.join(placed, ["file", "block"], "left")
+    return numbered.withColumn("line_no", F.col("id") + shift).drop("block", "id", "shift")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty files under a path as (file, text). Each must fit into a task's memory."""
-    return as_files(spark.read.text(path, wholetext=True, recursiveFileLookup=True))
+def text_digests(texts: DataFrame) -> DataFrame:
+    """(file, digest), where files with the same text have the same digest."""
+    return texts.select("file", F.sha2("text", 256).alias("digest"))
 
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """`read_files` with the empty files too, which Spark lists but skips when it scans."""
-    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"file": pa.array(scan.inputFiles(), pa.string())}))
-    # The listing writes 'file:///a' where the scan writes 'file:/a'.
-    listed = listed.select(F.regexp_replace("file", "^([^:/]+):///", "$1:/").alias("file"))
-    files = scan.selectExpr("_metadata.file_path AS file", "CAST(content AS string) AS text")
-    empty = listed.join(files, "file", "left_anti").withColumn("text", F.lit(""))
-    return files.unionByName(empty)
+def line_digests(lines: DataFrame) -> DataFrame:
+    """`text_digests` for files that are read line by line: their size and two 64-bit hashes."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
+    digest = F.concat_ws("-", F.max("size"), *map(F.hex, hashes)).alias("digest")
+    return number_lines(lines, F.lit(0)).groupBy("file").agg(digest)

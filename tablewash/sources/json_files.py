@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tablewash.functions.json_text import array_elements, parse_object_array
 from tablewash.operators.columns import compute_once
 from tablewash.operators.records import parse_records, settle_keys
-from tablewash.sources.files import Scan, read_files, to_scan, unfold_entries
+from tablewash.sources.files import read_lines, read_texts
+from tablewash.sources.scan import Scan, to_scan, unfold_entries
 
 
 def scan_json_arrays(files: DataFrame) -> Scan:
@@ -38,17 +39,15 @@ def _holds_or_fails(condition: Column, problem: str) -> Column:
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """The records of JSON array files, taken in order of name. A broken file fails the job."""
-    entries = scan_json_arrays(read_files(spark, path)).entries
+    entries = scan_json_arrays(read_texts(spark, path)).entries
     is_element = F.col("entry_no").isNotNull()
     return numbered_records(entries.where(_holds_or_fails(is_element, "Not a complete JSON array")))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The records of JSON Lines files. Unlike an array, such a file is split across tasks."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), place.alias("entry_no"), "value"
-    )
-    records = parse_records(lines.where(F.trim("value") != ""), "value")
+    place = F.struct("block", F.monotonically_increasing_id().alias("id"))
+    lines = read_lines(spark.read, path).where(F.col("line").rlike(r"\S"))
+    records = parse_records(lines.withColumn("entry_no", place), "line")
     is_object = F.col("record").isNotNull()
     return numbered_records(records.where(_holds_or_fails(is_object, "A line is no JSON object")))

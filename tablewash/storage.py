@@ -31,6 +31,10 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def size(self) -> int:
+        """The number of bytes under this path, which may also be a single file."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import epoch_day
-from tablewash.operators.dedup import keep_first
 from tablewash.operators.records import parse_records
 from tablewash.plans import ratings, wiki
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.keyed_table import KeyedTable
-from tablewash.sources.csv_files import scan_ratings_csv
-from tablewash.sources.dataset import RATING_COLUMNS
-from tablewash.sources.files import as_files
-from tablewash.storage import cached
+from tablewash.sources.dataset import RATING_COLUMNS, SCHEMAS
+from tablewash.sources.files import line_digests, read_lines
+from tablewash.sources.ratings_csv import scan_ratings_csv
+from tablewash.sources.scan import Scan
+from tablewash.storage import cached, checkpoint
 from tablewash.streaming.job import Store, StreamJob, watch_table
 
 
@@ -26,21 +26,22 @@ class RatingFileLoader(StreamJob):
         self.quarantine = FolderTable(spark, f"{folder}/quarantine/rating_files")
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
-        texts = self.spark.readStream.text(inbox, wholetext=True, recursiveFileLookup=True)
-        return {"rating_files": (as_files(texts), self._store)}
+        return {"rating_files": (read_lines(self.spark.readStream, inbox), self._store)}
 
-    def _store(self, files: DataFrame, label: str) -> None:
-        fresh = keep_first(files.withColumn("digest", F.sha2("text", 256)), ["digest"], ["file"])
+    def _store(self, lines: DataFrame, label: str) -> None:
+        fresh = line_digests(lines).groupBy("digest").agg(F.min("file").alias("file"))
         if self._loaded.exists():
             fresh = fresh.join(self._loaded.read(), "digest", "left_anti")
-        with cached(fresh):
-            scan = scan_ratings_csv(fresh)
-            self._ratings.append(scan.rows.select(*RATING_COLUMNS), label)
-            self.quarantine.append(scan.rejects, label)
-            # Last, so that a batch that is offered again finds the same files fresh.
-            self._loaded.append(fresh.select("file", "digest"), label)
+        fresh = checkpoint(fresh)
+        with cached(scan_ratings_csv(lines).entries.join(fresh, "file", "left_semi")) as entries:
+            self._ratings.append(Scan(entries).rows.select(*RATING_COLUMNS), label)
+            self.quarantine.append(Scan(entries).rejects, label)
+        # Last, so that a batch that is offered again finds the same files fresh.
+        self._loaded.append(fresh, label)
 
     def read(self) -> DataFrame:
+        if not self._ratings.exists():
+            return self.spark.read.schema(SCHEMAS["ratings"]).parquet()
         return self._ratings.read()
 
 
