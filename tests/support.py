@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,20 @@ def dataset(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def settings(values: dict[str, str]):
+    """Change session settings for a while."""
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     """Tuples or dicts as an Arrow table. `schema` is DDL or the name of a dataset table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
