@@ -134,6 +134,7 @@ def _evidence(records: DataFrame) -> DataFrame:
             F.try_divide("values_shared", "value_count").alias("value_overlap"),
             F.try_divide("layouts_shared", "value_count").alias("layout_overlap"),
             (avoided / (expected + EXCLUSIVITY_DAMPING)).alias("exclusivity"),
+            F.coalesce("together", F.lit(0)).alias("shared_pages"),
         )
         .fillna(0.0, list(EVIDENCE_WEIGHTS))
     )
@@ -151,6 +152,10 @@ def propose_synonyms(records: DataFrame, min_score: float = MIN_SCORE) -> DataFr
         .when(listed_under == F.col("field"), "confirmed")
         .otherwise("questioned")
     )
-    scored = _evidence(records).where(~F.col("key").isin(*FIELD_KEYS)).withColumn("score", score)
+    # A page states a fact once, so a key that mostly stands beside a field means something else.
+    # Alternate titles are the exception: a film can have many.
+    is_rival = (F.col("shared_pages") * 2 > F.col("page_count")) & (F.col("field") != wiki.ALT_TITLES)
+    candidates = _evidence(records).where(~F.col("key").isin(*FIELD_KEYS) & ~is_rival)
+    scored = candidates.withColumn("score", score)
     best = keep_first(scored, ["key"], [F.desc("score"), "field"])
     return best.where(F.col("score") >= min_score).withColumn("status", status).drop("listed_under")

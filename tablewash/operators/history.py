@@ -80,7 +80,7 @@ def sessions(
     """
     totals = [F.min(start).alias(start), F.max(end).alias(end), *(F.sum(s).alias(s) for s in sums)]
     # Spans that start within one slot of the gap's length always belong together.
-    slots = spans.groupBy(key, F.expr(f"{start} div {gap}").alias("slot")).agg(*totals)
+    slots = spans.groupBy(key, (F.col(start) - F.pmod(start, gap)).alias("slot")).agg(*totals)
     in_order = Window.partitionBy(key).orderBy("slot")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

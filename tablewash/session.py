@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint every batch; let Spark drop those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every column operator takes longer than building the operator.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -45,7 +45,8 @@ def arrow_table(rows, schema: str) -> pa.Table:
 
 def frame(rows, schema: str) -> DataFrame:
     """`arrow_table` as a DataFrame."""
-    return SparkSession.active().createDataFrame(arrow_table(rows, schema))
+    declared = SCHEMAS.get(schema, schema)
+    return SparkSession.active().createDataFrame(arrow_table(rows, schema), declared)
 
 
 def write_parquet(path: Path, rows, schema: str) -> None:
