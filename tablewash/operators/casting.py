@@ -1,8 +1,9 @@
 """Giving text columns their types, leniently or strictly."""
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, reduce
 from itertools import starmap
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,24 @@ def _converted(name: str, convert: Callable[[Column], Column]) -> Column:
     return convert(column(name))
 
 
+@cache
+def _is_unreadable(name: str, convert: Callable[[Column], Column]) -> Column:
+    return _converted(name, convert).isNull() & has_content(column(name)).eqNullSafe(True)
+
+
 @cache
 def _cell_if_unreadable(name: str, convert: Callable[[Column], Column]) -> Column:
-    text = column(name)
-    cell = F.struct(F.lit(name).alias("column_name"), text.alias("raw_text"))
-    return F.when(has_content(text) & _converted(name, convert).isNull(), cell)
+    cell = F.struct(F.lit(name).alias("column_name"), column(name).alias("raw_text"))
+    return F.when(_is_unreadable(name, convert), cell)
+
+
+def has_unreadable(conversions: Conversions) -> Column:
+    """Whether any of the columns holds text that converts to null. Never null itself."""
+    return reduce(or_, starmap(_is_unreadable, conversions.items()))
 
 
 def unreadable_cells(conversions: Conversions) -> Column:
-    """A row's cells that hold text but convert to null, as (column_name, raw_text) structs."""
+    """The cells behind `has_unreadable`, as a list of (column_name, raw_text) structs."""
     return F.array_compact(F.array(*starmap(_cell_if_unreadable, conversions.items())))
 
 
@@ -44,7 +54,10 @@ def cast_strict(frame: DataFrame, conversions: Conversions) -> DataFrame:
     The check runs at once, over just these columns. A cast that fails lazily would be skipped for
     the rows and columns that a later step drops, or would fail halfway through a write.
     """
-    examples = frame.select(F.inline(unreadable_cells(conversions))).take(_EXAMPLES_IN_ERROR)
+    faulty = frame.where(has_unreadable(conversions))
+    cells = faulty.select(F.inline_outer(unreadable_cells(conversions)))
+    # Without an order, Spark would search a clean table a few partitions at a time.
+    examples = cells.orderBy("column_name", "raw_text").take(_EXAMPLES_IN_ERROR)
     if examples:
         listed = ", ".join(f"{cell.column_name}={cell.raw_text!r}" for cell in examples)
         raise ConversionError(f"Unreadable values, such as {listed}")

@@ -7,29 +7,28 @@ tables under `<folder>/quarantine`, load the rest, and account for both.
 import logging
 import time
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import run_together
 from tablewash.errors import LoadCheckError
-from tablewash.functions.binding import let
 from tablewash.functions.cells import cell_kind, cell_string
 from tablewash.operators.columns import compute_once, fill_nulls
 from tablewash.operators.joins import join_balanced
 from tablewash.plans import metadata
-from tablewash.plans.load import Inputs, LoadOptions, film_table_rows
+from tablewash.plans.load import Inputs, LoadOptions, film_table_rows, reconcile_films
 from tablewash.sinks.folder_table import FolderTable
-from tablewash.sinks.target import append_rows, create_table
+from tablewash.sinks.target import PendingLoad
 from tablewash.sources import files
 from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
 from tablewash.sources.json_files import numbered_records, scan_json_arrays
 from tablewash.sources.metadata_csv import scan_metadata_csv
 from tablewash.sources.ratings_csv import scan_ratings_csv
 from tablewash.sources.scan import Scan
-from tablewash.storage import cached, checkpoint
+from tablewash.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -65,19 +64,6 @@ class SourceReport:
     files_rejected: int
 
 
-def _folders(inputs: Inputs) -> dict[str, str]:
-    return {WIKI: inputs.wiki, METADATA: inputs.metadata, RATINGS: inputs.ratings}
-
-
-def _tally(scan: Scan, *by: str) -> DataFrame:
-    is_rejected, is_file = F.col("reason").isNotNull(), F.col("entry_no").isNull()
-    return scan.entries.groupBy(*by).agg(
-        F.count_if(~is_rejected).alias("rows_loaded"),
-        F.count_if(is_rejected & ~is_file).alias("rows_rejected"),
-        F.count_if(is_file).alias("files_rejected"),
-    )
-
-
 def quarantine(spark: SparkSession, folder: str, source: str) -> FolderTable:
     """The table that holds what was rejected of a source."""
     return FolderTable(spark, f"{folder}/quarantine/{source}")
@@ -85,7 +71,7 @@ def quarantine(spark: SparkSession, folder: str, source: str) -> FolderTable:
 
 def accept_files(spark: SparkSession, source: str, path: str, folder: str) -> DataFrame:
     """Read one source's files, quarantine what is rejected, and return the accepted rows."""
-    scan = FORMATS[source].scan(spark, path)
+    scan = FORMATS[source].scan(spark, path).materialized()
     quarantine(spark, folder, source).append(scan.rejects)
     return scan.rows
 
@@ -94,51 +80,86 @@ def record_overview(rows: DataFrame) -> DataFrame:
     """Replace `record` with a quick look at it: its keys by kind, its title and its link."""
     record = F.col("record")
     kinds = F.transform(F.map_values(record), cell_kind)
-    return rows.withColumns(
-        {
-            "key_count": F.size(record),
-            "null_keys": F.size(F.filter(kinds, lambda kind: kind == "null")),
-            "list_keys": F.size(F.filter(kinds, lambda kind: kind == "list")),
-            "title": cell_string(record["title"]),
-            "imdb_link": cell_string(record["imdb_link"]),
-        }
-    ).drop("record")
+    overview = {
+        "key_count": F.size(record),
+        "null_keys": F.size(F.filter("kinds", lambda kind: kind == "null")),
+        "list_keys": F.size(F.filter("kinds", lambda kind: kind == "list")),
+        "title": cell_string(record["title"]),
+        "imdb_link": cell_string(record["imdb_link"]),
+    }
+    return rows.withColumn("kinds", kinds).withColumns(overview).drop("record", "kinds")
+
+
+def load_delivery(
+    spark: SparkSession, inputs: Inputs, folder: str, options: LoadOptions = LoadOptions()
+) -> list[SourceReport]:
+    """Create the film table and append the ratings from whatever is sound in a delivery."""
+    film_table = FolderTable(spark, f"{folder}/{options.film_table}")
+    rating_table = FolderTable(spark, f"{folder}/{options.rating_table}")
+    film_table.require_absent()
+
+    (pages, metadata_rows, lines), reports = zip(*_per_source(_sift, spark, inputs, folder))
+    ratings = lines.select(*RATING_COLUMNS)
+    typed_metadata = metadata.typed(metadata.not_adult(metadata_rows))
+    films = reconcile_films(numbered_records(pages), typed_metadata, options)
+    for load in run_together(
+        spark,
+        lambda: PendingLoad(film_table, film_table_rows(films, ratings, options), "create"),
+        lambda: PendingLoad(rating_table, ratings, "append"),
+    ):
+        load.commit()
+    for report in reports:
+        log.info("%s", report)
+    return list(reports)
+
+
+def audit_delivery(spark: SparkSession, inputs: Inputs, folder: str) -> DataFrame:
+    """Store each source's accepted rows as a table, and an `audit` table with a row per file.
+
+    Raises `LoadCheckError` if the audit and the stored tables disagree. Returns the audit.
+    """
+    table = FolderTable(spark, f"{folder}/audit")
+    table.require_absent()
+    audits = _per_source(_store_and_audit, spark, inputs, folder)
+    table.create(reduce(DataFrame.unionByName, audits))
+    return table.read()
+
+
+def _per_source(job: Callable, spark: SparkSession, inputs: Inputs, folder: str) -> list:
+    paths = {WIKI: inputs.wiki, METADATA: inputs.metadata, RATINGS: inputs.ratings}
+    return run_together(spark, *(partial(job, spark, *source, folder) for source in paths.items()))
+
+
+def _tally(scan: Scan, *by: str) -> DataFrame:
+    is_rejected, is_file = F.col("reason").isNotNull(), F.col("entry_no").isNull()
+    return scan.entries.groupBy(*by).agg(
+        F.count_if(~is_rejected).alias("rows_loaded"),
+        F.count_if(is_rejected & ~is_file).alias("rows_rejected"),
+        F.count_if(is_file).alias("files_rejected"),
+    )
 
 
 def _reject_unconvertible(scan: Scan) -> Scan:
     """Also reject the metadata rows that would fail the strict conversions."""
     names = F.array_join(metadata.faults()["column_name"], ", ")
-    fault = let(names, lambda listed: F.when(listed != "", F.concat(F.lit("unreadable "), listed)))
+    fault = F.when(metadata.is_faulty(), F.concat(F.lit("unreadable "), names))
     judged = compute_once(scan.entries, "reason", F.coalesce("reason", fault))
     row_text = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(*METADATA_COLUMNS)))
     return Scan(judged.withColumn("rejected_text", F.coalesce("rejected_text", row_text)))
 
 
-def load_delivery(
-    spark: SparkSession, inputs: Inputs, folder: str, options: LoadOptions = LoadOptions()
-) -> list[SourceReport]:
-    """Create the film table and append the ratings from whatever is sound in a delivery."""
-    scans = {s: FORMATS[s].scan(spark, path) for s, path in _folders(inputs).items()}
-    scans[METADATA] = _reject_unconvertible(scans[METADATA])
-    with ExitStack() as stack:
-        scans = {s: Scan(stack.enter_context(cached(scan.entries))) for s, scan in scans.items()}
-        ratings = scans[RATINGS].rows.select(*RATING_COLUMNS)
-        typed_metadata = metadata.typed(metadata.not_adult(scans[METADATA].rows))
-        films = film_table_rows(numbered_records(scans[WIKI].rows), typed_metadata, ratings, options)
-        create_table(FolderTable(spark, f"{folder}/{options.film_table}"), films)
-        append_rows(FolderTable(spark, f"{folder}/{options.rating_table}"), ratings)
-
-        reports = []
-        for source, scan in scans.items():
-            quarantine(spark, folder, source).append(scan.rejects)
-            reports.append(SourceReport(source, *_tally(scan).first()))
-            log.info("%s", reports[-1])
-        return reports
+def _sift(
+    spark: SparkSession, source: str, path: str, folder: str
+) -> tuple[DataFrame, SourceReport]:
+    """Quarantine what cannot be loaded of one source, and return the rest with a report."""
+    scan = FORMATS[source].scan(spark, path)
+    scan = (_reject_unconvertible(scan) if source == METADATA else scan).materialized()
+    quarantine(spark, folder, source).append(scan.rejects)
+    return scan.rows, SourceReport(source, *_tally(scan).first())
 
 
 def _earlier_copies(digests: DataFrame) -> DataFrame:
     """Per file, `same_as`: the first file with the same text, unless that is the file itself."""
-    digests = checkpoint(digests)
     firsts = digests.groupBy("digest").agg(F.min("file").alias("first"))
     return join_balanced(digests, firsts, ["digest"]).select(
         "file", F.nullif("first", "file").alias("same_as")
@@ -148,12 +169,16 @@ def _earlier_copies(digests: DataFrame) -> DataFrame:
 def _store_and_audit(spark: SparkSession, source: str, path: str, folder: str) -> DataFrame:
     started, file_format = time.monotonic(), FORMATS[source]
     content = file_format.read(spark, path)
-    with cached(file_format.parse(content).entries) as entries:
-        scan = Scan(entries)
-        FolderTable(spark, f"{folder}/{source}").create(scan.rows)
-        quarantine(spark, folder, source).append(scan.rejects)
-        tallies = checkpoint(_tally(scan, "file"))
-    audit = _earlier_copies(file_format.digests(content)).join(tallies, "file", "left")
+    scan = file_format.parse(content).materialized()
+    table = FolderTable(spark, f"{folder}/{source}")
+    table.create(scan.rows)
+    quarantine(spark, folder, source).append(scan.rejects)
+    stored, accepted = table.count(), _tally(scan).first().rows_loaded
+    if stored != accepted:
+        raise LoadCheckError(f"{source}: {stored} rows stored, but {accepted} accepted")
+
+    copies = _earlier_copies(checkpoint(file_format.digests(content)))
+    audit = copies.join(_tally(scan, "file"), "file", "left")
     return fill_nulls(audit, ["rows_loaded", "rows_rejected", "files_rejected"]).select(
         F.lit(source).alias("source_table"),
         "file",
@@ -163,20 +188,3 @@ def _store_and_audit(spark: SparkSession, source: str, path: str, folder: str) -
         "same_as",
         F.lit(time.monotonic() - started).alias("elapsed_seconds"),
     )
-
-
-def audit_delivery(spark: SparkSession, inputs: Inputs, folder: str) -> DataFrame:
-    """Store each source's accepted rows as a table, and an `audit` table with a row per file.
-
-    Raises `LoadCheckError` if the audit and the stored tables disagree. Returns the audit.
-    """
-    audits = [_store_and_audit(spark, s, path, folder) for s, path in _folders(inputs).items()]
-    table = FolderTable(spark, f"{folder}/audit")
-    table.create(reduce(DataFrame.unionByName, audits))
-    audit = table.read()
-    audited = dict(audit.groupBy("source_table").agg(F.sum("rows_loaded")).collect())
-    for source in FORMATS:
-        stored = FolderTable(spark, f"{folder}/{source}").count()
-        if stored != audited.get(source, 0):
-            raise LoadCheckError(f"{source}: {stored} rows stored, {audited.get(source)} audited")
-    return audit

@@ -17,11 +17,11 @@ from tablewash.plans.films import build_films, with_rating_counts
 from tablewash.plans.ratings import STORED_COUNT_NAMES
 from tablewash.plans.wiki import LIST_FIELDS
 from tablewash.sinks.folder_table import FolderTable
-from tablewash.sinks.target import LoadReport, Target, append_rows, create_table, replace_rows
+from tablewash.sinks.table import Mode
+from tablewash.sinks.target import LoadReport, PendingLoad, Target, append_rows
 from tablewash.sources.json_files import read_json_arrays, read_json_lines
 from tablewash.sources.metadata_csv import read_metadata_csv
 from tablewash.sources.ratings_csv import read_ratings_csv
-from tablewash.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,27 +55,46 @@ class LoadOptions:
     rating_table: str = "ratings"
 
 
-def film_table_rows(
-    records: DataFrame, typed_metadata: DataFrame, ratings: DataFrame, options: LoadOptions
+def reconcile_films(
+    records: DataFrame, typed_metadata: DataFrame, options: LoadOptions
 ) -> DataFrame:
-    """The film table as it is stored."""
-    films = build_films(
+    """The films of both sources, with the corrections that the options ask for."""
+    return build_films(
         records, typed_metadata, options.resolve_box_office_ranges, options.drop_date_conflicts
     )
+
+
+def film_table_rows(films: DataFrame, ratings: DataFrame, options: LoadOptions) -> DataFrame:
+    """The film table as it is stored."""
     if not options.rating_counts:
         return films
     return rename_columns(with_rating_counts(films, ratings), STORED_COUNT_NAMES)
 
 
-def _read_films(inputs: Inputs, ratings: DataFrame, options: LoadOptions) -> DataFrame:
-    spark = ratings.sparkSession
+def _read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> DataFrame:
+    """The films of the source files. Raises `ConversionError` at once for unreadable metadata."""
     read_records = read_json_lines if options.json_lines else read_json_arrays
-    return film_table_rows(
-        read_records(spark, inputs.wiki),
-        metadata.clean(read_metadata_csv(spark, inputs.metadata, options.null_markers)),
-        ratings,
-        options,
-    )
+    raw_metadata = read_metadata_csv(spark, inputs.metadata, options.null_markers)
+    return reconcile_films(read_records(spark, inputs.wiki), metadata.clean(raw_metadata), options)
+
+
+def _load_both(
+    spark: SparkSession,
+    inputs: Inputs,
+    target: Target,
+    options: LoadOptions,
+    film_mode: Mode,
+    rating_mode: Mode,
+) -> list[LoadReport]:
+    """Stage both tables, then commit the films and then the ratings.
+
+    The rating files, by far the largest input, are parsed once: the counts come from staged rows.
+    """
+    films, ratings = _read_films(spark, inputs, options), read_ratings_csv(spark, inputs.ratings)
+    rating_load = PendingLoad(target.table(spark, options.rating_table), ratings, rating_mode)
+    film_rows = film_table_rows(films, rating_load.rows(), options)
+    film_load = PendingLoad(target.table(spark, options.film_table), film_rows, film_mode)
+    return [film_load.commit(), rating_load.commit()]
 
 
 def append_ratings(
@@ -93,27 +112,20 @@ def load_catalog(
     Unreadable metadata stops the job before any write. So does an existing film table, which keeps
     a second run from appending the ratings twice.
     """
-    films = _read_films(inputs, read_ratings_csv(spark, inputs.ratings), options)
-    return [
-        create_table(target.table(spark, options.film_table), films),
-        append_ratings(spark, inputs.ratings, target, options),
-    ]
+    target.table(spark, options.film_table).require_absent()
+    return _load_both(spark, inputs, target, options, "create", "append")
 
 
 def reload_catalog(
     spark: SparkSession, inputs: Inputs, target: Target, options: LoadOptions = LoadOptions()
 ) -> list[LoadReport]:
     """Replace the rows of both tables, keeping their definitions. Bad input changes neither."""
-    # Parse every rating first: a bad line must not come to light after the films are replaced.
-    ratings = materialize(read_ratings_csv(spark, inputs.ratings))
-    films = _read_films(inputs, ratings, options)
-    return [
-        replace_rows(target.table(spark, options.film_table), films),
-        replace_rows(target.table(spark, options.rating_table), ratings),
-    ]
+    return _load_both(spark, inputs, target, options, "replace", "replace")
 
 
-def _rating_portions(spark: SparkSession, path: str, count: int) -> tuple[str, dict[str, list[str]]]:
+def _rating_portions(
+    spark: SparkSession, path: str, count: int
+) -> tuple[str, dict[str, list[str]]]:
     """A fingerprint of the way the rating files are dealt out, and the files by portion label."""
     files = sorted(map(unquote, read_ratings_csv(spark, path).inputFiles()))
     plan = hashlib.sha256(repr((files, count)).encode()).hexdigest()[:16]
@@ -140,7 +152,9 @@ def resume_load(
     if plan not in films.labels():
         if films.exists():
             raise TableExistsError(f"{folder} was loaded from other files or in other portions")
-        films.create(_read_films(inputs, read_ratings_csv(spark, inputs.ratings), options), plan)
+        reconciled = _read_films(spark, inputs, options)
+        all_ratings = read_ratings_csv(spark, inputs.ratings)
+        films.create(film_table_rows(reconciled, all_ratings, options), plan)
 
     done = ratings.labels()
     pending = [label for label in files_by_label if label not in done]
@@ -190,6 +204,11 @@ class LoadedCatalog:
 
     def sizes(self) -> DataFrame:
         """Each table's `row_count` and `distinct_films`."""
-        tables = {self.options.film_table: self._film_ids(), self.options.rating_table: self.ratings()}
-        figures = F.count("*").alias("row_count"), F.count_distinct("movie_id").alias("distinct_films")
-        return union_labelled("table_name", {name: t.agg(*figures) for name, t in tables.items()})
+        tables = {
+            self.options.film_table: self._film_ids(),
+            self.options.rating_table: self.ratings(),
+        }
+        row_count = F.count("*").alias("row_count")
+        film_count = F.count_distinct("movie_id").alias("distinct_films")
+        sizes = {name: rows.agg(row_count, film_count) for name, rows in tables.items()}
+        return union_labelled("table_name", sizes)

@@ -10,7 +10,7 @@ from tablewash.functions.conversions import (
     to_integer,
     to_iso_date,
 )
-from tablewash.operators.casting import cast_lenient, cast_strict, unreadable_cells
+from tablewash.operators.casting import cast_lenient, cast_strict, has_unreadable, unreadable_cells
 from tablewash.operators.dedup import keep_first
 from tablewash.operators.filters import filter_flag
 from tablewash.operators.ordering import with_position
@@ -72,16 +72,20 @@ def clean(raw: DataFrame) -> DataFrame:
     return cast_lenient(cast_strict(not_adult(raw), STRICT), _NEVER_FAILING)
 
 
+def is_faulty() -> Column:
+    """True for the rows that `clean` would refuse; false or null for all others."""
+    return is_not_adult() & has_unreadable(STRICT)
+
+
 def faults() -> Column:
-    """The (column_name, raw_text) cells for which `clean` would refuse a row; often empty."""
-    return F.when(is_not_adult(), unreadable_cells(STRICT)).otherwise(F.array())
+    """The (column_name, raw_text) cells that make a row faulty."""
+    return unreadable_cells(STRICT)
 
 
 def split_faulty(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ordinary rows that pass, typed, and those that fail, unchanged beside their `faults`."""
-    found = faults()
-    is_faulty = F.size(found) > 0
-    return typed(not_adult(raw.where(~is_faulty))), raw.where(is_faulty).withColumn("faults", found)
+    passing = not_adult(raw).where(~has_unreadable(STRICT))
+    return typed(passing), raw.where(is_faulty()).withColumn("faults", faults())
 
 
 def catalog_rows(raw: DataFrame) -> DataFrame:

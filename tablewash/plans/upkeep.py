@@ -6,10 +6,12 @@ Each merge is all-or-nothing, gives the same table however the deliveries are ba
 """
 
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import run_together
 from tablewash.functions.conversions import to_integer
 from tablewash.operators.dedup import keep_first
 from tablewash.operators.filters import is_untrue
@@ -17,20 +19,19 @@ from tablewash.operators.history import versions
 from tablewash.operators.joins import join_balanced
 from tablewash.plans import metadata, ratings, wiki
 from tablewash.sinks.folder_table import FolderTable
-from tablewash.sinks.keyed_table import KeyedTable
+from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import RATING_COLUMNS
 from tablewash.sources.json_files import numbered_records, scan_json_arrays
-from tablewash.sources.scan import Scan
-from tablewash.storage import cached
 
 HISTORY_VALUES = ("imdb_id", "title", "budget", "revenue")
 
 
+@cache
 def _update_fault() -> Column:
     return (
         F.when(F.col("exported_at").isNull(), "no_export_time")
         .when(to_integer(F.col("id")).isNull(), "no_film_number")
-        .when(F.size(metadata.faults()) > 0, "unreadable_value")
+        .when(metadata.is_faulty(), "unreadable_value")
     )
 
 
@@ -57,7 +58,7 @@ class CurrentCatalog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._films = KeyedTable(spark, f"{folder}/catalog", ["movie_id"])
+        self._films = MergedTable(spark, f"{folder}/catalog", self._newest_export)
         self.quarantine = FolderTable(spark, f"{folder}/quarantine/metadata_updates")
 
     def start(self, raw_metadata: DataFrame) -> None:
@@ -76,7 +77,6 @@ class CurrentCatalog:
     def merge(self, updates: DataFrame) -> None:
         """Apply later exports. A row that is not marked as non-adult removes its film."""
         faulty = updates.withColumn("reason", _update_fault()).dropna(subset=["reason"])
-        self.quarantine.append_new(faulty, ["update_no"])
         changes = usable_updates(updates).select(
             "movie_id",
             *metadata.CATALOG_VALUES,
@@ -85,7 +85,11 @@ class CurrentCatalog:
             is_untrue(metadata.is_not_adult()).alias("is_removed"),
             F.lit(False).alias("was_in_start"),
         )
-        self._films.merge(changes, self._newest_export)
+        run_together(
+            updates.sparkSession,
+            lambda: self.quarantine.append_new(faulty, ["update_no"]),
+            lambda: self._films.merge(changes),
+        )
 
     @staticmethod
     def _newest_export(rows: DataFrame) -> DataFrame:
@@ -132,11 +136,13 @@ class ScrapedFilms:
 
     def merge(self, files: DataFrame) -> None:
         """Insert the new films of JSON array files, given as (file, text)."""
-        with cached(scan_json_arrays(files).entries) as entries:
-            scan = Scan(entries)
-            self.quarantine.append_new(scan.rejects, ["file", "entry_no"])
-            found = self._rows(numbered_records(scan.rows), F.col("record_no.file"))
-            self._films.append_new(found, ["imdb_id"])
+        scan = scan_json_arrays(files)
+        found = self._rows(numbered_records(scan.rows), F.col("record_no.file"))
+        run_together(
+            files.sparkSession,
+            lambda: self.quarantine.append_new(scan.rejects, ["file", "entry_no"]),
+            lambda: self._films.append_new(found, ["imdb_id"]),
+        )
 
     def read(self) -> DataFrame:
         """The films, with the `file` that brought each; null for the full scrape."""
@@ -147,7 +153,7 @@ class LatestRatings:
     """Each user's current rating of each film."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ratings = KeyedTable(spark, f"{folder}/latest_ratings", ["user_id", "movie_id"])
+        self._ratings = MergedTable(spark, f"{folder}/latest_ratings", ratings.latest_ratings)
 
     def start(self, log: DataFrame) -> None:
         """Create the table from the rating log."""
@@ -155,8 +161,7 @@ class LatestRatings:
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the valid rows of the feed. A late rating never overrides a newer one."""
-        rows = ratings.valid_feed(feed).select(*RATING_COLUMNS)
-        self._ratings.merge(rows, ratings.latest_ratings)
+        self._ratings.merge(ratings.valid_feed(feed).select(*RATING_COLUMNS))
 
     def read(self) -> DataFrame:
         """One row per user and film."""
@@ -173,7 +178,7 @@ class RatingDistributions:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._counts = KeyedTable(spark, f"{folder}/rating_counts", ["movie_id"])
+        self._counts = MergedTable(spark, f"{folder}/rating_counts", self._add_up)
         self._lists = f"{folder}/applied_deliveries"
 
     def start(self, log: DataFrame) -> None:
@@ -192,7 +197,7 @@ class RatingDistributions:
         fresh = join_balanced(feed, applied, ["received_at"], "left_anti")
         offered = applied.unionByName(feed.select("received_at")).distinct()
         offered.write.parquet(f"{self._lists}/{label}")
-        self._counts.merge(ratings.rating_counts(fresh), self._add_up, label)
+        self._counts.merge(ratings.rating_counts(fresh), label)
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:

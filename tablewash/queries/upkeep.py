@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewash.operators.batches import arrival_batches
 from tablewash.operators.columns import union_labelled
 from tablewash.plans import metadata, ratings, upkeep, wiki
-from tablewash.sinks.folder_table import store
+from tablewash.sinks.folder_table import store, store_all
 from tablewash.sources.dataset import read_archived_files, read_scrape, read_table
 from tablewash.storage import scratch_folder
 
@@ -19,21 +19,26 @@ def validate_metadata(spark: SparkSession, data_dir: str, output: str | None = N
 
     Stores the passing rows with their types, and the failing ones unchanged with their faults.
     """
-    findings = {}
-    for name, number in (("film_metadata", "row_no"), ("metadata_updates", "update_no")):
-        passing, failing = metadata.split_faulty(read_table(spark, data_dir, name))
-        store(passing, output, name)
-        findings[name] = store(failing, output, f"quarantine/{name}").select(
-            F.col(number).alias("source_no"), F.inline("faults")
-        )
+    numbers, tables = {"film_metadata": "row_no", "metadata_updates": "update_no"}, {}
+    for name in numbers:
+        raw = read_table(spark, data_dir, name)
+        tables[name], tables[f"quarantine/{name}"] = metadata.split_faulty(raw)
+    stored = store_all(tables, output)
+    findings = {
+        name: stored[f"quarantine/{name}"].selectExpr(f"{number} AS source_no", "inline(faults)")
+        for name, number in numbers.items()
+    }
     return union_labelled("source_table", findings)
 
 
 def validate_rating_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the feed's valid and rejected rows apart, and count the verdicts per day."""
     feed = read_table(spark, data_dir, "rating_feed")
-    valid = store(ratings.valid_feed(feed), output, "rating_feed")
-    rejected = store(ratings.rejected_feed(feed), output, "quarantine/rating_feed")
+    tables = {
+        "rating_feed": ratings.valid_feed(feed),
+        "quarantine/rating_feed": ratings.rejected_feed(feed),
+    }
+    valid, rejected = store_all(tables, output).values()
     judged = valid.withColumn("verdict", F.lit(ratings.VALID)).unionByName(rejected)
     return judged.groupBy(ratings.received_on(), "verdict").agg(F.count("*").alias("row_count"))
 

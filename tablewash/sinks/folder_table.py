@@ -1,31 +1,34 @@
 """A Parquet table whose writes are all-or-nothing and can be repeated safely.
 
 Every write goes to a new subfolder, such as `table_segment=00000007-add-batch_3`, and counts once
-Spark has put its `_SUCCESS` marker there. The table is the last complete `all` segment plus the
-complete `add` segments after it. A write that stops halfway therefore changes nothing, and as
-nothing is renamed or deleted, this also holds on object stores.
+it holds a `_SUCCESS` marker. The table is the last complete `all` segment plus the complete `add`
+segments after it. A write that stops halfway therefore changes nothing, and as nothing is renamed
+or deleted, this also holds on object stores.
 
-One job at a time may write to a table. Segments before the last `all` are no longer read; removing
-them is left to the owner's retention policy.
+One job at a time may write to a table. Unfinished segments and those before the last `all` are
+never read; removing them is left to the owner's retention policy.
 """
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewash.errors import SchemaMismatchError, TableExistsError, TableMissingError
+from tablewash.concurrency import run_together
+from tablewash.errors import SchemaMismatchError, TableMissingError
 from tablewash.operators.columns import select_columns
 from tablewash.operators.joins import join_balanced
+from tablewash.sinks.table import Mode, Staged, Table
 from tablewash.storage import Folder, scratch_folder
 
-SEGMENT = "table_segment"
-
+_SEGMENT = "table_segment"
+_SEGMENT_FILE = re.compile(rf"/{_SEGMENT}=(\d+)-(all|add)-(\w*)/[^/]+$")
 _SCHEMA_FILE = "_schema.json"
-_SEGMENT_FILE = re.compile(rf"/({SEGMENT}=(\d+)-(all|add)-(\w*))/[^/]+$")
+_MARKER_FILE = "_SUCCESS"
 
 
 @dataclass(frozen=True, order=True)
@@ -33,13 +36,20 @@ class Segment:
     """The folder of one write."""
 
     number: int
-    name: str
-    replaces: bool
+    kind: str
     label: str
 
+    @property
+    def name(self) -> str:
+        """The folder's name, which Spark takes for a partition of the table."""
+        return f"{_SEGMENT}={self.number:08d}-{self.kind}-{self.label}"
+
 
-class FolderTable:
-    """A table in the folder `path`, optionally split into subfolders by some of its columns."""
+class FolderTable(Table):
+    """A table in the folder `path`, optionally split into subfolders by some of its columns.
+
+    A write may carry a `label`, which is committed with its rows and so records that it was done.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -47,55 +57,65 @@ class FolderTable:
         self.name = self._folder.path
         self._partition_by = list(partition_by)
 
-    def _segments_holding(self, file_name: str) -> list[Segment]:
-        found = map(_SEGMENT_FILE.search, self._folder.glob(f"{SEGMENT}=*/{file_name}"))
-        return sorted(Segment(int(hit[2]), hit[1], hit[3] == "all", hit[4]) for hit in found)
-
     def segments(self) -> list[Segment]:
         """The segments that make up the table now, oldest first."""
-        complete = self._segments_holding("_SUCCESS")
-        start = max((no for no, segment in enumerate(complete) if segment.replaces), default=0)
+        complete = self._segments_holding(_MARKER_FILE)
+        start = max((no for no, segment in enumerate(complete) if segment.kind == "all"), default=0)
         return complete[start:]
 
+    def size_of(self, segment: Segment) -> int:
+        """The bytes that a segment takes."""
+        return Folder(self.spark, f"{self.name}/{segment.name}").size()
+
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
-        return {segment.label for segment in self._segments_holding("_SUCCESS")} - {""}
+        return {segment.label for segment in self._segments_holding(_MARKER_FILE)} - {""}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.segments())
 
-    def _schema(self, segments: Sequence[Segment]) -> StructType:
-        if not segments:
-            raise TableMissingError(f"There is no table at {self.name}")
-        text = self._folder.read_text(f"{segments[0].name}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
-
-    def read_segments(self, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of some segments, with a `SEGMENT` column that sorts in order of writing."""
-        schema = self._schema(segments)
-        paths = [f"{self.name}/{segment.name}" for segment in segments]
-        reader = self.spark.read.schema(schema.add(SEGMENT, "string")).option("basePath", self.name)
-        return select_columns(reader.parquet(*paths), schema.names)
-
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        return self.read_segments(self.segments()).drop(SEGMENT)
+        return self._read(self.segments())
 
     def count(self) -> int:
         """The number of stored rows; 0 if there is no table."""
         return self.read().count() if self.exists() else 0
 
+    def stage(self, rows: DataFrame, mode: Mode, label: str = "") -> Staged:
+        """Write the rows as a segment that still lacks its marker."""
+        if not re.fullmatch(r"\w*", label, re.ASCII):
+            raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
+        if mode == "create":
+            self.require_absent()
+        rows, started = self._conform(rows), self._segments_holding(_SCHEMA_FILE)
+        number = started[-1].number + 1 if started else 1
+        segment = Segment(number, "add" if mode == "append" else "all", label)
+        self._folder.create_text(f"{segment.name}/{_SCHEMA_FILE}", rows.schema.json())
+        (
+            rows.write.mode("append")
+            .partitionBy(*self._partition_by)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .parquet(f"{self.name}/{segment.name}")
+        )
+        return Staged(
+            read=lambda: self._read([segment]),
+            commit=lambda: self._folder.create_text(f"{segment.name}/{_MARKER_FILE}", ""),
+        )
+
     def create(self, rows: DataFrame, label: str = "") -> None:
         """Make the table; raise `TableExistsError` if it is there."""
-        if self.exists():
-            raise TableExistsError(f"{self.name} already exists")
-        self._write(rows, "all", label)
+        self.stage(rows, "create", label).commit()
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Swap all rows for new ones. The table keeps its columns and their types."""
+        self.stage(rows, "replace", label).commit()
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, making the table if need be. A label that is already stored adds nothing."""
         if label not in self.labels():
-            self._write(self._conform(rows), "add", label)
+            self.stage(rows, "append", label).commit()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet, so that offering them again adds nothing."""
@@ -104,32 +124,34 @@ class FolderTable:
             rows = join_balanced(rows, stored, keys, "left_anti", match_nulls=True)
         self.append(rows)
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Swap all rows for new ones. The table keeps its columns and their types."""
-        self._write(self._conform(rows), "all", label)
+    def _segments_holding(self, file_name: str) -> list[Segment]:
+        found = map(_SEGMENT_FILE.search, self._folder.glob(f"{_SEGMENT}=*/{file_name}"))
+        return sorted(Segment(int(hit[1]), hit[2], hit[3]) for hit in found)
+
+    def _schema(self, segment: Segment) -> StructType:
+        text = self._folder.read_text(f"{segment.name}/{_SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(text))
+
+    def _read(self, segments: Sequence[Segment]) -> DataFrame:
+        if not segments:
+            raise TableMissingError(f"There is no table at {self.name}")
+        schema = self._schema(segments[0])
+        reader = self.spark.read.schema(schema).option("basePath", self.name)
+        rows = reader.parquet(*(f"{self.name}/{segment.name}" for segment in segments))
+        return select_columns(rows, schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        if _SEGMENT in map(str.lower, rows.columns):
+            raise SchemaMismatchError(f"The column name {_SEGMENT!r} is reserved")
         segments = self.segments()
         if not segments:
             return rows
-        stored = {field.name: field.dataType.simpleString() for field in self._schema(segments)}
+        stored = {field.name: field.dataType.simpleString() for field in self._schema(segments[0])}
         differing = sorted(set(stored.items()) ^ set(rows.dtypes))
         if differing:
             raise SchemaMismatchError(f"The rows and {self.name} differ in {differing}")
         return select_columns(rows, list(stored))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"\w*", label, re.ASCII):
-            raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        if SEGMENT in map(str.lower, rows.columns):
-            raise SchemaMismatchError(f"The column name {SEGMENT!r} is reserved")
-        started = self._segments_holding(_SCHEMA_FILE)
-        name = f"{SEGMENT}={started[-1].number + 1 if started else 1:08d}-{kind}-{label}"
-        self._folder.create_text(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
-        writer = rows.write.mode("append").partitionBy(*self._partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.name}/{name}")
-
 
 def store(
     rows: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()
@@ -139,3 +161,10 @@ def store(
     table = FolderTable(spark, f"{folder or scratch_folder(spark, 'table')}/{name}", partition_by)
     table.replace(rows)
     return table.read()
+
+
+def store_all(tables: Mapping[str, DataFrame], folder: str | None) -> dict[str, DataFrame]:
+    """`store` for several tables by name, which are written side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(store, rows, folder, name) for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes)))

@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
-def _read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table`, dealt out to all cores if it has too few row groups to keep them busy."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = Folder(spark, _path(data_dir, name)).size()
@@ -73,10 +73,10 @@ def _read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped pages as (record_no, record)."""
-    return parse_records(_read_for_parsing(spark, data_dir, "wiki_records"), "record_json")
+    return parse_records(read_for_parsing(spark, data_dir, "wiki_records"), "record_json")
 
 
 def read_archived_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of unread files as (file, text), the shape that the file parsers take."""
-    files = _read_for_parsing(spark, data_dir, name)
+    files = read_for_parsing(spark, data_dir, name)
     return files.selectExpr("file_no AS file", "file_text AS text")

@@ -1,8 +1,11 @@
 """Delivered files as rows: whole, or line by line where a format allows it.
 
 A JSON array or a CSV file with quoted line breaks can only be parsed from its start, so such a
-file is one (file, text) row and must fit into a task's memory. Line-based files are split across
-tasks as (file, size, block, line) rows and may have any size.
+file is one (file, text) row and must fit into a task's memory.
+
+Line-based files may have any size. They become numbered lines: rows of `LINE_COLUMNS`, in which
+`header` is the file's first line that is not blank and `header_no` is that line's number. In a
+file of only blank lines, one of those is the header.
 """
 
 import pyarrow as pa
@@ -10,18 +13,29 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-# The block of the blank line that stands in for a file without lines.
-_NO_BLOCK = -1
+from tablewash.operators.joins import join_balanced
+
+LINE_COLUMNS = ("file", "size", "header_no", "header", "line_no", "line")
+
+# A line-based file up to this size is read in one piece, which needs no shuffle for its header.
+WHOLE_FILE_BYTES = 8 * 2**20
 
 
-def read_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty files under a path as (file, text)."""
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's text without the mark that some editors put at its start."""
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def read_texts(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """The non-empty files under a path as (file, text). Those over `max_bytes` are not opened."""
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    if max_bytes is not None:
+        texts = texts.where(F.col("_metadata.file_size") <= max_bytes)
     return texts.selectExpr("_metadata.file_path AS file", "value AS text")
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the files under a path, in batch or as a stream. Only a line feed ends one."""
+    """(file, size, block, line), in batch or as a stream. Only a line feed ends a line."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_size AS size",
@@ -30,65 +44,74 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def _listed_files(scan: DataFrame) -> DataFrame:
-    """The names that Spark listed for a scan. They include empty files, which the scan skips."""
-    names = pa.table({"file": pa.array(scan.inputFiles(), pa.string())})
-    # The listing writes 'file:///a' where the scan writes 'file:/a'.
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file, text) for the files that Spark lists but never scans. No file is opened."""
+    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"file": pa.array(found.inputFiles(), pa.string())}))
+    # The listing writes 'file:///a' where a scan writes 'file:/a'.
     as_scanned = F.regexp_replace("file", "^([^:/]+):///", "$1:/").alias("file")
-    return scan.sparkSession.createDataFrame(names).select(as_scanned)
+    scanned = found.selectExpr("_metadata.file_path AS file")
+    return listed.select(as_scanned, F.lit("").alias("text")).join(scanned, "file", "left_anti")
 
 
-def _files_below(spark: SparkSession, path: str, size: int) -> DataFrame:
-    """(file, size) for the files of less than `size` bytes, without reading any content."""
-    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    sizes = found.selectExpr("_metadata.file_path AS file", "length AS size")
-    return _listed_files(found).join(sizes, "file", "left").fillna(0).where(F.col("size") < size)
+def delivered_texts(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """`read_texts`, empty files included."""
+    return read_texts(spark, path, max_bytes).unionByName(_empty_files(spark, path))
 
 
-def delivered_texts(spark: SparkSession, path: str) -> DataFrame:
-    """`read_texts` with a row for every file, empty ones included."""
-    empty = _files_below(spark, path, 1).selectExpr("file", "'' AS text")
-    return read_texts(spark, path).unionByName(empty)
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of all files under a path. Large files are split across tasks."""
+    small = split_lines(delivered_texts(spark, path, WHOLE_FILE_BYTES))
+    large = read_lines(spark.read, path).where(F.col("size") > WHOLE_FILE_BYTES)
+    return small if large.isEmpty() else small.unionByName(number_lines(large))
 
 
-def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`read_lines` with at least one row for every file, even a lone byte order mark."""
-    tiny = _files_below(spark, path, 4).selectExpr("*", f"{_NO_BLOCK}L AS block", "'' AS line")
-    return read_lines(spark.read, path).unionByName(tiny)
+def split_lines(texts: DataFrame) -> DataFrame:
+    """The numbered lines of (file, text) rows."""
+    text = without_byte_order_mark(F.col("text"))
+    blank_start = F.regexp_extract(text, r"\A(?:\r?\n)*+", 0)
+    files = texts.select(
+        "file",
+        F.octet_length("text").cast("bigint").alias("size"),
+        F.regexp_count(blank_start, F.lit("\n")).cast("bigint").alias("header_no"),
+        F.split(text, "\n").alias("lines"),
+    )
+    return (
+        files.withColumn("header", F.get("lines", F.col("header_no").cast("int")))
+        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no").cast("bigint"))
+        .select(*LINE_COLUMNS)
+    )
 
 
-def number_lines(lines: DataFrame, heading: Column) -> DataFrame:
-    """Add each line's zero-based `line_no`, and what its file starts with.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """The numbered lines of `read_lines`.
 
-    That is `heading`, a number, at the first line where it is not null, and `heading_no`, the
-    number of that line. Lines are counted within their blocks, and a table with one row per block
-    supplies the rest, so no file is ever gathered.
+    Lines are counted within their blocks, and a table with one row per block supplies the rest, so
+    no file is ever gathered in one task.
     """
-    is_scanned = F.col("block") != _NO_BLOCK
-    lines = lines.withColumn("id", F.when(is_scanned, F.monotonically_increasing_id()).otherwise(0))
-    heading_id = F.when(F.col("heading").isNotNull(), F.col("id"))
-    blocks = (
-        lines.withColumn("heading", heading)
-        .groupBy("file", "block")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.max("id").alias("last_id"),
-            F.min(heading_id).alias("heading_id"),
-            F.min_by("heading", heading_id).alias("heading"),
-        )
+    lines = lines.withColumn("id", F.monotonically_increasing_id())
+    filled_id = F.when(~F.col("line").isin("", "\r"), F.col("id"))
+    blocks = lines.groupBy("file", "block").agg(
+        F.count("*").alias("line_count"),
+        F.max("id").alias("last_id"),
+        F.min(filled_id).alias("first_id"),
+        F.min_by("line", filled_id).alias("first_line"),
     )
     so_far, shift = Window.partitionBy("file").orderBy("block"), F.col("shift")
     whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    header = F.first("first_line", ignorenulls=True).over(whole_file)
+    header_no = F.min(F.col("first_id") + shift).over(whole_file)
     shifted = blocks.withColumn("shift", F.sum("line_count").over(so_far) - 1 - F.col("last_id"))
     placed = shifted.select(
         "file",
         "block",
         shift,
-        F.first("heading", ignorenulls=True).over(whole_file).alias("heading"),
-        F.min(F.col("heading_id") + shift).over(whole_file).alias("heading_no"),
+        F.coalesce(header, F.lit("")).alias("header"),
+        F.coalesce(header_no, F.lit(0)).alias("header_no"),
     )
-    numbered = lines.join(placed, ["file", "block"], "left")
-    return numbered.withColumn("line_no", F.col("id") + shift).drop("block", "id", "shift")
+    numbered = join_balanced(lines, placed, ["file", "block"], "left")
+    return numbered.withColumn("line_no", F.col("id") + shift).select(*LINE_COLUMNS)
 
 
 def text_digests(texts: DataFrame) -> DataFrame:
@@ -97,7 +120,7 @@ def text_digests(texts: DataFrame) -> DataFrame:
 
 
 def line_digests(lines: DataFrame) -> DataFrame:
-    """`text_digests` for files that are read line by line: their size and two 64-bit hashes."""
+    """`text_digests` for numbered lines: the file's size and two 64-bit hashes."""
     hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
     digest = F.concat_ws("-", F.max("size"), *map(F.hex, hashes)).alias("digest")
-    return number_lines(lines, F.lit(0)).groupBy("file").agg(digest)
+    return lines.groupBy("file").agg(digest)

@@ -9,6 +9,7 @@ from tablewash.functions.binding import let
 from tablewash.functions.conversions import marker_to_null
 from tablewash.operators.columns import compute_once, require_columns
 from tablewash.sources.dataset import METADATA_COLUMNS
+from tablewash.sources.files import without_byte_order_mark
 from tablewash.sources.scan import Scan, to_scan, unfold_entries
 
 # A quote opens a field only at its start. Possessive quantifiers keep matching linear and off the
@@ -55,7 +56,7 @@ def scan_metadata_csv(files: DataFrame, names: Sequence[str] = METADATA_COLUMNS)
     A file that ends inside quotes or has a row longer than its header is rejected whole. Spark's
     reader matches columns by position and reads past an unclosed quote, hence the expressions.
     """
-    text, rows = F.regexp_replace("text", "\\A\ufeff", ""), F.col("rows")
+    text, rows = without_byte_order_mark(F.col("text")), F.col("rows")
     header = F.get(rows, 0)
     cut = F.transform(F.regexp_extract_all(text, F.lit(_NEXT_ROW), 1), _fields)
     fault = (

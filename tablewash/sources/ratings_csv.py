@@ -1,28 +1,19 @@
 """Ratings in header CSV files without quoting. Files of any size are split across tasks."""
 
-from collections.abc import Callable
-from functools import cache
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.functions.binding import let
 from tablewash.functions.conversions import marker_to_null, to_decimal, to_integer
-from tablewash.operators.columns import compute_once
+from tablewash.operators.casting import cast_lenient
 from tablewash.sources.dataset import RATING_COLUMNS
-from tablewash.sources.files import number_lines
 from tablewash.sources.scan import Scan, to_scan
 
 # The header of a ratings file, in the order of RATING_COLUMNS, and how each field is read.
-RATING_HEADER = {
-    "userId": to_integer,
-    "movieId": to_integer,
-    "rating": to_decimal,
-    "timestamp": to_integer,
-}
+RATING_HEADER = ("userId", "movieId", "rating", "timestamp")
 _FILE_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
-_LAYOUTS = list(permutations(RATING_HEADER))
+_CONVERSIONS = dict(zip(RATING_COLUMNS, (to_integer, to_integer, to_decimal, to_integer)))
 
 
 def read_ratings_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -38,59 +29,46 @@ def read_ratings_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return rows.toDF(*RATING_COLUMNS)
 
 
-def _layout_no(line: Column) -> Column:
-    """Which of `_LAYOUTS` a line is the header of, from 1; 0 for any other non-empty line."""
-    headers = F.expr(f"array{tuple(','.join(layout) for layout in _LAYOUTS)}")
-    return F.when(line.contains("Id"), F.array_position(headers, line)).when(line != "", 0)
-
-
-def _number(field: Column, convert: Callable[[Column], Column]) -> Column:
-    """A field's `value`, and whether it `has_text` other than a null marker."""
-
-    def read(text: Column) -> Column:
-        return F.struct(convert(text).alias("value"), text.isNotNull().alias("has_text"))
-
-    return let(let(F.trim(field), marker_to_null), read)
-
-
-@cache
-def _numbers() -> Column:
-    """`_number` for each of `RATING_COLUMNS`; null if the line has another number of fields."""
-
-    def read(fields: Column) -> Column:
-        numbers = []
-        for name, (heading, convert) in zip(RATING_COLUMNS, RATING_HEADER.items()):
-            places = F.expr(f"array{tuple(layout.index(heading) for layout in _LAYOUTS)}")
-            field = F.get(fields, F.get(places, F.col("heading") - 1))
-            numbers.append(_number(field, convert).alias(name))
-        return F.when(F.size(fields) == len(numbers), F.struct(*numbers))
-
-    return let(F.split("line", ","), read)
+def _without_return(name: str) -> Column:
+    line = F.col(name)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def scan_ratings_csv(lines: DataFrame) -> Scan:
-    """Parse the rows of `files.read_lines` into `RATING_COLUMNS`; `entry_no` is the line number.
+    """Parse numbered lines (see `files`) into `RATING_COLUMNS`; `entry_no` is the line number.
 
-    The first non-empty line must name exactly the four fields, in any order, or the file is
-    rejected whole. A line with another number of fields, or with text where a number belongs, is
-    rejected by itself.
+    The header must name exactly the four fields, in any order, or the file is rejected whole. A
+    line with another number of fields, or with text where a number belongs, is rejected by itself.
     """
-    line, layout_no = F.col("line"), F.coalesce("heading", F.lit(0))
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    numbered = number_lines(lines.withColumn("line", without_return), _layout_no(line))
-
-    is_data = (layout_no > 0) & (F.col("line_no") > F.col("heading_no")) & (line != "")
-    stands_for_file = (layout_no == 0) & (F.col("line_no") == F.coalesce("heading_no", F.lit(0)))
-    entries = numbered.where(is_data | stands_for_file).withColumns(
-        {
-            "entry_no": F.when(layout_no > 0, F.col("line_no")),
-            "file_fault": F.when(F.col("size") == 0, "empty_file").when(layout_no == 0, "wrong_header"),
-            "file_text": line,
-        }
+    line, line_no, header_no = F.col("line"), F.col("line_no"), F.col("header_no")
+    fits = F.col("header").isin([",".join(order) for order in permutations(RATING_HEADER)])
+    # A file that is rejected whole is stood for by its header.
+    is_entry = F.when(fits, (line_no > header_no) & (line != "")).otherwise(line_no == header_no)
+    entries = (
+        lines.withColumns({name: _without_return(name) for name in ("header", "line")})
+        .where(is_entry)
+        .withColumns(
+            {
+                "entry_no": F.when(fits, line_no),
+                "file_fault": F.when(F.col("size") == 0, "empty_file").when(~fits, "wrong_header"),
+                "file_text": line,
+                "fields": F.split(line, ","),
+            }
+        )
     )
-    unreadable = (f"numbers.{n}.has_text AND numbers.{n}.value IS NULL" for n in RATING_COLUMNS)
-    fault = F.when(F.col("numbers").isNull(), "wrong_field_count").when(
-        F.expr(" OR ".join(unreadable)), "not_a_number"
+    texts = {
+        name: F.trim(F.get("fields", F.find_in_set(F.lit(heading), "header") - 1))
+        for name, heading in zip(RATING_COLUMNS, RATING_HEADER)
+    }
+    # A field that holds text but no number adds one to the line's nulls when it is converted.
+    null_count = F.expr(" + ".join(f"int({name} IS NULL)" for name in RATING_COLUMNS))
+    typed = (
+        entries.withColumns(texts)
+        .transform(cast_lenient, dict.fromkeys(texts, marker_to_null))
+        .withColumn("blank_count", null_count)
+        .transform(cast_lenient, _CONVERSIONS)
     )
-    values = (F.col(f"numbers.{name}.value").alias(name) for name in RATING_COLUMNS)
-    return to_scan(compute_once(entries, "numbers", _numbers()), fault, line, *values)
+    is_ragged = F.size("fields") != len(RATING_HEADER)
+    has_junk = null_count > F.col("blank_count")
+    fault = F.when(is_ragged, "wrong_field_count").when(has_junk, "not_a_number")
+    return to_scan(typed, fault, line, *RATING_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.columns import compute_once
+from tablewash.storage import materialize
 
 REJECT_COLUMNS = ("file", "entry_no", "reason", "rejected_text")
 
@@ -30,6 +31,10 @@ class Scan:
         """The rejected files and entries, each with its reason and its text."""
         return self.entries.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
+    def materialized(self) -> "Scan":
+        """Parse now, so that rows and rejects come from one reading of the files."""
+        return Scan(materialize(self.entries))
+
 
 def unfold_entries(files: DataFrame, entries: Column) -> DataFrame:
     """One (entry_no, entry) row per element of `entries`, or a bare row if `file_fault` is set.

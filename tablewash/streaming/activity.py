@@ -8,9 +8,9 @@ from tablewash.operators.filters import drop_where
 from tablewash.operators.history import sessions
 from tablewash.plans import ratings
 from tablewash.sinks.folder_table import FolderTable
-from tablewash.sinks.keyed_table import KeyedTable
+from tablewash.sinks.merged_table import MergedTable
 from tablewash.storage import materialize
-from tablewash.streaming.job import Store, StreamJob, publish_changes, watch_table
+from tablewash.streaming.job import PublishedTable, Store, StreamJob, watch_table
 
 DAY_CLOSES_AFTER_HOURS = 48
 SESSION_GAP_SECONDS = 1800
@@ -25,14 +25,14 @@ class LiveRatingCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = KeyedTable(spark, f"{folder}/live_rating_counts", ["movie_id"])
+        self._counts = PublishedTable(spark, f"{folder}/live_rating_counts", ["movie_id"])
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         counts = ratings.rating_counts(watch_table(self.spark, inbox, "rating_feed"))
-        return {"live_rating_counts": (counts, publish_changes(self._counts))}
+        return {"live_rating_counts": (counts, self._counts.publish)}
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().drop("changed_in")
 
 
 class DailyActivity(StreamJob):
@@ -45,7 +45,7 @@ class DailyActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = KeyedTable(spark, f"{folder}/daily_activity", ["movie_id", "rated_on"])
+        self._days = PublishedTable(spark, f"{folder}/daily_activity", ["movie_id", "rated_on"])
         self.late_rows = FolderTable(spark, f"{folder}/late_ratings")
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
@@ -62,7 +62,7 @@ class DailyActivity(StreamJob):
             .drop("window")
         )
         return {
-            "daily_activity": (days, publish_changes(self._days)),
+            "daily_activity": (days, self._days.publish),
             "late_ratings": (feed.where(is_late), self.late_rows.append),
         }
 
@@ -72,7 +72,8 @@ class DailyActivity(StreamJob):
             .groupBy("movie_id", epoch_date(F.col("rated_at")).alias("rated_on"))
             .agg(F.count("*").alias("late_count"))
         )
-        return self._days.read().join(late, ["movie_id", "rated_on"], "full").select(
+        days = self._days.read().join(late, ["movie_id", "rated_on"], "full")
+        return days.select(
             "movie_id",
             "rated_on",
             F.coalesce("rating_count", F.lit(0)).alias("on_time_count"),
@@ -88,7 +89,7 @@ class LanguageVolume(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
-        self._volume = KeyedTable(spark, f"{folder}/language_volume", self._KEYS)
+        self._volume = MergedTable(spark, f"{folder}/language_volume", self._add_up)
         self._languages = materialize(
             catalog.select("movie_id", "original_language", F.lit(True).alias("is_listed"))
         )
@@ -101,7 +102,7 @@ class LanguageVolume(StreamJob):
         # Totals per film and day come first, so a hot film is a few rows in the join.
         films = feed.groupBy(ratings.received_on(), "movie_id").agg(*_totals())
         looked_up = films.join(self._languages, "movie_id", "left").fillna({"is_listed": False})
-        self._volume.merge(looked_up, self._add_up, label)
+        self._volume.merge(looked_up.drop("movie_id"), label)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("rating_count", "rating_sum"))
@@ -115,12 +116,12 @@ class RatingSessions(StreamJob):
     """Groups each user's valid ratings into sittings, which a late rating may extend or join.
 
     `session_window` closes a session at the watermark and drops what comes later, so sessions are
-    kept in a table instead and rebuilt for the users that a batch touches.
+    kept in a table instead, into which every rating is merged as a session of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._sessions = KeyedTable(spark, f"{folder}/rating_sessions", ["user_id"])
+        self._sessions = MergedTable(spark, f"{folder}/rating_sessions", self._join_spans)
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         spans = ratings.valid_feed(watch_table(self.spark, inbox, "rating_feed")).selectExpr(
@@ -130,10 +131,7 @@ class RatingSessions(StreamJob):
             "1L AS rating_count",
             "rating AS rating_sum",
         )
-        return {"rating_sessions": (spans, self._store)}
-
-    def _store(self, spans: DataFrame, label: str) -> None:
-        self._sessions.merge(spans, self._join_spans, label)
+        return {"rating_sessions": (spans, self._sessions.merge)}
 
     @staticmethod
     def _join_spans(spans: DataFrame) -> DataFrame:

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import run_together
 from tablewash.functions.dates import epoch_day
+from tablewash.operators.joins import join_balanced
 from tablewash.operators.records import parse_records
 from tablewash.plans import ratings, wiki
 from tablewash.sinks.folder_table import FolderTable
-from tablewash.sinks.keyed_table import KeyedTable
+from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import RATING_COLUMNS, SCHEMAS
-from tablewash.sources.files import line_digests, read_lines
+from tablewash.sources.files import line_digests, number_lines, read_lines
 from tablewash.sources.ratings_csv import scan_ratings_csv
-from tablewash.sources.scan import Scan
-from tablewash.storage import cached, checkpoint
-from tablewash.streaming.job import Store, StreamJob, watch_table
+from tablewash.storage import materialize
+from tablewash.streaming.job import Store, StreamJob, stream_reader, watch_table
 
 
 class RatingFileLoader(StreamJob):
@@ -26,16 +27,20 @@ class RatingFileLoader(StreamJob):
         self.quarantine = FolderTable(spark, f"{folder}/quarantine/rating_files")
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
-        return {"rating_files": (read_lines(self.spark.readStream, inbox), self._store)}
+        return {"rating_files": (read_lines(stream_reader(self.spark), inbox), self._store)}
 
     def _store(self, lines: DataFrame, label: str) -> None:
+        lines = materialize(number_lines(lines))
         fresh = line_digests(lines).groupBy("digest").agg(F.min("file").alias("file"))
         if self._loaded.exists():
             fresh = fresh.join(self._loaded.read(), "digest", "left_anti")
-        fresh = checkpoint(fresh)
-        with cached(scan_ratings_csv(lines).entries.join(fresh, "file", "left_semi")) as entries:
-            self._ratings.append(Scan(entries).rows.select(*RATING_COLUMNS), label)
-            self.quarantine.append(Scan(entries).rejects, label)
+        fresh = materialize(fresh)
+        scan = scan_ratings_csv(join_balanced(lines, fresh, ["file"], "left_semi"))
+        run_together(
+            self.spark,
+            lambda: self._ratings.append(scan.rows.select(*RATING_COLUMNS), label),
+            lambda: self.quarantine.append(scan.rejects, label),
+        )
         # Last, so that a batch that is offered again finds the same files fresh.
         self._loaded.append(fresh, label)
 
@@ -61,15 +66,20 @@ class FeedDeduplicator(StreamJob):
         return {"distinct_ratings": (watch_table(self.spark, inbox, "rating_feed"), self._store)}
 
     def _store(self, feed: DataFrame, label: str) -> None:
-        self.quarantine.append(ratings.rejected_feed(feed), label)
+        run_together(
+            self.spark,
+            lambda: self.quarantine.append(ratings.rejected_feed(feed), label),
+            lambda: self._ratings.append(self._not_stored_yet(feed), label),
+        )
+
+    def _not_stored_yet(self, feed: DataFrame) -> DataFrame:
         week_no = F.floor(epoch_day(F.col("rated_at")) / 7).alias("week_no")
         rows = ratings.valid_feed(feed).select(*RATING_COLUMNS, week_no)
-        fresh = rows.distinct()
-        if self._ratings.exists():
-            weeks = [row.week_no for row in rows.select("week_no").distinct().collect()]
-            stored = self._ratings.read().where(F.col("week_no").isin(weeks))
-            fresh = fresh.join(stored, list(RATING_COLUMNS), "left_anti")
-        self._ratings.append(fresh, label)
+        if not self._ratings.exists():
+            return rows.distinct()
+        weeks = rows.agg(F.collect_set("week_no")).first()[0]
+        stored = self._ratings.read().where(F.col("week_no").isin(weeks))
+        return rows.distinct().join(stored, list(RATING_COLUMNS), "left_anti")
 
     def read(self) -> DataFrame:
         return self._ratings.read().select(*RATING_COLUMNS)
@@ -80,16 +90,13 @@ class PageCleaner(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._films = KeyedTable(spark, f"{folder}/clean_pages", ["imdb_id"])
+        self._films = MergedTable(spark, f"{folder}/clean_pages", self._earliest_page)
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         records = parse_records(watch_table(self.spark, inbox, "wiki_records"), "record_json")
         pages = wiki.film_pages(records).where(F.col("imdb_id").isNotNull())
         typed = pages.select(*wiki.typed_columns(), F.lit(1).cast("bigint").alias("sightings"))
-        return {"clean_pages": (typed, self._store)}
-
-    def _store(self, pages: DataFrame, label: str) -> None:
-        self._films.merge(pages, self._earliest_page, label)
+        return {"clean_pages": (typed, self._films.merge)}
 
     @staticmethod
     def _earliest_page(pages: DataFrame) -> DataFrame:

@@ -4,57 +4,77 @@ Spark offers a batch again if it stopped before recording it. Every write carrie
 label, and a table skips a label it already has, so nothing is lost or doubled.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tablewash.errors import LoadCheckError
-from tablewash.sinks.keyed_table import KeyedTable
+from tablewash.operators.dedup import keep_first
+from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import SCHEMAS
 
+# Stores one batch, given its rows and its label. Labels sort in the order of their batches.
 Store = Callable[[DataFrame, str], None]
 
+# A long backlog is taken in batches of about this size, so that progress is saved along the way.
+MAX_BATCH_BYTES = 256 * 2**30
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that bounds its batches."""
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
 
 def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """A stream of the Parquet files that land in a folder, with the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
+    return stream_reader(spark).schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
 
 
-def publish_changes(table: KeyedTable) -> Store:
-    """Store the rows that a streaming aggregation updated."""
+class PublishedTable:
+    """The output of a streaming aggregation: each key's row from the last batch that changed it."""
 
-    def store(changed: DataFrame, label: str) -> None:
-        if label in table.folder.labels():
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        newest = partial(keep_first, keys=keys, order=[F.desc("changed_in")])
+        self._rows = MergedTable(spark, path, newest)
+
+    def publish(self, changed: DataFrame, label: str) -> None:
+        """Store the rows that a batch changed."""
+        if label in self._rows.folder.labels():
             # The aggregation saves its state only if the batch is computed.
             changed.write.format("noop").mode("append").save()
         else:
-            table.put(changed, label)
+            self._rows.merge(changed.withColumn("changed_in", F.lit(label)), label)
 
-    return store
+    def read(self) -> DataFrame:
+        """The current rows. With `changed_in`, a consumer can fetch just what is new to it."""
+        return self._rows.read()
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A job that keeps its tables and its progress in one shared folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @abstractmethod
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         """By name, each stream of the job and the function that stores its batches."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
-        raise NotImplementedError
 
     def start(self, inbox: str, interval: str | None = None) -> list[StreamingQuery]:
         """Follow the inbox at an interval such as '1 minute', or take just what is there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number, store=store: store(batch, f"batch_{number}"))
+            .foreachBatch(lambda batch, number, store=store: store(batch, f"batch_{number:09d}"))
             .option("checkpointLocation", f"{self.folder}/progress/{name}")
             .trigger(**trigger)
             .start()

@@ -24,7 +24,7 @@ def test_money_in_both_forms():
             "$21.5 million": 21_500_000,
             "$ 1.25 Billion": 1_250_000_000,
             "$3 millon": 3_000_000,
-            "$3 million": 3_000_000,
+            "$3\u00a0million": 3_000_000,
             "US$4 million (est.)": 4_000_000,
             "$1,234,567": 1_234_567,
             "$10 million–$12 million": 10_000_000,
@@ -57,7 +57,7 @@ def test_dates_in_four_layouts():
         dates.parse_date,
         {
             "July 14, 1996": date(1996, 7, 14),
-            "December 31, 1996": date(1996, 12, 31),
+            "December\u00a031,\u00a01996": date(1996, 12, 31),
             "1996/07/14": date(1996, 7, 14),
             "14 July 1996": date(1996, 7, 1),
             "July 4, 1996": date(1996, 1, 1),
@@ -104,8 +104,8 @@ def test_epoch_seconds_ignore_the_session_zone():
 
 
 def test_text_helpers():
-    check(text.text_shape, {"$10–12 Million": "$9–9 a", "Zoë  7": "a 9", "": ""})
-    check(text.squeeze_spaces, {" a \n b ": "a b"})
+    check(text.text_shape, {"$10–12 Million": "$9–9 a", "Zoë\u00a0 7": "a 9", "": ""})
+    check(text.squeeze_spaces, {" a\u00a0\n b ": "a b"})
     check(text.words, {"Straße, STRASSE 7": ["strasse", "strasse", "7"]})
     check(lambda given: text.replace_pattern(given, r"\\s", "$1\\"), {"a\\s b": "a$1\\ b"})
     check(

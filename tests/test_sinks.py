@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.errors import LoadCheckError, SchemaMismatchError, TableExistsError
+from tablewash.sinks import merged_table
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.jdbc_table import JdbcTable
-from tablewash.sinks.keyed_table import KeyedTable
-from tablewash.sinks.target import Target, append_rows, create_table, replace_rows
+from tablewash.sinks.target import PendingLoad, Target, append_rows, create_table, replace_rows
 from tests.support import frame, rows_of
 
 
@@ -39,18 +39,25 @@ def test_create_append_and_replace(table):
 
 
 def test_a_failed_replace_leaves_the_old_rows(spark, table):
-    table.create(numbers(1))
+    create_table(table, numbers(1))
     with pytest.raises(SchemaMismatchError):
-        table.replace(frame([(1,)], "other bigint"))
+        replace_rows(table, frame([(1,)], "other bigint"))
     failing = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("bad input"))
     with pytest.raises(Exception, match="bad input"):
-        table.replace(spark.range(100).select(failing.alias("n_0.5")))
+        replace_rows(table, spark.range(100).select(failing.alias("n_0.5")))
     assert rows_of(table.read()) == [(1,)]
 
 
+def test_staged_rows_can_be_read_but_count_only_once_committed(table):
+    create_table(table, numbers(1))
+    load = PendingLoad(table, numbers(2, 3), "replace")
+    assert rows_of(load.rows()) == [(2,), (3,)] and rows_of(table.read()) == [(1,)]
+    assert load.commit().rows_loaded == 2 and rows_of(table.read()) == [(2,), (3,)]
+
+
 def test_a_write_that_loses_rows_is_noticed(table, monkeypatch):
-    append = table.append
-    monkeypatch.setattr(table, "append", lambda rows: append(rows.dropna()))
+    stage = table.stage
+    monkeypatch.setattr(table, "stage", lambda rows, mode: stage(rows.dropna(), mode))
     with pytest.raises(LoadCheckError):
         append_rows(table, frame([(1,), (None,)], "n bigint"))
 
@@ -67,6 +74,14 @@ def test_awkward_values_survive_the_database(spark):
     assert rows_of(table.read(written.schema)) == rows
 
 
+def test_a_database_table_is_read_in_ranges_without_loss(spark):
+    rows = [(None,), (-(2**63),), (0,), (0,), (2**63 - 1,)]
+    table = JdbcTable(spark, database_url(), "films")
+    create_table(table, frame(rows, "film_no bigint"))
+    in_ranges = table.read(split_on="film_no")
+    assert rows_of(in_ranges) == rows and in_ranges.rdd.getNumPartitions() > 1
+
+
 def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):
     with pytest.raises(Exception, match="not found"):
         JdbcTable(spark, "jdbc:derby:memory:never_created", "films").exists()
@@ -93,20 +108,29 @@ def test_partitioned_tables_keep_their_columns_even_when_empty(spark, tmp_path):
     assert len(list(tmp_path.glob("*/year=*"))) == 2
 
 
-def test_merges_write_only_touched_keys_until_the_table_is_rewritten(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_large_table_is_rewritten_only_now_and_then(spark, tmp_path, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(merged_table, "SMALL_TABLE_BYTES", 0)
+        monkeypatch.setattr(merged_table, "MAX_CHANGED_SHARE", 100)
+        monkeypatch.setattr(merged_table, "MAX_CHANGE_SEGMENTS", 2)
+    table = merged_table.MergedTable(
+        spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    )
 
     def add(label: str, *keys) -> None:
-        batch = frame([(key, 1) for key in keys], "key string, n bigint")
-        table.merge(batch, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), label)
+        table.merge(frame([(key, 1) for key in keys], "key string, n bigint"), label)
 
     add("b0", "a", "b", None)
     add("b1", "a", "a")
     add("b1", "a", "a")
-    assert table.folder.read_segments(table.folder.segments()[1:]).count() == 1
+    assert table.folder.count() == 3 + is_large
     add("b2", None, "c", "a")
     assert rows_of(table.read()) == [(None, 2), ("a", 4), ("b", 1), ("c", 1)]
     add("b3", "c")
     add("b2", "c")
     assert len(table.folder.segments()) == 1
     assert rows_of(table.read()) == [(None, 2), ("a", 4), ("b", 1), ("c", 2)]
+    add("b4", "b")
+    table.compact()
+    assert rows_of(table.folder.read()) == [(None, 2), ("a", 4), ("b", 2), ("c", 2)]

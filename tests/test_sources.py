@@ -78,14 +78,14 @@ def test_json_readers_name_the_broken_file(spark, tmp_path, read):
         read(spark, write_files(tmp_path, cut_off='[{"a": 1')).count()
 
 
-csv_fields = st.text('ab ,"\\\r\né😀 ', max_size=6) | st.sampled_from(NULL_MARKERS)
+csv_fields = st.text('ab ,"\\\r\né😀\u2028', max_size=6) | st.sampled_from(NULL_MARKERS)
 
 
 @few_examples
 @hypothesis.given(st.lists(st.tuples(csv_fields, csv_fields, csv_fields), min_size=20, max_size=30))
 def test_quoted_csv_survives_by_header_name(rows):
     table = [("b", "unknown", "a"), *rows]
-    written = texts(csv_text(table), "﻿" + csv_text(table, quoting=csv.QUOTE_ALL, lineterminator="\n"))
+    written = texts(csv_text(table), "\ufeff" + csv_text(table, quoting=csv.QUOTE_ALL, lineterminator="\n"))
     found = rows_of(scan_metadata_csv(written, ["a", "b", "missing"]).rows)
     values = [[None if text in ("", *NULL_MARKERS) else text for text in row] for row in rows]
     assert [row[2:] for row in found] == [(a, b, None) for b, _, a in values] * 2
@@ -118,13 +118,15 @@ def test_ratings_reader_fails_on_a_wrong_header_or_line(spark, tmp_path, text):
         read_ratings_csv(spark, write_files(tmp_path, ratings=text)).collect()
 
 
-def test_rating_scan_sets_aside_files_and_lines(spark, tmp_path):
+@pytest.mark.parametrize("whole_up_to", [files.WHOLE_FILE_BYTES, 4])
+def test_rating_scan_sets_aside_files_and_lines(spark, tmp_path, monkeypatch, whole_up_to):
+    monkeypatch.setattr(files, "WHOLE_FILE_BYTES", whole_up_to)
     path = write_files(
         tmp_path / "with space",
-        good=f"﻿\r\n{HEADER}\r\n 1 ,2,NA,\r\n{HEADER}\n1,2\n1,2,3,4.5\n",
+        good=f"\ufeff\r\n{HEADER}\r\n 1 ,2,NA,\r\n{HEADER}\n1,2\n1,2,3,4.5\n",
         headless="1,2,3,4\n1,2,3,4",
         blank="\n\n\n\n\n",
-        mark="﻿",
+        mark="\ufeff",
         empty="",
         lone_header=HEADER,
     )
@@ -146,10 +148,12 @@ def test_a_rating_file_is_read_in_blocks_under_its_own_header(spark, tmp_path):
     swapped = [*lines[:-2], lines[-1], lines[-2]]
     path = write_files(tmp_path, a="\n".join(lines), b="\n".join(lines), c="\n".join(swapped))
     with settings(SMALL_BLOCKS):
-        content = files.delivered_lines(spark, path)
-        assert content.select("file", "block").distinct().count() > 15
+        blocks = files.read_lines(spark.read, path)
+        assert blocks.select("file", "block").distinct().count() > 15
+        content = files.number_lines(blocks)
         found = named(scan_ratings_csv(content).rows).where("file = 'a'")
         assert rows_of(found) == [("a", 301 + no, 1, 7, 4.5, no) for no in range(100)]
         digests = by_key(named(files.line_digests(content)), "file", "digest")
     assert digests["a"] == digests["b"] != digests["c"]
-    assert by_key(named(files.line_digests(content)), "file", "digest") == digests
+    for read_otherwise in (content, files.delivered_lines(spark, path)):
+        assert by_key(named(files.line_digests(read_otherwise)), "file", "digest") == digests

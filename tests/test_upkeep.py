@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.plans import upkeep
-from tablewash.sinks.keyed_table import KeyedTable
+from tablewash.sinks.merged_table import MergedTable
 from tests.support import film, frame, page, records, rows_of
 
 
@@ -71,7 +71,7 @@ def test_each_delivery_is_counted_once_whatever_the_batches(spark, tmp_path, mon
     counts.start(frame([(1, 1, 4.0, 0)], "ratings"))
     counts.merge(deliveries(1, 2))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(KeyedTable, "put", die)
+        patch.setattr(MergedTable, "merge", die)
         counts.merge(deliveries(3))
     assert rows_of(counts.applied_deliveries()) == [(at(1),), (at(2),)]
 
