@@ -26,7 +26,7 @@ def has_keys(
 
 def only_keys(record: Column, keys: Iterable[str]) -> Column:
     """The entries under the given keys; null, not an empty map, if there are none."""
-    wanted = F.lit(list(keys))
+    wanted = F.lit(list(keys)).cast("array<string>")
     picked = F.map_filter(record, lambda key, _: F.array_contains(wanted, key))
     return F.when(F.arrays_overlap(F.map_keys(record), wanted), picked)
 

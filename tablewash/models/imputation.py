@@ -3,9 +3,8 @@
 Models learn from the older films and are tested on the newer ones, as they will be used.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,8 +19,9 @@ from tablewash.storage import checkpoint
 
 FIRST_TEST_YEAR = 2015
 
-WORD_BUCKETS = 2**16
-WORD_SMOOTHING = 0.1
+# Rarer words are mostly names, which say nothing about another film's genre.
+MIN_OVERVIEWS_PER_WORD = 3
+VOCABULARY_SIZE = 2**16
 
 # The exponential of anything within this bound is a finite double above zero.
 _MAX_LOG = 700.0
@@ -70,6 +70,28 @@ def impute_revenue(catalog: DataFrame) -> tuple[DataFrame, Evaluation]:
     )
 
 
+def _guess_genres(films: DataFrame, training: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The films with `prediction`, a place in the returned genres, the most frequent first.
+
+    The complement form of naive Bayes does not favour the genres with the most training text.
+    """
+    unlearned = films.withColumn("prediction", F.lit(0))
+    if training.isEmpty():
+        return unlearned, []
+    indexer = StringIndexer(inputCol="genre", outputCol="label").fit(training)
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        minDF=MIN_OVERVIEWS_PER_WORD,
+        vocabSize=VOCABULARY_SIZE,
+    ).fit(training)
+    examples = counter.transform(indexer.transform(training))
+    if not examples.select("features").first().features.size:
+        return unlearned, indexer.labels
+    classifier = NaiveBayes(modelType="complement").fit(examples)
+    return classifier.transform(counter.transform(films)), indexer.labels
+
+
 def impute_genre(catalog: DataFrame) -> tuple[DataFrame, Evaluation]:
     """Predict the main genre of every film with an overview, by naive Bayes on all its words."""
     genre = F.get(genre_names(), 0)
@@ -81,21 +103,11 @@ def impute_genre(catalog: DataFrame) -> tuple[DataFrame, Evaluation]:
             words(F.col("overview")).alias("words"),
         )
     )
-    training = films.where(F.col("split") == "train")
-    scored, genres = films.withColumn("prediction", F.lit(0)), []
-    if not training.isEmpty():
-        stages = [
-            StringIndexer(inputCol="genre", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-            NaiveBayes(smoothing=WORD_SMOOTHING),
-        ]
-        indexer, hasher, classifier = Pipeline(stages=stages).fit(training).stages
-        scored, genres = classifier.transform(hasher.transform(films)), indexer.labels
-
-    # The indexer lists the most frequent genre first.
+    scored, genres = _guess_genres(films, films.where(F.col("split") == "train"))
     names = F.lit(genres).cast("array<string>")
     scored = scored.withColumn("predicted_genre", F.get(names, F.col("prediction").cast("int")))
-    hits = [(guess == F.col("genre")).cast("int") for guess in (F.col("predicted_genre"), F.get(names, 0))]
+    guesses = F.col("predicted_genre"), F.get(names, 0)
+    hits = [(guess == F.col("genre")).cast("int") for guess in guesses]
     figures = scored.where(F.col("split") == "test").agg(F.count("*"), *map(F.avg, hits)).first()
     return (
         scored.select("movie_id", "split", "genre", "predicted_genre"),

@@ -9,7 +9,7 @@ texts that share one are compared.
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
@@ -23,18 +23,19 @@ def _with_signatures(frame: DataFrame, name: str, growths: Sequence[int]) -> Dat
         for i, j in combinations(range(PIECES), 2)
         for first, second in product(growths, repeat=2)
     ]
-    text = F.col(name)
-
-    def signature(choice: Column) -> Column:
-        i, j, length = choice["i"], choice["j"], F.length(text) - choice["growth"]
-        start_i, end_i, start_j, end_j = (
-            (length * piece / PIECES).cast("int") for piece in (i, i + 1, j, j + 1)
-        )
-        between = F.substring(text, end_i + choice["shift"] + 1, start_j - end_i)
-        return F.xxhash64(length, i, j, F.left(text, start_i), between, F.right(text, length - end_j))
-
-    signatures = F.transform(F.expr(f"array({', '.join(choices)})"), signature)
-    return frame.withColumn("_signature", F.explode(F.array_distinct(signatures)))
+    text, choice = F.col(name), F.col("_choice")
+    i, j, length = choice["i"], choice["j"], F.col("_length") - choice["growth"]
+    start_i, end_i, start_j, end_j = (
+        (length * piece / PIECES).cast("int") for piece in (i, i + 1, j, j + 1)
+    )
+    before, after = F.substring(text, 1, start_i), F.substr(text, end_j + choice["growth"] + 1)
+    between = F.substring(text, end_i + choice["shift"] + 1, start_j - end_i)
+    return (
+        frame.withColumn("_length", F.length(text))
+        .withColumn("_choice", F.explode(F.expr(f"array({', '.join(choices)})")))
+        .withColumn("_signature", F.xxhash64(length, i, j, before, between, after))
+        .drop("_length", "_choice")
+    )
 
 
 def join_within_two_edits(

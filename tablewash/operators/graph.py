@@ -8,11 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.operators.iteration import repeated_join
 from tablewash.operators.joins import join_balanced
 from tablewash.storage import checkpoint, materialize
 
-STEPS_PER_CHECKPOINT = 5
-
 
 def _without_loops(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -21,8 +20,9 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the lowest hash among itself and its neighbours."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
+    lots = [F.expr(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)") for end in "ab"]
+    ends = F.explode(F.array("a", "b"))
+    offers = edges.select(ends.alias("node"), F.least(*lots).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
@@ -81,28 +81,31 @@ def member_pagerank(
     node_count = sum(edges.agg(F.count_distinct(member), F.count_distinct(group)).first()) or 1
     side, other = (group, member) if iterations % 2 else (member, group)
     degree = F.count("*").alias("degree")
+    share = (F.col("score") / F.col("degree")).alias("share")
+    score = ((1 - damping) / node_count + damping * F.sum("share")).alias("score")
     scores = edges.groupBy(side).agg(degree, F.lit(1 / node_count).alias("score"))
-    for step in range(iterations):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-        shares = scores.select(side, (F.col("score") / F.col("degree")).alias("share"))
-        score = (1 - damping) / node_count + damping * F.sum("share")
-        scores = join_balanced(edges, shares, [side]).groupBy(other).agg(degree, score.alias("score"))
-        side, other = other, side
+    with repeated_join(edges, member) as join_members, repeated_join(edges, group) as join_groups:
+        joins = {member: join_members, group: join_groups}
+        for _ in range(iterations):
+            scores = joins[side](scores.select(side, share)).groupBy(other).agg(degree, score)
+            side, other = other, side
+            if side == member:
+                scores = checkpoint(scores)
     return scores
 
 
 def hop_distances(edges: DataFrame, member: str, group: str, origins: DataFrame) -> DataFrame:
     """(member, distance): the fewest shared groups on a path from an origin, for all who have one.
 
-    `edges` is read at every level, so pass it materialized. A neighbour of one level can only lie
-    in that level or those beside it, so only two levels are ever compared.
+    `edges` must be distinct, and is read at every level, so pass it materialized. A neighbour of
+    one level can only lie in that level or those beside it, so only two levels are ever compared.
     """
-    levels = [checkpoint(origins.select(member).distinct())]
-    while not levels[-1].isEmpty():
-        groups = join_balanced(edges, levels[-1], [member], "left_semi").select(group).distinct()
-        reached = join_balanced(edges, groups, [group], "left_semi").select(member).distinct()
-        known = reduce(DataFrame.union, levels[-2:])
-        levels.append(checkpoint(reached.join(known, member, "left_anti")))
-    numbered = (level.withColumn("distance", F.lit(no)) for no, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered)
+    levels = [checkpoint(origins.select(member, F.lit(0).alias("distance")).distinct())]
+    nearest = F.min("distance").alias("distance")
+    with repeated_join(edges, member) as join_members, repeated_join(edges, group) as join_groups:
+        while not levels[-1].isEmpty():
+            groups = join_members(levels[-1]).groupBy(group).agg(nearest)
+            reached = join_groups(groups).selectExpr(member, "distance + 1 AS distance")
+            nearby = reduce(DataFrame.union, levels[-2:], reached).groupBy(member).agg(nearest)
+            levels.append(checkpoint(nearby.where(F.col("distance") == len(levels))))
+    return reduce(DataFrame.union, levels)

@@ -6,7 +6,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.storage import checkpoint
+from tablewash.storage import checkpoint, materialize
+
+# The lower bits of `monotonically_increasing_id` count the rows of a partition.
+_IDS_PER_PARTITION = 2**33
+
+
+def _size_of_earlier_parts(parts: DataFrame, size: Column) -> Column:
+    """The total `size` of all rows with a lower `_part`. Only one number per part is collected."""
+    sizes = dict(parts.groupBy("_part").agg(F.sum(size)).collect())
+    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_part]")
 
 
 def with_position(
@@ -15,16 +25,23 @@ def with_position(
     """Add `position`: the number of rows, or the total `weight`, that precedes each row.
 
     `order` must have no ties. The rows are cut into ranges, which are numbered side by side and
-    shifted by the size of the ranges before them. Only one number per range is collected. The cut
-    points come from a sample, so the checkpoint is what keeps them the same on a retry.
+    shifted by the size of the ranges before them. The cut points come from a sample, so the
+    checkpoint is what keeps them the same on a retry.
     """
     size = F.col(weight) if weight else F.lit(1)
-    ranged = checkpoint(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
-    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[_range]")
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn("position", start + F.sum(size).over(earlier) - size).drop("_range")
+    ranged = frame.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = checkpoint(ranged)
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    position = _size_of_earlier_parts(ranged, size) + F.sum(size).over(so_far) - size
+    return ranged.withColumn("position", position).drop("_part")
+
+
+def with_serial(frame: DataFrame) -> DataFrame:
+    """Add `serial`: 0, 1, 2 and so on, in the order in which the rows happen to lie. No shuffle."""
+    in_part = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    parts = materialize(frame.withColumns({"_part": F.spark_partition_id(), "serial": in_part}))
+    serial = _size_of_earlier_parts(parts, F.lit(1)) + F.col("serial")
+    return parts.withColumn("serial", serial).drop("_part")
 
 
 def head_rows(frame: DataFrame, order: str, count: int = 5) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.dedup import top_per_group
 from tablewash.operators.joins import join_balanced
-from tablewash.storage import checkpoint, materialize
+from tablewash.storage import materialize
 
 # The most list entries that one shard of an item expands, and how many such shards fill a cell.
 SHARD_WORK = 1_000_000
@@ -92,15 +92,16 @@ def nearest_by_overlap(
 
     Returns (item, place, other, shared, similarity) for pairs with at least `min_shared` members.
     """
-    links = materialize(memberships.select(item, member).dropna().distinct().toDF("item", "member"))
+    pairs = memberships.select(item, member).toDF("item", "member")
+    links = materialize(pairs.dropna().distinct())
     degrees = links.groupBy("member").agg(F.count("*").alias("degree"))
+    degrees = materialize(degrees.where(F.col("degree") > 1))
     largest = degrees.orderBy(F.desc("degree"), "member").take(min(min_shared - 1, 31))
     is_giant = [F.col("member") == row.member for row in largest]
     bit = sum((test.cast("int") * (1 << no) for no, test in enumerate(is_giant)), F.lit(0))
 
-    expanded = degrees.where((F.col("degree") > 1) & (bit == 0))
-    links = join_balanced(links, expanded, ["member"], "left")
-    items = checkpoint(
+    links = join_balanced(links, degrees.where(bit == 0), ["member"], "left")
+    items = materialize(
         links.groupBy("item")
         .agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"), F.sum("degree").alias("work"))
         .where(F.col("size") >= min_shared)

@@ -40,9 +40,13 @@ def approximate_percentiles(
 ) -> DataFrame:
     """One (pct, value_count, estimate) row per group with values and per percentage."""
     estimates = F.percentile_approx(name, [pct / 100 for pct in percents], QUANTILE_ACCURACY)
-    summary = frame.dropna(subset=[name]).groupBy(by).agg(
-        F.count("*").alias("value_count"),
-        F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"),
+    by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
+    # One task merges a group's summaries, so make one per core rather than one per input split.
+    summary = (
+        frame.dropna(subset=[name])
+        .coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+        .groupBy(by)
+        .agg(F.count("*").alias("value_count"), by_percent.alias("estimates"))
     )
     return summary.select("*", F.explode("estimates").alias("pct", "estimate")).select(
         by, "pct", "value_count", "estimate"

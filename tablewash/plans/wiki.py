@@ -17,6 +17,8 @@ from tablewash.functions.records import (
     fold_keys,
     has_keys,
     merge_synonyms,
+    only_keys,
+    spellings,
     with_cells,
 )
 from tablewash.functions.text import first_match
@@ -209,10 +211,11 @@ def _as_cell(name: str) -> Column:
 
 
 def clean_films_with_extras(records: DataFrame) -> DataFrame:
-    """`clean_films`, then the map `alt_titles` and a text column per other key that is not sparse."""
-    tidy = checkpoint(tidy_records(records))
-    used = {"imdb_id", ALT_TITLES, *TEXT_FIELDS, *PARSED_FIELDS.values(), *LIST_FIELDS.values()}
-    extras = [key for key in dense_keys(key_sparsity(tidy)) if key not in used]
-    titles = F.col("record")[ALT_TITLES].try_cast("map<string,variant>")
-    alt_titles = F.transform_values(titles, lambda _, title: cell_text(title)).alias(ALT_TITLES)
-    return widen(tidy.select(*typed_columns(), alt_titles, "record"), extras, cell_text)
+    """`clean_films`, the map `alt_titles`, and a text column per other key that is not sparse."""
+    kept, record = checkpoint(kept_records(records)), F.col("record")
+    fields = (*TEXT_FIELDS, *PARSED_FIELDS.values(), *LIST_FIELDS.values(), *ALT_TITLE_KEYS)
+    used = {key for field in fields for key in spellings(field, SYNONYMS)}
+    extras = [key for key in dense_keys(key_sparsity(kept)) if key not in used]
+    titles = F.transform_values(only_keys(record, ALT_TITLE_KEYS), lambda _, c: cell_text(c))
+    typed = kept.select(*typed_columns(), titles.alias(ALT_TITLES), record)
+    return widen(typed.withColumn("record", only_keys(record, extras)), extras, cell_text)

@@ -11,7 +11,7 @@ from tablewash.operators.joins import join_balanced
 from tablewash.operators.records import key_profile
 from tablewash.plans import metadata, wiki
 from tablewash.queries.inputs import read_catalog, read_new_scrape, read_pairs
-from tablewash.sources.dataset import METADATA_COLUMNS, read_scrape, read_table
+from tablewash.sources.dataset import METADATA_COLUMNS, read_for_parsing, read_scrape, read_table
 from tablewash.storage import checkpoint
 
 
@@ -40,10 +40,9 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each metadata column could take, with and without the corrupt rows."""
-    raw = read_table(spark, data_dir, "film_metadata")
-    row_sets = {"all": raw, "not_adult": raw.where(metadata.is_not_adult())}
-    types = {name: profile.infer_column_types(rows, METADATA_COLUMNS) for name, rows in row_sets.items()}
-    return union_labelled("row_set", types)
+    raw = read_for_parsing(spark, data_dir, "film_metadata")
+    row_sets = {"all": F.lit(True), "not_adult": metadata.is_not_adult()}
+    return profile.infer_column_types(raw, METADATA_COLUMNS, row_sets)
 
 
 def format_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

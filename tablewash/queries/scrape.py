@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.functions.cells import cell_kind, cell_text, is_filled
+from tablewash.functions.cells import cell_kind, cell_text
 from tablewash.functions.dates import date_token, token_date
 from tablewash.functions.durations import duration_parts, parse_minutes
 from tablewash.functions.money import money_token, token_dollars
@@ -17,15 +17,20 @@ from tablewash.storage import checkpoint
 
 
 def records_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the records as a table with one column per key, and list its non-null cells."""
-
-    def describe(cell):
-        parts = F.struct(cell_kind(cell).alias("kind"), cell_text(cell).alias("cell_text"))
-        return F.when(is_filled(cell), parts)
+    """Store the records as a table with one text column per key, and list its non-null cells.
 
+    The table's `other_kinds` map notes the cells that were not strings before they were flattened.
+    """
     records = read_scrape(spark, data_dir)
-    table = store(widen(records, all_keys(records) or ["title"], describe), output, "wide_records")
-    return narrow(table).select("record_no", "field", "cell.*")
+    kinds = F.transform_values("record", lambda _, cell: cell_kind(cell))
+    noted = records.withColumn("other_kinds", F.map_filter(kinds, lambda _, k: k != "string"))
+    table = store(widen(noted, all_keys(records), cell_text), output, "wide_records")
+    return narrow(table).selectExpr(
+        "record_no",
+        "field",
+        "coalesce(other_kinds[field], 'string') AS kind",
+        "CAST(cell AS string) AS cell_text",
+    )
 
 
 def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tablewash.operators import iteration
 from tablewash.session import build_session
 from tests import awkward
 from tests.support import dataset, write_dataset
@@ -31,3 +32,11 @@ def data_dir(request, spark, tmp_path_factory):
         return dataset(request.param)
     tables = awkward.tables() if request.param == "awkward" else {}
     return write_dataset(tmp_path_factory.mktemp(request.param), **tables)
+
+
+@pytest.fixture(params=["small", "large"])
+def small_and_large(request, monkeypatch):
+    """Runs a test twice: as it is, and as if its keys were hot and too many to broadcast."""
+    if request.param == "large":
+        monkeypatch.setattr(iteration, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(iteration, "ROWS_PER_SALT", 2)

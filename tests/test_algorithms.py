@@ -99,7 +99,7 @@ def test_clusters_follow_long_chains_and_large_groups(dice):
 
 
 @pytest.mark.parametrize("iterations", [3, 20])
-def test_pagerank_equals_power_iteration(dice, iterations):
+def test_pagerank_equals_power_iteration(dice, iterations, small_and_large):
     edges = sorted({(dice.randrange(15), dice.choice([0, 0, *range(8)])) for _ in range(40)})
     neighbours = defaultdict(list)
     for member, group in edges:
@@ -113,7 +113,7 @@ def test_pagerank_equals_power_iteration(dice, iterations):
     assert by_key(found, "m", "score") == pytest.approx({m: scores["member", m] for m, _ in edges})
 
 
-def test_hop_distances_take_the_short_way():
+def test_hop_distances_take_the_short_way(small_and_large):
     ring = [((group + step) % 9, group) for group in range(9) for step in (0, 1)]
     edges = materialize(frame([*ring, (20, 0), (30, 99)], "m int, g int"))
     found = graph.hop_distances(edges, "m", "g", frame([(0,)], "m int"))

@@ -32,9 +32,7 @@ def taste_log(dice) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, biases.MAX_BROADCAST_IDS])
-def test_biases_equal_the_plain_iteration(taste_log, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(biases, "MAX_BROADCAST_IDS", broadcast_limit)
+def test_biases_equal_the_plain_iteration(taste_log, small_and_large):
     rows = taste_log[:300] + taste_log[:20]
     mean = np.mean([row[2] for row in rows])
     bias = defaultdict(float)

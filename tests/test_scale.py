@@ -1,6 +1,7 @@
 """Properties of the physical plans and of storage that matter on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewash import storage
 from tablewash.errors import TablewashError
+from tablewash.operators import iteration
 from tablewash.operators.joins import join_balanced
 from tablewash.queries import catalog, inspection
 from tablewash.queries.sql import load_statements
@@ -60,6 +62,19 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan_of, how
     assert "skew=true" in plan_of(joined)
 
 
+def test_an_iteration_salts_a_hot_key_and_leaves_the_rows_in_place(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(iteration, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(iteration, "ROWS_PER_SALT", 100)
+    rows = storage.materialize(spark.range(9000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with iteration.repeated_join(rows, "key") as join:
+            joined = join(spark.range(9000).selectExpr("id AS key", "1 AS value"))
+            tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+            above_the_rows = plan_of(joined).split("InMemoryTableScan")[0]
+    assert tasks.total() == 9000 and max(tasks.values()) < 2000
+    assert "Exchange" not in above_the_rows and "Sort [" not in above_the_rows
+
+
 def test_results_do_not_depend_on_ansi_mode(spark, tmp_path):
     data_dir = write_dataset(tmp_path, **awkward.tables())
     with settings({"spark.sql.ansi.enabled": "false"}):
