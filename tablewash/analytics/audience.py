@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import LAST_SECOND, epoch_date, epoch_day
+from tablewash.operators.ordering import with_position
 from tablewash.operators.overlap import nearest_by_overlap
-from tablewash.plans.ratings import COUNT_COLUMNS, SCALE, mean_rating, valid_ratings
+from tablewash.plans.ratings import COUNT_COLUMNS, SCALE, mean_rating, valid_feed, valid_ratings
 
 # A burst is a day with at least this many ratings, and this many times the recent daily mean.
 BURST_MIN_RATINGS = 10
@@ -30,7 +31,8 @@ def _film_periods(log: DataFrame, period: Column) -> DataFrame:
 
 def monthly_trend(log: DataFrame) -> DataFrame:
     """Each film's ratings per calendar month, and all its ratings up to that month's end."""
-    months = _film_periods(log, F.trunc(epoch_date(F.col("rated_at")), "month").alias("month_start"))
+    month_start = F.trunc(epoch_date(F.col("rated_at")), "month")
+    months = _film_periods(log, month_start.alias("month_start"))
     so_far = Window.partitionBy("movie_id").orderBy("month_start")
     running_count = F.sum("rating_count").over(so_far)
     return months.select(
@@ -57,6 +59,31 @@ def rating_bursts(log: DataFrame) -> DataFrame:
     ).where((count >= BURST_MIN_RATINGS) & (count * BURST_LOOKBACK_DAYS >= prior * BURST_FACTOR))
 
 
+def ratings_before_release(catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """The films with valid ratings dated before their release, and how many of all those are."""
+    days = _film_periods(log, epoch_date(F.col("rated_at")).alias("rated_on"))
+    early = F.when(F.col("rated_on") < F.col("release_date"), F.col("rating_count"))
+    return (
+        days.join(catalog.select("movie_id", "release_date"), "movie_id")
+        .groupBy("movie_id", "release_date")
+        .agg(
+            F.min("rated_on").alias("first_rated_on"),
+            F.sum(early).alias("early_count"),
+            F.sum("rating_count").alias("rating_count"),
+        )
+        .where(F.col("early_count") > 0)
+    )
+
+
+def feed_lateness(feed: DataFrame) -> DataFrame:
+    """The feed's valid rows by calendar days from rating to receipt, and the share in by then."""
+    days_late = F.datediff(F.col("received_at").cast("date"), epoch_date(F.col("rated_at")))
+    counts = valid_feed(feed).groupBy(days_late.alias("days_late")).count()
+    ranked = with_position(counts, ["days_late"], weight="count")
+    arrived = (F.col("position") + F.col("count")) / ranked.agg(F.sum("count")).scalar()
+    return ranked.select("days_late", "count", arrived).toDF("days_late", "row_count", "share_in")
+
+
 def rater_profiles(log: DataFrame) -> DataFrame:
     """Each user's activity and habits. The exact median comes from the user's ten counts."""
     valid, rating = valid_ratings(log), F.col("rating")

@@ -1,16 +1,12 @@
-"""Reports on films by genre and decade, and on ids that name the same film."""
+"""Reports on films by genre and decade."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.cells import cell_string
-from tablewash.functions.conversions import empty_to_null, to_integer
 from tablewash.functions.dates import decade
-from tablewash.functions.text import matches
 from tablewash.operators.dedup import top_per_group
-from tablewash.operators.graph import clusters
 from tablewash.operators.quantiles import exact_quantiles
-from tablewash.plans import films, metadata, ratings, wiki
+from tablewash.plans import films, metadata, ratings
 from tablewash.storage import checkpoint
 
 # A film's score counts this many imagined ratings at the overall mean.
@@ -53,9 +49,11 @@ def top_films_by_genre(catalog: DataFrame, log: DataFrame, count: int = 10) -> D
     """Each genre's best-rated films, with thinly rated ones pulled towards the overall mean."""
     totals = checkpoint(ratings.film_totals(log))
     overall = totals.agg(F.sum("rating_sum") / F.sum("rating_count")).scalar()
-    score = (F.col("rating_sum") + PRIOR_RATINGS * overall) / (F.col("rating_count") + PRIOR_RATINGS)
+    padded_sum = F.col("rating_sum") + PRIOR_RATINGS * overall
+    score = padded_sum / (F.col("rating_count") + PRIOR_RATINGS)
+    genre = F.explode(metadata.genre_names()).alias("genre")
     scored = catalog.join(totals.withColumn("score", score), "movie_id").select(
-        F.explode(metadata.genre_names()).alias("genre"), "movie_id", "title", "rating_count", "score"
+        genre, "movie_id", "title", "rating_count", "score"
     )
     best = top_per_group(scored, ["genre"], [F.desc("score"), "movie_id"], count)
     return best.select("genre", "place", "movie_id", "title", "rating_count", "score")
@@ -64,7 +62,8 @@ def top_films_by_genre(catalog: DataFrame, log: DataFrame, count: int = 10) -> D
 def budget_returns(pairs: DataFrame) -> DataFrame:
     """Per decade, the films with a budget and a revenue, and how many owe one to the scrape."""
     budget, revenue = F.col("budget_kaggle"), F.col("revenue")
-    marked = films.first_pair_per_film(pairs).withColumn("is_filled", (budget == 0) | (revenue == 0))
+    needs_filling = (budget == 0) | (revenue == 0)
+    marked = films.first_pair_per_film(pairs).withColumn("is_filled", needs_filling)
     usable = checkpoint(
         films.fill_unknown_measures(marked)
         .where(F.col("release_date_kaggle").isNotNull() & (budget > 0) & (revenue > 0))
@@ -77,15 +76,5 @@ def budget_returns(pairs: DataFrame) -> DataFrame:
         F.sum(revenue).alias("total_revenue"),
     )
     returns = usable.select("decade", (revenue / budget).alias("ratio"))
-    return totals.join(exact_quantiles(returns, "ratio", ["decade"], {"median_return": 0.5}), "decade")
-
-
-def identity_clusters(records: DataFrame, *raw_metadata: DataFrame) -> DataFrame:
-    """Group the title ids that are tied together by a shared page address or film number."""
-    page = F.concat(F.lit("page "), empty_to_null(cell_string(wiki.cell("url"))))
-    sightings = records.select(wiki.title_id().alias("imdb_id"), page.alias("tie"))
-    for rows in raw_metadata:
-        number = F.concat(F.lit("film "), to_integer(F.col("id")).cast("string"))
-        well_formed = rows.where(matches(F.col("imdb_id"), rf"\A{wiki.TITLE_ID}\z"))
-        sightings = sightings.union(well_formed.select("imdb_id", number))
-    return clusters(sightings.dropna(subset=["imdb_id"]), "imdb_id", "tie")
+    medians = exact_quantiles(returns, "ratio", ["decade"], {"median_return": 0.5})
+    return totals.join(medians, "decade")

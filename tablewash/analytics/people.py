@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.text import squeeze_spaces, strip_pattern
 from tablewash.operators.columns import compute_once
 from tablewash.operators.graph import hop_distances, member_pagerank
-from tablewash.operators.joins import join_lookup
+from tablewash.operators.joins import join_balanced, join_lookup
 from tablewash.plans import films, ratings
 from tablewash.storage import checkpoint, materialize
 
@@ -23,7 +23,7 @@ def _named_people(frame: DataFrame, names: str) -> DataFrame:
 
 
 def film_credits(wiki_films: DataFrame) -> DataFrame:
-    """One row per film, trade and person, with the person's first place in the list as `billing`."""
+    """One row per film, trade and person. `billing` is the person's first place in the list."""
     lists = wiki_films.dropna(subset=["imdb_id"]).unpivot("imdb_id", list(TRADES), "trade", "names")
     return (
         _named_people(lists, "names")
@@ -32,6 +32,24 @@ def film_credits(wiki_films: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(credits: DataFrame) -> DataFrame:
+    """Each spelling that differs from a name's `usual_spelling` only in case or Unicode form.
+
+    The usual one has the most credits; among equals, one in mixed case is preferred.
+    """
+    spellings = checkpoint(credits.groupBy("person").agg(F.count("*").alias("credit_count")))
+    named = spellings.withColumn("name", F.collate("person", "UNICODE_CI"))
+    person = F.col("person")
+    has_one_case = ~(person.rlike(r"\p{Lu}") & person.rlike(r"\p{Ll}"))
+    preference = F.struct(-F.col("credit_count"), has_one_case, person)
+    usual = named.groupBy("name").agg(F.min_by(person, preference).alias("usual_spelling"))
+    return (
+        join_balanced(named, usual, ["name"])
+        .where(person != F.col("usual_spelling"))
+        .select("person", "credit_count", "usual_spelling")
+    )
+
+
 def director_records(pairs: DataFrame, log: DataFrame) -> DataFrame:
     """Each director's films, takings and ratings. A shared film counts fully for each."""
     facts = ["imdb_id", "kaggle_id", "release_date", "revenue"]

@@ -1,36 +1,21 @@
-"""Evidence for the cleaning rules: what they cover, what they lose, and how the sources agree."""
+"""Evidence for the merging rules: what the joins lose, and how well the sources agree."""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.cells import KINDS, cell_integer, cell_string, cell_text
-from tablewash.functions.dates import DATE_FORMS, decade
-from tablewash.functions.durations import DURATION_FORMS
-from tablewash.functions.money import MONEY_FORMS
-from tablewash.functions.text import matches, strip_pattern, text_shape
+from tablewash.functions.dates import decade
 from tablewash.operators.columns import stack
 from tablewash.operators.counting import count_stages
-from tablewash.operators.filters import is_unmatched, is_untrue
-from tablewash.operators.fuzzy import join_within_two_edits
-from tablewash.operators.joins import join_balanced
+from tablewash.operators.filters import is_true, is_untrue
 from tablewash.operators.quantiles import exact_quantiles
-from tablewash.operators.records import key_profile
 from tablewash.plans import films, metadata, ratings, wiki
 from tablewash.storage import checkpoint
 
-FIELD_FORMS = {
-    "Box office": MONEY_FORMS,
-    "Budget": MONEY_FORMS,
-    "Release date": DATE_FORMS,
-    "Running time": DURATION_FORMS,
-}
 BILLION = 1_000_000_000
 MIN_RATINGS_TO_COMPARE = 10
 
-_FINAL_REMARK = r" *\([^()]*\)$"
-
 
 def stage_counts(records: DataFrame, raw_metadata: DataFrame, log: DataFrame) -> DataFrame:
     """How many rows are left after each stage of the cleaning."""
@@ -59,65 +44,6 @@ def stage_counts(records: DataFrame, raw_metadata: DataFrame, log: DataFrame) ->
     )
 
 
-def format_coverage(kept: DataFrame) -> DataFrame:
-    """Per parsed field and known form, the field's cells and how many contain the form."""
-    rows = []
-    for field, forms in FIELD_FORMS.items():
-        text = cell_text(wiki.cell(field))
-        rows += [
-            F.struct(
-                F.lit(field).alias("field"),
-                F.lit(form).alias("form"),
-                F.count(text).alias("cell_count"),
-                F.count_if(matches(text, pattern)).alias("match_count"),
-            )
-            for form, pattern in forms.items()
-        ]
-    return kept.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
-def unmatched_texts(kept: DataFrame) -> DataFrame:
-    """The texts of the parsed fields that contain none of their known forms."""
-    field = F.col("field")
-    text = wiki.tidy_money(field, F.col("cell_text"))
-    misses = [
-        F.when(field == name, is_unmatched(text, forms.values()))
-        for name, forms in FIELD_FORMS.items()
-    ]
-    return wiki.field_texts(kept, *FIELD_FORMS).where(F.coalesce(*misses))
-
-
-def text_shapes(records: DataFrame) -> DataFrame:
-    """The layouts that the parsed fields really have, each with its count and an example."""
-    return (
-        wiki.field_texts(records, *FIELD_FORMS)
-        .groupBy("field", text_shape(F.col("cell_text")).alias("shape"))
-        .agg(F.count("*").alias("cell_count"), F.min("cell_text").alias("example"))
-    )
-
-
-def schema_drift(old_records: DataFrame, new_records: DataFrame) -> DataFrame:
-    """Per key, its share of each scrape's records, and whether it was added, removed or retyped."""
-
-    def describe(records: DataFrame, side: str) -> DataFrame:
-        present = F.col("present_count")
-        kinds = [F.when(F.col(f"{kind}_count") > 0, kind) for kind in KINDS if kind != "null"]
-        return key_profile(records).select(
-            "field",
-            (present / (present + F.col("absent_count"))).alias(f"{side}_share"),
-            F.array_compact(F.array(*kinds)).alias(f"{side}_kinds"),
-        )
-
-    drift = (
-        F.when(F.col("old_share").isNull(), "added")
-        .when(F.col("new_share").isNull(), "removed")
-        .when(F.size(F.array_except("new_kinds", "old_kinds")) > 0, "retyped")
-        .otherwise("same")
-    )
-    both = describe(old_records, "old").join(describe(new_records, "new"), "field", "full")
-    return both.select("field", "old_share", "new_share", drift.alias("drift")).fillna(0.0)
-
-
 def comparison_points(pairs: DataFrame) -> DataFrame:
     """Whole-number (comparison, x, y) points: the scraped value against the metadata's.
 
@@ -130,7 +56,10 @@ def comparison_points(pairs: DataFrame) -> DataFrame:
     def day(name: str) -> Column:
         return F.unix_date(name).cast("double")
 
-    points = {m: {"x": whole(theirs), "y": whole(own)} for m, (own, theirs) in films.MEASURES.items()}
+    points = {
+        measure: {"x": whole(scraped), "y": whole(own)}
+        for measure, (own, scraped) in films.MEASURES.items()
+    }
     points["revenue_under_billion"] = {
         "x": F.when(F.col("box_office") < BILLION, whole("box_office")),
         "y": whole("revenue"),
@@ -143,7 +72,7 @@ def source_agreement(pairs: DataFrame) -> DataFrame:
     """Per competing measure, which source knows it and how far apart the two are."""
     values = checkpoint(films.measure_values(pairs))
     own, scraped = F.col("metadata_value"), F.col("wiki_value")
-    has_own, has_scraped = ~is_untrue(own > 0), ~is_untrue(scraped > 0)
+    has_own, has_scraped = is_true(own > 0), is_true(scraped > 0)
     cases = {
         "both_known": has_scraped & has_own,
         "wiki_only": has_scraped & ~has_own,
@@ -227,47 +156,3 @@ def rating_vote_agreement(catalog: DataFrame, log: DataFrame) -> DataFrame:
             F.when(both_vary, pearson).alias("correlation"),
         )
     )
-
-
-def plain_title(title: Column) -> Column:
-    """A title for comparing: lower case, without a final remark such as '(1999 film)'."""
-    return F.nullif(F.lower(strip_pattern(F.trim(title), _FINAL_REMARK)), F.lit(""))
-
-
-def link_by_title(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each film page without a title id, the closest catalogue film by title and year.
-
-    A candidate is at most two edits and one year away. Fewer edits win, then the nearer year, then
-    the lowest film number.
-    """
-    is_film = F.coalesce(wiki.rejection() == "no_link", F.lit(True))
-    year = cell_integer(wiki.cell("year"))
-    pages = checkpoint(
-        records.where(is_film & wiki.title_id().isNull()).select(
-            "record_no",
-            plain_title(cell_string(wiki.cell("title"))).alias("page_title"),
-            F.when(year.between(0, 10_000), year).alias("page_year"),
-        )
-    )
-    wanted, page_year = ["page_title", "page_year"], F.col("page_year")
-    probes = pages.select(*wanted).dropna().distinct()
-    probes = probes.withColumn("year", F.explode(F.sequence(page_year - 1, page_year + 1)))
-    index = (
-        catalog.select(
-            plain_title(F.col("title")).alias("film_title"),
-            F.year("release_date").cast("bigint").alias("year"),
-            "movie_id",
-        )
-        .dropna()
-        .groupBy("film_title", "year")
-        .agg(F.min("movie_id").alias("movie_id"))
-    )
-    year_gap = F.abs(F.col("year") - page_year).cast("int").alias("year_gap")
-    best = (
-        join_within_two_edits(probes, index, "page_title", "film_title", ["year"])
-        .groupBy(*wanted)
-        .agg(F.min(F.struct("edits", year_gap, "movie_id")).alias("best"))
-    )
-    return join_balanced(pages, best, wanted, "left").select(
-        "record_no", "best.movie_id", "best.edits", "best.year_gap"
-    )

@@ -17,6 +17,7 @@ from tablewash.queries import (
     inspection,
     profiles,
     reports,
+    review,
     scrape,
     steps,
     upkeep,
@@ -28,6 +29,7 @@ from tablewash.streaming import activity, ingest
 
 log = logging.getLogger(__name__)
 
+QUERY_MODULES = (catalog, scrape, steps, profiles, inspection, review, upkeep, reports, estimates)
 STREAMS = {
     "rating-files": ingest.RatingFileLoader,
     "distinct-ratings": ingest.FeedDeduplicator,
@@ -43,7 +45,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query by the name of its function."""
     return {
         name: function
-        for module in (catalog, scrape, steps, profiles, inspection, upkeep, reports, estimates)
+        for module in QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -66,7 +68,8 @@ def _options(args: argparse.Namespace) -> load.LoadOptions:
 
 
 def _target(args: argparse.Namespace) -> Target:
-    return Target(args.target, json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {})
+    jdbc_options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    return Target(args.target, jdbc_options)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,6 +110,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run(args.inbox, args.interval)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    outcomes = review.check_assumptions(spark, args.dataset).collect()
+    for row in outcomes:
+        log.info("%s: %d of %d rows fail", row.expectation, row.failing_rows, row.checked_rows)
+    if broken := [row.expectation for row in outcomes if not row.holds]:
+        raise TablewashError(f"Too many rows fail: {', '.join(broken)}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
     stores_tables = "output" in inspect.signature(query).parameters
@@ -127,7 +138,7 @@ def _add_target(command: argparse.ArgumentParser, database: bool = False) -> Non
     command.add_argument("target", help="a shared folder" + " or a JDBC URL" * database)
     if database:
         command.add_argument(
-            "--jdbc-options", type=Path, help="a JSON file of JDBC options such as user and password"
+            "--jdbc-options", type=Path, help="a JSON file of options such as user and password"
         )
 
 
@@ -192,6 +203,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     command.add_argument("--dataset", help="where language-volume finds the catalogue")
 
+    command = add("check", _check, "fail if a dataset is dirtier than the load assumes")
+    command.add_argument("dataset")
+
     command = add("query", _query, "run a ready-made query on a dataset folder")
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("dataset")

@@ -60,7 +60,8 @@ def _parse_cell_by_cell(text: Column) -> Column:
 
 def _last_wins(keys: Column, cells: Column) -> Column:
     def last_cells(backwards: Column) -> Column:
-        return F.transform(distinct, lambda key: backwards[F.array_position(F.reverse(keys), key) - 1])
+        keys_back = F.reverse(keys)
+        return F.transform(distinct, lambda key: backwards[F.array_position(keys_back, key) - 1])
 
     distinct = F.array_distinct(keys)
     return F.map_from_arrays(distinct, let(F.reverse(cells), last_cells))

@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.analytics.quality import plain_title
-from tablewash.operators.filters import is_untrue
+from tablewash.analytics.linking import plain_title
+from tablewash.operators.filters import is_true
 from tablewash.plans import films
 from tablewash.storage import checkpoint
 
@@ -66,7 +66,7 @@ def match_confidence(pairs: DataFrame) -> DataFrame:
             "title_wiki",
             "title_kaggle",
             *(outcome.alias(name) for name, outcome in comparisons.items()),
-            (~is_untrue(films.dates_conflict())).alias("breaks_date_rule"),
+            is_true(films.dates_conflict()).alias("breaks_date_rule"),
         )
     )
     tallies = compared.groupBy(*comparisons).count().collect()
@@ -78,4 +78,5 @@ def match_confidence(pairs: DataFrame) -> DataFrame:
     for name, field_weights in zip(comparisons, weights.tolist()):
         weight = F.map_from_arrays(F.lit(list(OUTCOMES)), F.lit(field_weights))[F.col(name)]
         log_odds = log_odds + F.coalesce(weight, F.lit(0.0))
-    return compared.withColumns({"confidence": 1 / (1 + F.exp(-log_odds)), "is_suspect": log_odds < 0})
+    confidence = 1 / (1 + F.exp(-log_odds))
+    return compared.withColumns({"confidence": confidence, "is_suspect": log_odds < 0})

@@ -13,12 +13,12 @@ MIN_RATINGS = 20
 
 
 def segment_films(rating_counts: DataFrame, segments: int = 5) -> DataFrame:
-    """Each well-rated film's k-means `segment` and its `distance` from the segment's mean profile."""
+    """Each often rated film's k-means `segment`, and its `distance` from the segment's mean."""
     counts, total = F.array(*COUNT_COLUMNS.values()), F.col("rating_count")
     films = checkpoint(
         rating_counts.withColumn("rating_count", sum(map(F.col, COUNT_COLUMNS.values())))
         .where(total >= MIN_RATINGS)
-        .select("movie_id", total, F.transform(counts, lambda count: count / total).alias("profile"))
+        .select("movie_id", total, F.transform(counts, lambda n: n / total).alias("profile"))
     ).withColumn("features", array_to_vector(F.col("profile")))
     if films.isEmpty():
         grouped = films.withColumn("segment", F.lit(0))

@@ -66,7 +66,10 @@ def _name_similarity(key: Column, field: Column) -> Column:
 def _overlaps(cells: DataFrame) -> DataFrame:
     """Per key and field, the shares of the key's values and layouts that the field has too."""
     value = F.col("value")
-    signs = {"value": {"sign": F.xxhash64(value)}, "layout": {"sign": F.xxhash64(text_shape(value))}}
+    signs = {
+        "value": {"sign": F.xxhash64(value)},
+        "layout": {"sign": F.xxhash64(text_shape(value))},
+    }
     counts = checkpoint(
         cells.select("key", "listed_under", F.explode("values").alias("value"))
         .select("key", "listed_under", stack("basis", signs))
@@ -78,7 +81,10 @@ def _overlaps(cells: DataFrame) -> DataFrame:
         .groupBy(F.col("listed_under").alias("field"), "basis", "sign")
         .agg(F.when(F.count("*") == 1, F.min("key")).alias("only_holder"))
     )
-    shared = [F.sum(F.when(F.col("basis") == b, F.col("count"))).alias(f"{b}s_shared") for b in signs]
+    shared = [
+        F.sum(F.when(F.col("basis") == basis, F.col("count"))).alias(f"{basis}s_shared")
+        for basis in signs
+    ]
     return (
         join_balanced(counts, holders, ["basis", "sign"])
         .where(~F.col("key").eqNullSafe(F.col("only_holder")))
@@ -154,7 +160,8 @@ def propose_synonyms(records: DataFrame, min_score: float = MIN_SCORE) -> DataFr
     )
     # A page states a fact once, so a key that mostly stands beside a field means something else.
     # Alternate titles are the exception: a film can have many.
-    is_rival = (F.col("shared_pages") * 2 > F.col("page_count")) & (F.col("field") != wiki.ALT_TITLES)
+    stands_beside = F.col("shared_pages") * 2 > F.col("page_count")
+    is_rival = stands_beside & (F.col("field") != wiki.ALT_TITLES)
     candidates = _evidence(records).where(~F.col("key").isin(*FIELD_KEYS) & ~is_rival)
     scored = candidates.withColumn("score", score)
     best = keep_first(scored, ["key"], [F.desc("score"), "field"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewash.errors import ConversionError
 from tablewash.functions.conversions import has_content
 from tablewash.operators.columns import column
+from tablewash.operators.filters import is_true
 
 Conversions = Mapping[str, Callable[[Column], Column]]
 
@@ -24,7 +25,7 @@ def _converted(name: str, convert: Callable[[Column], Column]) -> Column:
 
 @cache
 def _is_unreadable(name: str, convert: Callable[[Column], Column]) -> Column:
-    return _converted(name, convert).isNull() & has_content(column(name)).eqNullSafe(True)
+    return _converted(name, convert).isNull() & is_true(has_content(column(name)))
 
 
 @cache

@@ -1,10 +1,13 @@
-"""Keeping the leading rows of each group."""
+"""Reducing the rows of each key to the leading ones, and seeing what that loses."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewash.operators.columns import column, quoted
+from tablewash.operators.joins import join_balanced
+
 
 def top_per_group(
     frame: DataFrame,
@@ -28,3 +31,40 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     `dropDuplicates` would keep an arbitrary row, and another one after a retry.
     """
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")
+
+
+def first_values(frame: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per key with each column's first non-null value by the unique column `order`.
+
+    `filled_columns` names the columns that the key's first row lacks and a later one supplied.
+    """
+    names = [name for name in frame.columns if name not in (key, order)]
+    places = {name: F.when(column(name).isNotNull(), F.col(order)) for name in names}
+    filled = (F.when(F.min(place) > F.min(order), name) for name, place in places.items())
+    return frame.groupBy(key).agg(
+        F.min(order).alias(order),
+        *(F.min_by(column(name), place).alias(name) for name, place in places.items()),
+        F.array_compact(F.array(*filled)).alias("filled_columns"),
+    )
+
+
+def conflicts(frame: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per non-null key and column in which the key's rows differ, null being a value.
+
+    The other columns must have one type. `first_value` is the one that `keep_first` would keep.
+    """
+    names = [quoted(name) for name in frame.columns if name not in (key, order)]
+    repeated = frame.groupBy(key).count().where(F.col("count") > 1)
+    return (
+        join_balanced(frame, repeated, [key], "left_semi")
+        .unpivot([key, order], names, "column_name", "value")
+        .groupBy(key, "column_name", "value")
+        .agg(F.count("*").alias("rows"), F.min(order).alias(order))
+        .groupBy(key, "column_name")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min_by("value", order).alias("first_value"),
+            (F.sum("rows") - F.min_by("rows", order)).alias("dissenting_rows"),
+        )
+        .where(F.col("value_count") > 1)
+    )

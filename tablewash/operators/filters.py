@@ -14,9 +14,14 @@ from tablewash.functions.text import any_of, matches
 from tablewash.operators.columns import column
 
 
+def is_true(condition: Column) -> Column:
+    """The condition, but false where it is null."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def is_untrue(condition: Column) -> Column:
     """True where the condition is false or null."""
-    return ~F.coalesce(condition, F.lit(False))
+    return ~is_true(condition)
 
 
 def drop_where(frame: DataFrame, condition: Column) -> DataFrame:

@@ -59,7 +59,9 @@ def _spread(parts: Column, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), parts)
 
 
-def _shared_counts(links: DataFrame, cell_count: int, min_shared: int, shard_work: int) -> DataFrame:
+def _shared_counts(
+    links: DataFrame, cell_count: int, min_shared: int, shard_work: int
+) -> DataFrame:
     """(first, second, shared) over the expanded members, for every pair that could qualify."""
     shards = F.ceil(F.col("work") / shard_work)
     cell = _spread(F.lit(cell_count), "item", _spread(shards, "member"))

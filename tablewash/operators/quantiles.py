@@ -44,7 +44,7 @@ def exact_quantiles(
 
 
 def describe_numeric(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and quartiles of each column's finite values.
+    """Count, mean, sample standard deviation, extremes and quartiles of the finite values.
 
     There is one row per `column_name`, even if it has no values.
     """
@@ -61,7 +61,8 @@ def describe_numeric(frame: DataFrame, names: Sequence[str]) -> DataFrame:
         for name, value in finite.items()
     ]
     summary = frame.agg(F.array(*moments).alias("moments")).select(F.inline("moments"))
-    values = frame.unpivot([], [v.alias(name) for name, v in finite.items()], "column_name", "value")
+    columns = [value.alias(name) for name, value in finite.items()]
+    values = frame.unpivot([], columns, "column_name", "value")
     quartiles = exact_quantiles(values, "value", ["column_name"], QUARTILES)
     return summary.join(quartiles, "column_name", "left").select(
         "column_name", "count", "mean", "stddev", "min", *QUARTILES, "max"

@@ -54,7 +54,7 @@ def record_cells(records: DataFrame, *keep: str) -> DataFrame:
 
 
 def key_profile(records: DataFrame) -> DataFrame:
-    """Per key (`field`): how many records have it, lack it, and hold each kind of value under it."""
+    """Per key (`field`): how many records have it, lack it, and hold each kind of value in it."""
     cells = records.where(F.col("record").isNotNull()).select(
         F.posexplode_outer("record").alias("key_no", "field", "cell")
     )

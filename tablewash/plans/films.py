@@ -85,7 +85,8 @@ def match_sources(wiki_films: DataFrame, typed_metadata: DataFrame) -> DataFrame
 
 def matched_pairs(records: DataFrame, raw_metadata: DataFrame) -> DataFrame:
     """`match_sources` straight from the raw inputs, for inspection: no bad value stops it."""
-    return match_sources(wiki.clean_films(records), metadata.typed(metadata.not_adult(raw_metadata)))
+    typed_metadata = metadata.typed(metadata.not_adult(raw_metadata))
+    return match_sources(wiki.clean_films(records), typed_metadata)
 
 
 def first_pair_per_film(pairs: DataFrame) -> DataFrame:

@@ -144,4 +144,5 @@ def repair_split_rows(raw: DataFrame) -> DataFrame:
         )
     )
     overview = F.concat(F.coalesce("overview", F.lit("")), F.lit("\n"), "rest")
-    return heads.join(tails, "position").select("row_no", *before, overview.alias("overview"), *after)
+    joined = heads.join(tails, "position")
+    return joined.select("row_no", *before, overview.alias("overview"), *after)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.dates import epoch_timestamp
 from tablewash.operators.counting import pivot_counts
 from tablewash.operators.filters import is_untrue
+from tablewash.sources.dataset import RATING_COLUMNS
 
 SCALE = tuple(half_stars / 2 for half_stars in range(1, 11))
 
@@ -16,10 +17,15 @@ STORED_COUNT_NAMES = {name: f"rating_{value}" for value, name in COUNT_COLUMNS.i
 VALID = "valid"
 
 
-def valid_ratings(ratings: DataFrame) -> DataFrame:
-    """The rows with a user, a film and a rating on the scale. Repeats stay."""
+def is_valid() -> Column:
+    """True for a row with a user, a film and a rating on the scale."""
     has_ids = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-    return ratings.where(has_ids & F.col("rating").isin(*SCALE))
+    return has_ids & F.col("rating").isin(*SCALE)
+
+
+def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """The valid rows. Repeats stay."""
+    return ratings.where(is_valid())
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def with_timestamps(ratings: DataFrame) -> DataFrame:
 def feed_verdict() -> Column:
     """The first fault of a row of the live feed, or `VALID`. Coming late is no fault."""
     rated_at = F.col("rated_at")
-    is_incomplete = F.expr("user_id IS NULL OR movie_id IS NULL OR rating IS NULL") | rated_at.isNull()
+    is_incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in RATING_COLUMNS))
     is_past = (rated_at >= 0) & (epoch_timestamp(rated_at) <= F.col("received_at"))
     return (
         F.when(is_incomplete, "missing_field")

@@ -20,4 +20,5 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_new_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the sound files of the later scrape."""
-    return numbered_records(scan_json_arrays(read_archived_files(spark, data_dir, "wiki_files")).rows)
+    scan = scan_json_arrays(read_archived_files(spark, data_dir, "wiki_files"))
+    return numbered_records(scan.rows)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.analytics import quality
+from tablewash.analytics import formats, linking
 from tablewash.functions.cells import cell_kind, cell_text, list_elements
 from tablewash.operators import filters, ordering
 from tablewash.operators.joins import join_balanced
@@ -22,7 +22,8 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last records of the scrape."""
-    return ordering.tail_rows(read_table(spark, data_dir, "wiki_records"), "record_no", PREVIEW_ROWS)
+    records = read_table(spark, data_dir, "wiki_records")
+    return ordering.tail_rows(records, "record_no", PREVIEW_ROWS)
 
 
 def slice_rows(spark: SparkSession, data_dir: str, start: int = SLICE_START) -> DataFrame:
@@ -57,7 +58,8 @@ def filter_out_of_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_non_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-office cells that are lists or other non-strings."""
-    pages = wiki.film_pages(read_scrape(spark, data_dir)).withColumn("cell", wiki.cell("Box office"))
+    records = read_scrape(spark, data_dir)
+    pages = wiki.film_pages(records).withColumn("cell", wiki.cell("Box office"))
     cell = F.col("cell")
     return filters.filter_non_string(wiki.first_per_film(pages), "cell").select(
         "record_no",
@@ -69,7 +71,7 @@ def filter_non_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money, date and duration texts that fit no known form."""
-    return quality.unmatched_texts(wiki.kept_records(read_scrape(spark, data_dir)))
+    return formats.unmatched_texts(wiki.kept_records(read_scrape(spark, data_dir)))
 
 
 def filter_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +95,4 @@ def repair_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page without a title id, the catalogue film with the nearest title and year."""
-    return quality.link_by_title(read_scrape(spark, data_dir), read_catalog(spark, data_dir))
+    return linking.link_by_title(read_scrape(spark, data_dir), read_catalog(spark, data_dir))

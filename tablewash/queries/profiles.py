@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.analytics import quality
+from tablewash.analytics import formats, quality
 from tablewash.functions.cells import cell_list, list_elements
 from tablewash.operators import binning, counting, profile, quantiles
 from tablewash.operators.columns import union_labelled
@@ -33,6 +33,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("source_table", profiles).drop("data_type")
 
 
+def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each metadata column's type and missing values after the conversions."""
+    raw = read_table(spark, data_dir, "film_metadata").drop("row_no")
+    return profile.null_profile(metadata.typed(metadata.not_adult(raw)))
+
+
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the scraped records have, how often, and with which kinds of value."""
     return key_profile(read_scrape(spark, data_dir))
@@ -47,12 +53,12 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many money, date and duration texts each known form covers."""
-    return quality.format_coverage(wiki.kept_records(read_scrape(spark, data_dir)))
+    return formats.format_coverage(wiki.kept_records(read_scrape(spark, data_dir)))
 
 
 def text_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layouts that money, date and duration texts really have."""
-    return quality.text_shapes(read_scrape(spark, data_dir))
+    return formats.text_shapes(read_scrape(spark, data_dir))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +142,4 @@ def rating_vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the later scrape adds, drops or retypes."""
-    return quality.schema_drift(read_scrape(spark, data_dir), read_new_scrape(spark, data_dir))
+    return formats.schema_drift(read_scrape(spark, data_dir), read_new_scrape(spark, data_dir))

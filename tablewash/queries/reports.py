@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.analytics import audience, catalog, people
+from tablewash.analytics import audience, catalog, linking, people
 from tablewash.plans import metadata, wiki
 from tablewash.queries.inputs import read_catalog, read_pairs
 from tablewash.sources.dataset import read_scrape, read_table
@@ -53,7 +53,7 @@ def budget_return_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tangles of title ids that shared pages or film numbers tie together."""
-    return catalog.identity_clusters(
+    return linking.identity_clusters(
         read_scrape(spark, data_dir),
         read_table(spark, data_dir, "film_metadata"),
         read_table(spark, data_dir, "metadata_updates"),

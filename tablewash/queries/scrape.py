@@ -71,7 +71,9 @@ def merge_synonym_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prune_sparse_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prune_sparse_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count the nulls of every scraped column, and store the table without the sparse ones."""
     tidy = checkpoint(wiki.tidy_records(read_scrape(spark, data_dir)).select("record_no", "record"))
     sparsity = key_sparsity(tidy)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.analytics.quality import FIELD_FORMS
+from tablewash.analytics.formats import FIELD_FORMS
 from tablewash.functions import conversions, money, text
 from tablewash.functions.cells import cell_string, cell_text, list_elements
 from tablewash.operators import casting, columns, counting, filters

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.operators.batches import arrival_batches
+from tablewash.operators.changes import changed_rows
 from tablewash.operators.columns import union_labelled
 from tablewash.plans import metadata, ratings, upkeep, wiki
+from tablewash.queries.inputs import read_catalog
 from tablewash.sinks.folder_table import store, store_all
 from tablewash.sources.dataset import read_archived_files, read_scrape, read_table
 from tablewash.storage import scratch_folder
@@ -31,7 +33,9 @@ def validate_metadata(spark: SparkSession, data_dir: str, output: str | None = N
     return union_labelled("source_table", findings)
 
 
-def validate_rating_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_rating_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the feed's valid and rejected rows apart, and count the verdicts per day."""
     feed = read_table(spark, data_dir, "rating_feed")
     tables = {
@@ -60,15 +64,24 @@ def metadata_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
     return catalog.read()
 
 
+def catalog_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Which films the later exports really added, removed or changed, and in which columns."""
+    before = read_catalog(spark, data_dir).select("movie_id", *metadata.CATALOG_VALUES)
+    return changed_rows(before, metadata_upsert(spark, data_dir, output), "movie_id")
+
+
 def metadata_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a dated history of each film's title id, title, budget and revenue."""
     history = upkeep.metadata_versions(
-        read_table(spark, data_dir, "film_metadata"), read_table(spark, data_dir, "metadata_updates")
+        read_table(spark, data_dir, "film_metadata"),
+        read_table(spark, data_dir, "metadata_updates"),
     )
     return store(history, output, "metadata_history")
 
 
-def wiki_merge_new_scrape(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def wiki_merge_new_scrape(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored scraped films after the later scrape has added those not seen before."""
     films = upkeep.ScrapedFilms(spark, output or scratch_folder(spark, "scrape"))
     films.start(read_scrape(spark, data_dir))
@@ -77,19 +90,25 @@ def wiki_merge_new_scrape(spark: SparkSession, data_dir: str, output: str | None
     return films.read().select("imdb_id", file_no, "title", *wiki.PARSED_FIELDS)
 
 
-def ratings_upsert_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ratings_upsert_latest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each user's current rating of each film, after the feed is merged into the stored table."""
     latest = upkeep.LatestRatings(spark, output or scratch_folder(spark, "ratings"))
     latest.start(read_table(spark, data_dir, "ratings"))
-    for batch in arrival_batches(read_table(spark, data_dir, "rating_feed"), "received_at", BATCHES):
+    feed = read_table(spark, data_dir, "rating_feed")
+    for batch in arrival_batches(feed, "received_at", BATCHES):
         latest.merge(batch)
     return latest.read()
 
 
-def rating_counts_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rating_counts_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored rating counts after the feed is added, without reading the old ratings again."""
     counts = upkeep.RatingDistributions(spark, output or scratch_folder(spark, "counts"))
     counts.start(read_table(spark, data_dir, "ratings"))
-    for batch in arrival_batches(read_table(spark, data_dir, "rating_feed"), "received_at", BATCHES):
+    feed = read_table(spark, data_dir, "rating_feed")
+    for batch in arrival_batches(feed, "received_at", BATCHES):
         counts.merge(batch)
     return counts.read()

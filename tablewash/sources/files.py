@@ -23,7 +23,7 @@ WHOLE_FILE_BYTES = 8 * 2**20
 
 def without_byte_order_mark(text: Column) -> Column:
     """A file's text without the mark that some editors put at its start."""
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def read_texts(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:

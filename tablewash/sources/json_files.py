@@ -23,7 +23,8 @@ def scan_json_arrays(files: DataFrame) -> Scan:
         }
     )
     pairs = F.arrays_zip(records, F.coalesce("elements", F.array()).alias("elements"))
-    entries = settle_keys(unfold_entries(parsed, pairs).withColumn("record", F.col("entry.records")))
+    entries = unfold_entries(parsed, pairs).withColumn("record", F.col("entry.records"))
+    entries = settle_keys(entries)
     fault = F.when(F.col("record").isNull(), "not_an_object")
     return to_scan(entries, fault, F.col("entry.elements"), "record")
 

@@ -9,6 +9,8 @@ from tests.support import film, page
 BIG = 2**40
 NEW_YEAR = datetime(2024, 1, 1)
 NEW_YEAR_SECOND = 1_704_067_200
+EXPORT_INTERVAL = timedelta(minutes=25)
+ODD_KEYS = {"": "", "a`.b": 1}
 GENRES = """[{'id': 1, 'name': ''}, {'name': 'Drama'}, {'name': "Kid's"}, {'name': 'Drama'}]"""
 
 
@@ -22,11 +24,13 @@ def _pages() -> list[str]:
         page(5, {"Box office": ["$1.234.567"], "Language": "English", "budget": 5, "url": ""}),
         page(6, {"Box office": 12, "Language": ["English"], "French": None, "Hangul": ["a", "b"]}),
         page(7, {"Box office": "$ 1.25 Billion", "Budget": "$4[2] million", "Silent": {"a": "é"}}),
-        page(8, {"Running time": "95 minutes\n", "Budget": "$1\r-2 million\n$3-4", "": "", "a`.b": 1}),
-        page(9, {"Release date": "February 31, 1996", "title": ["Two", "Words"], "record_no": True}),
+        page(8, {"Running time": "95 minutes\n", "Budget": "$1\r-2 million\n$3-4", **ODD_KEYS}),
+        page(9, {"Release date": "February 31, 1996", "title": ["In", "Two"], "record_no": True}),
         page(10, {"No. of episodes": None}),
         page(11, {"Release date": "0000", "Directed by": ["C. Reed", "C.  Reed"], "imdb_id": "x"}),
-        page(12, {"Release date": "0042x07😀14", "Running time": "", "Box office": "$1,234 million"}),
+        page(
+            12, {"Release date": "0042x07😀14", "Running time": "", "Box office": "$1,234 million"}
+        ),
         {"imdb_link": "tt12345678", "Directed by": "Zoë 😀", "Writer(s)": "a", "Story by": "c"},
         {"imdb_link": None, "Director": "D", "title": " HARBOUR (1999 film) ", "year": 2000},
         {"imdb_link": ["tt0000001"], "Director": "D", "title": "Harbor", "year": "1999"},
@@ -45,7 +49,9 @@ def _pages() -> list[str]:
 def _metadata() -> list[dict]:
     zeros = {"budget": "0", "revenue": "0", "runtime": "0.0"}
     rows = [
-        film(1, title="Harbor", release_date="1999-05-01", genres=GENRES, vote_average="7", **zeros),
+        film(
+            1, title="Harbor", release_date="1999-05-01", genres=GENRES, vote_average="7", **zeros
+        ),
         film(1, title="Harbor again", release_date="1999-05-01", budget="5", revenue="9"),
         film(2, id=" +2 ", title="", budget=" ", video="True", original_language="", genres="[]"),
         film(3, release_date="1953-08-05", title="NA", overview='A "b", c\r\nd\\ \n', **zeros),
@@ -53,7 +59,9 @@ def _metadata() -> list[dict]:
         film(5, id=None, release_date="1950-01-01", popularity=".5e1", original_language="en"),
         film(6, id="1", title=" ", video="", release_date="0001-01-01", **zeros),
         film(7, release_date="1991-01-01", genres=GENRES, vote_average="5.5", **zeros),
-        film(8, release_date="2016-02-29", vote_average="3", budget="7", revenue="2.5", runtime="-1"),
+        film(
+            8, release_date="2016-02-29", vote_average="3", budget="7", revenue="2.5", runtime="-1"
+        ),
         film(9, adult="True", budget="junk"),
         film(11, adult="False ", title="Padded"),
         film(12, overview="Cut off"),
@@ -84,8 +92,8 @@ def _updates() -> list[dict]:
         (2, film(3, title="Back")),
     ]
     return [
-        {**row, "update_no": no * 7, "exported_at": hour and NEW_YEAR + timedelta(minutes=25 * hour)}
-        for no, (hour, row) in enumerate(timed)
+        {**row, "update_no": no * 7, "exported_at": step and NEW_YEAR + step * EXPORT_INTERVAL}
+        for no, (step, row) in enumerate(timed)
     ]
 
 
@@ -113,18 +121,22 @@ def tables() -> dict[str, list]:
     new_pages = [page(30, {"Box Office": "$1 million", "year": "2024"}), 4, "{}", page(1), {}]
     wiki_files = [
         json.dumps(new_pages, indent=2),
-        json.dumps([page(31, {"Budget": "$2 million", "Starring": None}), page(30, {"title": "B"})]),
+        json.dumps(
+            [page(31, {"Budget": "$2 million", "Starring": None}), page(30, {"title": "B"})]
+        ),
         '[null, {"imdb_link": "tt0000032", "Director": [], "title": 1, "title": "Last"}]',
         *["", "[]", "[]", "{}", "[{}] x", '[{"a": 1}, {"b', "<html>", "null"],
     ]
     metadata_files = [
-        '\ufeffid,adult,imdb_id,overview,extra\r\n\r\n30,False,tt0000030,"a,""b""\r\nc\\",x\r\n31\r\n',
+        "\N{BYTE ORDER MARK}id,adult,imdb_id,overview,extra\r\n\r\n"
+        + '30,False,tt0000030,"a,""b""\r\nc\\",x\r\n31\r\n',
         'adult,imdb_id,budget,title,id\nFalse,tt0000031,0,5" tall,31\nFalse,tt0000032,junk,"NA",32',
         *['id,title\n1,"cut', "id\n1,2\n", "", "\n", "id,title", 'id\n""\n', "id,title"],
     ]
     header = "userId,movieId,rating,timestamp"
     rating_files = [
-        f"\ufeff\n{header}\r\n1,30,4.0,5\r\n\r\n 2 ,31, 45e-1 ,NA\n,,,\n{header}\n1,2\n1,2,3,4,5\n \n",
+        f"\N{BYTE ORDER MARK}\n{header}\r\n1,30,4.0,5\r\n\r\n 2 ,31, 45e-1 ,NA\n"
+        + f",,,\n{header}\n1,2\n1,2,3,4,5\n \n",
         "rating,timestamp,movieId,userId\n5,-1,30,7\nInfinity,1,1,1\n1,1.0,1,1\n1,1,1,1\r1",
         *["", header, f"{header},more\n1,1,1,1,1", "1,30,4.0,5", *[f"{header}\n9,30,0.5,1"] * 2],
     ]

@@ -65,7 +65,8 @@ def test_fuzzy_join_finds_every_pair_within_two_edits(dice):
 
     index = sorted({"".join(dice.choices("abé😀", k=dice.randint(0, 14))) for _ in range(50)})
     probes = sorted({edited(word) for word in index * 4})
-    found = join_within_two_edits(frame(zip(probes), "a string"), frame(zip(index), "b string"), "a", "b")
+    tables = frame(zip(probes), "a string"), frame(zip(index), "b string")
+    found = join_within_two_edits(*tables, "a", "b")
     distances = ((a, b, edit_distance(a, b)) for a in probes for b in index)
     assert rows_of(found) == [pair for pair in distances if pair[2] <= 2]
 
@@ -108,7 +109,8 @@ def test_pagerank_equals_power_iteration(dice, iterations, small_and_large):
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))
     for _ in range(iterations):
         shares = {node: score / len(neighbours[node]) for node, score in scores.items()}
-        scores = {n: 0.15 / len(scores) + 0.85 * sum(map(shares.get, neighbours[n])) for n in scores}
+        drawn = {node: sum(map(shares.get, neighbours[node])) for node in scores}
+        scores = {node: 0.15 / len(scores) + 0.85 * drawn[node] for node in scores}
     found = graph.member_pagerank(materialize(frame(edges, "m int, g int")), "m", "g", iterations)
     assert by_key(found, "m", "score") == pytest.approx({m: scores["member", m] for m, _ in edges})
 
@@ -137,7 +139,8 @@ def test_versions_across_and_within_hours(dice):
 def test_sessions_can_be_built_in_any_portions(dice):
     times = sorted(dice.choices(range(-300, 300), k=90))
     starts = [0] + [no for no in range(1, len(times)) if times[no] - times[no - 1] > 10]
-    expected = [(1, times[a], times[b - 1], b - a) for a, b in zip(starts, [*starts[1:], len(times)])]
+    stops = [*starts[1:], len(times)]
+    expected = [(1, times[a], times[b - 1], b - a) for a, b in zip(starts, stops)]
 
     def join(spans):
         return history.sessions(spans, "key", "start", "end", 10, ["n"])
@@ -172,4 +175,5 @@ def test_frequent_values_among_more_than_the_summary_tracks(spark, many_partitio
 def test_approximate_percentiles_are_close_in_rank(spark):
     table = spark.range(1, 200_001).selectExpr("'x' AS name", "id")
     found = sketches.approximate_percentiles(table, "name", "id", [1, 50, 99])
-    assert by_key(found, "pct", "estimate") == {p: pytest.approx(p * 2000, abs=200) for p in (1, 50, 99)}
+    expected = {pct: pct * 2000 for pct in (1, 50, 99)}
+    assert by_key(found, "pct", "estimate") == pytest.approx(expected, abs=200)

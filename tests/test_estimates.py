@@ -58,7 +58,8 @@ def test_frequent_ids(spark, folder):
     for name, ids in duck(folder).sql("SELECT movie_id, user_id FROM ratings").df().items():
         shares = ids.value_counts(normalize=True)
         listed = {row.id_value: row.count_estimate for row in found if row.column_name == name}
-        assert set(shares[shares >= 0.002].index) <= set(listed) <= set(shares[shares >= 0.001].index)
+        required, allowed = (set(shares[shares >= least].index) for least in (0.002, 0.001))
+        assert required <= set(listed) <= allowed
         assert all(abs(n / ids.count() - shares[value]) <= 0.001 for value, n in listed.items())
 
 

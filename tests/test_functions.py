@@ -89,7 +89,8 @@ def test_durations():
 def test_conversions_accept_only_their_own_layout():
     unreadable = dict.fromkeys(["", " ", "1d", "NaN", "Infinity", "0x1", "\t1", "1\n", "١", None])
     check(conversions.to_integer, {" +07 ": 7, "2.0": None, str(2**63): None, **unreadable})
-    check(conversions.to_decimal, {" -1.5e2 ": -150, ".5": 0.5, "5.": 5, "1e999": None, **unreadable})
+    decimals = {" -1.5e2 ": -150, ".5": 0.5, "5.": 5}
+    check(conversions.to_decimal, {**decimals, "1e999": None, **unreadable})
     not_dates = dict.fromkeys(["2023-02-29", "2023-1-2", "2023", "0000-01-01", "2023-01-02 noon"])
     check(conversions.to_iso_date, {" 2024-02-29 ": date(2024, 2, 29), **not_dates})
     check(conversions.to_flag, {"True": True, "true": False, "False": False, None: False})
@@ -100,7 +101,8 @@ def test_epoch_seconds_ignore_the_session_zone():
     moments = {1_678_588_200: datetime(2023, 3, 12, 2, 30), -1: datetime(1969, 12, 31, 23, 59, 59)}
     moments |= {dates.FIRST_SECOND: datetime.min, dates.LAST_SECOND + 1: None, -(2**63): None}
     check(dates.epoch_timestamp, moments, "bigint")
-    check(dates.epoch_date, {s: moment and moment.date() for s, moment in moments.items()}, "bigint")
+    days = {second: moment and moment.date() for second, moment in moments.items()}
+    check(dates.epoch_date, days, "bigint")
 
 
 def test_text_helpers():
@@ -141,7 +143,8 @@ def as_dicts(parsed, record) -> list:
 
 
 def test_only_exactly_one_json_object_is_a_record():
-    texts = ["", "null", "[{}]", "{'a': 1}", '{"a": NaN}', "{} x", "{}{}", "{},{}", "{}]}", '{"a": 1']
+    texts = ["", "null", "[{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1']
+    texts += ["{} x", "{}{}", "{},{}", "{}]}"]
     assert as_dicts(records(*texts, " {} "), F.col("record")) == [*[None] * len(texts), {}]
 
 

@@ -100,7 +100,7 @@ def test_revenue_is_learned_from_the_older_films_only(dice):
     assert evaluation.test_rows == 51 and evaluation.model < 0.2 * evaluation.baseline
     assert Counter(by_key(found, "movie_id", "split").values())["unknown"] == 1
 
-    spoilt = [row | {"revenue": "1"} if (row["release_date"] or "") > "2015" else row for row in rows]
+    spoilt = [r | {"revenue": "1"} if (r["release_date"] or "") > "2015" else r for r in rows]
     again, _ = imputation.impute_revenue(catalog_of(spoilt))
     predicted = by_key(found, "movie_id", "predicted_revenue")
     assert by_key(again, "movie_id", "predicted_revenue") == pytest.approx(predicted)
@@ -111,10 +111,16 @@ def test_genre_is_learned_from_the_whole_overview_in_any_case(dice):
     clues = {"Horror": "dread", "Comedy": "mixup", "Western": "canyon"}
     rows = []
     for no, (genre, clue) in enumerate(list(clues.items()) * 30):
-        overview = " ".join([*dice.choices(["a", "the", "of"], k=500), clue.upper() if no > 59 else clue])
+        filler = dice.choices(["a", "the", "of"], k=500)
+        overview = " ".join([*filler, clue.upper() if no > 59 else clue])
         released = "2020-01-01" if no > 59 else None
-        rows.append(film(no, overview=overview, genres=f"[{{'name': '{genre}'}}]", release_date=released))
-    odd = [film(100, overview="Dread!", genres="[]"), film(101, overview=" "), film(102, overview="?")]
+        genres = str([{"name": genre}])
+        rows.append(film(no, overview=overview, genres=genres, release_date=released))
+    odd = [
+        film(100, overview="Dread!", genres="[]"),
+        film(101, overview=" "),
+        film(102, overview="?"),
+    ]
     found, evaluation = imputation.impute_genre(catalog_of(rows + odd))
     assert (evaluation.model, evaluation.baseline) == (1.0, pytest.approx(1 / 3))
     unknown = by_key(found.where("split = 'unknown'"), "movie_id", "predicted_genre")
@@ -129,7 +135,11 @@ def test_nothing_is_predicted_without_training_rows():
 
 def test_segments_recover_the_shapes(dice):
     shapes = [(0.5, 1.0), (2.0, 2.5), (3.0, 3.5), (4.0, 4.5), (1.5, 5.0)]
-    rows = [(u, n, dice.choice(shapes[n % 5]), 0) for n in range(40) for u in range(19 if n > 34 else 90)]
+    rows = [
+        (user, number, dice.choice(shapes[number % 5]), 0)
+        for number in range(40)
+        for user in range(19 if number > 34 else 90)
+    ]
     counts = ratings.rating_counts(frame(rows + ODD_RATINGS, "ratings"))
     found = segments.segment_films(counts).collect()
     assert len(found) == 35
@@ -153,8 +163,10 @@ def test_wrong_links_are_found_where_the_date_rule_sees_nothing(dice):
         title, year, minutes, millions = facts() if no in wrong else own
         fields = {"Length": f"{minutes} min", "Budget": f"${millions} million"}
         title = dice.choice([title, f"{title} (film)", title[1:].upper()])
-        pages.append(page(no, {"title": title, "Released": str(year + dice.randint(0, 1)), **fields}))
-    scored = matching.match_confidence(films.matched_pairs(records(*pages), frame(rows, "film_metadata")))
+        released = str(year + dice.randint(0, 1))
+        pages.append(page(no, {"title": title, "Released": released, **fields}))
+    pairs = films.matched_pairs(records(*pages), frame(rows, "film_metadata"))
+    scored = matching.match_confidence(pairs)
     assert {row.row_no for row in scored.where("is_suspect").collect()} == wrong
     assert scored.where("breaks_date_rule OR confidence NOT BETWEEN 0 AND 1").isEmpty()
 

@@ -31,7 +31,8 @@ def test_only_a_zero_is_filled_from_the_fallback():
 
 
 def test_filters_do_not_lose_nulls():
-    table = frame([(1, "x", "x"), (2, "", "x"), (3, None, None), (4, " ", " ")], "no int, a string, b string")
+    rows = [(1, "x", "x"), (2, "", "x"), (3, None, None), (4, " ", " ")]
+    table = frame(rows, "no int, a string, b string")
     assert rows_of(filters.filter_blank(table, "a"), "no") == [(2,), (3,)]
     assert rows_of(filters.filter_mismatch(table, "a", "b"), "no") == [(2,), (3,)]
     assert rows_of(filters.filter_out_of_domain(table, "a", ["x", ""]), "no") == [(3,), (4,)]

@@ -39,7 +39,9 @@ def csv_text(rows, **dialect) -> str:
 
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text(max_size=8),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
+    lambda inner: st.one_of(
+        st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=3), inner, max_size=3)
+    ),
     max_leaves=6,
 )
 
@@ -47,7 +49,8 @@ json_values = st.recursive(
 @few_examples
 @hypothesis.given(st.lists(json_values, min_size=20, max_size=30))
 def test_json_objects_survive_and_other_elements_are_rejected(elements):
-    scan = scan_json_arrays(texts(json.dumps(elements), json.dumps(elements, ensure_ascii=False, indent=1)))
+    escaped, indented = json.dumps(elements), json.dumps(elements, ensure_ascii=False, indent=1)
+    scan = scan_json_arrays(texts(escaped, indented))
     found = rows_of(scan.entries.select("file", "entry_no", F.to_json("record")))
     objects = [element if isinstance(element, dict) else None for element in elements]
     assert [json.loads(text or "null") for _, _, text in found] == objects * 2
@@ -64,7 +67,8 @@ def test_broken_json_files_are_rejected_whole_with_their_text():
 
 def test_json_readers_keep_the_order_across_files_and_blocks(spark, tmp_path):
     pages = [json.dumps({"n": no}) for no in range(120)]
-    arrays = write_files(tmp_path / "arrays", b=f"[{','.join(pages[50:])}]", a=f"[{','.join(pages[:50])}]")
+    first, second = (f"[{','.join(part)}]" for part in (pages[:50], pages[50:]))
+    arrays = write_files(tmp_path / "arrays", b=second, a=first)
     lines = write_files(tmp_path / "lines", b="\r\n\r\n".join(pages[50:]), a="\n".join(pages[:50]))
     with settings(SMALL_BLOCKS):
         for found in (read_json_arrays(spark, arrays), read_json_lines(spark, lines)):
@@ -85,7 +89,8 @@ csv_fields = st.text('ab ,"\\\r\né😀\u2028', max_size=6) | st.sampled_from(NU
 @hypothesis.given(st.lists(st.tuples(csv_fields, csv_fields, csv_fields), min_size=20, max_size=30))
 def test_quoted_csv_survives_by_header_name(rows):
     table = [("b", "unknown", "a"), *rows]
-    written = texts(csv_text(table), "\ufeff" + csv_text(table, quoting=csv.QUOTE_ALL, lineterminator="\n"))
+    all_quoted = csv_text(table, quoting=csv.QUOTE_ALL, lineterminator="\n")
+    written = texts(csv_text(table), "\N{BYTE ORDER MARK}" + all_quoted)
     found = rows_of(scan_metadata_csv(written, ["a", "b", "missing"]).rows)
     values = [[None if text in ("", *NULL_MARKERS) else text for text in row] for row in rows]
     assert [row[2:] for row in found] == [(a, b, None) for b, _, a in values] * 2
@@ -144,7 +149,8 @@ def test_rating_scan_sets_aside_files_and_lines(spark, tmp_path, monkeypatch, wh
 
 
 def test_a_rating_file_is_read_in_blocks_under_its_own_header(spark, tmp_path):
-    lines = [*[""] * 300, "timestamp,rating,movieId,userId", *(f"{no},4.5,7,1" for no in range(100))]
+    ratings = [f"{no},4.5,7,1" for no in range(100)]
+    lines = [*[""] * 300, "timestamp,rating,movieId,userId", *ratings]
     swapped = [*lines[:-2], lines[-1], lines[-2]]
     path = write_files(tmp_path, a="\n".join(lines), b="\n".join(lines), c="\n".join(swapped))
     with settings(SMALL_BLOCKS):

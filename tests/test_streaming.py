@@ -123,5 +123,6 @@ def test_unlisted_films_are_told_from_films_without_a_language(spark, folder, ru
 
 def test_a_late_rating_joins_two_sessions(spark, folder, run_with_crash):
     first = [(1, 1, 4.0, second, at(9)) for second in (0, 3600, 5401)] + [(2, 1, 1.0, 7, at(9))]
-    sessions = run_with_crash(activity.RatingSessions(spark, folder), first, [(1, 1, 1.0, 1800, at(99))])
+    late = [(1, 1, 1.0, 1800, at(99))]
+    sessions = run_with_crash(activity.RatingSessions(spark, folder), first, late)
     assert rows_of(sessions) == [(1, 0, 3600, 3, 3.0), (1, 5401, 5401, 1, 4.0), (2, 7, 7, 1, 1.0)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewash.plans import upkeep
 from tablewash.sinks.merged_table import MergedTable
-from tests.support import film, frame, page, records, rows_of
+from tests.support import by_key, film, frame, page, records, rows_of
 
 
 def at(hour: int) -> datetime:
@@ -43,7 +43,7 @@ def test_a_later_scrape_only_adds_films(spark, tmp_path):
     for no in (1, 2, 2):
         pages = [page(number, {"title": f"From {no}"}) for number in (1, 2, no + 1)]
         films.merge(frame([(no, json.dumps(pages)), (9, "[")], "file int, text string"))
-    assert rows_of(films.read(), "title", "file") == [("First", None), ("From 1", "1"), ("From 2", "2")]
+    assert by_key(films.read(), "title", "file") == {"First": None, "From 1": "1", "From 2": "2"}
     assert films.quarantine.count() == 1
 
 
