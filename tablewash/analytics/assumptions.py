@@ -11,7 +11,6 @@ from tablewash.functions.cells import is_filled
 from tablewash.operators.columns import union_labelled
 from tablewash.operators.expectations import Expectation, check
 from tablewash.operators.filters import is_true
-from tablewash.operators.joins import join_balanced
 from tablewash.plans import films, metadata, ratings, wiki
 
 
@@ -50,13 +49,10 @@ def _check_pairs(pairs: DataFrame) -> DataFrame:
     return check(pairs, Expectation("release_years_agree", year_gap <= 1, 0.05))
 
 
-def _check_ratings(log: DataFrame, raw_metadata: DataFrame) -> DataFrame:
+def _check_rated_films(log: DataFrame, raw_metadata: DataFrame) -> DataFrame:
     listed = metadata.catalog_rows(raw_metadata).selectExpr("movie_id", "true AS is_listed")
-    return check(
-        join_balanced(log, listed.distinct(), ["movie_id"], "left"),
-        Expectation("rating_is_valid", is_true(ratings.is_valid()), 0.01),
-        Expectation("rated_film_is_listed", is_true(F.col("is_listed")), 0.1),
-    )
+    rated = log.select("movie_id").dropna().distinct().join(listed.distinct(), "movie_id", "left")
+    return check(rated, Expectation("rated_film_is_listed", is_true(F.col("is_listed")), 0.1))
 
 
 def check_assumptions(records: DataFrame, raw_metadata: DataFrame, log: DataFrame) -> DataFrame:
@@ -65,6 +61,7 @@ def check_assumptions(records: DataFrame, raw_metadata: DataFrame, log: DataFram
         "scrape": _check_pages(records),
         "metadata": _check_metadata(raw_metadata),
         "matches": _check_pairs(films.matched_pairs(records, raw_metadata)),
-        "ratings": _check_ratings(log, raw_metadata),
+        "ratings": check(log, Expectation("rating_is_valid", is_true(ratings.is_valid()), 0.01)),
+        "rated_films": _check_rated_films(log, raw_metadata),
     }
     return union_labelled("subject", checks)

@@ -27,7 +27,7 @@ from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
 from tablewash.sources.json_files import numbered_records, scan_json_arrays
 from tablewash.sources.metadata_csv import scan_metadata_csv
 from tablewash.sources.ratings_csv import scan_ratings_csv
-from tablewash.sources.scan import Scan
+from tablewash.sources.scan import REJECT_COLUMNS, Scan
 from tablewash.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def quarantine(spark: SparkSession, folder: str, source: str) -> FolderTable:
 def accept_files(spark: SparkSession, source: str, path: str, folder: str) -> DataFrame:
     """Read one source's files, quarantine what is rejected, and return the accepted rows."""
     scan = FORMATS[source].scan(spark, path).materialized()
-    quarantine(spark, folder, source).append(scan.rejects)
+    quarantine(spark, folder, source).append_new(scan.rejects, REJECT_COLUMNS)
     return scan.rows
 
 
@@ -154,7 +154,7 @@ def _sift(
     """Quarantine what cannot be loaded of one source, and return the rest with a report."""
     scan = FORMATS[source].scan(spark, path)
     scan = (_reject_unconvertible(scan) if source == METADATA else scan).materialized()
-    quarantine(spark, folder, source).append(scan.rejects)
+    quarantine(spark, folder, source).append_new(scan.rejects, REJECT_COLUMNS)
     return scan.rows, SourceReport(source, *_tally(scan).first())
 
 
@@ -172,7 +172,7 @@ def _store_and_audit(spark: SparkSession, source: str, path: str, folder: str) -
     scan = file_format.parse(content).materialized()
     table = FolderTable(spark, f"{folder}/{source}")
     table.create(scan.rows)
-    quarantine(spark, folder, source).append(scan.rejects)
+    quarantine(spark, folder, source).append_new(scan.rejects, REJECT_COLUMNS)
     stored, accepted = table.count(), _tally(scan).first().rows_loaded
     if stored != accepted:
         raise LoadCheckError(f"{source}: {stored} rows stored, but {accepted} accepted")

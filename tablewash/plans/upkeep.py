@@ -22,6 +22,7 @@ from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import RATING_COLUMNS
 from tablewash.sources.json_files import numbered_records, scan_json_arrays
+from tablewash.sources.scan import REJECT_COLUMNS
 
 HISTORY_VALUES = ("imdb_id", "title", "budget", "revenue")
 
@@ -140,7 +141,7 @@ class ScrapedFilms:
         found = self._rows(numbered_records(scan.rows), F.col("record_no.file"))
         run_together(
             files.sparkSession,
-            lambda: self.quarantine.append_new(scan.rejects, ["file", "entry_no"]),
+            lambda: self.quarantine.append_new(scan.rejects, REJECT_COLUMNS),
             lambda: self._films.append_new(found, ["imdb_id"]),
         )
 

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -110,6 +111,25 @@ def by_key(result: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+@contextmanager
+def started_queries(request, queries: dict, spark: SparkSession, data_dir: str):
+    """By name, the future Arrow result of each query that the module's selected tests ask for.
+
+    On small tables a query mostly waits for planning, so several of them run at a time.
+    """
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = (test.callspec.params["name"] for test in tests if "name" in test.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def duck(data_dir: str):
     """A DuckDB connection that has the dataset's tables as views."""
     connection = duckdb.connect()

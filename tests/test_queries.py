@@ -1,21 +1,28 @@
 """Every ready-made query runs on awkward, empty and ordinary data, and agrees with its SQL."""
 
+import math
+
 import pytest
 
 from tablewash.cli import named_queries
 from tablewash.queries.sql import load_statements
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, started_queries
+
+QUERIES, STATEMENTS = named_queries(), load_statements()
+
 
-STATEMENTS = load_statements()
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with started_queries(request, QUERIES, spark, data_dir) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", [name for name in named_queries() if name in STATEMENTS])
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    result = named_queries()[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), duck(data_dir), STATEMENTS[name])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
+def test_query_agrees_with_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), duck(data_dir), STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", [name for name in named_queries() if name not in STATEMENTS])
-def test_estimate_has_no_undefined_numbers(spark, data_dir, name):
-    rows = named_queries()[name](spark, data_dir).collect()
-    assert all(value == value for row in rows for value in row)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_other_query_has_no_undefined_numbers(results, name):
+    values = (value for row in results[name].result().to_pylist() for value in row.values())
+    assert all(math.isfinite(value) for value in values if isinstance(value, float))

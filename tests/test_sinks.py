@@ -78,7 +78,7 @@ def test_a_database_table_is_read_in_ranges_without_loss(spark):
     rows = [(None,), (-(2**63),), (0,), (0,), (2**63 - 1,)]
     table = JdbcTable(spark, database_url(), "films")
     create_table(table, frame(rows, "film_no bigint"))
-    in_ranges = table.read(split_on="film_no")
+    in_ranges = table.read()
     assert rows_of(in_ranges) == rows and in_ranges.rdd.getNumPartitions() > 1
 
 
