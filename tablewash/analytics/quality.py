@@ -1,7 +1,5 @@
 """Evidence for the merging rules: what the joins lose, and how well the sources agree."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tablewash.functions.dates import decade
 from tablewash.operators.columns import stack
 from tablewash.operators.counting import count_stages
 from tablewash.operators.filters import is_true, is_untrue
+from tablewash.operators.joins import join_balanced
 from tablewash.operators.quantiles import exact_quantiles
 from tablewash.plans import films, metadata, ratings, wiki
 from tablewash.storage import checkpoint
@@ -97,11 +96,8 @@ def source_agreement(pairs: DataFrame) -> DataFrame:
 
 
 def _link_coverage(link: str, left: DataFrame, right: DataFrame, repeating: str) -> DataFrame:
-    """Compare two one-column frames of ids; `repeating` names the side whose repeats matter."""
-    sides = [
-        ids.groupBy(F.col(ids.columns[0]).alias("id")).agg(F.count("*").alias(name))
-        for ids, name in ((left, "left_rows"), (right, "right_rows"))
-    ]
+    """Compare two frames of (id, count); `repeating` names the side whose repeats matter."""
+    both = left.toDF("id", "left_rows").join(right.toDF("id", "right_rows"), "id", "full")
     has_id = F.coalesce(F.col("id").cast("string"), F.lit("")) != ""
     on_left, on_right = F.col("left_rows").isNotNull(), F.col("right_rows").isNotNull()
     cases = {
@@ -120,20 +116,21 @@ def _link_coverage(link: str, left: DataFrame, right: DataFrame, repeating: str)
         )
         for coverage, test in cases.items()
     ]
-    totals = sides[0].join(sides[1], "id", "full").agg(F.array(*rows).alias("rows"))
+    totals = both.agg(F.array(*rows).alias("rows"))
     return totals.select(F.lit(link).alias("link"), F.inline("rows")).fillna(0)
 
 
 def join_coverage(records: DataFrame, raw_metadata: DataFrame, log: DataFrame) -> DataFrame:
     """What the film table's two joins lose or multiply: unmatched, missing and repeated ids."""
-    pages = checkpoint(wiki.film_pages(records).select("imdb_id").distinct())
-    rows = metadata.typed(metadata.not_adult(raw_metadata))
-    matched = films.match_sources(pages, rows).select("kaggle_id")
-    links = [
-        _link_coverage("imdb_id", pages, rows.select("imdb_id"), "right_rows"),
-        _link_coverage("movie_id", matched, log.select("movie_id"), "left_rows"),
-    ]
-    return reduce(DataFrame.union, links)
+    pages = wiki.film_pages(records).select("imdb_id").distinct()
+    rows = metadata.typed(metadata.not_adult(raw_metadata)).groupBy("imdb_id", "id").count()
+    pages, rows = checkpoint(pages), checkpoint(rows)
+    matched = join_balanced(rows, pages, ["imdb_id"]).groupBy("id").sum("count")
+    page_counts = pages.withColumn("count", F.lit(1))
+    row_counts = rows.groupBy("imdb_id").sum("count")
+    by_title_id = _link_coverage("imdb_id", page_counts, row_counts, "right_rows")
+    by_number = _link_coverage("movie_id", matched, log.groupBy("movie_id").count(), "left_rows")
+    return by_title_id.union(by_number)
 
 
 def rating_vote_agreement(catalog: DataFrame, log: DataFrame) -> DataFrame:

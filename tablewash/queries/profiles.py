@@ -84,8 +84,8 @@ def value_counts_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
         cell_list(language).alias("languages"),
     )
     rows = metadata.not_adult(read_table(spark, data_dir, "film_metadata"))
-    pairs = join_balanced(rows, wiki.first_per_film(pages), ["imdb_id"])
-    return pairs.groupBy("is_list", "languages").agg(F.count("*").alias("row_count"))
+    pairs = wiki.first_per_film(pages).join(rows.groupBy("imdb_id").count(), "imdb_id")
+    return pairs.groupBy("is_list", "languages").agg(F.sum("count").alias("row_count"))
 
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
