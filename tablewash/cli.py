@@ -82,7 +82,7 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     left = load.resume_load(
-        spark, _inputs(args), args.target, _options(args), args.portions, args.max_portions
+        spark, _inputs(args), _target(args), _options(args), args.portions, args.max_portions
     )
     log.info("%d portions left", left)
 
@@ -93,7 +93,7 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
-    delivery.load_delivery(spark, _inputs(args), args.target, _options(args))
+    delivery.load_delivery(spark, _inputs(args), _target(args), _options(args), args.quarantine)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("resume", _resume, "load in portions, carrying on where an earlier run stopped")
     _add_sources(command)
-    _add_target(command)
+    _add_target(command, database=True)
     _add_rules(command)
     command.add_argument("--portions", type=int, default=16)
     command.add_argument("--max-portions", type=int, help="stop after this many")
@@ -189,8 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("deliver", _deliver, "load raw files, putting broken ones into quarantine")
     _add_sources(command)
-    _add_target(command)
+    _add_target(command, database=True)
     _add_rules(command, formats=False)
+    command.add_argument("--quarantine", help="a folder for what is rejected, if not the target")
 
     command = add("audit", _audit, "store the rows of raw files and account for every file")
     _add_sources(command)

@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side."""
+"""Keeping a cluster busy: how many tasks a step needs, and running actions side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,6 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+BYTES_PER_TASK = 32 * 2**20
+
+
+def task_count(spark: SparkSession, input_bytes: int = 0) -> int:
+    """As many tasks as the cluster has cores or a shuffle has partitions, or the input needs."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions, input_bytes // BYTES_PER_TASK)
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit the actions at once, so that one's last tasks do not leave the cluster idle.

@@ -4,6 +4,8 @@ Spark's own casts also accept text such as '1d', 'NaN' or '2023-1-2 noon'. These
 the layout first, ignore outer spaces, and give null for everything else.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def marker_to_null(text: Column) -> Column:
-    """Null for empty text and for `NULL_MARKERS`; any other text unchanged."""
-    return F.when(~text.isin("", *NULL_MARKERS), text)
+def marker_to_null(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
+    """Null for empty text and for the markers; any other text unchanged."""
+    return F.when(~text.isin("", *markers), text)
 
 
 def to_integer(text: Column) -> Column:

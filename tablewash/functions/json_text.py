@@ -90,6 +90,18 @@ def parse_object_array(text: Column) -> Column:
     return F.coalesce(_parse_whole(text, f"array<{RECORD_TYPE}>"), one_by_one)
 
 
+def has_closed_strings(text: Column) -> Column:
+    """Whether a stretch of JSON that begins outside a string also ends outside one."""
+    return text.rlike(rf'(?s)\A(?:[^"]++|{_STRING_LITERAL})*+\z')
+
+
+def nesting_change(text: Column) -> Column:
+    """How many more lists and objects such a stretch opens than it closes."""
+    # The question mark makes the closing quote optional, for a string that the stretch cuts off.
+    brackets = F.regexp_replace(text, rf'(?s)(?:[^"\[\]{{}}]++|{_STRING_LITERAL}?)++', "")
+    return let(brackets, lambda found: 2 * F.length(F.translate(found, "]}", "")) - F.length(found))
+
+
 def last_per_key(record: Column) -> Column:
     """Keep only the last value of a key that the JSON text repeated."""
     keys = F.map_keys(record)

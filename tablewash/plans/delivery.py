@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.concurrency import run_together
-from tablewash.errors import LoadCheckError
+from tablewash.errors import LoadCheckError, TablewashError
 from tablewash.functions.cells import cell_kind, cell_string
 from tablewash.operators.columns import compute_once, fill_nulls
 from tablewash.operators.joins import join_balanced
 from tablewash.plans import metadata
 from tablewash.plans.load import Inputs, LoadOptions, film_table_rows, reconcile_films
 from tablewash.sinks.folder_table import FolderTable
-from tablewash.sinks.target import PendingLoad
-from tablewash.sources import files
+from tablewash.sinks.target import PendingLoad, Target
 from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
-from tablewash.sources.json_files import numbered_records, scan_json_arrays
-from tablewash.sources.metadata_csv import scan_metadata_csv
-from tablewash.sources.ratings_csv import scan_ratings_csv
+from tablewash.sources.files import Files, open_delivery
+from tablewash.sources.json_files import JSON_ARRAY, numbered_records, scan_json_files
+from tablewash.sources.metadata_csv import scan_metadata_files
+from tablewash.sources.ratings_csv import scan_rating_files
 from tablewash.sources.scan import REJECT_COLUMNS, Scan
 from tablewash.storage import checkpoint
 
@@ -35,22 +35,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How one source's files become rows, how those are parsed, and how copies are recognised."""
+    """How one source's files are parsed, and at which `separator` its large ones are split."""
 
-    read: Callable[[SparkSession, str], DataFrame]
-    parse: Callable[[DataFrame], Scan]
-    digests: Callable[[DataFrame], DataFrame]
+    parse: Callable[[Files], Scan]
+    separator: str = "\n"
 
     def scan(self, spark: SparkSession, path: str) -> Scan:
         """Read and parse the files under a path."""
-        return self.parse(self.read(spark, path))
+        return self.parse(open_delivery(spark, path, self.separator))
 
 
 WIKI, METADATA, RATINGS = "wiki_files", "metadata_files", "rating_files"
 FORMATS = {
-    WIKI: FileFormat(files.delivered_texts, scan_json_arrays, files.text_digests),
-    METADATA: FileFormat(files.delivered_texts, scan_metadata_csv, files.text_digests),
-    RATINGS: FileFormat(files.delivered_lines, scan_ratings_csv, files.line_digests),
+    WIKI: FileFormat(scan_json_files, JSON_ARRAY.separator),
+    METADATA: FileFormat(scan_metadata_files),
+    RATINGS: FileFormat(scan_rating_files),
 }
 
 
@@ -91,11 +90,21 @@ def record_overview(rows: DataFrame) -> DataFrame:
 
 
 def load_delivery(
-    spark: SparkSession, inputs: Inputs, folder: str, options: LoadOptions = LoadOptions()
+    spark: SparkSession,
+    inputs: Inputs,
+    target: Target,
+    options: LoadOptions = LoadOptions(),
+    quarantine_folder: str | None = None,
 ) -> list[SourceReport]:
-    """Create the film table and append the ratings from whatever is sound in a delivery."""
-    film_table = FolderTable(spark, f"{folder}/{options.film_table}")
-    rating_table = FolderTable(spark, f"{folder}/{options.rating_table}")
+    """Create the film table and append the ratings from whatever is sound in a delivery.
+
+    The quarantine lies beside the tables unless `quarantine_folder` says otherwise.
+    """
+    if target.is_database and not quarantine_folder:
+        raise TablewashError("A delivery into a database needs a folder for its quarantine")
+    folder = quarantine_folder or target.location
+    film_table = target.table(spark, options.film_table)
+    rating_table = target.table(spark, options.rating_table)
     film_table.require_absent()
 
     (pages, metadata_rows, lines), reports = zip(*_per_source(_sift, spark, inputs, folder))
@@ -168,8 +177,8 @@ def _earlier_copies(digests: DataFrame) -> DataFrame:
 
 def _store_and_audit(spark: SparkSession, source: str, path: str, folder: str) -> DataFrame:
     started, file_format = time.monotonic(), FORMATS[source]
-    content = file_format.read(spark, path)
-    scan = file_format.parse(content).materialized()
+    files = open_delivery(spark, path, file_format.separator)
+    scan = file_format.parse(files).materialized()
     table = FolderTable(spark, f"{folder}/{source}")
     table.create(scan.rows)
     quarantine(spark, folder, source).append_new(scan.rejects, REJECT_COLUMNS)
@@ -177,7 +186,7 @@ def _store_and_audit(spark: SparkSession, source: str, path: str, folder: str) -
     if stored != accepted:
         raise LoadCheckError(f"{source}: {stored} rows stored, but {accepted} accepted")
 
-    copies = _earlier_copies(checkpoint(file_format.digests(content)))
+    copies = _earlier_copies(checkpoint(files.digests()))
     audit = copies.join(_tally(scan, "file"), "file", "left")
     return fill_nulls(audit, ["rows_loaded", "rows_rejected", "files_rejected"]).select(
         F.lit(source).alias("source_table"),

@@ -16,7 +16,6 @@ from tablewash.plans import metadata
 from tablewash.plans.films import build_films, with_rating_counts
 from tablewash.plans.ratings import STORED_COUNT_NAMES
 from tablewash.plans.wiki import LIST_FIELDS
-from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.table import Mode
 from tablewash.sinks.target import LoadReport, PendingLoad, Target, append_rows
 from tablewash.sources.json_files import read_json_arrays, read_json_lines
@@ -135,23 +134,23 @@ def _rating_portions(
 def resume_load(
     spark: SparkSession,
     inputs: Inputs,
-    folder: str,
+    target: Target,
     options: LoadOptions = LoadOptions(),
     portions: int = 16,
     max_portions: int | None = None,
 ) -> int:
-    """Load into a folder in portions, carrying on where an earlier run stopped.
+    """Load in portions, carrying on where an earlier run stopped.
 
     A portion is a set of whole rating files, so none is read twice. Its label is committed together
     with its rows, which makes the tables their own record of progress. `max_portions` ends the run
     early, for instance to fit a maintenance window. Returns the number of portions still to load.
     """
     plan, files_by_label = _rating_portions(spark, inputs.ratings, portions)
-    films = FolderTable(spark, f"{folder}/{options.film_table}")
-    ratings = FolderTable(spark, f"{folder}/{options.rating_table}")
+    films = target.table(spark, options.film_table)
+    ratings = target.table(spark, options.rating_table)
     if plan not in films.labels():
         if films.exists():
-            raise TableExistsError(f"{folder} was loaded from other files or in other portions")
+            raise TableExistsError(f"{films.name} was loaded from other files or in other portions")
         reconciled = _read_films(spark, inputs, options)
         all_ratings = read_ratings_csv(spark, inputs.ratings)
         films.create(film_table_rows(reconciled, all_ratings, options), plan)

@@ -46,10 +46,7 @@ class Segment:
 
 
 class FolderTable(Table):
-    """A table in the folder `path`, optionally split into subfolders by some of its columns.
-
-    A write may carry a `label`, which is committed with its rows and so records that it was done.
-    """
+    """A table in the folder `path`, optionally split into subfolders by some of its columns."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -83,12 +80,14 @@ class FolderTable(Table):
         """The number of stored rows; 0 if there is no table."""
         return self.read().count() if self.exists() else 0
 
-    def stage(self, rows: DataFrame, mode: Mode, label: str = "") -> Staged:
-        """Write the rows as a segment that still lacks its marker."""
-        if not re.fullmatch(r"\w*", label, re.ASCII):
-            raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        if mode == "create":
-            self.require_absent()
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys are not stored yet, so that offering them again adds nothing."""
+        if self.exists():
+            stored = self.read().select(*keys)
+            rows = join_balanced(rows, stored, keys, "left_anti", match_nulls=True)
+        self.append(rows)
+
+    def _stage(self, rows: DataFrame, mode: Mode, label: str) -> Staged:
         rows, started = self._conform(rows), self._segments_holding(_SCHEMA_FILE)
         number = started[-1].number + 1 if started else 1
         segment = Segment(number, "add" if mode == "append" else "all", label)
@@ -104,26 +103,6 @@ class FolderTable(Table):
             commit=lambda: self._folder.create_text(f"{segment.name}/{_MARKER_FILE}", ""),
         )
 
-    def create(self, rows: DataFrame, label: str = "") -> None:
-        """Make the table; raise `TableExistsError` if it is there."""
-        self.stage(rows, "create", label).commit()
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Swap all rows for new ones. The table keeps its columns and their types."""
-        self.stage(rows, "replace", label).commit()
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows, making the table if need be. A label that is already stored adds nothing."""
-        if label not in self.labels():
-            self.stage(rows, "append", label).commit()
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys are not stored yet, so that offering them again adds nothing."""
-        if self.exists():
-            stored = self.read().select(*keys)
-            rows = join_balanced(rows, stored, keys, "left_anti", match_nulls=True)
-        self.append(rows)
-
     def _segments_holding(self, file_name: str) -> list[Segment]:
         found = map(_SEGMENT_FILE.search, self._folder.glob(f"{_SEGMENT}=*/{file_name}"))
         return sorted(Segment(int(hit[1]), hit[2], hit[3]) for hit in found)

@@ -36,7 +36,7 @@ class MergedTable:
 
     def merge(self, batch: DataFrame, label: str = "") -> None:
         """Merge a batch, all or nothing. A label that is already stored changes nothing."""
-        if label in self.folder.labels():
+        if label and label in self.folder.labels():
             return
         if self.folder.exists() and self._is_worth_rewriting():
             self.folder.replace(self._combine(self.folder.read().unionByName(batch)), label)

@@ -1,5 +1,6 @@
 """What a table in a folder and a table in a database have in common."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,7 +24,10 @@ class Staged:
 
 
 class Table(ABC):
-    """A named table that is written in two steps, so that bad input never reaches it."""
+    """A named table whose writes are all-or-nothing.
+
+    A write may carry a `label`, which is committed with its rows and so records that it was done.
+    """
 
     name: str
 
@@ -40,10 +44,35 @@ class Table(ABC):
         """The number of stored rows; 0 if there is no table."""
 
     @abstractmethod
-    def stage(self, rows: DataFrame, mode: Mode) -> Staged:
-        """Compute the rows of a write and check that they fit the table."""
+    def labels(self) -> set[str]:
+        """The labels of all completed writes."""
+
+    @abstractmethod
+    def _stage(self, rows: DataFrame, mode: Mode, label: str) -> Staged:
+        """`stage`, once the mode and the label are known to be allowed."""
 
     def require_absent(self) -> None:
         """Raise `TableExistsError` if the table is there."""
         if self.exists():
             raise TableExistsError(f"{self.name} already exists")
+
+    def stage(self, rows: DataFrame, mode: Mode, label: str = "") -> Staged:
+        """Compute the rows of a write and check that they fit, without changing the table yet."""
+        if not re.fullmatch(r"\w*", label, re.ASCII):
+            raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
+        if mode == "create":
+            self.require_absent()
+        return self._stage(rows, mode, label)
+
+    def create(self, rows: DataFrame, label: str = "") -> None:
+        """Make the table; raise `TableExistsError` if it is there."""
+        self.stage(rows, "create", label).commit()
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Swap all rows for new ones. The table keeps its columns and their types."""
+        self.stage(rows, "replace", label).commit()
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows, making the table if need be. A label that is already stored adds nothing."""
+        if not (label and label in self.labels()):
+            self.stage(rows, "append", label).commit()

@@ -1,47 +1,66 @@
-"""Delivered files as rows: whole, or line by line where a format allows it.
+"""Delivered files as rows. A small file is one row; a large one is read in blocks, line by line."""
 
-A JSON array or a CSV file with quoted line breaks can only be parsed from its start, so such a
-file is one (file, text) row and must fit into a task's memory.
-
-Line-based files may have any size. They become numbered lines: rows of `LINE_COLUMNS`, in which
-`header` is the file's first line that is not blank and `header_no` is that line's number. In a
-file of only blank lines, one of those is the header.
-"""
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-
-from tablewash.operators.joins import join_balanced
 
-LINE_COLUMNS = ("file", "size", "header_no", "header", "line_no", "line")
+from tablewash.concurrency import task_count
+from tablewash.sources.lines import line_digests, number_lines, read_lines
+from tablewash.storage import Folder
 
-# A line-based file up to this size is read in one piece, which needs no shuffle for its header.
+# A file up to this size is read in one piece, which needs no shuffle.
 WHOLE_FILE_BYTES = 8 * 2**20
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Files:
+    """`small` files as (file, text) rows and, if there are any, `large` ones as `read_lines`."""
+
+    small: DataFrame
+    large: DataFrame | None = None
+
+    def apply(self, to_small: Step, to_large: Step) -> DataFrame:
+        """Treat each sort of file in its own way, and put the results together."""
+        rows = to_small(self.small)
+        return rows if self.large is None else rows.unionByName(to_large(self.large))
 
-def without_byte_order_mark(text: Column) -> Column:
-    """A file's text without the mark that some editors put at its start."""
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    def digests(self) -> DataFrame:
+        """(file, digest), where files with the same text have the same digest."""
+        return self.apply(
+            lambda texts: texts.select("file", F.sha2("text", 256).alias("digest")),
+            lambda lines: line_digests(number_lines(lines)),
+        )
 
 
-def read_texts(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
-    """The non-empty files under a path as (file, text). Those over `max_bytes` are not opened."""
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    if max_bytes is not None:
-        texts = texts.where(F.col("_metadata.file_size") <= max_bytes)
-    return texts.selectExpr("_metadata.file_path AS file", "value AS text")
+def is_small(size: str = "_metadata.file_size") -> Column:
+    """Whether a row comes from a small file. As a filter, it keeps the other files unopened."""
+    return F.col(size) <= WHOLE_FILE_BYTES
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """(file, size, block, line), in batch or as a stream. Only a line feed ends a line."""
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_size AS size",
-        "_metadata.file_block_start AS block",
-        "value AS line",
-    )
+def large_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame | None:
+    """The lines of the large files under a path, or None if there are no such files."""
+    lines = read_lines(spark.read, path, separator).where(~is_small("size"))
+    return None if lines.isEmpty() else lines
+
+
+def open_files(spark: SparkSession, path: str, separator: str = "\n") -> Files:
+    """The non-empty files under a path. `separator` ends the lines of the large ones."""
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small())
+    small = texts.selectExpr("_metadata.file_path AS file", "value AS text")
+    # Spark would start a task, and write an output file, for every few dozen tiny files.
+    tasks = task_count(spark, Folder(spark, path).size())
+    return Files(small.coalesce(tasks), large_lines(spark, path, separator))
+
+
+def open_delivery(spark: SparkSession, path: str, separator: str = "\n") -> Files:
+    """`open_files`, empty files included, for jobs that account for every file."""
+    files = open_files(spark, path, separator)
+    return Files(files.small.unionByName(_empty_files(spark, path)), files.large)
 
 
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:
@@ -52,75 +71,3 @@ def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     as_scanned = F.regexp_replace("file", "^([^:/]+):///", "$1:/").alias("file")
     scanned = found.selectExpr("_metadata.file_path AS file")
     return listed.select(as_scanned, F.lit("").alias("text")).join(scanned, "file", "left_anti")
-
-
-def delivered_texts(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
-    """`read_texts`, empty files included."""
-    return read_texts(spark, path, max_bytes).unionByName(_empty_files(spark, path))
-
-
-def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of all files under a path. Large files are split across tasks."""
-    small = split_lines(delivered_texts(spark, path, WHOLE_FILE_BYTES))
-    large = read_lines(spark.read, path).where(F.col("size") > WHOLE_FILE_BYTES)
-    return small if large.isEmpty() else small.unionByName(number_lines(large))
-
-
-def split_lines(texts: DataFrame) -> DataFrame:
-    """The numbered lines of (file, text) rows."""
-    text = without_byte_order_mark(F.col("text"))
-    blank_start = F.regexp_extract(text, r"\A(?:\r?\n)*+", 0)
-    files = texts.select(
-        "file",
-        F.octet_length("text").cast("bigint").alias("size"),
-        F.regexp_count(blank_start, F.lit("\n")).cast("bigint").alias("header_no"),
-        F.split(text, "\n").alias("lines"),
-    )
-    return (
-        files.withColumn("header", F.get("lines", F.col("header_no").cast("int")))
-        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no").cast("bigint"))
-        .select(*LINE_COLUMNS)
-    )
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """The numbered lines of `read_lines`.
-
-    Lines are counted within their blocks, and a table with one row per block supplies the rest, so
-    no file is ever gathered in one task.
-    """
-    lines = lines.withColumn("id", F.monotonically_increasing_id())
-    filled_id = F.when(~F.col("line").isin("", "\r"), F.col("id"))
-    blocks = lines.groupBy("file", "block").agg(
-        F.count("*").alias("line_count"),
-        F.max("id").alias("last_id"),
-        F.min(filled_id).alias("first_id"),
-        F.min_by("line", filled_id).alias("first_line"),
-    )
-    so_far, shift = Window.partitionBy("file").orderBy("block"), F.col("shift")
-    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    header = F.first("first_line", ignorenulls=True).over(whole_file)
-    header_no = F.min(F.col("first_id") + shift).over(whole_file)
-    shifted = blocks.withColumn("shift", F.sum("line_count").over(so_far) - 1 - F.col("last_id"))
-    placed = shifted.select(
-        "file",
-        "block",
-        shift,
-        F.coalesce(header, F.lit("")).alias("header"),
-        F.coalesce(header_no, F.lit(0)).alias("header_no"),
-    )
-    numbered = join_balanced(lines, placed, ["file", "block"], "left")
-    return numbered.withColumn("line_no", F.col("id") + shift).select(*LINE_COLUMNS)
-
-
-def text_digests(texts: DataFrame) -> DataFrame:
-    """(file, digest), where files with the same text have the same digest."""
-    return texts.select("file", F.sha2("text", 256).alias("digest"))
-
-
-def line_digests(lines: DataFrame) -> DataFrame:
-    """`text_digests` for numbered lines: the file's size and two 64-bit hashes."""
-    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in range(2))
-    digest = F.concat_ws("-", F.max("size"), *map(F.hex, hashes)).alias("digest")
-    return lines.groupBy("file").agg(digest)

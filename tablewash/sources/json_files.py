@@ -1,24 +1,34 @@
-"""Scraped pages in JSON files: arrays of ragged objects, or one object per line."""
+"""Scraped pages in JSON files of any size: arrays of ragged objects, or one object per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.functions.json_text import array_elements, parse_object_array
+from tablewash.functions.json_text import (
+    array_elements,
+    has_closed_strings,
+    nesting_change,
+    parse_object_array,
+)
 from tablewash.operators.columns import compute_once
+from tablewash.operators.filters import drop_where
 from tablewash.operators.records import parse_records, settle_keys
-from tablewash.sources.files import read_lines, read_texts
-from tablewash.sources.scan import Scan, to_scan, unfold_entries
+from tablewash.sources.files import Files, open_files
+from tablewash.sources.lines import read_lines
+from tablewash.sources.parts import Syntax, cut_into_parts, parse_parts
+from tablewash.sources.scan import Scan, require_of_files, text_fault, to_scan, unfold_entries
 
+JSON_ARRAY = Syntax("}", has_closed_strings, nesting_change, depth=1)
 
-def scan_json_arrays(files: DataFrame) -> Scan:
+
+def scan_json_arrays(texts: DataFrame) -> Scan:
     """Parse (file, text) rows that each hold one JSON array into a `record` per object.
 
     A file that is not one complete array is rejected whole, an element that is no object by itself.
     """
     text, records = F.col("text"), F.col("records")
-    parsed = compute_once(files, "records", parse_object_array(text)).withColumns(
+    parsed = compute_once(texts, "records", parse_object_array(text)).withColumns(
         {
-            "file_fault": F.when(text == "", "empty_file").when(records.isNull(), "not_an_array"),
+            "file_fault": text_fault().when(records.isNull(), "not_an_array"),
             "elements": F.when(F.exists(records, F.isnull), array_elements(text)),
         }
     )
@@ -29,26 +39,39 @@ def scan_json_arrays(files: DataFrame) -> Scan:
     return to_scan(entries, fault, F.col("entry.elements"), "record")
 
 
+def _large_array_entries(lines: DataFrame) -> DataFrame:
+    # A later part starts right after an element, so an empty object stands in for that one.
+    start, text = F.when(F.col("part_no") > 0, "[{}").otherwise(""), F.col("text")
+    closed = F.when(F.col("is_last"), F.left(text, F.length(text) - 1))
+    array = F.concat(start, closed.otherwise(F.concat(text, F.lit("]"))))
+    is_stand_in = (F.col("file.part_no") > 0) & (F.col("entry_no") == 0)
+    return parse_parts(
+        cut_into_parts(lines, JSON_ARRAY).withColumn("text", array),
+        lambda arrays: drop_where(scan_json_arrays(arrays).entries, is_stand_in),
+    )
+
+
+def scan_json_files(files: Files) -> Scan:
+    """`scan_json_arrays` for files of any size, opened with the separator of `JSON_ARRAY`."""
+    return Scan(files.apply(lambda texts: scan_json_arrays(texts).entries, _large_array_entries))
+
+
 def numbered_records(rows: DataFrame) -> DataFrame:
     """A scan's rows as (record_no, record), where `record_no` sorts by file, then by place."""
     return rows.select(F.struct("file", "entry_no").alias("record_no"), "record")
 
 
-def _holds_or_fails(condition: Column, problem: str) -> Column:
-    return F.assert_true(condition, F.concat(F.lit(f"{problem}: "), "file")).isNull()
-
-
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """The records of JSON array files, taken in order of name. A broken file fails the job."""
-    entries = scan_json_arrays(read_texts(spark, path)).entries
+    entries = scan_json_files(open_files(spark, path, JSON_ARRAY.separator)).entries
     is_element = F.col("entry_no").isNotNull()
-    return numbered_records(entries.where(_holds_or_fails(is_element, "Not a complete JSON array")))
+    return numbered_records(require_of_files(entries, is_element, "Not a complete JSON array"))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The records of JSON Lines files. Unlike an array, such a file is split across tasks."""
+    """The records of JSON Lines files, the cheapest form to read. A bad line fails the job."""
     place = F.struct("block", F.monotonically_increasing_id().alias("id"))
     lines = read_lines(spark.read, path).where(F.col("line").rlike(r"\S"))
     records = parse_records(lines.withColumn("entry_no", place), "line")
     is_object = F.col("record").isNotNull()
-    return numbered_records(records.where(_holds_or_fails(is_object, "A line is no JSON object")))
+    return numbered_records(require_of_files(records, is_object, "A line is no JSON object"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tablewash.functions.conversions import marker_to_null, to_decimal, to_integer
 from tablewash.operators.casting import cast_lenient
 from tablewash.sources.dataset import RATING_COLUMNS
+from tablewash.sources.files import Files
+from tablewash.sources.lines import number_lines, split_lines, without_return
 from tablewash.sources.scan import Scan, to_scan
 
 # The header of a ratings file, in the order of RATING_COLUMNS, and how each field is read.
@@ -15,6 +17,9 @@ RATING_HEADER = ("userId", "movieId", "rating", "timestamp")
 _FILE_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
 _CONVERSIONS = dict(zip(RATING_COLUMNS, (to_integer, to_integer, to_decimal, to_integer)))
 
+_ORDERS = list(permutations(RATING_HEADER))
+KNOWN_HEADERS = tuple(",".join(order) for order in _ORDERS)
+
 
 def read_ratings_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Well-formed files with their declared schema. Another header or a bad line fails the job."""
@@ -29,23 +34,23 @@ def read_ratings_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return rows.toDF(*RATING_COLUMNS)
 
 
-def _without_return(name: str) -> Column:
-    line = F.col(name)
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _field_under(heading: str) -> Column:
+    places = F.expr(f"array{tuple(order.index(heading) for order in _ORDERS)}")
+    return F.trim(F.get("fields", F.get(places, F.col("layout") - 1)))
 
 
-def scan_ratings_csv(lines: DataFrame) -> Scan:
-    """Parse numbered lines (see `files`) into `RATING_COLUMNS`; `entry_no` is the line number.
+def scan_rating_lines(lines: DataFrame) -> Scan:
+    """Parse lines numbered with `KNOWN_HEADERS` into `RATING_COLUMNS`; `entry_no` is the line's.
 
     The header must name exactly the four fields, in any order, or the file is rejected whole. A
     line with another number of fields, or with text where a number belongs, is rejected by itself.
     """
     line, line_no, header_no = F.col("line"), F.col("line_no"), F.col("header_no")
-    fits = F.col("header").isin([",".join(order) for order in permutations(RATING_HEADER)])
+    fits = F.col("layout") > 0
     # A file that is rejected whole is stood for by its header.
     is_entry = F.when(fits, (line_no > header_no) & (line != "")).otherwise(line_no == header_no)
     entries = (
-        lines.withColumns({name: _without_return(name) for name in ("header", "line")})
+        lines.withColumn("line", without_return(line))
         .where(is_entry)
         .withColumns(
             {
@@ -56,10 +61,7 @@ def scan_ratings_csv(lines: DataFrame) -> Scan:
             }
         )
     )
-    texts = {
-        name: F.trim(F.get("fields", F.find_in_set(F.lit(heading), "header") - 1))
-        for name, heading in zip(RATING_COLUMNS, RATING_HEADER)
-    }
+    texts = dict(zip(RATING_COLUMNS, map(_field_under, RATING_HEADER)))
     # A field that holds text but no number adds one to the line's nulls when it is converted.
     null_count = F.expr(" + ".join(f"int({name} IS NULL)" for name in RATING_COLUMNS))
     typed = (
@@ -72,3 +74,12 @@ def scan_ratings_csv(lines: DataFrame) -> Scan:
     has_junk = null_count > F.col("blank_count")
     fault = F.when(is_ragged, "wrong_field_count").when(has_junk, "not_a_number")
     return to_scan(typed, fault, line, *RATING_COLUMNS)
+
+
+def scan_rating_files(files: Files) -> Scan:
+    """`scan_rating_lines` for files of any size."""
+    lines = files.apply(
+        lambda texts: split_lines(texts, KNOWN_HEADERS),
+        lambda blocks: number_lines(blocks, KNOWN_HEADERS),
+    )
+    return scan_rating_lines(lines)

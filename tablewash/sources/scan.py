@@ -36,6 +36,17 @@ class Scan:
         return Scan(materialize(self.entries))
 
 
+def text_fault() -> Column:
+    """The start of a `when` chain for `file_fault`: the faults that any format's file can have."""
+    text = F.col("text")
+    return F.when(text == "", "empty_file").when(text.isNull(), "oversized_entry")
+
+
+def require_of_files(rows: DataFrame, condition: Column, problem: str) -> DataFrame:
+    """The rows, which fail their job, naming the `file`, as soon as one breaks the condition."""
+    return rows.where(F.assert_true(condition, F.concat(F.lit(f"{problem}: "), "file")).isNull())
+
+
 def unfold_entries(files: DataFrame, entries: Column) -> DataFrame:
     """One (entry_no, entry) row per element of `entries`, or a bare row if `file_fault` is set.
 
@@ -47,6 +58,7 @@ def unfold_entries(files: DataFrame, entries: Column) -> DataFrame:
         files.withColumn("file_text", F.when(is_rejected, F.col("text")))
         .select("*", unfolded)
         .where(is_rejected | F.col("entry_no").isNotNull())
+        .withColumn("entry_no", F.col("entry_no").cast("bigint"))
     )
 
 

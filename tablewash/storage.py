@@ -32,8 +32,9 @@ class Folder:
         return [status.getPath().toString() for status in found]
 
     def size(self) -> int:
-        """The number of bytes under this path, which may also be a single file."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+        """The number of bytes under this path, which may also be a single file or a glob."""
+        found = self._files.globStatus(self._hadoop_path(self.path)) or []
+        return sum(self._files.getContentSummary(status.getPath()).getLength() for status in found)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -11,8 +11,8 @@ from tablewash.plans import ratings, wiki
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import RATING_COLUMNS, SCHEMAS
-from tablewash.sources.files import line_digests, number_lines, read_lines
-from tablewash.sources.ratings_csv import scan_ratings_csv
+from tablewash.sources.lines import line_digests, number_lines, read_lines
+from tablewash.sources.ratings_csv import KNOWN_HEADERS, scan_rating_lines
 from tablewash.storage import materialize
 from tablewash.streaming.job import Store, StreamJob, stream_reader, watch_table
 
@@ -30,12 +30,12 @@ class RatingFileLoader(StreamJob):
         return {"rating_files": (read_lines(stream_reader(self.spark), inbox), self._store)}
 
     def _store(self, lines: DataFrame, label: str) -> None:
-        lines = materialize(number_lines(lines))
+        lines = materialize(number_lines(lines, KNOWN_HEADERS))
         fresh = line_digests(lines).groupBy("digest").agg(F.min("file").alias("file"))
         if self._loaded.exists():
             fresh = fresh.join(self._loaded.read(), "digest", "left_anti")
         fresh = materialize(fresh)
-        scan = scan_ratings_csv(join_balanced(lines, fresh, ["file"], "left_semi"))
+        scan = scan_rating_lines(join_balanced(lines, fresh, ["file"], "left_semi"))
         run_together(
             self.spark,
             lambda: self._ratings.append(scan.rows.select(*RATING_COLUMNS), label),

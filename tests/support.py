@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -23,6 +24,11 @@ def dataset(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def database_url() -> str:
+    """A new database inside this process."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @contextmanager
 def settings(values: dict[str, str]):
     """Change session settings for a while."""

@@ -3,7 +3,6 @@
 import csv
 import io
 import json
-import uuid
 from dataclasses import replace
 
 import pytest
@@ -13,7 +12,7 @@ from tablewash.errors import ConversionError, TableExistsError
 from tablewash.plans import delivery, load
 from tablewash.sinks.target import Target
 from tablewash.sources.dataset import METADATA_COLUMNS
-from tests.support import by_key, film, page, rows_of, write_dataset, write_files
+from tests.support import by_key, database_url, film, page, rows_of, write_dataset, write_files
 
 HEADER = "userId,movieId,rating,timestamp\n"
 RATINGS = [(None, None, None, None), (1, 1, 4.0, 5), (1, 1, 4.0, 5), (2, 1, 3.7, 6), (3, 9, 1.0, 7)]
@@ -49,9 +48,12 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
-@pytest.mark.parametrize("in_database", [False, True])
-def test_load_then_reload(spark, inputs, folder, in_database):
-    target = Target(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true" if in_database else folder)
+@pytest.fixture(params=["folder", "database"])
+def target(request, folder) -> Target:
+    return Target(folder if request.param == "folder" else database_url())
+
+
+def test_load_then_reload(spark, inputs, target):
     loaded = load.LoadedCatalog(spark, target)
     assert [report.rows_loaded for report in load.load_catalog(spark, inputs, target)] == [2, 5]
     assert "rating_4.0" in target.table(spark, "films").read().columns
@@ -87,23 +89,23 @@ def test_bad_input_changes_nothing(spark, inputs, folder, tmp_path):
     assert len(list(tmp_path.glob("target/*/*/_SUCCESS"))) == 2
 
 
-def test_a_stopped_load_resumes_without_loss_or_doubling(spark, inputs, folder, tmp_path):
-    assert load.resume_load(spark, inputs, folder, portions=3, max_portions=1) == 2
+def test_a_stopped_load_resumes_without_loss_or_doubling(spark, inputs, target, tmp_path):
+    assert load.resume_load(spark, inputs, target, portions=3, max_portions=1) == 2
     # The second portion's file is unreadable for a while, so its write dies halfway.
     second = tmp_path / "rating files" / "b"
     content = second.read_text()
     second.write_text(content + "broken")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load.resume_load(spark, inputs, folder, portions=3)
-    loaded = load.LoadedCatalog(spark, Target(folder))
+        load.resume_load(spark, inputs, target, portions=3)
+    loaded = load.LoadedCatalog(spark, target)
     assert loaded.ratings().count() == 2
 
     second.write_text(content)
-    assert load.resume_load(spark, inputs, folder, portions=3) == 0
+    assert load.resume_load(spark, inputs, target, portions=3) == 0
     written = set(tmp_path.glob("target/*/*"))
-    assert load.resume_load(spark, inputs, folder, portions=3) == 0
+    assert load.resume_load(spark, inputs, target, portions=3) == 0
     with pytest.raises(TableExistsError):
-        load.resume_load(spark, inputs, folder, portions=2)
+        load.resume_load(spark, inputs, target, portions=2)
     assert set(tmp_path.glob("target/*/*")) == written
     assert rows_of(loaded.ratings()) == RATINGS
     assert rows_of(loaded.rows_per_film()) == [(1, 1, 3), (2, 1, 0), (9, 0, 1)]
@@ -117,13 +119,13 @@ def rough_inputs(inputs, tmp_path) -> load.Inputs:
     return inputs
 
 
-def test_a_delivery_survives_broken_files_and_rows(spark, rough_inputs, folder):
-    assert delivery.load_delivery(spark, rough_inputs, folder) == [
+def test_a_delivery_survives_broken_files_and_rows(spark, rough_inputs, target, folder):
+    assert delivery.load_delivery(spark, rough_inputs, target, quarantine_folder=folder) == [
         delivery.SourceReport("wiki_files", 4, 1, 1),
         delivery.SourceReport("metadata_files", 3, 1, 1),
         delivery.SourceReport("rating_files", 6, 1, 1),
     ]
-    films = load.LoadedCatalog(spark, Target(folder)).films()
+    films = load.LoadedCatalog(spark, target).films()
     assert by_key(films, "kaggle_id", "rating_4_0") == {1: 2, 2: 0}
     rejects = delivery.quarantine(spark, folder, "metadata_files").read()
     assert rows_of(rejects, "reason") == [("ends_inside_quotes",), ("unreadable budget",)]

@@ -1,6 +1,5 @@
 """Tables in folders and in a database: creating, appending, replacing and merging."""
 
-import uuid
 from datetime import date
 
 import pytest
@@ -9,19 +8,15 @@ from pyspark.sql import functions as F
 from tablewash.errors import LoadCheckError, SchemaMismatchError, TableExistsError
 from tablewash.sinks import merged_table
 from tablewash.sinks.folder_table import FolderTable
-from tablewash.sinks.jdbc_table import JdbcTable
+from tablewash.sinks.jdbc_table import UPLOAD_ATTEMPTS, JdbcTable
 from tablewash.sinks.target import PendingLoad, Target, append_rows, create_table, replace_rows
-from tests.support import frame, rows_of
+from tests.support import database_url, frame, rows_of
 
 
 def numbers(*values):
     return frame(zip(values), "`n_0.5` bigint")
 
 
-def database_url() -> str:
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.fixture(params=["folder", "database"])
 def table(request, spark, tmp_path):
     return Target(str(tmp_path) if request.param == "folder" else database_url()).table(spark, "t")
@@ -62,6 +57,44 @@ def test_a_write_that_loses_rows_is_noticed(table, monkeypatch):
         append_rows(table, frame([(1,), (None,)], "n bigint"))
 
 
+def test_a_label_is_applied_once(table):
+    for label in ("first", "second", "first"):
+        table.append(numbers(1), label)
+    assert table.count() == 2 and table.labels() == {"first", "second"}
+    with pytest.raises(ValueError):
+        table.append(numbers(1), "it's")
+
+
+def table_names(spark, url: str) -> list[tuple]:
+    tables = JdbcTable(spark, url, "sys.systables").read()
+    return rows_of(tables.where("tabletype = 'T'"), "tablename")
+
+
+def test_rows_that_a_retried_task_inserts_again_never_reach_the_table(spark, monkeypatch):
+    url, write, mishaps = database_url(), JdbcTable._write, [numbers(2)]
+
+    def write_some_twice(self, rows, save_mode):
+        write(self, rows.union(mishaps.pop()) if mishaps else rows, save_mode)
+
+    table = JdbcTable(spark, url, "films")
+    table.create(numbers(1))
+    monkeypatch.setattr(JdbcTable, "_write", write_some_twice)
+    table.append(numbers(2, 3))
+    mishaps += [numbers(4)] * UPLOAD_ATTEMPTS
+    with pytest.raises(LoadCheckError):
+        table.append(numbers(4))
+    assert rows_of(table.read()) == [(1,), (2,), (3,)] and table_names(spark, url) == [("FILMS",)]
+
+
+def test_a_replace_that_the_database_refuses_is_rolled_back(spark):
+    table = JdbcTable(spark, database_url(), "archive.films")
+    table.create(numbers(1), "first")
+    table._transact('CREATE UNIQUE INDEX one_each ON archive.films ("n_0.5")')
+    with pytest.raises(Exception, match="duplicate key"):
+        table.replace(numbers(2, 2), "second")
+    assert rows_of(table.read()) == [(1,)] and table.labels() == {"first"}
+
+
 def test_awkward_values_survive_the_database(spark):
     rows = [
         (1, 'é😀 "a"\r\n' * 20_000, ["x", None, '"'], date(1, 1, 1)),

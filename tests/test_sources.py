@@ -3,6 +3,8 @@
 import csv
 import io
 import json
+import random
+from contextlib import contextmanager
 
 import hypothesis
 import pytest
@@ -10,11 +12,28 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewash.functions.conversions import NULL_MARKERS
-from tablewash.sources import files
+from tablewash.sources import files, parts
 from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
-from tablewash.sources.json_files import read_json_arrays, read_json_lines, scan_json_arrays
-from tablewash.sources.metadata_csv import read_metadata_csv, scan_metadata_csv
-from tablewash.sources.ratings_csv import read_ratings_csv, scan_ratings_csv
+from tablewash.sources.json_files import (
+    JSON_ARRAY,
+    read_json_arrays,
+    read_json_lines,
+    scan_json_arrays,
+    scan_json_files,
+)
+from tablewash.sources.lines import line_digests, number_lines, read_lines, split_lines
+from tablewash.sources.metadata_csv import (
+    CsvColumns,
+    read_metadata_csv,
+    scan_metadata_csv,
+    scan_metadata_files,
+)
+from tablewash.sources.ratings_csv import (
+    KNOWN_HEADERS,
+    read_ratings_csv,
+    scan_rating_files,
+    scan_rating_lines,
+)
 from tests.support import by_key, frame, rows_of, settings, write_files
 
 HEADER = "userId,movieId,rating,timestamp"
@@ -91,14 +110,15 @@ def test_quoted_csv_survives_by_header_name(rows):
     table = [("b", "unknown", "a"), *rows]
     all_quoted = csv_text(table, quoting=csv.QUOTE_ALL, lineterminator="\n")
     written = texts(csv_text(table), "\N{BYTE ORDER MARK}" + all_quoted)
-    found = rows_of(scan_metadata_csv(written, ["a", "b", "missing"]).rows)
+    found = rows_of(scan_metadata_csv(written, CsvColumns(["a", "b", "missing"])).rows)
     values = [[None if text in ("", *NULL_MARKERS) else text for text in row] for row in rows]
     assert [row[2:] for row in found] == [(a, b, None) for b, _, a in values] * 2
 
 
 def test_broken_csv_files_are_rejected_whole():
     long_field = '"x"",\n' + 'x"",\n' * 100_000 + '"'
-    scan = scan_metadata_csv(texts('a\n1\n"cut""', "a\n1\n2,3", "", "a", f"a\n{long_field}"), ["a"])
+    written = texts('a\n1\n"cut""', "a\n1\n2,3", "", "a", f"a\n{long_field}")
+    scan = scan_metadata_csv(written, CsvColumns(["a"]))
     assert by_key(scan.rejects, "file", "reason") == {
         0: "ends_inside_quotes",
         1: "row_longer_than_header",
@@ -135,7 +155,7 @@ def test_rating_scan_sets_aside_files_and_lines(spark, tmp_path, monkeypatch, wh
         empty="",
         lone_header=HEADER,
     )
-    scan = scan_ratings_csv(files.delivered_lines(spark, path))
+    scan = scan_rating_files(files.open_delivery(spark, path))
     assert rows_of(scan.rows, *RATING_COLUMNS) == [(1, 2, None, None)]
     assert rows_of(named(scan.rejects)) == [
         ("blank", None, "wrong_header", ""),
@@ -154,12 +174,100 @@ def test_a_rating_file_is_read_in_blocks_under_its_own_header(spark, tmp_path):
     swapped = [*lines[:-2], lines[-1], lines[-2]]
     path = write_files(tmp_path, a="\n".join(lines), b="\n".join(lines), c="\n".join(swapped))
     with settings(SMALL_BLOCKS):
-        blocks = files.read_lines(spark.read, path)
+        blocks = read_lines(spark.read, path)
         assert blocks.select("file", "block").distinct().count() > 15
-        content = files.number_lines(blocks)
-        found = named(scan_ratings_csv(content).rows).where("file = 'a'")
+        content = number_lines(blocks, KNOWN_HEADERS)
+        found = named(scan_rating_lines(content).rows).where("file = 'a'")
         assert rows_of(found) == [("a", 301 + no, 1, 7, 4.5, no) for no in range(100)]
-        digests = by_key(named(files.line_digests(content)), "file", "digest")
+        digests = by_key(named(line_digests(content)), "file", "digest")
+    assert digests["a"] == digests["b"] != digests["c"]
+    for read_otherwise in (number_lines(blocks), split_lines(files.open_files(spark, path).small)):
+        assert by_key(named(line_digests(read_otherwise)), "file", "digest") == digests
+
+
+@contextmanager
+def as_if_large(max_part_bytes: int = parts.MAX_PART_BYTES):
+    """Treat every file as a large one, of many blocks and of runs of three lines."""
+    with pytest.MonkeyPatch.context() as patch, settings(SMALL_BLOCKS):
+        patch.setattr(files, "WHOLE_FILE_BYTES", 0)
+        patch.setattr(parts, "LINES_PER_RUN", 3)
+        patch.setattr(parts, "MAX_PART_BYTES", max_part_bytes)
+        yield
+
+
+def misleading_text(rng: random.Random) -> str:
+    return "".join(rng.choices(["}", "},{", "[", "]", '"', "\\", "\n", "\r\n", ",", "é"], k=4))
+
+
+def with_damaged_copies(rng: random.Random, *sound: str) -> dict[str, str]:
+    """The texts by file name, each also cut off once and with a character missing three times."""
+    copies = list(sound)
+    for text in sound:
+        end, *gaps = rng.sample(range(1, len(text)), 4)
+        copies += [text[:end], *(text[:gap] + text[gap + 1 :] for gap in gaps)]
+    return {f"file_{no}": text for no, text in enumerate(copies)}
+
+
+def test_a_json_array_read_in_parts_gives_the_same_entries(spark, tmp_path):
+    rng = random.Random(1)
+    shapes = (lambda t: {t: t}, lambda t: {"a": [{}, {"b": t}]}, lambda t: t, lambda t: [{}, {}])
+    elements = [rng.choice(shapes)(misleading_text(rng)) for _ in range(40)]
+    contents = with_damaged_copies(rng, json.dumps(elements), json.dumps(elements, indent=1) + "\n")
+    # These go wrong exactly where a file is cut.
+    seams = dict(gap="[{},{},{} {}]", comma="[{},{},{},]", open="[{},{},{}", two="[{},{}][{}]")
+    path = write_files(tmp_path, **contents, **seams, short="[{},{},{}]", none="[]")
+
+    def entries() -> list[tuple]:
+        scan = scan_json_files(files.open_files(spark, path, JSON_ARRAY.separator))
+        return rows_of(scan.entries.select("file", "entry_no", "reason", F.to_json("record")))
+
+    whole = entries()
+    with as_if_large():
+        assert entries() == whole
+        lines = files.large_lines(spark, f"{path}/file_0", JSON_ARRAY.separator)
+        assert parts.cut_into_parts(lines, JSON_ARRAY).count() > 4
+
+
+def test_a_csv_file_read_in_parts_gives_the_same_entries(spark, tmp_path):
+    rng = random.Random(2)
+    table = [("b", "a"), *((misleading_text(rng), no) for no in range(50))]
+    stray_quotes = "a,b\n" + '5" disk,"x\n\n""y"\n\n7"","\n"\n' * 20
+    late_header = "\N{BYTE ORDER MARK}" + "\r\n" * 8 + csv_text(table)
+    path = write_files(tmp_path, **with_damaged_copies(rng, late_header, stray_quotes))
+
+    def entries() -> list[tuple]:
+        scan = scan_metadata_files(files.open_files(spark, path), CsvColumns(["a", "b"]))
+        return rows_of(scan.entries.drop("rejected_text"))
+
+    whole = entries()
+    with as_if_large():
+        assert entries() == whole
+
+
+def test_the_text_after_an_unclosed_quote_is_never_gathered(spark, tmp_path):
+    path = write_files(tmp_path, broken='a\n1\n2\n"3\n' + "4\n" * 100, sound="a\n" + "4\n" * 100)
+    with as_if_large(max_part_bytes=50):
+        scan = scan_metadata_files(files.open_files(spark, path), CsvColumns(["a"]))
+        assert rows_of(named(scan.rejects)) == [("broken", None, "oversized_entry", None)]
+        assert scan.rows.count() == 100
+
+
+def test_metadata_reader_treats_large_files_like_small_ones(spark, tmp_path):
+    rows = [METADATA_COLUMNS, *([no, "NA", "", 'a\n"b"'] for no in range(20))]
+    path = write_files(tmp_path / "sound", b=csv_text(rows[:5]), a=csv_text(rows))
+
+    def in_order(folder: str) -> list:
+        return read_metadata_csv(spark, folder).orderBy("row_no").drop("row_no").collect()
+
+    whole = in_order(path)
+    with as_if_large():
+        assert in_order(path) == whole
+        with pytest.raises(Exception, match="Not a sound metadata file.*narrow"):
+            in_order(write_files(tmp_path / "sound", narrow="id\n1"))
+
+
+def test_large_copies_have_equal_digests(spark, tmp_path):
+    path = write_files(tmp_path, a="[{},{ },{}]" * 50, b="[{},{ },{}]" * 50, c="[{},{},{ }]" * 50)
+    with as_if_large():
+        digests = by_key(named(files.open_files(spark, path, "}").digests()), "file", "digest")
     assert digests["a"] == digests["b"] != digests["c"]
-    for read_otherwise in (content, files.delivered_lines(spark, path)):
-        assert by_key(named(files.line_digests(read_otherwise)), "file", "digest") == digests
