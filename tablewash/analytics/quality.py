@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.dates import decade
+from tablewash.functions.cells import cell_text
+from tablewash.functions.dates import decade, parse_date
 from tablewash.operators.columns import stack
 from tablewash.operators.counting import count_stages
 from tablewash.operators.filters import is_true, is_untrue
@@ -18,14 +19,28 @@ MIN_RATINGS_TO_COMPARE = 10
 
 def stage_counts(records: DataFrame, raw_metadata: DataFrame, log: DataFrame) -> DataFrame:
     """How many rows are left after each stage of the cleaning."""
-    every, rejection = F.count("*"), F.col("rejection")
-    is_film = rejection.isNull()
-    pages = records.select(wiki.rejection().alias("rejection"), wiki.title_id().alias("imdb_id"))
+    pages = records.select(
+        "record_no",
+        wiki.rejection().alias("rejection"),
+        wiki.title_id().alias("imdb_id"),
+        parse_date(cell_text(wiki.cell("Release date"))).alias("release_date"),
+    )
+    # One row per title id and verdict serves all stages, so the scrape is parsed only once.
+    tallies = checkpoint(
+        pages.groupBy("imdb_id", "rejection").agg(
+            F.count("*").alias("pages"), F.min_by("release_date", "record_no").alias("release_date")
+        )
+    )
+
+    def pages_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("pages"))), F.lit(0))
+
+    every, is_film = F.count("*"), F.col("rejection").isNull()
     page_stages = {
-        "wiki_raw": every,
-        "wiki_director_and_link": F.count_if(is_film | (rejection == "series")),
-        "wiki_no_series": F.count_if(is_film),
-        "wiki_deduplicated": F.count_distinct(F.when(is_film, F.struct("imdb_id"))),
+        "wiki_raw": pages_where(F.lit(True)),
+        "wiki_director_and_link": pages_where(is_film | (F.col("rejection") == "series")),
+        "wiki_no_series": pages_where(is_film),
+        "wiki_deduplicated": F.count_if(is_film),
     }
     metadata_stages = {
         "metadata_raw": every,
@@ -35,10 +50,12 @@ def stage_counts(records: DataFrame, raw_metadata: DataFrame, log: DataFrame) ->
         "matched": every,
         "matched_no_conflict": F.count_if(is_untrue(films.dates_conflict())),
     }
+    typed_metadata = metadata.typed(metadata.not_adult(raw_metadata))
+    pairs = films.match_sources(tallies.where(is_film), typed_metadata)
     return (
-        count_stages(pages, page_stages)
+        count_stages(tallies, page_stages)
         .union(count_stages(raw_metadata, metadata_stages))
-        .union(count_stages(films.matched_pairs(records, raw_metadata), pair_stages))
+        .union(count_stages(pairs, pair_stages))
         .union(count_stages(log, {"ratings_raw": every}))
     )
 

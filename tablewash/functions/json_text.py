@@ -90,16 +90,21 @@ def parse_object_array(text: Column) -> Column:
     return F.coalesce(_parse_whole(text, f"array<{RECORD_TYPE}>"), one_by_one)
 
 
-def has_closed_strings(text: Column) -> Column:
-    """Whether a stretch of JSON that begins outside a string also ends outside one."""
-    return text.rlike(rf'(?s)\A(?:[^"]++|{_STRING_LITERAL})*+\z')
+def skeleton(text: Column) -> Column:
+    """The brackets of a stretch of JSON, with a quote wherever it has an odd number of them."""
+    plain = r'(?:[^"\\\[\]{}]++|\\.)'
+    return F.regexp_replace(text, f'(?s)(?:{plain}|"{plain}*+")++', "")
 
 
-def nesting_change(text: Column) -> Column:
-    """How many more lists and objects such a stretch opens than it closes."""
-    # The question mark makes the closing quote optional, for a string that the stretch cuts off.
-    brackets = F.regexp_replace(text, rf'(?s)(?:[^"\[\]{{}}]++|{_STRING_LITERAL}?)++', "")
-    return let(brackets, lambda found: 2 * F.length(F.translate(found, "]}", "")) - F.length(found))
+def has_closed_strings(marks: Column) -> Column:
+    """Whether a `skeleton` that begins outside a string also ends outside one."""
+    return F.regexp_count(marks, F.lit('"')) % 2 == 0
+
+
+def nesting_change(marks: Column) -> Column:
+    """How many more lists and objects such a skeleton opens than it closes."""
+    brackets = F.regexp_replace(marks, '"[^"]*"?', "")
+    return F.length(F.translate(brackets, "]}", "")) - F.length(F.translate(brackets, "[{", ""))
 
 
 def last_per_key(record: Column) -> Column:

@@ -106,3 +106,10 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the frames, each after its frame's name in the column `label`."""
     named = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
     return reduce(DataFrame.unionByName, named)
+
+
+def with_every(frame: DataFrame, label: str, names: Iterable[str]) -> DataFrame:
+    """Add a row of nulls per name in the column `label`, so that a report has empty groups too."""
+    one_row = frame.sparkSession.range(1, numPartitions=1)
+    blanks = one_row.select(F.explode(F.lit(list(names))).alias(label))
+    return frame.unionByName(blanks, allowMissingColumns=True)

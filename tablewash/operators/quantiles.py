@@ -6,17 +6,41 @@ values are counted first and the distinct ones are ranked across the cluster.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.conversions import is_finite
-from tablewash.operators.columns import column
+from tablewash.operators.columns import column, with_every
 from tablewash.operators.joins import join_balanced
 from tablewash.operators.ordering import with_position
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
+def _ranked_values(frame: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """Each group's distinct values with their `copies` and `position`, and its `n` and `mean`."""
+    counts = (
+        frame.where(column(name).isNotNull())
+        .groupBy(*by, column(name).cast("double").alias("value"))
+        .agg(F.count("*").alias("copies"))
+    )
+    ranked = with_position(counts, [*by, "value"], weight="copies")
+    groups = ranked.groupBy(*by).agg(
+        F.min("position").alias("start"),
+        F.sum("copies").alias("n"),
+        F.expr("sum(value * copies) / sum(copies)").alias("mean"),
+    )
+    placed = join_balanced(ranked, groups, by, match_nulls=True)
+    return placed.withColumn("position", F.col("position") - F.col("start"))
+
+
+def _quantile(share: float) -> Column:
+    value, position, wanted = F.col("value"), F.col("position"), (F.col("n") - 1) * share
+    below = F.max(F.when(position <= F.floor(wanted), value))
+    above = F.max(F.when(position <= F.ceil(wanted), value))
+    return below + (above - below) * F.max(wanted - F.floor(wanted))
+
+
 def exact_quantiles(
     frame: DataFrame, name: str, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -25,45 +49,29 @@ def exact_quantiles(
     The quantile p of n sorted values lies at the zero-based position p(n - 1), between two values
     if that is not whole.
     """
-    counts = (
-        frame.where(column(name).isNotNull())
-        .groupBy(*by, column(name).alias("value"))
-        .agg(F.count("*").alias("copies"))
-    )
-    ranked = with_position(counts, [*by, "value"], weight="copies")
-    groups = ranked.groupBy(*by).agg(F.min("position").alias("start"), F.sum("copies").alias("n"))
-    value, first = F.col("value"), F.col("position") - F.col("start")
-
-    picks = []
-    for heading, share in quantiles.items():
-        wanted = (F.col("n") - 1) * share
-        below = F.max(F.when(first <= F.floor(wanted), value))
-        above = F.max(F.when(first <= F.ceil(wanted), value))
-        picks.append((below + (above - below) * F.max(wanted - F.floor(wanted))).alias(heading))
-    return join_balanced(ranked, groups, by, match_nulls=True).groupBy(*by).agg(*picks)
+    picks = (_quantile(share).alias(heading) for heading, share in quantiles.items())
+    return _ranked_values(frame, name, by).groupBy(*by).agg(*picks)
 
 
 def describe_numeric(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of the finite values.
 
-    There is one row per `column_name`, even if it has no values.
+    There is one row per `column_name`, even if it has no values. The table is read once.
     """
-    finite = {name: F.when(is_finite(column(name)), column(name).cast("double")) for name in names}
-    moments = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("count"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("stddev"),
+    value, count = F.col("value"), F.coalesce(F.sum("copies"), F.lit(0))
+    numbers = [column(name).cast("double").alias(name) for name in names]
+    values = frame.unpivot([], numbers, "column_name", "value").where(is_finite(value))
+    ranked = _ranked_values(values, "value", ["column_name"])
+    squares = F.sum(F.col("copies") * (value - F.col("mean")) ** 2)
+    return (
+        with_every(ranked, "column_name", names)
+        .groupBy("column_name")
+        .agg(
+            count.alias("count"),
+            F.max("mean").alias("mean"),
+            F.when(count > 1, F.sqrt(squares / (count - 1))).alias("stddev"),
             F.min(value).alias("min"),
+            *(_quantile(share).alias(heading) for heading, share in QUARTILES.items()),
             F.max(value).alias("max"),
         )
-        for name, value in finite.items()
-    ]
-    summary = frame.agg(F.array(*moments).alias("moments")).select(F.inline("moments"))
-    columns = [value.alias(name) for name, value in finite.items()]
-    values = frame.unpivot([], columns, "column_name", "value")
-    quartiles = exact_quantiles(values, "value", ["column_name"], QUARTILES)
-    return summary.join(quartiles, "column_name", "left").select(
-        "column_name", "count", "mean", "stddev", "min", *QUARTILES, "max"
     )

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.concurrency import task_count
@@ -12,7 +12,7 @@ from tablewash.sources.lines import line_digests, number_lines, read_lines
 from tablewash.storage import Folder
 
 # A file up to this size is read in one piece, which needs no shuffle.
-WHOLE_FILE_BYTES = 8 * 2**20
+WHOLE_FILE_BYTES = 16 * 2**20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,24 +37,29 @@ class Files:
         )
 
 
-def is_small(size: str = "_metadata.file_size") -> Column:
-    """Whether a row comes from a small file. As a filter, it keeps the other files unopened."""
-    return F.col(size) <= WHOLE_FILE_BYTES
+def files_up_to(rows: DataFrame, size: int) -> DataFrame:
+    """The rows that a file scan gets from files of at most `size` bytes. No other is opened."""
+    return rows.where(F.col("_metadata.file_size") <= size)
 
 
-def large_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame | None:
-    """The lines of the large files under a path, or None if there are no such files."""
-    lines = read_lines(spark.read, path, separator).where(~is_small("size"))
+def lines_of_files_over(
+    spark: SparkSession, path: str, size: int, separator: str = "\n"
+) -> DataFrame | None:
+    """`read_lines` for the files of more than `size` bytes, or None if there are none."""
+    lines = read_lines(spark.read, path, separator).where(F.col("size") > size)
     return None if lines.isEmpty() else lines
 
 
 def open_files(spark: SparkSession, path: str, separator: str = "\n") -> Files:
     """The non-empty files under a path. `separator` ends the lines of the large ones."""
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small())
-    small = texts.selectExpr("_metadata.file_path AS file", "value AS text")
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     # Spark would start a task, and write an output file, for every few dozen tiny files.
-    tasks = task_count(spark, Folder(spark, path).size())
-    return Files(small.coalesce(tasks), large_lines(spark, path, separator))
+    small = (
+        files_up_to(texts, WHOLE_FILE_BYTES)
+        .selectExpr("_metadata.file_path AS file", "value AS text")
+        .coalesce(task_count(spark, Folder(spark, path).size()))
+    )
+    return Files(small, lines_of_files_over(spark, path, WHOLE_FILE_BYTES, separator))
 
 
 def open_delivery(spark: SparkSession, path: str, separator: str = "\n") -> Files:

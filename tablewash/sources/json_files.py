@@ -8,16 +8,17 @@ from tablewash.functions.json_text import (
     has_closed_strings,
     nesting_change,
     parse_object_array,
+    skeleton,
 )
 from tablewash.operators.columns import compute_once
 from tablewash.operators.filters import drop_where
 from tablewash.operators.records import parse_records, settle_keys
+from tablewash.sources import parts
 from tablewash.sources.files import Files, open_files
 from tablewash.sources.lines import read_lines
-from tablewash.sources.parts import Syntax, cut_into_parts, parse_parts
 from tablewash.sources.scan import Scan, require_of_files, text_fault, to_scan, unfold_entries
 
-JSON_ARRAY = Syntax("}", has_closed_strings, nesting_change, depth=1)
+JSON_ARRAY = parts.Syntax("}", has_closed_strings, nesting_change, skeleton, depth=1)
 
 
 def scan_json_arrays(texts: DataFrame) -> Scan:
@@ -39,21 +40,27 @@ def scan_json_arrays(texts: DataFrame) -> Scan:
     return to_scan(entries, fault, F.col("entry.elements"), "record")
 
 
-def _large_array_entries(lines: DataFrame) -> DataFrame:
+def _entries_of_texts(texts: DataFrame) -> DataFrame:
+    return scan_json_arrays(texts).entries
+
+
+def _entries_of_parts(lines: DataFrame) -> DataFrame:
     # A later part starts right after an element, so an empty object stands in for that one.
-    start, text = F.when(F.col("part_no") > 0, "[{}").otherwise(""), F.col("text")
+    is_later, text = F.col("part_no") > 0, F.col("text")
     closed = F.when(F.col("is_last"), F.left(text, F.length(text) - 1))
-    array = F.concat(start, closed.otherwise(F.concat(text, F.lit("]"))))
-    is_stand_in = (F.col("file.part_no") > 0) & (F.col("entry_no") == 0)
-    return parse_parts(
-        cut_into_parts(lines, JSON_ARRAY).withColumn("text", array),
-        lambda arrays: drop_where(scan_json_arrays(arrays).entries, is_stand_in),
+    array = F.concat(
+        F.when(is_later, "[{}").otherwise(""), closed.otherwise(F.concat(text, F.lit("]")))
     )
+    arrays = parts.cut_into_parts(lines, JSON_ARRAY).withColumn("text", array)
+    entries = parts.parse_parts(arrays, scan_json_arrays)
+    return drop_where(entries, is_later & (F.col("entry_no") == 0))
 
 
 def scan_json_files(files: Files) -> Scan:
     """`scan_json_arrays` for files of any size, opened with the separator of `JSON_ARRAY`."""
-    return Scan(files.apply(lambda texts: scan_json_arrays(texts).entries, _large_array_entries))
+    return Scan(
+        files.apply(_entries_of_texts, lambda lines: parts.rejoin_parts(_entries_of_parts(lines)))
+    )
 
 
 def numbered_records(rows: DataFrame) -> DataFrame:
@@ -63,7 +70,9 @@ def numbered_records(rows: DataFrame) -> DataFrame:
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """The records of JSON array files, taken in order of name. A broken file fails the job."""
-    entries = scan_json_files(open_files(spark, path, JSON_ARRAY.separator)).entries
+    entries = open_files(spark, path, JSON_ARRAY.separator).apply(
+        _entries_of_texts, lambda lines: parts.in_file_order(_entries_of_parts(lines))
+    )
     is_element = F.col("entry_no").isNotNull()
     return numbered_records(require_of_files(entries, is_element, "Not a complete JSON array"))
 

@@ -66,11 +66,13 @@ def number_lines(lines: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     """The numbered lines of `read_lines`.
 
     Lines are counted within their blocks, and a table with one row per block supplies the rest, so
-    no file is ever gathered in one task. All aggregates are numbers: one of text would make Spark
-    sort the lines.
+    no file is ever gathered in one task. The lines are stored first because a second scan might cut
+    other blocks: their size depends on how many executors there are.
     """
-    lines, line = lines.withColumn("id", F.monotonically_increasing_id()), F.col("line")
+    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
+    line = F.col("line")
     filled_id = F.when(~line.isin("", "\r"), F.col("id"))
+    # All aggregates are numbers, as one of text would make Spark sort the lines.
     blocks = lines.groupBy("file", "block").agg(
         F.count("*").alias("line_count"),
         F.max("id").alias("last_id"),

@@ -1,19 +1,19 @@
 """Metadata in header CSV files of any size, with quoted commas, quotes and line breaks."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.binding import let
-from tablewash.functions.conversions import NULL_MARKERS, marker_to_null
-from tablewash.operators.columns import compute_once, require_columns
+from tablewash.functions.conversions import marker_to_null
+from tablewash.operators.columns import compute_once, quoted, require_columns
 from tablewash.operators.joins import join_balanced
+from tablewash.sources import parts
 from tablewash.sources.dataset import METADATA_COLUMNS
-from tablewash.sources.files import Files, is_small, large_lines
+from tablewash.sources.files import Files, files_up_to, lines_of_files_over
 from tablewash.sources.lines import without_byte_order_mark
-from tablewash.sources.parts import Syntax, cut_into_parts, parse_parts
 from tablewash.sources.scan import Scan, require_of_files, text_fault, to_scan, unfold_entries
 from tablewash.storage import materialize
 
@@ -27,16 +27,10 @@ _CLOSED_FILE = rf"\A{_ROW}(?:\r?\n{_ROW})*+\z"
 _NEXT_ROW = rf"\G(?:\r?\n)*+(?!\z)({_ROW})"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
-QUOTED_CSV = Syntax("\n", is_closed=lambda text: text.rlike(_CLOSED_FILE))
+QUOTED_CSV = parts.Syntax("\n", is_closed=lambda text: text.rlike(_CLOSED_FILE))
 
-
-@dataclass(frozen=True)
-class CsvColumns:
-    """The columns to read, whether a header must name them all, and the texts that mean null."""
-
-    names: Sequence[str] = METADATA_COLUMNS
-    required: bool = False
-    null_markers: Sequence[str] = NULL_MARKERS
+# Spark's reader gives a whole file with quoted line breaks to one task. Larger files are cut first.
+ONE_TASK_BYTES = 128 * 2**20
 
 
 def _unquote(field: Column) -> Column:
@@ -49,77 +43,87 @@ def _fields(row: Column) -> Column:
     return F.transform(fields, _unquote)
 
 
-def scan_metadata_csv(texts: DataFrame, columns: CsvColumns = CsvColumns()) -> Scan:
-    """Parse (file, text) rows, each with its own header, into text columns.
+def _rows(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_NEXT_ROW), 1)
+
+
+def _first_row(text: Column) -> Column:
+    return F.regexp_extract(text, _NEXT_ROW, 1)
+
+
+def scan_metadata_csv(texts: DataFrame, names: Sequence[str] = METADATA_COLUMNS) -> Scan:
+    """Parse (file, text) rows, each with its own header, into the text columns `names`.
 
     Missing columns, the missing end of a short row, empty fields and markers such as 'NA' are null.
     A file that ends inside quotes or has a row longer than its header is rejected whole. Spark's
     reader matches columns by position and reads past an unclosed quote, hence the expressions.
     """
     text, rows = without_byte_order_mark(F.col("text")), F.col("rows")
-    header, names = F.get(rows, 0), list(columns.names)
-    cut = F.transform(F.regexp_extract_all(text, F.lit(_NEXT_ROW), 1), _fields)
-    places = F.transform(F.lit(names), lambda name: F.array_position(header, name) - 1)
+    header, cut = F.get(rows, 0), F.transform(_rows(text), _fields)
     fault = (
         text_fault()
         .when(~QUOTED_CSV.is_closed(text), "ends_inside_quotes")
         .when(F.exists(rows, lambda row: F.size(row) > F.size(header)), "row_longer_than_header")
-        .when(F.lit(columns.required) & F.array_contains(places, -1), "missing_columns")
     )
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position(header, name) - 1)
     parsed = compute_once(compute_once(texts, "rows", cut), "file_fault", fault)
     entries = unfold_entries(parsed.withColumn("places", places), F.slice(rows, 2, F.size(rows)))
 
-    def value_at(place: Column) -> Column:
-        return let(F.get("entry", place), lambda field: marker_to_null(field, columns.null_markers))
-
-    entries = compute_once(entries, "values", F.transform("places", value_at))
-    values = [F.expr(f"`values`[{no}]").alias(name) for no, name in enumerate(names)]
+    values = F.transform("places", lambda place: let(F.get("entry", place), marker_to_null))
+    columns = [F.expr(f"`values`[{no}]").alias(name) for no, name in enumerate(names)]
     no_fault = F.lit(None).cast("string")
-    return to_scan(entries, no_fault, no_fault, *values)
+    return to_scan(compute_once(entries, "values", values), no_fault, no_fault, *columns)
 
 
-def _large_file_entries(lines: DataFrame, columns: CsvColumns) -> DataFrame:
-    parts, text = materialize(cut_into_parts(lines, QUOTED_CSV)), F.col("text")
-    headers = (
-        parts.select("file", "part_no", F.regexp_extract(text, _NEXT_ROW, 1).alias("header"))
+def _parts_with_headers(lines: DataFrame) -> DataFrame:
+    cut, text = materialize(parts.cut_into_parts(lines, QUOTED_CSV)), F.col("text")
+    headers = materialize(
+        cut.select("file", "part_no", _first_row(text).alias("header"))
         .where(F.col("header") != "")
         .groupBy("file")
         .agg(F.min("part_no").alias("header_part"), F.min_by("header", "part_no").alias("header"))
     )
     headed = F.when(F.col("part_no") > F.col("header_part"), F.concat("header", F.lit("\n"), text))
-    tables = join_balanced(parts, materialize(headers), ["file"], "left")
-    return parse_parts(
-        tables.withColumn("text", headed.otherwise(text)),
-        lambda texts: scan_metadata_csv(texts, columns).entries,
-    )
+    return join_balanced(cut, headers, ["file"], "left").withColumn("text", headed.otherwise(text))
 
 
-def scan_metadata_files(files: Files, columns: CsvColumns = CsvColumns()) -> Scan:
+def scan_metadata_files(files: Files, names: Sequence[str] = METADATA_COLUMNS) -> Scan:
     """`scan_metadata_csv` for files of any size."""
+    parse = partial(scan_metadata_csv, names=names)
     entries = files.apply(
-        lambda texts: scan_metadata_csv(texts, columns).entries,
-        lambda lines: _large_file_entries(lines, columns),
+        lambda texts: parse(texts).entries,
+        lambda lines: parts.rejoin_parts(parts.parse_parts(_parts_with_headers(lines), parse)),
     )
     return Scan(entries)
 
 
+def _rows_in_parts(lines: DataFrame, header: list[str]) -> DataFrame:
+    """What Spark's reader would find in files with this header, with each `file` and `entry_no`."""
+    cut, text = parts.cut_into_parts(lines, QUOTED_CSV), F.col("text")
+    is_closed = text.isNotNull() & (~F.col("is_last") | QUOTED_CSV.is_closed(text))
+    has_header = (F.col("part_no") > 0) | (_fields(_first_row(text)) == F.lit(header))
+    sound = require_of_files(cut, is_closed & has_header, "Another header or an unclosed quote")
+    row = F.posexplode_outer(_rows(text)).alias("entry_no", "row")
+    rows = parts.in_file_order(sound.select("file", "part_no", row)).where(F.col("entry_no") > 0)
+    schema = ", ".join(f"{quoted(name)} string" for name in header)
+    parsed = compute_once(rows, "row", F.from_csv("row", schema, {"escape": '"'}))
+    return parsed.select("file", "entry_no", *(f"row.{name}" for name in METADATA_COLUMNS))
+
+
 def read_metadata_csv(
     spark: SparkSession, path: str, null_markers: Sequence[str] = ()
 ) -> DataFrame:
     """Files with one common header, as text; the missing end of a short row is null.
 
-    `row_no` sorts by file name, then by row. A header that lacks a column fails the job. Spark's
-    reader gives each file with quoted line breaks to one task, so it reads only the small ones.
+    `row_no` sorts by file name, then by row. A file with another header fails the job.
     """
-    rows = spark.read.csv(
+    found = spark.read.csv(
         path, header=True, multiLine=True, escape='"', enforceSchema=False, recursiveFileLookup=True
     )
-    require_columns(rows, METADATA_COLUMNS)
+    require_columns(found, METADATA_COLUMNS)
     place = ("_metadata.file_path AS file", "monotonically_increasing_id() AS entry_no")
-    rows = rows.where(is_small()).selectExpr(*place, *METADATA_COLUMNS)
-    if (lines := large_lines(spark, path)) is not None:
-        entries = _large_file_entries(lines, CsvColumns(required=True, null_markers=()))
-        sound = require_of_files(entries, F.col("reason").isNull(), "Not a sound metadata file")
-        rows = rows.unionByName(sound.select(*rows.columns))
+    rows = files_up_to(found, ONE_TASK_BYTES).selectExpr(*place, *METADATA_COLUMNS)
+    if (lines := lines_of_files_over(spark, path, ONE_TASK_BYTES)) is not None:
+        rows = rows.unionByName(_rows_in_parts(lines, found.columns))
     rows = rows.select(F.struct("file", "entry_no").alias("row_no"), *METADATA_COLUMNS)
     return rows.replace(list(null_markers), None) if null_markers else rows

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.operators.joins import join_balanced
+from tablewash.sources.scan import Scan
 from tablewash.storage import materialize
 
 # A prime, so that runs do not keep ending at the same place inside entries of equal line counts.
@@ -27,12 +28,13 @@ class Syntax:
     """Where a format's entries can end: after `separator`, outside quotes, `depth` brackets deep.
 
     Given a text that begins outside quotes, `is_closed` says whether it also ends outside them, and
-    `nesting` how many more brackets it opens than it closes.
+    `nesting` how many more brackets it opens than it closes. `shorten` drops what neither needs.
     """
 
     separator: str
     is_closed: Callable[[Column], Column]
     nesting: Callable[[Column], Column] = lambda text: F.lit(0)
+    shorten: Callable[[Column], Column] = lambda text: text
     depth: int = 0
 
 
@@ -44,8 +46,8 @@ def _in_order(text: Column, place: str) -> Column:
 
 def _part_numbers(runs: DataFrame, syntax: Syntax) -> DataFrame:
     """Per run: its `part_no`, and whether that part `is_last` and `is_oversized`."""
-    outside, inside = F.col("text"), F.concat(F.lit('"'), "text")
-    summaries = runs.select(
+    outside, inside = F.col("marks"), F.concat(F.lit('"'), "marks")
+    summaries = runs.withColumn("marks", syntax.shorten(F.col("text"))).select(
         "file",
         "run",
         F.octet_length("text").alias("bytes"),
@@ -98,15 +100,26 @@ def cut_into_parts(lines: DataFrame, syntax: Syntax) -> DataFrame:
     )
 
 
-def parse_parts(parts: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The entries of whole files (see `Scan`), where `parse` gives those of (file, text) rows.
+def parse_parts(parts: DataFrame, parse: Callable[[DataFrame], Scan]) -> DataFrame:
+    """The entries that `parse` finds when each part is a file, and the `part_no` of each."""
+    as_files = parts.select(F.struct("file", "part_no").alias("file"), "text")
+    entries = parse(as_files).entries
+    return entries.withColumns({"part_no": F.col("file.part_no"), "file": F.col("file.file")})
+
+
+def in_file_order(entries: DataFrame) -> DataFrame:
+    """Fold `part_no` into `entry_no`, which then sorts a file's entries, but has gaps."""
+    entry_no = F.shiftleft("part_no", 32) + F.col("entry_no")
+    return entries.withColumn("entry_no", entry_no).drop("part_no")
 
-    `parse` sees each part under the name struct(file, part_no). If it rejects a part whole, the
-    file is rejected, and that part's text stands for it.
+
+def rejoin_parts(entries: DataFrame) -> DataFrame:
+    """Make the result of `parse_parts` what parsing the whole files would have given.
+
+    Entries are numbered through their file. If a part is rejected whole then so is the file, for
+    which that part's text stands.
     """
-    as_files = parts.select(F.struct("file", "part_no").alias("file"), "text")
-    named = {"part_no": F.col("file.part_no"), "file": F.col("file.file")}
-    entries = materialize(parse(as_files).withColumns(named))
+    entries = materialize(entries)
     entry_no, part_no = F.col("entry_no"), F.col("part_no")
     sizes = entries.groupBy("file", part_no).agg(
         F.count(entry_no).alias("entry_count"), F.max(entry_no).alias("last_no")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.concurrency import run_together
+from tablewash.concurrency import run_together, task_count
 from tablewash.functions.dates import epoch_day
 from tablewash.operators.joins import join_balanced
 from tablewash.operators.records import parse_records
@@ -30,7 +30,7 @@ class RatingFileLoader(StreamJob):
         return {"rating_files": (read_lines(stream_reader(self.spark), inbox), self._store)}
 
     def _store(self, lines: DataFrame, label: str) -> None:
-        lines = materialize(number_lines(lines, KNOWN_HEADERS))
+        lines = number_lines(lines.coalesce(task_count(self.spark)), KNOWN_HEADERS)
         fresh = line_digests(lines).groupBy("digest").agg(F.min("file").alias("file"))
         if self._loaded.exists():
             fresh = fresh.join(self._loaded.read(), "digest", "left_anti")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewash.functions.conversions import NULL_MARKERS
-from tablewash.sources import files, parts
+from tablewash.sources import files, metadata_csv, parts
 from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
 from tablewash.sources.json_files import (
     JSON_ARRAY,
@@ -22,12 +22,7 @@ from tablewash.sources.json_files import (
     scan_json_files,
 )
 from tablewash.sources.lines import line_digests, number_lines, read_lines, split_lines
-from tablewash.sources.metadata_csv import (
-    CsvColumns,
-    read_metadata_csv,
-    scan_metadata_csv,
-    scan_metadata_files,
-)
+from tablewash.sources.metadata_csv import read_metadata_csv, scan_metadata_csv, scan_metadata_files
 from tablewash.sources.ratings_csv import (
     KNOWN_HEADERS,
     read_ratings_csv,
@@ -110,7 +105,7 @@ def test_quoted_csv_survives_by_header_name(rows):
     table = [("b", "unknown", "a"), *rows]
     all_quoted = csv_text(table, quoting=csv.QUOTE_ALL, lineterminator="\n")
     written = texts(csv_text(table), "\N{BYTE ORDER MARK}" + all_quoted)
-    found = rows_of(scan_metadata_csv(written, CsvColumns(["a", "b", "missing"])).rows)
+    found = rows_of(scan_metadata_csv(written, ["a", "b", "missing"]).rows)
     values = [[None if text in ("", *NULL_MARKERS) else text for text in row] for row in rows]
     assert [row[2:] for row in found] == [(a, b, None) for b, _, a in values] * 2
 
@@ -118,7 +113,7 @@ def test_quoted_csv_survives_by_header_name(rows):
 def test_broken_csv_files_are_rejected_whole():
     long_field = '"x"",\n' + 'x"",\n' * 100_000 + '"'
     written = texts('a\n1\n"cut""', "a\n1\n2,3", "", "a", f"a\n{long_field}")
-    scan = scan_metadata_csv(written, CsvColumns(["a"]))
+    scan = scan_metadata_csv(written, ["a"])
     assert by_key(scan.rejects, "file", "reason") == {
         0: "ends_inside_quotes",
         1: "row_longer_than_header",
@@ -190,6 +185,7 @@ def as_if_large(max_part_bytes: int = parts.MAX_PART_BYTES):
     """Treat every file as a large one, of many blocks and of runs of three lines."""
     with pytest.MonkeyPatch.context() as patch, settings(SMALL_BLOCKS):
         patch.setattr(files, "WHOLE_FILE_BYTES", 0)
+        patch.setattr(metadata_csv, "ONE_TASK_BYTES", 0)
         patch.setattr(parts, "LINES_PER_RUN", 3)
         patch.setattr(parts, "MAX_PART_BYTES", max_part_bytes)
         yield
@@ -224,7 +220,7 @@ def test_a_json_array_read_in_parts_gives_the_same_entries(spark, tmp_path):
     whole = entries()
     with as_if_large():
         assert entries() == whole
-        lines = files.large_lines(spark, f"{path}/file_0", JSON_ARRAY.separator)
+        lines = read_lines(spark.read, f"{path}/file_0", JSON_ARRAY.separator)
         assert parts.cut_into_parts(lines, JSON_ARRAY).count() > 4
 
 
@@ -236,7 +232,7 @@ def test_a_csv_file_read_in_parts_gives_the_same_entries(spark, tmp_path):
     path = write_files(tmp_path, **with_damaged_copies(rng, late_header, stray_quotes))
 
     def entries() -> list[tuple]:
-        scan = scan_metadata_files(files.open_files(spark, path), CsvColumns(["a", "b"]))
+        scan = scan_metadata_files(files.open_files(spark, path), ["a", "b"])
         return rows_of(scan.entries.drop("rejected_text"))
 
     whole = entries()
@@ -247,13 +243,13 @@ def test_a_csv_file_read_in_parts_gives_the_same_entries(spark, tmp_path):
 def test_the_text_after_an_unclosed_quote_is_never_gathered(spark, tmp_path):
     path = write_files(tmp_path, broken='a\n1\n2\n"3\n' + "4\n" * 100, sound="a\n" + "4\n" * 100)
     with as_if_large(max_part_bytes=50):
-        scan = scan_metadata_files(files.open_files(spark, path), CsvColumns(["a"]))
+        scan = scan_metadata_files(files.open_files(spark, path), ["a"])
         assert rows_of(named(scan.rejects)) == [("broken", None, "oversized_entry", None)]
         assert scan.rows.count() == 100
 
 
 def test_metadata_reader_treats_large_files_like_small_ones(spark, tmp_path):
-    rows = [METADATA_COLUMNS, *([no, "NA", "", 'a\n"b"'] for no in range(20))]
+    rows = [METADATA_COLUMNS, *([no, "NA", "", ' a,\n"b"\\ '] for no in range(20))]
     path = write_files(tmp_path / "sound", b=csv_text(rows[:5]), a=csv_text(rows))
 
     def in_order(folder: str) -> list:
@@ -262,10 +258,19 @@ def test_metadata_reader_treats_large_files_like_small_ones(spark, tmp_path):
     whole = in_order(path)
     with as_if_large():
         assert in_order(path) == whole
-        with pytest.raises(Exception, match="Not a sound metadata file.*narrow"):
+        with pytest.raises(Exception, match="Another header.*narrow"):
             in_order(write_files(tmp_path / "sound", narrow="id\n1"))
 
 
+def test_json_reader_keeps_the_order_across_parts(spark, tmp_path):
+    pages = json.dumps([{"n": no} for no in range(60)])
+    with as_if_large():
+        found = read_json_arrays(spark, write_files(tmp_path, pages=pages)).orderBy("record_no")
+        assert [row[0] for row in found.selectExpr("int(record.n)").collect()] == list(range(60))
+        with pytest.raises(Exception, match="JSON.*cut_off"):
+            read_json_arrays(spark, write_files(tmp_path, cut_off=pages[:-1])).count()
+
+
 def test_large_copies_have_equal_digests(spark, tmp_path):
     path = write_files(tmp_path, a="[{},{ },{}]" * 50, b="[{},{ },{}]" * 50, c="[{},{},{ }]" * 50)
     with as_if_large():
