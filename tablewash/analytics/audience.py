@@ -5,16 +5,31 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.dates import LAST_SECOND, epoch_date, epoch_day
+from tablewash.functions.dates import LAST_SECOND, epoch_date, epoch_day, epoch_timestamp
+from tablewash.operators.history import join_as_of
 from tablewash.operators.ordering import with_position
 from tablewash.operators.overlap import nearest_by_overlap
-from tablewash.plans.ratings import COUNT_COLUMNS, SCALE, mean_rating, valid_feed, valid_ratings
+from tablewash.plans.ratings import (
+    COUNT_COLUMNS,
+    SCALE,
+    film_totals,
+    mean_rating,
+    totals,
+    valid_feed,
+    valid_ratings,
+)
+from tablewash.storage import materialize
 
 # A burst is a day with at least this many ratings, and this many times the recent daily mean.
 BURST_MIN_RATINGS = 10
 BURST_FACTOR = 10
 BURST_LOOKBACK_DAYS = 28
 
+# A film's mean has shifted if it moved by more than this many stars and standard errors.
+DRIFT_STARS = 0.25
+DRIFT_STANDARD_ERRORS = 3
+DRIFT_MIN_RATINGS = 10
+
 FAN_RATINGS = (4.0, 4.5, 5.0)
 MIN_SHARED_FANS = 3
 
@@ -25,7 +40,7 @@ def _film_periods(log: DataFrame, period: Column) -> DataFrame:
         valid_ratings(log)
         .where(F.col("rated_at").between(0, LAST_SECOND))
         .groupBy("movie_id", period)
-        .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+        .agg(*totals())
     )
 
 
@@ -59,6 +74,63 @@ def rating_bursts(log: DataFrame) -> DataFrame:
     ).where((count >= BURST_MIN_RATINGS) & (count * BURST_LOOKBACK_DAYS >= prior * BURST_FACTOR))
 
 
+def burst_impact(log: DataFrame) -> DataFrame:
+    """Each flooded film's mean with and without the burst votes of accounts that rate only it."""
+    valid, movie_id = valid_ratings(log), F.col("movie_id")
+    bursts = materialize(rating_bursts(log).select("movie_id", "rated_on"))
+    dated = valid.withColumn("rated_on", epoch_date(F.col("rated_at")))
+    flooders = dated.join(bursts, bursts.columns, "left_semi").groupBy("user_id").agg(*totals())
+    one_film_users = (
+        valid.groupBy("user_id")
+        .agg(F.min(movie_id).alias("movie_id"), F.max(movie_id).alias("highest_id"))
+        .where(movie_id == F.col("highest_id"))
+    )
+    suspect = (
+        flooders.join(one_film_users, "user_id")
+        .groupBy(movie_id)
+        .agg(F.sum("rating_count").alias("suspect_count"), F.sum("rating_sum").alias("suspect_sum"))
+    )
+    trusted = F.expr("try_divide(rating_sum - suspect_sum, rating_count - suspect_count)")
+    return suspect.join(film_totals(log), "movie_id").select(
+        movie_id, "rating_count", mean_rating(), "suspect_count", trusted.alias("trusted_mean")
+    )
+
+
+def rating_drift(log: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each film's mean in the log and in the feed, and whether chance could explain the gap."""
+
+    def moments(rows: DataFrame, side: str) -> DataFrame:
+        count = F.count("*")
+        films = rows.groupBy("movie_id").agg(
+            count.alias(f"{side}_count"),
+            F.avg("rating").alias(f"{side}_mean"),
+            (F.var_samp("rating") / count).alias(f"{side}_noise"),
+        )
+        return films.where(F.col(f"{side}_count") >= DRIFT_MIN_RATINGS)
+
+    both = moments(valid_ratings(log), "log").join(moments(valid_feed(feed), "feed"), "movie_id")
+    error = F.sqrt(F.col("log_noise") + F.col("feed_noise"))
+    allowed = F.greatest(DRIFT_STANDARD_ERRORS * error, F.lit(DRIFT_STARS))
+    has_shifted = F.abs(F.col("feed_mean") - F.col("log_mean")) > allowed
+    judged = both.withColumns({"standard_error": error, "has_shifted": has_shifted})
+    return judged.drop("log_noise", "feed_noise")
+
+
+def ratings_by_version(versions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each version of a film's metadata, and the valid live ratings given while it was in force."""
+    keys = ["movie_id", "version_no"]
+    versions = materialize(versions.select(*keys, "imdb_id", "title", "valid_from", "valid_to"))
+    rated_ts = epoch_timestamp(F.col("rated_at")).alias("rated_ts")
+    moments = valid_feed(feed).groupBy("movie_id", rated_ts).agg(*totals())
+    placed = join_as_of(moments, versions.select(*keys, "valid_from"), "movie_id", "rated_ts")
+    sums = (F.sum(name).alias(name) for name in ("rating_count", "rating_sum"))
+    return (
+        versions.join(placed.groupBy(*keys).agg(*sums), keys, "left")
+        .fillna({"rating_count": 0})
+        .select(*versions.columns, "rating_count", mean_rating())
+    )
+
+
 def ratings_before_release(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """The films with valid ratings dated before their release, and how many of all those are."""
     days = _film_periods(log, epoch_date(F.col("rated_at")).alias("rated_on"))

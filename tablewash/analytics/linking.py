@@ -8,8 +8,8 @@ from tablewash.functions.conversions import empty_to_null, to_integer
 from tablewash.functions.text import matches, strip_pattern
 from tablewash.operators.fuzzy import join_within_two_edits
 from tablewash.operators.graph import clusters
-from tablewash.operators.joins import join_balanced
-from tablewash.plans import wiki
+from tablewash.operators.joins import join_balanced, join_lookup
+from tablewash.plans import ratings, wiki
 from tablewash.storage import checkpoint
 
 _FINAL_REMARK = r" *\([^()]*\)$"
@@ -59,12 +59,36 @@ def link_by_title(records: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _has_title_id() -> Column:
+    return matches(F.col("imdb_id"), rf"\A{wiki.TITLE_ID}\z")
+
+
 def identity_clusters(records: DataFrame, *raw_metadata: DataFrame) -> DataFrame:
     """Group the title ids that are tied together by a shared page address or film number."""
     page = F.concat(F.lit("page "), empty_to_null(cell_string(wiki.cell("url"))))
     sightings = records.select(wiki.title_id().alias("imdb_id"), page.alias("tie"))
     for rows in raw_metadata:
         number = F.concat(F.lit("film "), to_integer(F.col("id")).cast("string"))
-        well_formed = rows.where(matches(F.col("imdb_id"), rf"\A{wiki.TITLE_ID}\z"))
-        sightings = sightings.union(well_formed.select("imdb_id", number))
+        sightings = sightings.union(rows.where(_has_title_id()).select("imdb_id", number))
     return clusters(sightings.dropna(subset=["imdb_id"]), "imdb_id", "tie")
+
+
+def duplicate_films(catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """The film numbers that seem to name one film, among which its ratings are therefore split.
+
+    Numbers are tied by a shared title id, or by a shared title and release date. `keep_movie_id`
+    is the most rated number of each group, or the lowest of those.
+    """
+    title, released = plain_title(F.col("title")), F.col("release_date").cast("string")
+    ties = F.array(F.when(_has_title_id(), F.col("imdb_id")), F.concat(released, F.lit(" "), title))
+    groups = clusters(catalog.select("movie_id", F.explode(ties).alias("tie")), "movie_id", "tie")
+    members = groups.where(F.col("cluster_size") > 1).join(catalog, "movie_id")
+    shown = ["movie_id", "imdb_id", "title", "release_date", "rating_count"]
+    rated = join_lookup(members, ratings.film_totals(log), "movie_id", "movie_id", missing=0)
+    rated = checkpoint(rated.select("cluster_id", *shown))
+    most_rated = F.struct(-F.col("rating_count"), "movie_id")
+    summaries = rated.groupBy("cluster_id").agg(
+        F.min_by("movie_id", most_rated).alias("keep_movie_id"),
+        F.sum("rating_count").alias("combined_count"),
+    )
+    return join_balanced(rated, summaries, ["cluster_id"]).drop("cluster_id")

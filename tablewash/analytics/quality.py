@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.cells import cell_text
+from tablewash.functions.conversions import is_finite
 from tablewash.functions.dates import decade, parse_date
-from tablewash.operators.columns import stack
+from tablewash.operators.columns import stack, with_every
 from tablewash.operators.counting import count_stages
 from tablewash.operators.filters import is_true, is_untrue
 from tablewash.operators.joins import join_balanced
-from tablewash.operators.quantiles import exact_quantiles
+from tablewash.operators.quantiles import exact_quantiles, far_outliers
 from tablewash.plans import films, metadata, ratings, wiki
 from tablewash.storage import checkpoint
 
@@ -86,30 +87,24 @@ def comparison_points(pairs: DataFrame) -> DataFrame:
 
 def source_agreement(pairs: DataFrame) -> DataFrame:
     """Per competing measure, which source knows it and how far apart the two are."""
-    values = checkpoint(films.measure_values(pairs))
+    values = checkpoint(films.measure_values(pairs, "row_no"))
     own, scraped = F.col("metadata_value"), F.col("wiki_value")
     has_own, has_scraped = is_true(own > 0), is_true(scraped > 0)
     cases = {
         "both_known": has_scraped & has_own,
         "wiki_only": has_scraped & ~has_own,
         "metadata_only": ~has_scraped & has_own,
-        "neither_known": ~has_scraped & ~has_own,
+        "neither_known": ~has_scraped & ~has_own & F.col("row_no").isNotNull(),
     }
-    counts = values.groupBy("measure").agg(
+    measures = with_every(values, "measure", films.MEASURES)
+    counts = measures.groupBy("measure").agg(
         *(F.count_if(test).alias(name) for name, test in cases.items()),
         F.avg(F.when(cases["both_known"], F.abs(scraped - own))).alias("mean_gap"),
     )
     ratios = values.where(cases["both_known"]).select("measure", (scraped / own).alias("ratio"))
     medians = exact_quantiles(ratios, "ratio", ["measure"], {"median_ratio": 0.5})
-    measures = pairs.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(films.MEASURES))).alias("measure")
-    )
-    return (
-        measures.join(counts, "measure", "left")
-        .join(medians, "measure", "left")
-        .fillna(0, list(cases))
-        .select("measure", *cases, "median_ratio", "mean_gap")
-    )
+    report = counts.join(medians, "measure", "left")
+    return report.select("measure", *cases, "median_ratio", "mean_gap")
 
 
 def _link_coverage(link: str, left: DataFrame, right: DataFrame, repeating: str) -> DataFrame:
@@ -170,3 +165,18 @@ def rating_vote_agreement(catalog: DataFrame, log: DataFrame) -> DataFrame:
             F.when(both_vary, pearson).alias("correlation"),
         )
     )
+
+
+def measure_outliers(pairs: DataFrame) -> DataFrame:
+    """The settled runtimes, budgets and revenues that are far from those of their decade.
+
+    Logarithms are compared, as a misread unit or decimal point is off by a factor.
+    """
+    dated = pairs.withColumn("decade", decade(F.col("release_date_kaggle")))
+    values = films.measure_suppliers(dated, "row_no", "imdb_id", "decade")
+    resolved = F.col("resolved")
+    known = values.where((resolved > 0) & is_finite(resolved))
+    magnitudes = checkpoint(known.withColumn("magnitude", F.log(resolved)))
+    return far_outliers(magnitudes, "magnitude", ["measure", "decade"]).select(
+        *values.columns, F.exp("q50").alias("typical_value")
+    )

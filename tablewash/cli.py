@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.errors import TablewashError
-from tablewash.plans import delivery, load
+from tablewash.plans import delivery, intake, load
+from tablewash.plans.loaded import LoadedCatalog
 from tablewash.queries import (
     catalog,
     estimates,
@@ -29,6 +30,7 @@ from tablewash.streaming import activity, ingest
 
 log = logging.getLogger(__name__)
 
+SHOWN_ROWS = 20
 QUERY_MODULES = (catalog, scrape, steps, profiles, inspection, review, upkeep, reports, estimates)
 STREAMS = {
     "rating-files": ingest.RatingFileLoader,
@@ -97,7 +99,22 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    delivery.audit_delivery(spark, _inputs(args), args.target).orderBy("accepted").show(20, False)
+    audit = delivery.audit_delivery(spark, _inputs(args), args.target)
+    audit.orderBy("accepted").show(SHOWN_ROWS, truncate=False)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    loaded = LoadedCatalog(spark, _target(args), _options(args))
+    examples = loaded.differences_from(_inputs(args)).take(SHOWN_ROWS)
+    for row in examples:
+        log.info("%s, film %s: %d rows missing, %d too many", *row)
+    if examples:
+        raise TablewashError("The target differs from the files")
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = load.LoadOptions(json_lines=args.json_lines, null_markers=tuple(args.null_marker))
+    intake.import_dataset(spark, _inputs(args), args.dataset, options)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +159,13 @@ def _add_target(command: argparse.ArgumentParser, database: bool = False) -> Non
         )
 
 
+def _add_formats(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--json-lines", action="store_true", help="the scrape has a page per line")
+    command.add_argument(
+        "--null-marker", action="append", default=[], help="metadata text that means null"
+    )
+
+
 def _add_rules(command: argparse.ArgumentParser, formats: bool = True) -> None:
     def switch(name: str, effect: str) -> None:
         command.add_argument(name, action="store_true", help=effect)
@@ -151,10 +175,10 @@ def _add_rules(command: argparse.ArgumentParser, formats: bool = True) -> None:
     switch("--no-rating-counts", "store the films without their rating counts")
     command.add_argument("--film-table", default=load.LoadOptions.film_table)
     command.add_argument("--rating-table", default=load.LoadOptions.rating_table)
-    command.set_defaults(json_lines=False, null_marker=[])
     if formats:
-        switch("--json-lines", "the scrape has one object per line")
-        command.add_argument("--null-marker", action="append", help="metadata text that means null")
+        _add_formats(command)
+    else:
+        command.set_defaults(json_lines=False, null_marker=[])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -170,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (
         add("load", _load, "create the film table and append the ratings"),
         add("reload", _reload, "replace the rows of both tables, keeping their definitions"),
+        add("verify", _verify, "fail unless the tables hold what a load of the files would give"),
     ):
         _add_sources(command)
         _add_target(command, database=True)
@@ -204,6 +229,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     command.add_argument("--dataset", help="where language-volume finds the catalogue")
 
+    command = add("import", _import, "store the three source files as a dataset for queries")
+    _add_sources(command)
+    command.add_argument("dataset")
+    _add_formats(command)
+
     command = add("check", _check, "fail if a dataset is dirtier than the load assumes")
     command.add_argument("dataset")
 
@@ -212,7 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("dataset")
     command.add_argument("--result", help="write the result here as Parquet instead of showing it")
     command.add_argument("--output", help="the folder for tables that the query stores")
-    command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to show")
 
     add("queries", None, "list the ready-made queries")
     return parser

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.operators.columns import quoted
+from tablewash.operators.columns import column, compute_once, nested_columns, quoted
+from tablewash.storage import checkpoint
+
+# Tables are compared by this many checksums, so at most as many rows are broadcast.
+CHECKSUMS = 2**16
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -22,3 +26,32 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         change.alias("change"),
         F.when(change == "changed", F.array_compact(differing)).alias("changed_columns"),
     )
+
+
+def row_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows that two tables without a key hold unequally often, and the `surplus` in `found`.
+
+    Rows are dealt to buckets by their hash, and only the buckets whose checksums differ are
+    compared row by row. Tables that agree are therefore read, but never shuffled.
+    """
+    names, nested = expected.columns, nested_columns(expected.schema)
+    surplus, row_hash = F.col("surplus"), F.col("row_hash")
+    # The hash function skips nulls, also within lists, so their places have to be spelt out.
+    values = [F.to_json(column(name)) if name in nested else column(name) for name in names]
+    rows = (
+        expected.withColumn("surplus", F.lit(-1))
+        .unionByName(found.withColumn("surplus", F.lit(1)))
+        # As a plain column over many renamed ones, the hash would take exponential time to plan.
+        .transform(compute_once, "row_hash", F.xxhash64(*values, *map(F.isnull, values)))
+        .withColumn("bucket", F.pmod(row_hash, CHECKSUMS))
+    )
+    checksums = rows.groupBy("bucket").agg(
+        F.sum(surplus).alias("count_gap"), F.sum(surplus * F.shiftright(row_hash, 32)).alias("gap")
+    )
+    differing = checkpoint(checksums.where("count_gap != 0 OR gap != 0"))
+    return (
+        rows.join(F.broadcast(differing), "bucket", "left_semi")
+        .groupBy(*map(quoted, names))
+        .agg(F.sum(surplus).alias("surplus"))
+        .where(surplus != 0)
+    )

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tablewash.errors import SchemaMismatchError, TooManyColumnsError
 
@@ -25,6 +26,12 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def nested_columns(schema: StructType) -> dict[str, DataType]:
+    """The lists, maps and structs of a schema, with their types."""
+    nested = (ArrayType, MapType, StructType)
+    return {field.name: field.dataType for field in schema if isinstance(field.dataType, nested)}
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Fail unless the frame has all the named columns."""
     missing = sorted(set(names) - set(frame.columns))

@@ -1,7 +1,7 @@
 """Turning a log of states or events into intervals: versions and sessions.
 
-A window over one key would put a hot key's whole log into one task. Both operators first work
-within short periods, so that the window over a key sees at most one row per period.
+A window over one key would put a hot key's whole log into one task. Versions and sessions are
+first found within short periods, so that the window over a key sees one row per period.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.operators.joins import join_balanced
+from tablewash.operators.ordering import with_position
 from tablewash.storage import checkpoint
 
 
@@ -70,6 +71,25 @@ def versions(states: DataFrame, key: str, time: str, tracked: Sequence[str]) ->
     )
 
 
+def join_as_of(events: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
+    """Give each event the columns of its key's state with the last `valid_from` up to its time.
+
+    A join on the key would pair each event of a hot key with all its states. Instead both are put
+    into one order, in which an event belongs to the last state before it.
+    """
+    state = F.struct(*(name for name in states.columns if name != key)).alias("state")
+    starts = states.select(key, F.col("valid_from").alias(time), state)
+    timeline = events.unionByName(starts, allowMissingColumns=True).withColumn(
+        "is_start", F.col("state").isNotNull().cast("int")
+    )
+    # The hash lets the events of one moment spread over several tasks.
+    order = [key, time, F.desc("is_start"), F.xxhash64(*events.columns)]
+    ranked = with_position(timeline, order, weight="is_start")
+    numbered = ranked.where("is_start = 1").selectExpr(key, "position + 1 AS position", "state.*")
+    placed = ranked.where("is_start = 0").select(*events.columns, "position")
+    return join_balanced(placed, numbered, [key, "position"], "left").drop("position")
+
+
 def sessions(
     spans: DataFrame, key: str, start: str, end: str, gap: int, sums: Sequence[str]
 ) -> DataFrame:

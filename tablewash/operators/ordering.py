@@ -24,8 +24,8 @@ def with_position(
 ) -> DataFrame:
     """Add `position`: the number of rows, or the total `weight`, that precedes each row.
 
-    `order` must have no ties. The rows are cut into ranges, which are numbered side by side and
-    shifted by the size of the ranges before them. The cut points come from a sample, so the
+    Only rows of weight 0 may tie in `order`. The rows are cut into ranges, which are numbered side
+    by side and shifted by the size of those before them. The cut points come from a sample, so the
     checkpoint is what keeps them the same on a retry.
     """
     size = F.col(weight) if weight else F.lit(1)

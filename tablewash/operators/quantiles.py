@@ -75,3 +75,13 @@ def describe_numeric(frame: DataFrame, names: Sequence[str]) -> DataFrame:
             F.max(value).alias("max"),
         )
     )
+
+
+def far_outliers(frame: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    """The rows over three interquartile ranges outside their group's quartiles, beside those.
+
+    These are Tukey's outer fences, which outliers themselves cannot move. `frame` is read twice.
+    """
+    rows = join_balanced(frame, exact_quantiles(frame, name, by, QUARTILES), by, match_nulls=True)
+    reach = 3 * (F.col("q75") - F.col("q25"))
+    return rows.where(~column(name).between(F.col("q25") - reach, F.col("q75") + reach))

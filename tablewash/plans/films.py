@@ -105,9 +105,10 @@ def fill_unknown_measures(pairs: DataFrame) -> DataFrame:
     return fill_zero_from(pairs, dict(MEASURES.values()))
 
 
-def reconcile(pairs: DataFrame) -> DataFrame:
-    """Turn matched pairs into rows of `FILM_COLUMNS`."""
-    return select_columns(rename_columns(fill_unknown_measures(pairs), FILM_NAMES), FILM_COLUMNS)
+def reconcile(pairs: DataFrame, *keep: str) -> DataFrame:
+    """Turn matched pairs into rows of `FILM_COLUMNS`, after the other columns to keep."""
+    settled = rename_columns(fill_unknown_measures(pairs), FILM_NAMES)
+    return select_columns(settled, (*keep, *FILM_COLUMNS))
 
 
 def measure_values(pairs: DataFrame, *keep: str) -> DataFrame:
@@ -119,18 +120,16 @@ def measure_values(pairs: DataFrame, *keep: str) -> DataFrame:
     return pairs.select(*keep, stack("measure", values))
 
 
-def measure_suppliers(pairs: DataFrame) -> DataFrame:
+def measure_suppliers(pairs: DataFrame, *keep: str) -> DataFrame:
     """Per pair and measure, the value that `reconcile` settles on and the source it came from."""
-    values = measure_values(pairs, "row_no", "imdb_id").withColumn(
-        "resolved", F.col("metadata_value")
-    )
+    values = measure_values(pairs, *keep).withColumn("resolved", F.col("metadata_value"))
     supplier = (
         F.when(F.col("resolved").isNull(), "none")
         .when(F.col("metadata_value") == 0, "wiki")
         .otherwise("metadata")
     )
     return fill_zero_from(values, {"resolved": "wiki_value"}).select(
-        "row_no", "imdb_id", "measure", "resolved", supplier.alias("supplier")
+        *keep, "measure", "resolved", supplier.alias("supplier")
     )
 
 

@@ -7,15 +7,12 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewash.errors import TableExistsError
-from tablewash.operators.columns import rename_columns, union_labelled
-from tablewash.operators.joins import join_lookup
+from tablewash.operators.columns import rename_columns
 from tablewash.plans import metadata
 from tablewash.plans.films import build_films, with_rating_counts
 from tablewash.plans.ratings import STORED_COUNT_NAMES
-from tablewash.plans.wiki import LIST_FIELDS
 from tablewash.sinks.table import Mode
 from tablewash.sinks.target import LoadReport, PendingLoad, Target, append_rows
 from tablewash.sources.json_files import read_json_arrays, read_json_lines
@@ -70,11 +67,15 @@ def film_table_rows(films: DataFrame, ratings: DataFrame, options: LoadOptions)
     return rename_columns(with_rating_counts(films, ratings), STORED_COUNT_NAMES)
 
 
-def _read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> DataFrame:
+def read_records(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> DataFrame:
+    """The scraped pages of the source files, as (record_no, record)."""
+    return (read_json_lines if options.json_lines else read_json_arrays)(spark, inputs.wiki)
+
+
+def read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> DataFrame:
     """The films of the source files. Raises `ConversionError` at once for unreadable metadata."""
-    read_records = read_json_lines if options.json_lines else read_json_arrays
-    raw_metadata = read_metadata_csv(spark, inputs.metadata, options.null_markers)
-    return reconcile_films(read_records(spark, inputs.wiki), metadata.clean(raw_metadata), options)
+    typed_metadata = metadata.clean(read_metadata_csv(spark, inputs.metadata, options.null_markers))
+    return reconcile_films(read_records(spark, inputs, options), typed_metadata, options)
 
 
 def _load_both(
@@ -89,7 +90,7 @@ def _load_both(
 
     The rating files, by far the largest input, are parsed once: the counts come from staged rows.
     """
-    films, ratings = _read_films(spark, inputs, options), read_ratings_csv(spark, inputs.ratings)
+    films, ratings = read_films(spark, inputs, options), read_ratings_csv(spark, inputs.ratings)
     rating_load = PendingLoad(target.table(spark, options.rating_table), ratings, rating_mode)
     film_rows = film_table_rows(films, rating_load.rows(), options)
     film_load = PendingLoad(target.table(spark, options.film_table), film_rows, film_mode)
@@ -151,7 +152,7 @@ def resume_load(
     if plan not in films.labels():
         if films.exists():
             raise TableExistsError(f"{films.name} was loaded from other files or in other portions")
-        reconciled = _read_films(spark, inputs, options)
+        reconciled = read_films(spark, inputs, options)
         all_ratings = read_ratings_csv(spark, inputs.ratings)
         films.create(film_table_rows(reconciled, all_ratings, options), plan)
 
@@ -162,52 +163,3 @@ def resume_load(
         ratings.append(read_ratings_csv(spark, files_by_label[label]), label)
         log.info("%s: portion %s loaded in %.1f s", ratings.name, label, time.monotonic() - started)
     return len(pending) - len(pending[:max_portions])
-
-
-@dataclass(frozen=True)
-class LoadedCatalog:
-    """The two tables of a loaded target, and views for checking them against each other."""
-
-    spark: SparkSession
-    target: Target
-    options: LoadOptions = LoadOptions()
-
-    def films(self) -> DataFrame:
-        """The film table, with count names that need no backticks: rating_0_5 for rating_0.5."""
-        stored = self.target.table(self.spark, self.options.film_table).read()
-        lists_as_json = [n for n, kind in stored.dtypes if n in LIST_FIELDS and kind == "string"]
-        decoded = stored.withColumns({n: F.from_json(n, "array<string>") for n in lists_as_json})
-        return decoded.withColumnsRenamed({dot: plain for plain, dot in STORED_COUNT_NAMES.items()})
-
-    def ratings(self) -> DataFrame:
-        """The raw ratings table."""
-        return self.target.table(self.spark, self.options.rating_table).read()
-
-    def _film_ids(self) -> DataFrame:
-        return self.films().selectExpr("kaggle_id AS movie_id")
-
-    @staticmethod
-    def _rows_per_id(rows: DataFrame, name: str) -> DataFrame:
-        return rows.dropna(subset=["movie_id"]).groupBy("movie_id").agg(F.count("*").alias(name))
-
-    def films_with_stored_ratings(self) -> DataFrame:
-        """Each stored film with `stored_ratings`, the number of raw rows under its id."""
-        stored = self._rows_per_id(self.ratings(), "stored_ratings")
-        return join_lookup(self.films(), stored, "kaggle_id", "movie_id", missing=0)
-
-    def rows_per_film(self) -> DataFrame:
-        """For every id in either table, its `film_rows` and its `stored_ratings`."""
-        stored = self._rows_per_id(self.ratings(), "stored_ratings")
-        listed = self._rows_per_id(self._film_ids(), "film_rows")
-        return listed.join(stored, "movie_id", "full").fillna(0)
-
-    def sizes(self) -> DataFrame:
-        """Each table's `row_count` and `distinct_films`."""
-        tables = {
-            self.options.film_table: self._film_ids(),
-            self.options.rating_table: self.ratings(),
-        }
-        row_count = F.count("*").alias("row_count")
-        film_count = F.count_distinct("movie_id").alias("distinct_films")
-        sizes = {name: rows.agg(row_count, film_count) for name, rows in tables.items()}
-        return union_labelled("table_name", sizes)

@@ -33,13 +33,14 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return pivot_counts(ratings, "movie_id", "rating", "user_id", COUNT_COLUMNS)
 
 
+def totals() -> list[Column]:
+    """The aggregates `rating_count` and `rating_sum`, which unlike a mean can be added up again."""
+    return [F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum")]
+
+
 def film_totals(ratings: DataFrame) -> DataFrame:
-    """Each film's `rating_count` and `rating_sum`: all that a join needs of its valid ratings."""
-    return (
-        valid_ratings(ratings)
-        .groupBy("movie_id")
-        .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
-    )
+    """The `totals` of each film: all that a join needs of its valid ratings."""
+    return valid_ratings(ratings).groupBy("movie_id").agg(*totals())
 
 
 def mean_rating() -> Column:

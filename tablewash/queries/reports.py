@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.analytics import audience, catalog, linking, people
-from tablewash.plans import metadata, wiki
+from tablewash.plans import metadata, upkeep, wiki
 from tablewash.queries.inputs import read_catalog, read_pairs
 from tablewash.sources.dataset import read_scrape, read_table
 
@@ -70,6 +70,26 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rating_bursts(read_table(spark, data_dir, "ratings"))
 
 
+def burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the floods of votes from one-film accounts have moved each film's mean rating."""
+    return audience.burst_impact(read_table(spark, data_dir, "ratings"))
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each film's live ratings differ from its earlier ones by more than chance."""
+    log, feed = (read_table(spark, data_dir, name) for name in ("ratings", "rating_feed"))
+    return audience.rating_drift(log, feed)
+
+
+def ratings_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live ratings by the title and title id that their film had when they were given."""
+    versions = upkeep.metadata_versions(
+        read_table(spark, data_dir, "film_metadata"),
+        read_table(spark, data_dir, "metadata_updates"),
+    )
+    return audience.ratings_by_version(versions, read_table(spark, data_dir, "rating_feed"))
+
+
 def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every rater, to tell one-off accounts, heavy raters and extreme voters apart."""
     return audience.rater_profiles(read_table(spark, data_dir, "ratings"))

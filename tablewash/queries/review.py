@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.analytics import assumptions, audience, formats, people
+from tablewash.analytics import assumptions, audience, formats, linking, people, quality, repairs
 from tablewash.functions.conversions import to_integer
 from tablewash.operators import dedup
 from tablewash.plans import metadata, wiki
-from tablewash.queries.inputs import read_catalog
+from tablewash.queries.inputs import read_catalog, read_pairs
 from tablewash.sources.dataset import read_scrape, read_table
 
 
@@ -57,3 +57,20 @@ def ratings_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late the live ratings come, to choose how long a day must stay open."""
     return audience.feed_lateness(read_table(spark, data_dir, "rating_feed"))
+
+
+def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runtimes, budgets and revenues that are implausible for their decade, by source."""
+    return quality.measure_outliers(read_pairs(spark, data_dir))
+
+
+def duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that the catalogue lists under several numbers, and which number to keep."""
+    log = read_table(spark, data_dir, "ratings")
+    return linking.duplicate_films(read_catalog(spark, data_dir), log)
+
+
+def repaired_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film table with broken rows, lost links, misread texts and gaps repaired."""
+    raw_metadata = read_table(spark, data_dir, "film_metadata")
+    return repairs.repaired_films(read_scrape(spark, data_dir), raw_metadata)

@@ -63,6 +63,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """No rows, with the named table's schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet()
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Store one table of a new dataset; fail if it is already there."""
+    rows.write.parquet(_path(data_dir, name))
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table`, dealt out to all cores if it has too few row groups to keep them busy."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism

@@ -1,6 +1,6 @@
 """Streams that summarise the live rating feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import SECONDS_PER_DAY, epoch_date, epoch_day, epoch_timestamp
@@ -16,10 +16,6 @@ DAY_CLOSES_AFTER_HOURS = 48
 SESSION_GAP_SECONDS = 1800
 
 
-def _totals() -> list[Column]:
-    return [F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum")]
-
-
 class LiveRatingCounts(StreamJob):
     """Keeps every film's ten rating counts; each batch publishes only the films it changed."""
 
@@ -57,7 +53,7 @@ class DailyActivity(StreamJob):
             .withColumn("rated_ts", F.timestamp_seconds("rated_at"))
             .withWatermark("rated_ts", f"{DAY_CLOSES_AFTER_HOURS} hours 1 second")
             .groupBy("movie_id", F.window("rated_ts", "1 day"))
-            .agg(*_totals())
+            .agg(*ratings.totals())
             .withColumn("rated_on", epoch_date(F.unix_seconds("window.start")))
             .drop("window")
         )
@@ -100,7 +96,7 @@ class LanguageVolume(StreamJob):
 
     def _store(self, feed: DataFrame, label: str) -> None:
         # Totals per film and day come first, so a hot film is a few rows in the join.
-        films = feed.groupBy(ratings.received_on(), "movie_id").agg(*_totals())
+        films = feed.groupBy(ratings.received_on(), "movie_id").agg(*ratings.totals())
         looked_up = films.join(self._languages, "movie_id", "left").fillna({"is_listed": False})
         self._volume.merge(looked_up.drop("movie_id"), label)
 

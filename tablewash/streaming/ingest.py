@@ -10,7 +10,7 @@ from tablewash.operators.records import parse_records
 from tablewash.plans import ratings, wiki
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.merged_table import MergedTable
-from tablewash.sources.dataset import RATING_COLUMNS, SCHEMAS
+from tablewash.sources.dataset import RATING_COLUMNS, empty_table
 from tablewash.sources.lines import line_digests, number_lines, read_lines
 from tablewash.sources.ratings_csv import KNOWN_HEADERS, scan_rating_lines
 from tablewash.storage import materialize
@@ -45,9 +45,8 @@ class RatingFileLoader(StreamJob):
         self._loaded.append(fresh, label)
 
     def read(self) -> DataFrame:
-        if not self._ratings.exists():
-            return self.spark.read.schema(SCHEMAS["ratings"]).parquet()
-        return self._ratings.read()
+        is_loaded = self._ratings.exists()
+        return self._ratings.read() if is_loaded else empty_table(self.spark, "ratings")
 
 
 class FeedDeduplicator(StreamJob):

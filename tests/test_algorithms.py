@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tablewash.operators import graph, history, sketches
+from tablewash.operators.changes import row_differences
 from tablewash.operators.fuzzy import join_within_two_edits
 from tablewash.operators.ordering import with_position
 from tablewash.operators.overlap import SHARD_WORK, nearest_by_overlap
@@ -177,3 +178,32 @@ def test_approximate_percentiles_are_close_in_rank(spark):
     found = sketches.approximate_percentiles(table, "name", "id", [1, 50, 99])
     expected = {pct: pct * 2000 for pct in (1, 50, 99)}
     assert by_key(found, "pct", "estimate") == pytest.approx(expected, abs=200)
+
+
+def test_events_meet_the_state_in_force(dice):
+    starts = {(dice.choice([1, 1, 2, None]), dice.randrange(5, 30)) for _ in range(40)}
+    states = [(key, start, no) for no, (key, start) in enumerate([(2, None), *starts])]
+    events = [(dice.choice([1, 1, 2, 3, None]), dice.randrange(35), no) for no in range(300)]
+
+    def in_force(key, time):
+        own = [(start or 0, no) for other, start, no in states if key and other == key]
+        return max(((start, no) for start, no in own if start <= time), default=(0, None))[1]
+
+    joined = history.join_as_of(
+        frame(events, "key int, time int, event_no int"),
+        frame(states, "key int, valid_from int, state_no int"),
+        "key",
+        "time",
+    )
+    assert by_key(joined, "event_no", "state_no") == {no: in_force(k, t) for k, t, no in events}
+
+
+def test_row_differences_count_repeats_and_tell_nulls_apart(dice):
+    choices = [(1, None, None), (None, 1, None), (1, 1, ["a", None]), (1, 1, ["a"]), (2, 2, [])]
+    expected = dice.choices(choices, k=50)
+    found = [*expected, choices[0], choices[2], choices[2]]
+    for row in (choices[1], choices[3], choices[3]):
+        found.remove(row)
+    tables = (frame(rows, "a int, `b.c` int, d array<string>") for rows in (expected, found))
+    lists = by_key(row_differences(*tables), "surplus", "d")
+    assert lists == {1: None, -1: None, 2: ["a", None], -2: ["a"]}

@@ -6,13 +6,25 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash.cli import main
 from tablewash.errors import ConversionError, TableExistsError
 from tablewash.plans import delivery, load
+from tablewash.plans.loaded import LoadedCatalog
+from tablewash.queries import catalog
 from tablewash.sinks.target import Target
-from tablewash.sources.dataset import METADATA_COLUMNS
-from tests.support import by_key, database_url, film, page, rows_of, write_dataset, write_files
+from tablewash.sources.dataset import METADATA_COLUMNS, read_table
+from tests.support import (
+    by_key,
+    database_url,
+    film,
+    frame,
+    page,
+    rows_of,
+    write_dataset,
+    write_files,
+)
 
 HEADER = "userId,movieId,rating,timestamp\n"
 RATINGS = [(None, None, None, None), (1, 1, 4.0, 5), (1, 1, 4.0, 5), (2, 1, 3.7, 6), (3, 9, 1.0, 7)]
@@ -54,7 +66,7 @@ def target(request, folder) -> Target:
 
 
 def test_load_then_reload(spark, inputs, target):
-    loaded = load.LoadedCatalog(spark, target)
+    loaded = LoadedCatalog(spark, target)
     assert [report.rows_loaded for report in load.load_catalog(spark, inputs, target)] == [2, 5]
     assert "rating_4.0" in target.table(spark, "films").read().columns
     with pytest.raises(TableExistsError):
@@ -71,6 +83,31 @@ def test_load_then_reload(spark, inputs, target):
     ]
 
 
+def test_verification_finds_lost_doubled_and_changed_rows(spark, inputs, target):
+    load.load_catalog(spark, inputs, target)
+    assert main(["verify", inputs.wiki, inputs.metadata, inputs.ratings, target.location]) == 0
+
+    films = target.table(spark, "films")
+    films.replace(films.read().withColumn("imdb_id", F.lit("tt0000001")))
+    target.table(spark, "ratings").replace(frame([*RATINGS[2:], RATINGS[-1]], "ratings"))
+    assert rows_of(LoadedCatalog(spark, target).differences_from(inputs)) == [
+        ("films", 2, 1, 1),
+        ("ratings", None, 1, 0),
+        ("ratings", 1, 1, 0),
+        ("ratings", 9, 0, 1),
+    ]
+
+
+def test_an_imported_dataset_gives_the_films_of_a_load(spark, inputs, folder, tmp_path):
+    data_dir = str(tmp_path / "data")
+    assert main(["import", inputs.wiki, inputs.metadata, inputs.ratings, data_dir]) == 0
+    ids = by_key(read_table(spark, data_dir, "film_metadata"), "row_no", "id")
+    assert ids == {1: "1", 2: "2", 3: "3"} and read_table(spark, data_dir, "rating_feed").isEmpty()
+    load.load_catalog(spark, inputs, Target(folder))
+    loaded = LoadedCatalog(spark, Target(folder)).films()
+    assert rows_of(catalog.films_with_ratings(spark, data_dir)) == rows_of(loaded)
+
+
 def test_bad_input_changes_nothing(spark, inputs, folder, tmp_path):
     unmatched_row = metadata_text(film(77, budget="1,200"))
     bad_metadata = replace(inputs, metadata=write_files(tmp_path / "m", a=unmatched_row))
@@ -97,7 +134,7 @@ def test_a_stopped_load_resumes_without_loss_or_doubling(spark, inputs, target,
     second.write_text(content + "broken")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load.resume_load(spark, inputs, target, portions=3)
-    loaded = load.LoadedCatalog(spark, target)
+    loaded = LoadedCatalog(spark, target)
     assert loaded.ratings().count() == 2
 
     second.write_text(content)
@@ -125,7 +162,7 @@ def test_a_delivery_survives_broken_files_and_rows(spark, rough_inputs, target,
         delivery.SourceReport("metadata_files", 3, 1, 1),
         delivery.SourceReport("rating_files", 6, 1, 1),
     ]
-    films = load.LoadedCatalog(spark, target).films()
+    films = LoadedCatalog(spark, target).films()
     assert by_key(films, "kaggle_id", "rating_4_0") == {1: 2, 2: 0}
     rejects = delivery.quarantine(spark, folder, "metadata_files").read()
     assert rows_of(rejects, "reason") == [("ends_inside_quotes",), ("unreadable budget",)]
@@ -149,7 +186,7 @@ def test_command_line_load_with_both_corrections(spark, inputs, folder):
     command = ["load", inputs.wiki, inputs.metadata, inputs.ratings, folder]
     switches = ["--resolve-box-office-ranges", "--drop-date-conflicts", "--no-rating-counts"]
     assert main([*command, *switches]) == 0
-    films = load.LoadedCatalog(spark, Target(folder)).films()
+    films = LoadedCatalog(spark, Target(folder)).films()
     assert by_key(films, "kaggle_id", "revenue") == {1: 12_000_000} and len(films.columns) == 31
     assert main(command) == 1
 

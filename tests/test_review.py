@@ -104,3 +104,49 @@ def test_names_are_one_across_case_and_unicode_form_but_not_across_accents(spark
         decomposed: "Zoë Vale",
         "B. MOSS": "B. Moss",
     }
+
+
+def test_one_film_under_several_numbers_keeps_its_most_rated_one(spark, scrape):
+    twin = {"title": "Dune Road", "release_date": "1999-01-01"}
+    rows = [
+        film(1, **twin),
+        film(2, **{**twin, "title": " dune road (1999 film)"}),
+        film(3, imdb_id="tt0000002"),
+        film(4, **{**twin, "release_date": "2010-01-01"}),
+        *(film(no, imdb_id="0", release_date="1999-01-01") for no in (5, 6)),
+        *(film(no, imdb_id=None, title="Undated") for no in (7, 8)),
+    ]
+    ratings = [(1, 2, 4.0, 0), (2, 2, 4.0, 0), (1, 3, 1.0, 0), (None, 3, 1.0, 0), (1, 4, 1.0, 0)]
+    found = review.duplicate_films(spark, scrape(film_metadata=rows, ratings=ratings))
+    shown = ("movie_id", "rating_count", "keep_movie_id", "combined_count")
+    assert rows_of(found, *shown) == [(1, 0, 2, 3), (2, 2, 2, 3), (3, 1, 2, 3)]
+
+
+def test_each_repair_shows_in_the_film_table(spark, scrape):
+    unlinked = {"Director": "A. Vale", "year": 2000}
+    data_dir = scrape(
+        page(1, {"Budget": "$7 million"}),
+        page(2, {"Budget": "$35M"}),
+        page(3),
+        page(3, {"Starring": ["B. Moss"], "Director": "C. Reed"}),
+        {**unlinked, "title": "Dune Road (film)"},
+        {**unlinked, "title": "Oat"},
+        page(6),
+        film_metadata=[
+            film(1, budget="0"),
+            film(2, budget="0"),
+            film(3),
+            film(4, title="Dune Road", release_date="1999-01-01"),
+            film(5, title="Oak", release_date="2000-01-01"),
+            film(6, overview="First line"),
+            {"row_no": 7, "adult": "second line", "belongs_to_collection": "1.5"},
+        ],
+    )
+    found = review.repaired_films(spark, data_dir)
+    assert rows_of(found, "kaggle_id", "change", "changed_columns", "budget", "director") == [
+        (1, None, None, 7e6, ["A. Vale"]),
+        (2, "changed", ["budget"], 35e6, ["A. Vale"]),
+        (3, "changed", ["starring"], None, ["A. Vale"]),
+        (4, "added", None, None, ["A. Vale"]),
+        (6, "changed", ["popularity", "overview"], None, ["A. Vale"]),
+    ]
