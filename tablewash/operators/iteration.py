@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tablewash.operators.joins import join_balanced
 from tablewash.storage import cached, materialize
 
-# Values are sent to the rows if all keys, each with room for a few numbers, fit into this size.
+# Values are sent to the rows if all keys, each with its numbers, fit into this size.
 MAX_BROADCAST_BYTES = 64 * 2**20
-_VALUE_BYTES = 32
 # Beyond it the rows are partitioned by key, and a key with more rows than this is salted.
 ROWS_PER_SALT = 1_000_000
 
@@ -19,14 +18,14 @@ Join = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def repeated_join(rows: DataFrame, key: str) -> Iterator[Join]:
-    """Yields a function that inner-joins `rows` to a frame with a few numbers per key of theirs.
+def repeated_join(rows: DataFrame, key: str, numbers: int = 4) -> Iterator[Join]:
+    """Yields a function that inner-joins `rows` to a frame of up to `numbers` numbers per key.
 
     `rows` must be distinct and should be materialized. They are shuffled once at most, however
     often the function is used.
     """
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    key_bytes = F.octet_length(F.col(key).cast("string")) + _VALUE_BYTES
+    key_bytes = F.octet_length(F.col(key).cast("string")) + 8 * numbers
     if (sizes.agg(F.sum(key_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         yield lambda values: rows.join(F.broadcast(values), key)
         return

@@ -19,6 +19,14 @@ def _size_of_earlier_parts(parts: DataFrame, size: Column) -> Column:
     return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_part]")
 
 
+def with_serial(frame: DataFrame, name: str = "serial") -> DataFrame:
+    """Add a column of 0, 1, 2 and so on, in the order in which the rows lie. No shuffle."""
+    in_part = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    parts = materialize(frame.withColumns({"_part": F.spark_partition_id(), name: in_part}))
+    serial = _size_of_earlier_parts(parts, F.lit(1)) + F.col(name)
+    return parts.withColumn(name, serial).drop("_part")
+
+
 def with_position(
     frame: DataFrame, order: Sequence[Column | str], weight: str | None = None
 ) -> DataFrame:
@@ -26,24 +34,17 @@ def with_position(
 
     Only rows of weight 0 may tie in `order`. The rows are cut into ranges, which are numbered side
     by side and shifted by the size of those before them. The cut points come from a sample, so the
-    checkpoint is what keeps them the same on a retry.
+    ranges are stored to keep them the same on a retry.
     """
-    size = F.col(weight) if weight else F.lit(1)
-    ranged = frame.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    ranged = checkpoint(ranged)
+    ranged = frame.repartitionByRange(*order)
+    if weight is None:
+        return with_serial(ranged.sortWithinPartitions(*order), "position")
+    ranged, size = checkpoint(ranged.withColumn("_part", F.spark_partition_id())), F.col(weight)
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     position = _size_of_earlier_parts(ranged, size) + F.sum(size).over(so_far) - size
     return ranged.withColumn("position", position).drop("_part")
 
 
-def with_serial(frame: DataFrame) -> DataFrame:
-    """Add `serial`: 0, 1, 2 and so on, in the order in which the rows happen to lie. No shuffle."""
-    in_part = F.monotonically_increasing_id() % _IDS_PER_PARTITION
-    parts = materialize(frame.withColumns({"_part": F.spark_partition_id(), "serial": in_part}))
-    serial = _size_of_earlier_parts(parts, F.lit(1)) + F.col("serial")
-    return parts.withColumn("serial", serial).drop("_part")
-
-
 def head_rows(frame: DataFrame, order: str, count: int = 5) -> DataFrame:
     """The first rows by the column `order`."""
     return frame.orderBy(order).limit(count)

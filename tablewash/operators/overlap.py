@@ -26,6 +26,8 @@ from tablewash.storage import materialize
 # The most list entries that one shard of an item expands, and how many such shards fill a cell.
 SHARD_WORK = 1_000_000
 SHARDS_PER_CELL = 4
+# Beyond this many cells, a task works through several in turn.
+MAX_TASKS = 50_000
 
 
 def _overlap_counter() -> Callable[[pa.Table], pa.Table]:
@@ -45,11 +47,12 @@ def _overlap_counter() -> Callable[[pa.Table], pa.Table]:
         shifts = np.cumsum(list_sizes)[rows] - np.cumsum(sizes)
         met = second_nos[np.arange(sizes.sum()) + np.repeat(shifts, sizes)]
         meetings = np.repeat(first_nos * len(seconds), sizes) + met
-        pairs, shared = np.unique(meetings, return_counts=True)
+        is_upward = np.repeat(anchor_items, sizes) < seconds[met]
+        pairs, shared = np.unique(meetings[is_upward], return_counts=True)
 
         first_no, second_no = np.divmod(pairs, len(seconds))
         first, second = firsts[first_no], seconds[second_no]
-        keep = (first < second) & (shared >= anchor_needs[seen_at][first_no])
+        keep = shared >= anchor_needs[seen_at][first_no]
         return pa.table({"first": first[keep], "second": second[keep], "shared": shared[keep]})
 
     return count_overlaps
@@ -74,7 +77,7 @@ def _shared_counts(
     return (
         anchors.join(lists, "member")
         .selectExpr(f"CAST((cell + chunk) % {cell_count} AS int) AS cell", "anchors", "items")
-        .repartitionById(cell_count, "cell")
+        .repartitionById(min(cell_count, MAX_TASKS), "cell")
         .groupBy("cell")
         .applyInArrow(_overlap_counter(), "first bigint, second bigint, shared bigint")
         .groupBy("first", "second")

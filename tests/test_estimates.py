@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tablewash.models import imputation, taste
+from tablewash.models import imputation, recommendation, taste
 from tablewash.queries import catalog, estimates
 from tablewash.queries.inputs import read_catalog
 from tablewash.queries.sql import load_statements
@@ -79,10 +79,10 @@ def test_predicted_ratings_beat_the_film_mean(spark, folder):
     assert evaluation.test_rows > 1000 and evaluation.model < 0.95 * evaluation.baseline
 
 
-def test_recommendations_keep_up_with_popularity(spark, folder):
-    picks, evaluation = taste.recommend_held_out(read_table(spark, folder, "ratings"))
+def test_recommendations_beat_popularity(spark, folder):
+    picks, evaluation = recommendation.recommend_held_out(read_table(spark, folder, "ratings"))
     assert picks.count() == 10 * evaluation.test_rows
-    assert evaluation.model > 0.9 * evaluation.baseline
+    assert evaluation.model > 1.3 * evaluation.baseline
 
 
 def test_imputed_values_beat_their_baselines(spark, folder):

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from tablewash.models import biases, imputation, matching, segments, synonyms, taste
+from tablewash.models.audiences import AUDIENCES, SMOOTHING
+from tablewash.models.recommendation import TASTE_WEIGHT, recommend, recommend_held_out
 from tablewash.plans import films, metadata, ratings
 from tablewash.storage import materialize
 from tests.support import by_key, film, frame, page, records, rows_of
@@ -66,16 +68,24 @@ def test_recommendations_equal_scoring_every_film(taste_log):
     split = taste.hold_out_latest(frame(taste_log, "ratings"))
     model = taste.fit_taste(split.training, ratings_per_shard=30)
     seen = set(rows_of(split.training, "user_id", "movie_id"))
-    ranked = sorted(model.films.collect(), key=lambda row: (-row.film_count, row.movie_id))
+    members = split.held_out.selectExpr("user_id", "int(user_id % 3) AS audience")
+    audience, known_films = by_key(members, "user_id", "audience"), sorted(model.films.collect())
+    picks = Counter((audience.get(user), number) for user, number in seen)
+
+    def ranked(no: int) -> list:
+        return sorted(
+            known_films, key=lambda f: -picks[no, f.movie_id] - SMOOTHING * f.film_count / AUDIENCES
+        )
+
     expected = []
     for user in sorted(model.users.join(split.held_out, "user_id").collect()):
         scores = []
-        for rank, row in enumerate(ranked, 1):
+        for rank, row in enumerate(ranked(audience[user.user_id]), 1):
             liking = row.film_bias + np.dot(user.user_factors, row.film_factors)
             if (user.user_id, row.movie_id) not in seen:
-                scores.append((-(1 + taste.TASTE_WEIGHT * math.tanh(liking)) / rank, row.movie_id))
+                scores.append((-(1 + TASTE_WEIGHT * math.tanh(liking)) / rank, row.movie_id))
         expected += [(user.user_id, no, best[1]) for no, best in enumerate(sorted(scores)[:5], 1)]
-    found = taste.recommend(model, split.training, split.held_out, 5)
+    found = recommend(model, split.training, members, 5)
     assert rows_of(found.drop("score")) == expected
     assert np.mean([user % 2 == number % 2 for user, _, number in expected]) > 0.55
 
@@ -83,6 +93,18 @@ def test_recommendations_equal_scoring_every_film(taste_log):
     assert unknown.predicted_rating == unknown.baseline_rating == model.mean
 
 
+def test_users_get_the_films_that_their_audience_picks(dice):
+    picked = {user: dice.sample(range(user % 4, 80, 4), 12) for user in range(400)}
+    log = [(user, no, 3.0, time) for user, own in picked.items() for time, no in enumerate(own)]
+    lists, evaluation = recommend_held_out(frame(log + ODD_RATINGS, "ratings"), count=9)
+    assert np.mean([row.user_id % 4 == row.movie_id % 4 for row in lists.collect()]) > 0.9
+
+    counts = Counter(no for own in picked.values() for no in own[:-1])
+    popular = sorted(counts, key=lambda no: (-counts[no], no))
+    hits = [own[-1] in [no for no in popular if no not in own[:-1]][:9] for own in picked.values()]
+    assert evaluation.baseline == np.mean(hits) and evaluation.model > 0.9
+
+
 def catalog_of(rows: list[dict]):
     return metadata.catalog(frame(rows, "film_metadata"))
 
