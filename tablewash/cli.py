@@ -25,6 +25,7 @@ from tablewash.queries import (
 )
 from tablewash.queries.inputs import read_catalog
 from tablewash.session import build_session
+from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.target import Target
 from tablewash.streaming import activity, ingest
 
@@ -127,6 +128,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run(args.inbox, args.interval)
 
 
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in FolderTable(spark, args.table).obsolete_paths():
+        print(path)
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes = review.check_assumptions(spark, args.dataset).collect()
     for row in outcomes:
@@ -229,6 +235,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     command.add_argument("--dataset", help="where language-volume finds the catalogue")
 
+    command = add("obsolete", _obsolete, "list the subfolders that a stored table no longer needs")
+    command.add_argument("table", help="the table's folder")
+
     command = add("import", _import, "store the three source files as a dataset for queries")
     _add_sources(command)
     command.add_argument("dataset")

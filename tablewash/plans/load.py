@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.errors import TableExistsError
 from tablewash.operators.columns import rename_columns
@@ -18,6 +19,7 @@ from tablewash.sinks.target import LoadReport, PendingLoad, Target, append_rows
 from tablewash.sources.json_files import read_json_arrays, read_json_lines
 from tablewash.sources.metadata_csv import read_metadata_csv
 from tablewash.sources.ratings_csv import read_ratings_csv
+from tablewash.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -123,13 +125,25 @@ def reload_catalog(
     return _load_both(spark, inputs, target, options, "replace", "replace")
 
 
-def _rating_portions(
-    spark: SparkSession, path: str, count: int
-) -> tuple[str, dict[str, list[str]]]:
-    """A fingerprint of the way the rating files are dealt out, and the files by portion label."""
+@dataclass(frozen=True)
+class _Portion:
+    """Of the rows in some rating files, one of `slices` equal shares."""
+
+    files: list[str]
+    slice_no: int
+    slices: int
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = read_ratings_csv(spark, self.files)
+        return rows.where(F.pmod(F.xxhash64(*rows.columns), self.slices) == self.slice_no)
+
+
+def _rating_portions(spark: SparkSession, path: str, count: int, target: Target) -> list[_Portion]:
     files = sorted(map(unquote, read_ratings_csv(spark, path).inputFiles()))
-    plan = hashlib.sha256(repr((files, count)).encode()).hexdigest()[:16]
-    return plan, {f"{plan}_{no}": files[no::count] for no in range(min(count, len(files)))}
+    groups = [files[no::count] for no in range(min(count, len(files)))]
+    # Every slice parses its files anew, which only the slow inserts of a database make worthwhile.
+    slices = count // len(groups) if groups and target.is_database else 1
+    return [_Portion(group, no, slices) for group in groups for no in range(slices)]
 
 
 def resume_load(
@@ -142,11 +156,14 @@ def resume_load(
 ) -> int:
     """Load in portions, carrying on where an earlier run stopped.
 
-    A portion is a set of whole rating files, so none is read twice. Its label is committed together
-    with its rows, which makes the tables their own record of progress. `max_portions` ends the run
-    early, for instance to fit a maintenance window. Returns the number of portions still to load.
+    A portion is a set of whole rating files, or for a database a share of one if there are too few.
+    Its label is committed together with its rows, which makes the tables their own record of
+    progress. `max_portions` ends the run early, for instance to fit a maintenance window. Returns
+    the number of portions still to load.
     """
-    plan, files_by_label = _rating_portions(spark, inputs.ratings, portions)
+    all_portions = _rating_portions(spark, inputs.ratings, portions, target)
+    plan = hashlib.sha256(repr(all_portions).encode()).hexdigest()[:16]
+    by_label = {f"{plan}_{no}": portion for no, portion in enumerate(all_portions)}
     films = target.table(spark, options.film_table)
     ratings = target.table(spark, options.rating_table)
     if plan not in films.labels():
@@ -157,9 +174,10 @@ def resume_load(
         films.create(film_table_rows(reconciled, all_ratings, options), plan)
 
     done = ratings.labels()
-    pending = [label for label in files_by_label if label not in done]
+    pending = [label for label in by_label if label not in done]
     for label in pending[:max_portions]:
         started = time.monotonic()
-        ratings.append(read_ratings_csv(spark, files_by_label[label]), label)
+        with scratch_scope(spark):
+            ratings.append(by_label[label].read(spark), label)
         log.info("%s: portion %s loaded in %.1f s", ratings.name, label, time.monotonic() - started)
     return len(pending) - len(pending[:max_portions])

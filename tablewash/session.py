@@ -13,7 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One film can hold a third of the ratings, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Long-running streams checkpoint every batch; let Spark drop those that are no longer used.
+    # A stream keeps state per film, which must not have to fit into the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterations checkpoint every step; let Spark drop those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every column operator takes longer than building the operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

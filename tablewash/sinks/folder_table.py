@@ -6,7 +6,7 @@ segments after it. A write that stops halfway therefore changes nothing, and as
 or deleted, this also holds on object stores.
 
 One job at a time may write to a table. Unfinished segments and those before the last `all` are
-never read; removing them is left to the owner's retention policy.
+never read; `obsolete_paths` lists them for the owner's retention policy.
 """
 
 import json
@@ -60,6 +60,12 @@ class FolderTable(Table):
         start = max((no for no, segment in enumerate(complete) if segment.kind == "all"), default=0)
         return complete[start:]
 
+    def obsolete_paths(self) -> list[str]:
+        """The superseded and abandoned segments, which may go once their last readers are done."""
+        current = self.segments()
+        started = self._segments_holding(_SCHEMA_FILE) if current else []
+        return [f"{self.name}/{s.name}" for s in started if s < current[-1] and s not in current]
+
     def size_of(self, segment: Segment) -> int:
         """The bytes that a segment takes."""
         return Folder(self.spark, f"{self.name}/{segment.name}").size()

@@ -9,11 +9,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.errors import TablewashError
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 class Folder:
     """A folder on any file system that Hadoop can open."""
@@ -52,13 +55,19 @@ class Folder:
         finally:
             stream.close()
 
-    def new_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application exits."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._child(name)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return f"{self.path}/{name}"
+
+class _Temporary(Folder):
+    """A new, uniquely named folder that is removed when the application exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tablewash-{purpose}-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._made)
+        self._files.delete(self._made, True)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -67,7 +76,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise TablewashError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="tablewash-")
+        root = _Temporary(spark, tempfile.gettempdir(), "checkpoints").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -75,7 +84,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the application."""
-    return Folder(spark, _checkpoint_root(spark)).new_temporary(f"tablewash-{purpose}")
+    return _Temporary(spark, _checkpoint_root(spark), purpose).path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -87,11 +96,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into Parquet, so later reads prune columns and know its true size."""
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    path = f"{_scope_folder.get() or scratch_folder(spark, 'stage')}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread materializes in the block once it ends; for jobs that run on and on."""
+    folder = _Temporary(spark, _checkpoint_root(spark), "scope")
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache `frame` while several writes use it. Lost blocks are recomputed from its lineage."""

@@ -16,6 +16,7 @@ from tablewash.errors import LoadCheckError
 from tablewash.operators.dedup import keep_first
 from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import SCHEMAS
+from tablewash.storage import scratch_scope
 
 # Stores one batch, given its rows and its label. Labels sort in the order of their batches.
 Store = Callable[[DataFrame, str], None]
@@ -74,7 +75,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number, store=store: store(batch, f"batch_{number:09d}"))
+            .foreachBatch(partial(_store_batch, store))
             .option("checkpointLocation", f"{self.folder}/progress/{name}")
             .trigger(**trigger)
             .start()
@@ -94,6 +95,11 @@ class StreamJob(ABC):
                 query.stop()
 
 
+def _store_batch(store: Store, batch: DataFrame, number: int) -> None:
+    with scratch_scope(batch.sparkSession):
+        store(batch, f"batch_{number:09d}")
+
+
 def _require_nothing_dropped(query: StreamingQuery) -> None:
     for progress in query.recentProgress:
         if any(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"]):

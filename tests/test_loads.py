@@ -148,6 +148,17 @@ def test_a_stopped_load_resumes_without_loss_or_doubling(spark, inputs, target,
     assert rows_of(loaded.rows_per_film()) == [(1, 1, 3), (2, 1, 0), (9, 0, 1)]
 
 
+def test_a_single_file_reaches_a_database_in_portions(spark, inputs, tmp_path):
+    rows = [(no // 2, 1, 4.0, None) for no in range(40)]
+    text = HEADER + "".join(f"{user},1,4.0,\n" for user, *_ in rows)
+    inputs = replace(inputs, ratings=write_files(tmp_path / "one", ratings=text))
+    loaded = LoadedCatalog(spark, Target(database_url()))
+    assert load.resume_load(spark, inputs, loaded.target, portions=3, max_portions=1) == 2
+    assert 0 < loaded.ratings().count() < len(rows)
+    assert load.resume_load(spark, inputs, loaded.target, portions=3) == 0
+    assert rows_of(loaded.ratings()) == rows
+
+
 @pytest.fixture
 def rough_inputs(inputs, tmp_path) -> load.Inputs:
     write_files(tmp_path / "wiki", c="<html>", d=json.dumps([404, page(4)]))

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,17 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert folder.startswith(root) and folder != storage.scratch_folder(spark, "test")
 
 
+def test_a_scope_frees_its_own_scratch_and_no_other(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(storage.materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with storage.scratch_scope(spark):
+        within = stored_file()
+        assert within.exists()
+    assert before.exists() and stored_file().exists() and not within.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TablewashError, match="spark.checkpoint.dir"):

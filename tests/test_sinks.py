@@ -132,6 +132,17 @@ def test_a_segment_counts_only_once_it_is_complete(spark, tmp_path):
     assert rows_of(table.read()) == [(1,), (3,)]
 
 
+def test_only_segments_that_can_never_count_again_are_obsolete(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path))
+    table.stage(numbers(1), "append", "abandoned")
+    assert table.obsolete_paths() == []
+    table.append(numbers(2), "superseded")
+    table.replace(numbers(3), "base")
+    table.append(numbers(4), "added")
+    table.stage(numbers(5), "append", "under_way")
+    assert [path.split("-")[-1] for path in table.obsolete_paths()] == ["abandoned", "superseded"]
+
+
 def test_partitioned_tables_keep_their_columns_even_when_empty(spark, tmp_path):
     table, schema = FolderTable(spark, str(tmp_path), ["year"]), "year int, n int"
     table.create(frame([], schema))
