@@ -25,7 +25,9 @@ def join_balanced(
 ) -> DataFrame:
     """An inner, left, semi or anti join on columns of the same name; the left ones are kept."""
     if not match_nulls:
-        right = right.where(reduce(and_, (column(key).isNotNull() for key in keys)))
+        has_keys = reduce(and_, (column(key).isNotNull() for key in keys))
+        right = right.where(has_keys)
+        left = left.where(has_keys) if how in ("inner", "left_semi") else left
     twins = {key: f"_right_{key}" for key in keys}
     same = reduce(and_, (column(key).eqNullSafe(column(twin)) for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())

@@ -18,6 +18,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream looks up every file of a batch again, by default with a task for each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Iterations checkpoint every step; let Spark drop those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every column operator takes longer than building the operator.

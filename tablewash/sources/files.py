@@ -74,5 +74,5 @@ def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"file": pa.array(found.inputFiles(), pa.string())}))
     # The listing writes 'file:///a' where a scan writes 'file:/a'.
     as_scanned = F.regexp_replace("file", "^([^:/]+):///", "$1:/").alias("file")
-    scanned = found.selectExpr("_metadata.file_path AS file")
+    scanned = found.selectExpr("_metadata.file_path AS file").coalesce(task_count(spark))
     return listed.select(as_scanned, F.lit("").alias("text")).join(scanned, "file", "left_anti")

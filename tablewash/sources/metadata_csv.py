@@ -113,7 +113,7 @@ def _rows_in_parts(lines: DataFrame, header: list[str]) -> DataFrame:
 def read_metadata_csv(
     spark: SparkSession, path: str, null_markers: Sequence[str] = ()
 ) -> DataFrame:
-    """Files with one common header, as text; the missing end of a short row is null.
+    """Files with one common header, as text. Short rows end in nulls; extra fields are ignored.
 
     `row_no` sorts by file name, then by row. A file with another header fails the job.
     """

@@ -13,7 +13,7 @@ from tablewash import storage
 from tablewash.errors import TablewashError
 from tablewash.operators import iteration
 from tablewash.operators.joins import join_balanced
-from tablewash.queries import catalog, inspection
+from tablewash.queries import catalog, inspection, profiles, reports
 from tablewash.queries.sql import load_statements
 from tests import awkward
 from tests.support import assert_same_rows, dataset, duck, settings, write_dataset
@@ -77,6 +77,18 @@ def test_an_iteration_salts_a_hot_key_and_leaves_the_rows_in_place(spark, plan_o
     assert "Exchange" not in above_the_rows and "Sort [" not in above_the_rows
 
 
+@pytest.mark.parametrize("query", [reports.film_identity_clusters, profiles.source_agreement])
+def test_a_result_outlives_the_executor_that_computed_its_steps(spark, query):
+    result = query(spark, dataset("sf0.001"))
+    result.collect()
+    # Forget what Spark forgets when an executor is lost: its shuffle output and its cached blocks.
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for blocks in spark._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert_same_rows(result.toArrow(), duck(dataset("sf0.001")), load_statements()[query.__name__])
+
+
 def test_results_do_not_depend_on_ansi_mode(spark, tmp_path):
     data_dir = write_dataset(tmp_path, **awkward.tables())
     with settings({"spark.sql.ansi.enabled": "false"}):
