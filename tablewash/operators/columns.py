@@ -17,7 +17,10 @@ MAX_COLUMNS = 10_000
 
 
 def quoted(name: str) -> str:
-    """A column name as an identifier that Spark will not split at dots."""
+    """A column name as an identifier that Spark will not split at dots.
+
+    Pass it as a name, not within SQL text, where Spark would expand a `${variable}` in it.
+    """
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -50,7 +53,7 @@ def column_headings(values: DataFrame) -> list:
 def select_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns, in that order."""
     require_columns(frame, names)
-    return frame.selectExpr(*map(quoted, names))
+    return frame.select(*map(column, names))
 
 
 def drop_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:

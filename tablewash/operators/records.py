@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.cells import KINDS, cell_kind
 from tablewash.functions.json_text import last_per_key, parse_object
 from tablewash.functions.records import has_keys
-from tablewash.operators.columns import column_headings, compute_once, quoted
+from tablewash.operators.columns import column, column_headings, compute_once, quoted
 from tablewash.storage import checkpoint
 
 SPARSE_PERCENT = 90
@@ -139,7 +139,7 @@ def narrow(table: DataFrame) -> DataFrame:
     """Undo `widen`: one (field, cell) row per non-null cell, beside the other columns."""
     keys = {field.name: field.metadata["key"] for field in table.schema if "key" in field.metadata}
     others = [quoted(name) for name in table.columns if name not in keys]
-    cells = F.expr(f"array({', '.join(map(quoted, keys))})").alias("cell")
+    cells = F.array(*map(column, keys)).alias("cell")
     pairs = F.arrays_zip(F.lit(list(keys.values())).cast("array<string>").alias("field"), cells)
     filled = F.filter(pairs, lambda pair: pair["cell"].isNotNull())
     return table.select(*others, F.inline_outer(filled)).where(F.col("field").isNotNull())

@@ -121,13 +121,16 @@ class FolderTable(Table):
         if not segments:
             raise TableMissingError(f"There is no table at {self.name}")
         schema = self._schema(segments[0])
-        reader = self.spark.read.schema(schema).option("basePath", self.name)
+        reader = self.spark.read.schema(schema)
+        if not _has_segment_column(schema.names):
+            # Without a common base, Spark refuses to read partitions that lie in several folders.
+            reader = reader.option("basePath", self.name)
         rows = reader.parquet(*(f"{self.name}/{segment.name}" for segment in segments))
         return select_columns(rows, schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        if _SEGMENT in map(str.lower, rows.columns):
-            raise SchemaMismatchError(f"The column name {_SEGMENT!r} is reserved")
+        if self._partition_by and _has_segment_column(rows.columns):
+            raise SchemaMismatchError(f"A partitioned table cannot have a column {_SEGMENT!r}")
         segments = self.segments()
         if not segments:
             return rows
@@ -138,6 +141,10 @@ class FolderTable(Table):
         return select_columns(rows, list(stored))
 
 
+def _has_segment_column(names: Sequence[str]) -> bool:
+    return _SEGMENT in map(str.lower, names)
+
+
 def store(
     rows: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

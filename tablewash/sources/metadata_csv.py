@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.binding import let
 from tablewash.functions.conversions import marker_to_null
-from tablewash.operators.columns import compute_once, quoted, require_columns
+from tablewash.operators.columns import compute_once, require_columns
 from tablewash.operators.joins import join_balanced
 from tablewash.sources import parts
 from tablewash.sources.dataset import METADATA_COLUMNS
@@ -105,9 +105,10 @@ def _rows_in_parts(lines: DataFrame, header: list[str]) -> DataFrame:
     sound = require_of_files(cut, is_closed & has_header, "Another header or an unclosed quote")
     row = F.posexplode_outer(_rows(text)).alias("entry_no", "row")
     rows = parts.in_file_order(sound.select("file", "part_no", row)).where(F.col("entry_no") > 0)
-    schema = ", ".join(f"{quoted(name)} string" for name in header)
+    schema = ", ".join(f"field_{no} string" for no in range(len(header)))
     parsed = compute_once(rows, "row", F.from_csv("row", schema, {"escape": '"'}))
-    return parsed.select("file", "entry_no", *(f"row.{name}" for name in METADATA_COLUMNS))
+    values = (F.col(f"row.field_{header.index(name)}").alias(name) for name in METADATA_COLUMNS)
+    return parsed.select("file", "entry_no", *values)
 
 
 def read_metadata_csv(

@@ -10,7 +10,7 @@ BIG = 2**40
 NEW_YEAR = datetime(2024, 1, 1)
 NEW_YEAR_SECOND = 1_704_067_200
 EXPORT_INTERVAL = timedelta(minutes=25)
-ODD_KEYS = {"": "", "a`.b": 1}
+ODD_KEYS = {"": "", "a`.b": 1, "${name}": "left by a template", "table_segment": "x"}
 GENRES = """[{'id': 1, 'name': ''}, {'name': 'Drama'}, {'name': "Kid's"}, {'name': 'Drama'}]"""
 
 
