@@ -125,6 +125,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = activity.LanguageVolume(spark, args.target, read_catalog(spark, args.dataset))
     else:
         raise TablewashError("language-volume needs --dataset, for the catalogue")
+    if args.compact:
+        job.compact()
     job.run(args.inbox, args.interval)
 
 
@@ -234,6 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_target(command)
     command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     command.add_argument("--dataset", help="where language-volume finds the catalogue")
+    command.add_argument("--compact", action="store_true", help="fold earlier batches' files first")
 
     command = add("obsolete", _obsolete, "list the subfolders that a stored table no longer needs")
     command.add_argument("table", help="the table's folder")

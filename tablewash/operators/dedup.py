@@ -33,6 +33,16 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")
 
 
+def first_with_copies(frame: DataFrame, key: str, order: str) -> DataFrame:
+    """`keep_first` by the unique column `order`, with each key's number of rows as `copies`."""
+    row = F.struct(*(quoted(name) for name in frame.columns if name != key))
+    return (
+        frame.groupBy(key)
+        .agg(F.min_by(row, order).alias("first"), F.count("*").alias("copies"))
+        .select(key, "first.*", "copies")
+    )
+
+
 def first_values(frame: DataFrame, key: str, order: str) -> DataFrame:
     """One row per key with each column's first non-null value by the unique column `order`.
 

@@ -12,6 +12,9 @@ from tablewash.operators.iteration import repeated_join
 from tablewash.operators.joins import join_balanced
 from tablewash.storage import checkpoint, materialize
 
+# After this many levels, a search drops the edges of the members that it has passed.
+LEVELS_PER_SWEEP = 8
+
 
 def _without_loops(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -94,18 +97,35 @@ def member_pagerank(
     return scores
 
 
-def hop_distances(edges: DataFrame, member: str, group: str, origins: DataFrame) -> DataFrame:
-    """(member, distance): the fewest shared groups on a path from an origin, for all who have one.
+def _sweep(edges: DataFrame, member: str, group: str, front: DataFrame, at: int) -> list[DataFrame]:
+    """The level `front`, whose distance is `at`, and the next ones up to the first empty one.
 
-    `edges` must be distinct, and is read at every level, so pass it materialized. A neighbour of
-    one level can only lie in that level or those beside it, so only two levels are ever compared.
+    A neighbour of one level can only lie in that level or those beside it, so only two levels are
+    ever compared.
     """
-    levels = [checkpoint(origins.select(member, F.lit(0).alias("distance")).distinct())]
-    nearest = F.min("distance").alias("distance")
+    levels, nearest = [front], F.min("distance").alias("distance")
     with repeated_join(edges, member) as join_members, repeated_join(edges, group) as join_groups:
-        while not levels[-1].isEmpty():
+        while len(levels) <= LEVELS_PER_SWEEP and not levels[-1].isEmpty():
             groups = join_members(levels[-1]).groupBy(group).agg(nearest)
             reached = join_groups(groups).selectExpr(member, "distance + 1 AS distance")
             nearby = reduce(DataFrame.union, levels[-2:], reached).groupBy(member).agg(nearest)
-            levels.append(checkpoint(nearby.where(F.col("distance") == len(levels))))
-    return reduce(DataFrame.union, levels)
+            levels.append(checkpoint(nearby.where(F.col("distance") == at + len(levels))))
+    return levels
+
+
+def hop_distances(edges: DataFrame, member: str, group: str, origins: DataFrame) -> DataFrame:
+    """(member, distance): the fewest shared groups on a path from an origin, for all who have one.
+
+    `edges` must be distinct, and is read at every level, so pass it materialized. Most members lie
+    within a few levels, so the long thin chains beyond them are followed on a far smaller graph.
+    """
+    front = checkpoint(origins.select(member, F.lit(0).alias("distance")).distinct())
+    passed = []
+    while True:
+        *levels, front = _sweep(edges, member, group, front, len(passed) * LEVELS_PER_SWEEP)
+        if front.isEmpty():
+            return reduce(DataFrame.union, [*passed, *levels], front)
+        passed.append(materialize(reduce(DataFrame.union, levels)))
+        edges = materialize(join_balanced(edges, passed[-1], [member], "left_anti"))
+        # A checkpoint would keep the plan's size estimate, which every level multiplies.
+        front = materialize(front)

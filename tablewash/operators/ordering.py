@@ -10,6 +10,8 @@ from tablewash.storage import checkpoint, materialize
 
 # The lower bits of `monotonically_increasing_id` count the rows of a partition.
 _IDS_PER_PARTITION = 2**33
+# A slice that ends within this many rows is found by a top-k search instead of a sort.
+TOP_K_ROWS = 10_000
 
 
 def _size_of_earlier_parts(parts: DataFrame, size: Column) -> Column:
@@ -58,7 +60,11 @@ def tail_rows(frame: DataFrame, order: str, count: int = 5) -> DataFrame:
 def slice_rows(frame: DataFrame, order: str, start: int, stop: int) -> DataFrame:
     """The rows whose zero-based `position` by the unique column `order` is in [start, stop).
 
-    Only that column is ranked, so a slice deep inside a table of wide rows stays cheap.
+    Only that column is ranked, and the other columns are read just for the slice's range of it, so
+    a slice deep inside a table of wide rows stays cheap.
     """
-    positions = with_position(frame.select(order), [order])
-    return frame.join(positions.where(F.col("position").between(start, stop - 1)), order)
+    keys = frame.select(order)
+    positions = with_position(head_rows(keys, order, stop) if stop <= TOP_K_ROWS else keys, [order])
+    wanted = materialize(positions.where(F.col("position").between(start, stop - 1)))
+    first, last = (wanted.agg(extreme(order)).scalar() for extreme in (F.min, F.max))
+    return frame.where(F.col(order).between(first, last)).join(wanted, order)

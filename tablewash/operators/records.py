@@ -9,10 +9,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.cells import KINDS, cell_kind
+from tablewash.functions.cells import KINDS, cell_kind, is_filled
 from tablewash.functions.json_text import last_per_key, parse_object
-from tablewash.functions.records import has_keys
-from tablewash.operators.columns import column, column_headings, compute_once, quoted
+from tablewash.functions.records import Synonyms, has_keys, spellings
+from tablewash.operators.columns import column, column_headings, compute_once, quoted, stack
 from tablewash.storage import checkpoint
 
 SPARSE_PERCENT = 90
@@ -53,45 +53,64 @@ def record_cells(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(*keep, F.explode("record").alias("field", "cell"))
 
 
-def key_profile(records: DataFrame) -> DataFrame:
-    """Per key (`field`): how many records have it, lack it, and hold each kind of value in it."""
+def synonym_winners(records: DataFrame, synonyms: Synonyms, *keep: str) -> DataFrame:
+    """Per record and field that it has: the winning `source_key`, its `cell`, and how many lost."""
+    choices = {field: {"keys": F.lit(list(spellings(field, synonyms)))} for field in synonyms}
+    winner = F.get("keys", 0)
+    return (
+        records.select(*keep, "record", stack("field", choices))
+        .transform(compute_once, "keys", F.array_intersect("keys", F.map_keys("record")))
+        .where(F.size("keys") > 0)
+        .select(
+            *keep,
+            "field",
+            winner.alias("source_key"),
+            F.col("record")[winner].alias("cell"),
+            (F.size("keys") - 1).alias("overwritten"),
+        )
+    )
+
+
+def _tally_cells(records: DataFrame, sort: Column) -> tuple[DataFrame, Column]:
+    """The number of `cells` per key (`field`) and `sort` of `cell`, and the number of records."""
     cells = records.where(F.col("record").isNotNull()).select(
         F.posexplode_outer("record").alias("key_no", "field", "cell")
     )
     # Counting first keys counts the records, which saves parsing them a second time.
     tallies = checkpoint(
-        cells.groupBy("field", cell_kind(F.col("cell")).alias("kind")).agg(
+        cells.groupBy("field", sort.alias("sort")).agg(
             F.count("*").alias("cells"),
             F.count_if(F.coalesce("key_no", F.lit(0)) == 0).alias("first_keys"),
         )
     )
-    by_kind = [
-        F.sum(F.when(F.col("kind") == kind, F.col("cells")).otherwise(0)).alias(f"{kind}_count")
-        for kind in KINDS
-    ]
-    record_count = tallies.agg(F.sum("first_keys")).scalar()
-    return (
-        tallies.where(F.col("field").isNotNull())
-        .groupBy("field")
-        .agg(F.sum("cells").alias("present_count"), *by_kind)
-        .select(
-            "field",
-            "present_count",
-            (record_count - F.col("present_count")).alias("absent_count"),
-            *(f"{kind}_count" for kind in KINDS),
-        )
+    return tallies.dropna(subset=["field"]), tallies.agg(F.sum("first_keys")).scalar()
+
+
+def _cells_of_sort(sort: object) -> Column:
+    return F.sum(F.when(F.col("sort") == sort, F.col("cells")).otherwise(0))
+
+
+def key_profile(records: DataFrame) -> DataFrame:
+    """Per key (`field`): how many records have it, lack it, and hold each kind of value in it."""
+    tallies, record_count = _tally_cells(records, cell_kind(F.col("cell")))
+    by_kind = {f"{kind}_count": _cells_of_sort(kind) for kind in KINDS}
+    keys = tallies.groupBy("field").agg(
+        F.sum("cells").alias("present_count"), *(n.alias(name) for name, n in by_kind.items())
     )
+    absent = (record_count - F.col("present_count")).alias("absent_count")
+    return keys.select("field", "present_count", absent, *by_kind)
 
 
 def key_sparsity(records: DataFrame, sparse_percent: int = SPARSE_PERCENT) -> DataFrame:
     """Per key: its nulls, absence included, and whether they stay below `sparse_percent`."""
-    rows = F.col("present_count") + F.col("absent_count")
-    nulls = F.col("null_count") + F.col("absent_count")
-    return key_profile(records).select(
-        "field",
-        rows.alias("row_count"),
-        nulls.alias("null_count"),
-        (nulls * 100 < rows * sparse_percent).alias("kept"),
+    tallies, record_count = _tally_cells(records, is_filled(F.col("cell")))
+    rows, nulls = F.col("row_count"), F.col("row_count") - F.col("filled")
+    is_kept = nulls * 100 < rows * sparse_percent
+    return (
+        tallies.groupBy("field")
+        .agg(_cells_of_sort(True).alias("filled"))
+        .withColumn("row_count", record_count)
+        .select("field", rows, nulls.alias("null_count"), is_kept.alias("kept"))
     )
 
 

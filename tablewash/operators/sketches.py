@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import task_count
+
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 LOG_REGISTERS = 14
 # A quantile's rank is off by at most the number of values divided by this.
@@ -44,7 +46,7 @@ def approximate_percentiles(
     # One task merges a group's summaries, so make one per core rather than one per input split.
     summary = (
         frame.dropna(subset=[name])
-        .coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+        .coalesce(task_count(frame.sparkSession))
         .groupBy(by)
         .agg(F.count("*").alias("value_count"), by_percent.alias("estimates"))
     )

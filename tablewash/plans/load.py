@@ -80,6 +80,15 @@ def read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> Dat
     return reconcile_films(read_records(spark, inputs, options), typed_metadata, options)
 
 
+def _file_names(rows: DataFrame) -> list[str]:
+    return sorted(map(unquote, rows.inputFiles()))
+
+
+def _fingerprint(work: object) -> str:
+    """A label by which a later run recognises the same work."""
+    return hashlib.sha256(repr(work).encode()).hexdigest()[:16]
+
+
 def _load_both(
     spark: SparkSession,
     inputs: Inputs,
@@ -93,9 +102,14 @@ def _load_both(
     The rating files, by far the largest input, are parsed once: the counts come from staged rows.
     """
     films, ratings = read_films(spark, inputs, options), read_ratings_csv(spark, inputs.ratings)
-    rating_load = PendingLoad(target.table(spark, options.rating_table), ratings, rating_mode)
+    film_table = target.table(spark, options.film_table)
+    rating_table = target.table(spark, options.rating_table)
+    # The label tells `resume_load` which ratings a film table still lacks. A reload is just rerun.
+    label = _fingerprint(_file_names(ratings)) if rating_mode == "append" else ""
+
+    rating_load = PendingLoad(rating_table, ratings, rating_mode, label)
     film_rows = film_table_rows(films, rating_load.rows(), options)
-    film_load = PendingLoad(target.table(spark, options.film_table), film_rows, film_mode)
+    film_load = PendingLoad(film_table, film_rows, film_mode, label)
     return [film_load.commit(), rating_load.commit()]
 
 
@@ -138,8 +152,7 @@ class _Portion:
         return rows.where(F.pmod(F.xxhash64(*rows.columns), self.slices) == self.slice_no)
 
 
-def _rating_portions(spark: SparkSession, path: str, count: int, target: Target) -> list[_Portion]:
-    files = sorted(map(unquote, read_ratings_csv(spark, path).inputFiles()))
+def _rating_portions(files: list[str], count: int, target: Target) -> list[_Portion]:
     groups = [files[no::count] for no in range(min(count, len(files)))]
     # Every slice parses its files anew, which only the slow inserts of a database make worthwhile.
     slices = count // len(groups) if groups and target.is_database else 1
@@ -160,17 +173,23 @@ def resume_load(
     Its label is committed together with its rows, which makes the tables their own record of
     progress. `max_portions` ends the run early, for instance to fit a maintenance window. Returns
     the number of portions still to load.
+
+    This also finishes a `load_catalog` that died between its two commits, in a single portion.
     """
-    all_portions = _rating_portions(spark, inputs.ratings, portions, target)
-    plan = hashlib.sha256(repr(all_portions).encode()).hexdigest()[:16]
+    all_ratings = read_ratings_csv(spark, inputs.ratings)
+    files = _file_names(all_ratings)
+    all_portions = _rating_portions(files, portions, target)
+    plan, in_one_go = _fingerprint(all_portions), _fingerprint(files)
     by_label = {f"{plan}_{no}": portion for no, portion in enumerate(all_portions)}
+
     films = target.table(spark, options.film_table)
     ratings = target.table(spark, options.rating_table)
-    if plan not in films.labels():
+    if in_one_go in films.labels():
+        by_label = {in_one_go: _Portion(files, slice_no=0, slices=1)}
+    elif plan not in films.labels():
         if films.exists():
             raise TableExistsError(f"{films.name} was loaded from other files or in other portions")
         reconciled = read_films(spark, inputs, options)
-        all_ratings = read_ratings_csv(spark, inputs.ratings)
         films.create(film_table_rows(reconciled, all_ratings, options), plan)
 
     done = ratings.labels()

@@ -59,7 +59,7 @@ class CurrentCatalog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._films = MergedTable(spark, f"{folder}/catalog", self._newest_export)
+        self._films = MergedTable(spark, f"{folder}/catalog", ["movie_id"], self._newest_export)
         self.quarantine = FolderTable(spark, f"{folder}/quarantine/metadata_updates")
 
     def start(self, raw_metadata: DataFrame) -> None:
@@ -154,7 +154,9 @@ class LatestRatings:
     """Each user's current rating of each film."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ratings = MergedTable(spark, f"{folder}/latest_ratings", ratings.latest_ratings)
+        self._ratings = MergedTable(
+            spark, f"{folder}/latest_ratings", ["user_id", "movie_id"], ratings.latest_ratings
+        )
 
     def start(self, log: DataFrame) -> None:
         """Create the table from the rating log."""
@@ -179,7 +181,7 @@ class RatingDistributions:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._counts = MergedTable(spark, f"{folder}/rating_counts", self._add_up)
+        self._counts = MergedTable(spark, f"{folder}/rating_counts", ["movie_id"], self._add_up)
         self._lists = f"{folder}/applied_deliveries"
 
     def start(self, log: DataFrame) -> None:

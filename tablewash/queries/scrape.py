@@ -7,9 +7,16 @@ from tablewash.functions.cells import cell_kind, cell_text
 from tablewash.functions.dates import date_token, token_date
 from tablewash.functions.durations import duration_parts, parse_minutes
 from tablewash.functions.money import money_token, token_dollars
-from tablewash.functions.records import only_keys, spellings
-from tablewash.operators.columns import compute_once, derive_column, stack
-from tablewash.operators.records import all_keys, dense_keys, key_sparsity, narrow, widen
+from tablewash.functions.records import only_keys
+from tablewash.operators.columns import compute_once, derive_column
+from tablewash.operators.records import (
+    all_keys,
+    dense_keys,
+    key_sparsity,
+    narrow,
+    synonym_winners,
+    widen,
+)
 from tablewash.plans import wiki
 from tablewash.sinks.folder_table import store
 from tablewash.sources.dataset import read_scrape
@@ -53,22 +60,9 @@ def fold_keys_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_synonym_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record and merged field: the key that won, its value, and how many keys lost."""
-    record_keys, contests = F.map_keys("record"), {}
-    for field in wiki.SYNONYMS:
-        keys = F.array_intersect(F.lit(list(spellings(field, wiki.SYNONYMS))), record_keys)
-        contests[field] = {"keys": keys, "cell_text": cell_text(wiki.cell(field))}
-    return (
-        read_scrape(spark, data_dir)
-        .select("record_no", stack("field", contests))
-        .where(F.size("keys") > 0)
-        .select(
-            "record_no",
-            "field",
-            F.get("keys", 0).alias("source_key"),
-            "cell_text",
-            (F.size("keys") - 1).alias("overwritten"),
-        )
-    )
+    winners = synonym_winners(read_scrape(spark, data_dir), wiki.SYNONYMS, "record_no")
+    text = cell_text(F.col("cell")).alias("cell_text")
+    return winners.select("record_no", "field", "source_key", text, "overwritten")
 
 
 def prune_sparse_columns(

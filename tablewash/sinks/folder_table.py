@@ -15,15 +15,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewash.concurrency import run_together
 from tablewash.errors import SchemaMismatchError, TableMissingError
 from tablewash.operators.columns import select_columns
 from tablewash.operators.joins import join_balanced
+from tablewash.operators.screening import screen
 from tablewash.sinks.table import Mode, Staged, Table
-from tablewash.storage import Folder, scratch_folder
+from tablewash.storage import Folder, materialize, scratch_folder
+
+# A smaller table is shuffled faster than it is screened for the keys of new rows.
+SCREEN_FROM_BYTES = 64 * 2**20
 
 _SEGMENT = "table_segment"
 _SEGMENT_FILE = re.compile(rf"/{_SEGMENT}=(\d+)-(all|add)-(\w*)/[^/]+$")
@@ -80,18 +84,45 @@ class FolderTable(Table):
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        return self._read(self.segments())
+        return self.read_segments(self.segments())
+
+    def read_segments(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of some of the table's segments."""
+        if not segments:
+            raise TableMissingError(f"There is no table at {self.name}")
+        schema = self._schema(segments[0])
+        reader = self.spark.read.schema(schema)
+        if not _has_segment_column(schema.names):
+            # Without a common base, Spark refuses to read partitions that lie in several folders.
+            reader = reader.option("basePath", self.name)
+        rows = reader.parquet(*(f"{self.name}/{segment.name}" for segment in segments))
+        return select_columns(rows, schema.names)
 
     def count(self) -> int:
         """The number of stored rows; 0 if there is no table."""
         return self.read().count() if self.exists() else 0
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys are not stored yet, so that offering them again adds nothing."""
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], label: str = "", within: Column | None = None
+    ) -> None:
+        """Add the rows whose keys are not stored yet, so that offering them again adds nothing.
+
+        `within` is a condition that every stored row with such keys meets; no other is read.
+        """
         if self.exists():
-            stored = self.read().select(*keys)
+            stored = (self.read() if within is None else self.read().where(within)).select(*keys)
+            if self._folder.size() >= SCREEN_FROM_BYTES:
+                rows = materialize(rows)
+                stored, _ = screen(stored, rows, keys)
             rows = join_balanced(rows, stored, keys, "left_anti", match_nulls=True)
-        self.append(rows)
+        self.append(rows, label)
+
+    def compact(self) -> None:
+        """Rewrite many segments as one. It takes over the last label, which a stream may repeat."""
+        segments = self.segments()
+        if len(segments) > 1:
+            rows = self.read_segments(segments).hint("rebalance", *self._partition_by)
+            self.replace(rows, segments[-1].label)
 
     def _stage(self, rows: DataFrame, mode: Mode, label: str) -> Staged:
         rows, started = self._conform(rows), self._segments_holding(_SCHEMA_FILE)
@@ -105,7 +136,7 @@ class FolderTable(Table):
             .parquet(f"{self.name}/{segment.name}")
         )
         return Staged(
-            read=lambda: self._read([segment]),
+            read=lambda: self.read_segments([segment]),
             commit=lambda: self._folder.create_text(f"{segment.name}/{_MARKER_FILE}", ""),
         )
 
@@ -117,17 +148,6 @@ class FolderTable(Table):
         text = self._folder.read_text(f"{segment.name}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
 
-    def _read(self, segments: Sequence[Segment]) -> DataFrame:
-        if not segments:
-            raise TableMissingError(f"There is no table at {self.name}")
-        schema = self._schema(segments[0])
-        reader = self.spark.read.schema(schema)
-        if not _has_segment_column(schema.names):
-            # Without a common base, Spark refuses to read partitions that lie in several folders.
-            reader = reader.option("basePath", self.name)
-        rows = reader.parquet(*(f"{self.name}/{segment.name}" for segment in segments))
-        return select_columns(rows, schema.names)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._partition_by and _has_segment_column(rows.columns):
             raise SchemaMismatchError(f"A partitioned table cannot have a column {_SEGMENT!r}")

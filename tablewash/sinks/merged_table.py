@@ -2,14 +2,16 @@
 
 A merge combines the batch with the stored rows and writes them as the table's next version. For a
 large table and a small batch that would cost more than all other work together, so there the
-combined batch is stored beside the table, and reading combines the two. Once such changes are no
-longer small, the next merge folds them in, which keeps the rows rewritten per row merged bounded.
+combined batch is stored beside the table. Reading combines such changes with the stored rows that
+they may touch; the others are not shuffled. Once the changes are no longer small, the next merge
+folds them in, which keeps the rows rewritten per row merged bounded.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.operators.screening import screen
 from tablewash.sinks.folder_table import FolderTable
 
 # Changes are folded in when the table is below this size, or they reach this share or number.
@@ -21,12 +23,19 @@ MAX_CHANGE_SEGMENTS = 100
 class MergedTable:
     """A table that holds `combine` of all rows that were ever merged into it.
 
-    `combine` reduces rows of the table's shape to those that should be stored, such as the newest
-    or the sum of each key. Combining some of the rows first must not change its result.
+    `combine` reduces the rows with equal `keys` to those that should be stored, such as the newest
+    or their sum. Combining some of the rows first must not change its result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ):
         self.folder = FolderTable(spark, path)
+        self._keys = keys
         self._combine = combine
 
     def start(self, rows: DataFrame) -> None:
@@ -38,10 +47,13 @@ class MergedTable:
         """Merge a batch, all or nothing. A label that is already stored changes nothing."""
         if label and label in self.folder.labels():
             return
-        if self.folder.exists() and self._is_worth_rewriting():
+        sizes = [self.folder.size_of(segment) for segment in self.folder.segments()]
+        if sizes and sizes[0] < SMALL_TABLE_BYTES:
             self.folder.replace(self._combine(self.folder.read().unionByName(batch)), label)
-        else:
-            self.folder.append(self._combine(batch), label)
+            return
+        self.folder.append(self._combine(batch), label)
+        if sizes and _has_many_changes(*sizes):
+            self.compact()
 
     def compact(self) -> None:
         """Fold in all changes now, so that reading is a plain scan until the next merge."""
@@ -51,13 +63,15 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self.folder.read()
-        return rows if len(self.folder.segments()) == 1 else self._combine(rows)
-
-    def _is_worth_rewriting(self) -> bool:
-        base, *changes = map(self.folder.size_of, self.folder.segments())
-        return (
-            base < SMALL_TABLE_BYTES
-            or sum(changes) >= base * MAX_CHANGED_SHARE
-            or len(changes) >= MAX_CHANGE_SEGMENTS
-        )
+        segments = self.folder.segments()
+        base = self.folder.read_segments(segments[:1])
+        if len(segments) == 1:
+            return base
+        changes = self.folder.read_segments(segments[1:])
+        touched, untouched = screen(base, changes, self._keys)
+        return untouched.unionByName(self._combine(touched.unionByName(changes)))
+
+
+def _has_many_changes(base_bytes: int, *change_bytes: int) -> bool:
+    is_large = sum(change_bytes) >= base_bytes * MAX_CHANGED_SHARE
+    return is_large or len(change_bytes) >= MAX_CHANGE_SEGMENTS

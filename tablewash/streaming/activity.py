@@ -43,6 +43,7 @@ class DailyActivity(StreamJob):
         super().__init__(spark, folder)
         self._days = PublishedTable(spark, f"{folder}/daily_activity", ["movie_id", "rated_on"])
         self.late_rows = FolderTable(spark, f"{folder}/late_ratings")
+        self.appended_tables = [self.late_rows]
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         feed = ratings.valid_feed(watch_table(self.spark, inbox, "rating_feed"))
@@ -85,7 +86,7 @@ class LanguageVolume(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
-        self._volume = MergedTable(spark, f"{folder}/language_volume", self._add_up)
+        self._volume = MergedTable(spark, f"{folder}/language_volume", self._KEYS, self._add_up)
         self._languages = materialize(
             catalog.select("movie_id", "original_language", F.lit(True).alias("is_listed"))
         )
@@ -117,7 +118,9 @@ class RatingSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._sessions = MergedTable(spark, f"{folder}/rating_sessions", self._join_spans)
+        self._sessions = MergedTable(
+            spark, f"{folder}/rating_sessions", ["user_id"], self._join_spans
+        )
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         spans = ratings.valid_feed(watch_table(self.spark, inbox, "rating_feed")).selectExpr(

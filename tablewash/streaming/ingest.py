@@ -25,6 +25,7 @@ class RatingFileLoader(StreamJob):
         self._ratings = FolderTable(spark, f"{folder}/ratings")
         self._loaded = FolderTable(spark, f"{folder}/loaded_files")
         self.quarantine = FolderTable(spark, f"{folder}/quarantine/rating_files")
+        self.appended_tables = [self._ratings, self._loaded, self.quarantine]
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         return {"rating_files": (read_lines(stream_reader(self.spark), inbox), self._store)}
@@ -60,6 +61,7 @@ class FeedDeduplicator(StreamJob):
         super().__init__(spark, folder)
         self._ratings = FolderTable(spark, f"{folder}/distinct_ratings", ["week_no"])
         self.quarantine = FolderTable(spark, f"{folder}/quarantine/rating_feed")
+        self.appended_tables = [self._ratings, self.quarantine]
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         return {"distinct_ratings": (watch_table(self.spark, inbox, "rating_feed"), self._store)}
@@ -68,17 +70,14 @@ class FeedDeduplicator(StreamJob):
         run_together(
             self.spark,
             lambda: self.quarantine.append(ratings.rejected_feed(feed), label),
-            lambda: self._ratings.append(self._not_stored_yet(feed), label),
+            lambda: self._append_valid(feed, label),
         )
 
-    def _not_stored_yet(self, feed: DataFrame) -> DataFrame:
+    def _append_valid(self, feed: DataFrame, label: str) -> None:
         week_no = F.floor(epoch_day(F.col("rated_at")) / 7).alias("week_no")
         rows = ratings.valid_feed(feed).select(*RATING_COLUMNS, week_no)
-        if not self._ratings.exists():
-            return rows.distinct()
-        weeks = rows.agg(F.collect_set("week_no")).first()[0]
-        stored = self._ratings.read().where(F.col("week_no").isin(weeks))
-        return rows.distinct().join(stored, list(RATING_COLUMNS), "left_anti")
+        in_same_weeks = F.col("week_no").isin(rows.agg(F.collect_set("week_no")).first()[0])
+        self._ratings.append_new(rows.distinct(), RATING_COLUMNS, label, in_same_weeks)
 
     def read(self) -> DataFrame:
         return self._ratings.read().select(*RATING_COLUMNS)
@@ -89,7 +88,7 @@ class PageCleaner(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._films = MergedTable(spark, f"{folder}/clean_pages", self._earliest_page)
+        self._films = MergedTable(spark, f"{folder}/clean_pages", ["imdb_id"], self._earliest_page)
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         records = parse_records(watch_table(self.spark, inbox, "wiki_records"), "record_json")

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tablewash.errors import LoadCheckError
 from tablewash.operators.dedup import keep_first
+from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import SCHEMAS
 from tablewash.storage import scratch_scope
@@ -40,7 +41,7 @@ class PublishedTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         newest = partial(keep_first, keys=keys, order=[F.desc("changed_in")])
-        self._rows = MergedTable(spark, path, newest)
+        self._rows = MergedTable(spark, path, keys, newest)
 
     def publish(self, changed: DataFrame, label: str) -> None:
         """Store the rows that a batch changed."""
@@ -61,6 +62,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.appended_tables: list[FolderTable] = []
 
     @abstractmethod
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
@@ -70,6 +72,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def compact(self) -> None:
+        """Fold the per-batch segments of the tables that the job appends to, while it is stopped.
+
+        The tables that it merges into do so by themselves.
+        """
+        for table in self.appended_tables:
+            table.compact()
+
     def start(self, inbox: str, interval: str | None = None) -> list[StreamingQuery]:
         """Follow the inbox at an interval such as '1 minute', or take just what is there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

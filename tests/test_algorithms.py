@@ -9,7 +9,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from tablewash.operators import graph, history, sketches
+from tablewash.operators import graph, history, screening, sketches
 from tablewash.operators.changes import row_differences
 from tablewash.operators.fuzzy import join_within_two_edits
 from tablewash.operators.ordering import with_position
@@ -123,6 +123,30 @@ def test_hop_distances_take_the_short_way(small_and_large):
     assert by_key(found, "m", "distance") == {20: 1, **{m: min(m, 9 - m) for m in range(9)}}
 
 
+def test_hop_distances_carry_on_over_a_shrinking_graph(dice, monkeypatch):
+    monkeypatch.setattr(graph, "LEVELS_PER_SWEEP", 2)
+    casts = [{3 * no, 3 * no + 3, 3 * no + dice.randrange(6)} for no in range(7)] + [{90, 91}]
+    expected, front = {}, {0}
+    for distance in range(len(casts)):
+        expected |= dict.fromkeys(front, distance)
+        front = set().union(*(cast for cast in casts if cast & front)) - set(expected)
+
+    edges = frame([(m, g) for g, cast in enumerate(casts) for m in cast], "m int, g int")
+    found = graph.hop_distances(materialize(edges), "m", "g", frame([(0,)], "m int"))
+    assert by_key(found, "m", "distance") == expected and max(expected.values()) > 4
+
+
+@pytest.mark.parametrize("words", [screening.BITMAP_WORDS, 1])
+def test_screening_never_misses_a_key_however_full_the_bitmap(dice, monkeypatch, words):
+    monkeypatch.setattr(screening, "BITMAP_WORDS", words)
+    keys = [(dice.choice([None, *range(-20, 20)]), dice.choice([None, "", "é"])) for _ in range(300)]
+    rows = frame([(no, *key) for no, key in enumerate(keys)], "no int, `a.1` bigint, b string")
+    batch = frame(keys[:20], "`a.1` int, b string")
+    touched, untouched = map(rows_of, screening.screen(rows, batch, ["a.1", "b"]))
+    assert sorted(touched + untouched) == rows_of(rows)
+    assert len(untouched) > 100 and not {row[1:] for row in untouched} & set(keys[:20])
+
+
 def test_versions_across_and_within_hours(dice):
     rows, expected = [], []
     for key in range(6):

@@ -13,7 +13,7 @@ from tablewash.errors import ConversionError, TableExistsError
 from tablewash.plans import delivery, load
 from tablewash.plans.loaded import LoadedCatalog
 from tablewash.queries import catalog
-from tablewash.sinks.target import Target
+from tablewash.sinks.target import PendingLoad, Target
 from tablewash.sources.dataset import METADATA_COLUMNS, read_table
 from tests.support import (
     by_key,
@@ -148,6 +148,27 @@ def test_a_stopped_load_resumes_without_loss_or_doubling(spark, inputs, target,
     assert rows_of(loaded.rows_per_film()) == [(1, 1, 3), (2, 1, 0), (9, 0, 1)]
 
 
+def test_a_load_that_dies_between_its_commits_is_finished(spark, inputs, target, monkeypatch):
+    commit, commits = PendingLoad.commit, []
+
+    def commit_only_once(pending):
+        if commits:
+            raise OSError("killed")
+        commits.append(commit(pending))
+
+    earlier = (7, 7, 2.0, 1)
+    target.table(spark, "ratings").create(frame([earlier], "ratings"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(PendingLoad, "commit", commit_only_once)
+        load.load_catalog(spark, inputs, target)
+
+    loaded = LoadedCatalog(spark, target)
+    assert loaded.films().count() == 2 and rows_of(loaded.ratings()) == [earlier]
+    for _ in range(2):
+        assert load.resume_load(spark, inputs, target) == 0
+        assert rows_of(loaded.ratings()) == [*RATINGS, earlier]
+
+
 def test_a_single_file_reaches_a_database_in_portions(spark, inputs, tmp_path):
     rows = [(no // 2, 1, 4.0, None) for no in range(40)]
     text = HEADER + "".join(f"{user},1,4.0,\n" for user, *_ in rows)

@@ -10,7 +10,7 @@ from tablewash.operators import binning, casting, columns, counting, filters, jo
 from tablewash.operators import records as record_operators
 from tablewash.operators.batches import arrival_batches
 from tablewash.operators.dedup import keep_first
-from tablewash.operators.ordering import slice_rows, tail_rows
+from tablewash.operators.ordering import TOP_K_ROWS, slice_rows, tail_rows
 from tablewash.operators.quantiles import describe_numeric
 from tests.support import by_key, frame, records, rows_of
 
@@ -97,9 +97,12 @@ def test_widening_keeps_keys_apart_that_differ_in_case():
     assert by_key(record_operators.narrow(wide), "field", "cell") == given
 
 
-def test_slices_count_positions_not_numbers():
+@pytest.mark.parametrize("top_k_rows", [TOP_K_ROWS, 0])
+def test_slices_count_positions_not_numbers(monkeypatch, top_k_rows):
+    monkeypatch.setattr("tablewash.operators.ordering.TOP_K_ROWS", top_k_rows)
     table = frame([(no * no - 50,) for no in range(40)], "no int").repartition(4)
     assert rows_of(slice_rows(table, "no", 38, 45)) == [(38 * 38 - 50, 38), (39 * 39 - 50, 39)]
+    assert rows_of(slice_rows(table, "no", 2, 4)) == [(-46, 2), (-41, 3)]
     assert [row.no for row in tail_rows(table, "no", 2).collect()] == [38 * 38 - 50, 39 * 39 - 50]
 
 

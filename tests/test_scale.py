@@ -15,8 +15,9 @@ from tablewash.operators import iteration
 from tablewash.operators.joins import join_balanced
 from tablewash.queries import catalog, inspection, profiles, reports
 from tablewash.queries.sql import load_statements
+from tablewash.sinks import merged_table
 from tests import awkward
-from tests.support import assert_same_rows, dataset, duck, settings, write_dataset
+from tests.support import assert_same_rows, dataset, duck, rows_of, settings, write_dataset
 
 
 @pytest.fixture
@@ -77,6 +78,20 @@ def test_an_iteration_salts_a_hot_key_and_leaves_the_rows_in_place(spark, plan_o
     assert "Exchange" not in above_the_rows and "Sort [" not in above_the_rows
 
 
+def test_reading_a_merged_table_combines_only_the_changed_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "SMALL_TABLE_BYTES", 0)
+
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"), F.lit(True).alias("was_combined"))
+
+    table = merged_table.MergedTable(spark, str(tmp_path), ["id"], add_up)
+    table.start(spark.range(10_000).selectExpr("id", "1L AS n", "false AS was_combined"))
+    table.merge(spark.range(9998, 10_001).selectExpr("id", "1L AS n", "false AS was_combined"))
+    combined = table.read().where("was_combined")
+    assert rows_of(combined, "id", "n") == [(9998, 2), (9999, 2), (10_000, 1)]
+    assert table.read().count() == 10_001
+
+
 @pytest.mark.parametrize("query", [reports.film_identity_clusters, profiles.source_agreement])
 def test_a_result_outlives_the_executor_that_computed_its_steps(spark, query):
     result = query(spark, dataset("sf0.001"))

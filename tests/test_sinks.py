@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.errors import LoadCheckError, SchemaMismatchError, TableExistsError
-from tablewash.sinks import merged_table
+from tablewash.sinks import folder_table, merged_table
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.jdbc_table import UPLOAD_ATTEMPTS, JdbcTable
 from tablewash.sinks.target import PendingLoad, Target, append_rows, create_table, replace_rows
@@ -52,7 +52,7 @@ def test_staged_rows_can_be_read_but_count_only_once_committed(table):
 
 def test_a_write_that_loses_rows_is_noticed(table, monkeypatch):
     stage = table.stage
-    monkeypatch.setattr(table, "stage", lambda rows, mode: stage(rows.dropna(), mode))
+    monkeypatch.setattr(table, "stage", lambda rows, *rest: stage(rows.dropna(), *rest))
     with pytest.raises(LoadCheckError):
         append_rows(table, frame([(1,), (None,)], "n bigint"))
 
@@ -159,7 +159,7 @@ def test_a_large_table_is_rewritten_only_now_and_then(spark, tmp_path, monkeypat
         monkeypatch.setattr(merged_table, "MAX_CHANGED_SHARE", 100)
         monkeypatch.setattr(merged_table, "MAX_CHANGE_SEGMENTS", 2)
     table = merged_table.MergedTable(
-        spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+        spark, str(tmp_path), ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
     )
 
     def add(label: str, *keys) -> None:
@@ -178,3 +178,12 @@ def test_a_large_table_is_rewritten_only_now_and_then(spark, tmp_path, monkeypat
     add("b4", "b")
     table.compact()
     assert rows_of(table.folder.read()) == [(None, 2), ("a", 4), ("b", 2), ("c", 2)]
+
+
+@pytest.mark.parametrize("screen_from", [folder_table.SCREEN_FROM_BYTES, 0])
+def test_only_rows_with_new_keys_are_added(spark, tmp_path, monkeypatch, screen_from):
+    monkeypatch.setattr(folder_table, "SCREEN_FROM_BYTES", screen_from)
+    table = FolderTable(spark, str(tmp_path))
+    for no, keys in enumerate([[(1, None), (2, "b")], [(1, None), (2, "c"), (None, None)]] * 2):
+        table.append_new(frame([(*key, no) for key in keys], "a int, b string, no int"), ["a", "b"])
+    assert rows_of(table.read()) == [(None, None, 1), (1, None, 0), (2, "b", 0), (2, "c", 1)]

@@ -36,7 +36,7 @@ def run_with_crash(tmp_path, monkeypatch):
 
         return store_then_die
 
-    def run(job, first, second, table="rating_feed"):
+    def run(job, first, second, table="rating_feed", compact=False):
         def land(no, wave):
             if isinstance(wave, dict):
                 write_files(inbox, **wave)
@@ -50,6 +50,8 @@ def run_with_crash(tmp_path, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
             patch.setattr(job, "flows", lambda _: flows)
             job.run(str(inbox))
+        if compact:
+            job.compact()
         job.run(str(inbox))
         return job.read()
 
@@ -72,6 +74,15 @@ def test_a_repeat_is_dropped_however_late(spark, folder, run_with_crash):
     assert rows_of(job.quarantine.read(), "verdict") == [("off_scale",)]
 
 
+def test_compacting_a_killed_job_doubles_nothing(spark, folder, run_with_crash):
+    job, old, new = ingest.FeedDeduplicator(spark, folder), (1, 1, 4.0, 5), (2, 1, 1.0, 9 * DAY)
+    second = [(*old, at(300)), (*new, at(300)), (1, 1, 9.0, 5, at(300))]
+    assert rows_of(run_with_crash(job, [(*old, at(1))], second, compact=True)) == [old, new]
+    assert job.quarantine.count() == 1
+    for table in job.appended_tables:
+        assert [segment.label for segment in table.segments()] == ["batch_000000001"]
+
+
 def test_the_earliest_page_wins_even_if_it_comes_later(spark, folder, run_with_crash):
     first = [(5, json.dumps(page(1, {"title": "Later", "Budget": "$1 million"}))), (6, "[]")]
     second = [(2, json.dumps(page(1, {"title": "Earlier"}))), (7, json.dumps(page(2)))]
