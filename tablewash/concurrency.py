@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BYTES_PER_TASK = 32 * 2**20
+# Unless this is set, Spark sizes the blocks of a file scan by the cores that it has at the time.
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def task_count(spark: SparkSession, input_bytes: int = 0) -> int:
@@ -16,11 +19,19 @@ def task_count(spark: SparkSession, input_bytes: int = 0) -> int:
     return max(spark.sparkContext.defaultParallelism, partitions, input_bytes // BYTES_PER_TASK)
 
 
+def has_fixed_blocks(spark: SparkSession) -> bool:
+    """Whether two scans of the same files cut the same blocks, even if executors come and go."""
+    return spark.conf.get(SCAN_TASKS_SETTING, None) is not None
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit the actions at once, so that one's last tasks do not leave the cluster idle.
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

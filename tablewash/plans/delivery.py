@@ -68,10 +68,14 @@ def quarantine(spark: SparkSession, folder: str, source: str) -> FolderTable:
     return FolderTable(spark, f"{folder}/quarantine/{source}")
 
 
+def _set_aside(scan: Scan, folder: str, source: str) -> None:
+    quarantine(scan.entries.sparkSession, folder, source).append_new(scan.rejects, REJECT_COLUMNS)
+
+
 def accept_files(spark: SparkSession, source: str, path: str, folder: str) -> DataFrame:
     """Read one source's files, quarantine what is rejected, and return the accepted rows."""
     scan = FORMATS[source].scan(spark, path).materialized()
-    quarantine(spark, folder, source).append_new(scan.rejects, REJECT_COLUMNS)
+    _set_aside(scan, folder, source)
     return scan.rows
 
 
@@ -163,8 +167,8 @@ def _sift(
     """Quarantine what cannot be loaded of one source, and return the rest with a report."""
     scan = FORMATS[source].scan(spark, path)
     scan = (_reject_unconvertible(scan) if source == METADATA else scan).materialized()
-    quarantine(spark, folder, source).append_new(scan.rejects, REJECT_COLUMNS)
-    return scan.rows, SourceReport(source, *_tally(scan).first())
+    counts, _ = run_together(spark, _tally(scan).first, partial(_set_aside, scan, folder, source))
+    return scan.rows, SourceReport(source, *counts)
 
 
 def _earlier_copies(digests: DataFrame) -> DataFrame:
@@ -180,9 +184,14 @@ def _store_and_audit(spark: SparkSession, source: str, path: str, folder: str) -
     files = open_delivery(spark, path, file_format.separator)
     scan = file_format.parse(files).materialized()
     table = FolderTable(spark, f"{folder}/{source}")
-    table.create(scan.rows)
-    quarantine(spark, folder, source).append_new(scan.rejects, REJECT_COLUMNS)
-    stored, accepted = table.count(), _tally(scan).first().rows_loaded
+    counts, *_ = run_together(
+        spark,
+        _tally(scan).first,
+        partial(table.create, scan.rows),
+        partial(_set_aside, scan, folder, source),
+    )
+
+    stored, accepted = table.count(), counts.rows_loaded
     if stored != accepted:
         raise LoadCheckError(f"{source}: {stored} rows stored, but {accepted} accepted")
 

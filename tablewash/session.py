@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tablewash.concurrency import SCAN_TASKS_SETTING, has_fixed_blocks, task_count
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,4 +35,8 @@ def build_session(
 ) -> SparkSession:
     """Return the running session, or start one. Without `master`, spark-submit's choice holds."""
     builder = SparkSession.builder.appName("tablewash").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not has_fixed_blocks(spark):
+        # With fixed blocks, the lines of large files are numbered without storing a copy of them.
+        spark.conf.set(SCAN_TASKS_SETTING, task_count(spark))
+    return spark

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tablewash.concurrency import has_fixed_blocks
 from tablewash.operators.joins import join_balanced
 from tablewash.storage import materialize
 
@@ -62,14 +63,27 @@ def split_lines(texts: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add to `read_lines` an `id` that counts up through the lines of each block."""
+    return lines.withColumn("id", F.monotonically_increasing_id())
+
+
 def number_lines(lines: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
-    """The numbered lines of `read_lines`.
+    """The numbered lines of `read_lines`, which takes two scans of them.
+
+    Where the second might cut other blocks than the first, the lines are stored beforehand.
+    """
+    lines = with_line_ids(lines)
+    stable = lines if has_fixed_blocks(lines.sparkSession) else materialize(lines)
+    return number_by_ids(stable, headers)
+
+
+def number_by_ids(lines: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
+    """The numbered lines of `with_line_ids`, whose ids must be the same whenever they are read.
 
     Lines are counted within their blocks, and a table with one row per block supplies the rest, so
-    no file is ever gathered in one task. The lines are stored first because a second scan might cut
-    other blocks: their size depends on how many executors there are.
+    no file is ever gathered in one task.
     """
-    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
     line = F.col("line")
     filled_id = F.when(~line.isin("", "\r"), F.col("id"))
     # All aggregates are numbers, as one of text would make Spark sort the lines.
@@ -91,7 +105,8 @@ def number_lines(lines: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     )
     # Knowing the true size of the block table lets Spark leave the lines where they are.
     numbered = join_balanced(lines, materialize(placed.fillna(0)), ["file", "block"], "left")
-    return numbered.withColumn("line_no", F.col("id") + shift).select(*LINE_COLUMNS)
+    known_shift = F.coalesce(shift, F.raise_error("A file's blocks changed while it was read"))
+    return numbered.withColumn("line_no", F.col("id") + known_shift).select(*LINE_COLUMNS)
 
 
 def line_digests(lines: DataFrame) -> DataFrame:

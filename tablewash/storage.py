@@ -103,7 +103,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free what this thread materializes in the block once it ends; for jobs that run on and on."""
+    """Free what the block materializes once it ends; for jobs that run on and on."""
     folder = _Temporary(spark, _checkpoint_root(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:

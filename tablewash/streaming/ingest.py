@@ -11,7 +11,7 @@ from tablewash.plans import ratings, wiki
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import RATING_COLUMNS, empty_table
-from tablewash.sources.lines import line_digests, number_lines, read_lines
+from tablewash.sources.lines import line_digests, number_by_ids, read_lines, with_line_ids
 from tablewash.sources.ratings_csv import KNOWN_HEADERS, scan_rating_lines
 from tablewash.storage import materialize
 from tablewash.streaming.job import Store, StreamJob, stream_reader, watch_table
@@ -31,7 +31,9 @@ class RatingFileLoader(StreamJob):
         return {"rating_files": (read_lines(stream_reader(self.spark), inbox), self._store)}
 
     def _store(self, lines: DataFrame, label: str) -> None:
-        lines = number_lines(lines.coalesce(task_count(self.spark)), KNOWN_HEADERS)
+        # The lines are read four times, and a batch is often thousands of tiny files.
+        gathered = materialize(with_line_ids(lines.coalesce(task_count(self.spark))))
+        lines = number_by_ids(gathered, KNOWN_HEADERS)
         fresh = line_digests(lines).groupBy("digest").agg(F.min("file").alias("file"))
         if self._loaded.exists():
             fresh = fresh.join(self._loaded.read(), "digest", "left_anti")

@@ -30,17 +30,23 @@ def database_url() -> str:
 
 
 @contextmanager
-def settings(values: dict[str, str]):
-    """Change session settings for a while."""
+def settings(values: dict[str, str | None]):
+    """Change session settings for a while. None unsets one."""
     conf = SparkSession.active().conf
-    before = {name: conf.get(name) for name in values}
+
+    def apply(wanted: dict[str, str | None]) -> None:
+        for name, value in wanted.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+    before = {name: conf.get(name, None) for name in values}
     try:
-        for name, value in values.items():
-            conf.set(name, value)
+        apply(values)
         yield
     finally:
-        for name, value in before.items():
-            conf.set(name, value)
+        apply(before)
 
 
 def arrow_table(rows, schema: str) -> pa.Table:

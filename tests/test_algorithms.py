@@ -139,7 +139,8 @@ def test_hop_distances_carry_on_over_a_shrinking_graph(dice, monkeypatch):
 @pytest.mark.parametrize("words", [screening.BITMAP_WORDS, 1])
 def test_screening_never_misses_a_key_however_full_the_bitmap(dice, monkeypatch, words):
     monkeypatch.setattr(screening, "BITMAP_WORDS", words)
-    keys = [(dice.choice([None, *range(-20, 20)]), dice.choice([None, "", "é"])) for _ in range(300)]
+    numbers, texts = [None, *range(-20, 20)], [None, "", "é"]
+    keys = [(dice.choice(numbers), dice.choice(texts)) for _ in range(300)]
     rows = frame([(no, *key) for no, key in enumerate(keys)], "no int, `a.1` bigint, b string")
     batch = frame(keys[:20], "`a.1` int, b string")
     touched, untouched = map(rows_of, screening.screen(rows, batch, ["a.1", "b"]))

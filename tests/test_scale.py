@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash import storage
+from tablewash.concurrency import run_together
 from tablewash.errors import TablewashError
 from tablewash.operators import iteration
 from tablewash.operators.joins import join_balanced
@@ -123,9 +124,9 @@ def test_a_scope_frees_its_own_scratch_and_no_other(spark):
 
     before = stored_file()
     with storage.scratch_scope(spark):
-        within = stored_file()
-        assert within.exists()
-    assert before.exists() and stored_file().exists() and not within.exists()
+        within = [stored_file(), *run_together(spark, stored_file)]
+        assert all(map(Path.exists, within))
+    assert before.exists() and stored_file().exists() and not any(map(Path.exists, within))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import SCAN_TASKS_SETTING
 from tablewash.functions.conversions import NULL_MARKERS
 from tablewash.sources import files, metadata_csv, parts
 from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
@@ -163,7 +164,11 @@ def test_rating_scan_sets_aside_files_and_lines(spark, tmp_path, monkeypatch, wh
     ]
 
 
-def test_a_rating_file_is_read_in_blocks_under_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("fixed_blocks", [True, False])
+def test_a_rating_file_is_read_in_blocks_under_its_own_header(
+    spark, tmp_path, monkeypatch, fixed_blocks
+):
+    monkeypatch.setattr("tablewash.sources.lines.has_fixed_blocks", lambda _: fixed_blocks)
     ratings = [f"{no},4.5,7,1" for no in range(100)]
     lines = [*[""] * 300, "timestamp,rating,movieId,userId", *ratings]
     swapped = [*lines[:-2], lines[-1], lines[-2]]
@@ -180,6 +185,19 @@ def test_a_rating_file_is_read_in_blocks_under_its_own_header(spark, tmp_path):
         assert by_key(named(line_digests(read_otherwise)), "file", "digest") == digests
 
 
+@pytest.mark.parametrize("fixed_blocks", [True, False])
+def test_line_numbers_hold_when_the_cluster_changes_its_size(spark, tmp_path, fixed_blocks):
+    cores, path = "spark.sql.leafNodeDefaultParallelism", str(tmp_path)
+    write_files(tmp_path, numbers="\n".join(map(str, range(300))))
+    scan_tasks = "5" if fixed_blocks else None
+    blocks = {"spark.sql.files.openCostInBytes": "1", SCAN_TASKS_SETTING: scan_tasks}
+    with settings({**blocks, cores: "7"}):
+        numbered = number_lines(read_lines(spark.read, path))
+    with settings({**blocks, cores: "3"}):
+        assert by_key(numbered, "line_no", "line") == {no: str(no) for no in range(300)}
+    assert any(name.endswith("/numbers") for name in numbered.inputFiles()) == fixed_blocks
+
+
 @contextmanager
 def as_if_large(max_part_bytes: int = parts.MAX_PART_BYTES):
     """Treat every file as a large one, of many blocks and of runs of three lines."""
