@@ -22,6 +22,8 @@ FIRST_TEST_YEAR = 2015
 # Rarer words are mostly names, which say nothing about another film's genre.
 MIN_OVERVIEWS_PER_WORD = 3
 VOCABULARY_SIZE = 2**16
+# Every task gets the model, a weight per genre and word, so many genres mean a smaller vocabulary.
+MAX_MODEL_WEIGHTS = 2**22
 
 # The exponential of anything within this bound is a finite double above zero.
 _MAX_LOG = 700.0
@@ -83,7 +85,7 @@ def _guess_genres(films: DataFrame, training: DataFrame) -> tuple[DataFrame, lis
         inputCol="words",
         outputCol="features",
         minDF=MIN_OVERVIEWS_PER_WORD,
-        vocabSize=VOCABULARY_SIZE,
+        vocabSize=min(VOCABULARY_SIZE, MAX_MODEL_WEIGHTS // len(indexer.labels)),
     ).fit(training)
     examples = counter.transform(indexer.transform(training))
     if not examples.select("features").first().features.size:

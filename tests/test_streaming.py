@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewash.cli import main
 from tablewash.errors import LoadCheckError
 from tablewash.plans.metadata import catalog
 from tablewash.streaming import activity, ingest
@@ -83,6 +84,16 @@ def test_compacting_a_killed_job_doubles_nothing(spark, folder, run_with_crash):
         assert [segment.label for segment in table.segments()] == ["batch_000000001"]
 
 
+def test_a_file_is_still_known_after_the_command_line_compacts(spark, folder, tmp_path):
+    inbox, first, second = tmp_path / "inbox", f"{HEADER}1,1,4,1", f"{HEADER}2,1,3,2"
+    for files, options in (({"a": first}, []), ({"b": second}, []), ({"c": first}, ["--compact"])):
+        assert main(["stream", "rating-files", write_files(inbox, **files), folder, *options]) == 0
+
+    job = ingest.RatingFileLoader(spark, folder)
+    assert rows_of(job.read()) == [(1, 1, 4.0, 1), (2, 1, 3.0, 2)]
+    assert {len(table.segments()) for table in job.appended_tables} == {2}
+
+
 def test_the_earliest_page_wins_even_if_it_comes_later(spark, folder, run_with_crash):
     first = [(5, json.dumps(page(1, {"title": "Later", "Budget": "$1 million"}))), (6, "[]")]
     second = [(2, json.dumps(page(1, {"title": "Earlier"}))), (7, json.dumps(page(2)))]
