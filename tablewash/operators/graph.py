@@ -29,7 +29,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
-def _components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, leader) for the ends of (a, b) edges, with one leader per connected component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every step merges each node
@@ -59,7 +59,7 @@ def clusters(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """
     links = checkpoint(memberships.select(member, group).distinct().toDF("a", "group"))
     hubs = links.groupBy("group").agg(F.min("a").alias("b"))
-    leaders = _components(join_balanced(links, hubs, ["group"]))
+    leaders = components(join_balanced(links, hubs, ["group"]))
     labelled = checkpoint(
         links.selectExpr("a AS node")
         .distinct()
