@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewash.llm.documents import attach, whole_text
 from tablewash.llm.phrase_index import build_index, find_phrases, indexed_documents, words
 from tablewash.operators.joins import join_balanced
-from tablewash.storage import materialize
+from tablewash.storage import checkpoint, materialize, scratch_scope
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one of this many of its words is hit.
@@ -85,6 +85,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows that `contamination` does not flag, with all their columns and repeats."""
-    index = materialize(build_index(docs))
-    report = _contamination(index, item_windows(benchmark, window_words), slop=0)
-    return attach(docs, materialize(report.where("contaminated").select("key")), "left_anti")
+    with scratch_scope(docs.sparkSession):
+        index = materialize(build_index(docs))
+        report = _contamination(index, item_windows(benchmark, window_words), slop=0)
+        flagged = checkpoint(report.where("contaminated").select("key"))
+    return attach(docs, materialize(flagged), "left_anti")

@@ -1,16 +1,29 @@
 """Ready-made queries over a `corpus`. Each applies one operator to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm import toxicity
+from tablewash.llm import mixing, personal_data, toxicity
 from tablewash.llm.corpus import is_held_out, read_corpus, training_rows
 from tablewash.llm.decontamination import contamination
+from tablewash.llm.inner_products import top_inner_products
 from tablewash.llm.language import fit_languages, identify_languages
+from tablewash.llm.main_text import extract_main_text, fit_block_weights
+from tablewash.llm.personal_examples import made_up_examples
 from tablewash.llm.phrase_index import build_index
+from tablewash.llm.repeated_spans import remove_repeated_spans
 from tablewash.llm.simhash import near_duplicate_groups
 from tablewash.storage import materialize
 
+QUANTISATION_STEPS = 64
+IDS_PER_QUERY = 20
+NEIGHBOURS = 20
+
+
+def _offsets(spans: str) -> Column:
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return F.array_join(texts, ",")
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, and whether it was held out of the training."""
@@ -39,13 +52,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and its offending stretches as `start:end`."""
     docs = read_corpus(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, training_rows(read_corpus(spark, data_dir, "labels")))
-    offsets = F.transform("toxic_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
-        F.array_join(offsets, ",").alias("spans"),
+        _offsets("toxic_spans").alias("spans"),
     )
 
 
@@ -53,3 +65,70 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id of its group."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest product, once quantised."""
+
+    def quantise(component: Column) -> Column:
+        scaled = QUANTISATION_STEPS * component.cast("double")
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+
+    vectors = read_corpus(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", quantise).alias("vector")
+    )
+    best = top_inner_products(vectors.where(F.col("id") % IDS_PER_QUERY == 0), vectors, NEIGHBOURS)
+    return best.withColumnRenamed("id", "vec_id")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that came before, and where these stood."""
+    sizes = F.transform("removed_spans", lambda span: (span["end"] - span["start"]).cast("bigint"))
+    return remove_repeated_spans(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        "text",
+        F.aggregate(sizes, F.expr("0L"), lambda total, size: total + size).alias("n_removed_chars"),
+        _offsets("removed_spans").alias("removed_spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, with counts and a digest of what the base patterns find."""
+    model = personal_data.fit_personal_data(made_up_examples(spark))
+    found = personal_data.find_personal_data(read_corpus(spark, data_dir, "documents"), model)
+    base = F.filter("personal_spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
+        F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("personal_spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_weights(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to draw every document so that languages get tokens by the root of their size."""
+    docs = read_corpus(spark, data_dir, "documents")
+    model = mixing.fit_domains(docs, "lang")
+    membership = F.array_max("posterior")
+    likeliest = F.array_position("posterior", membership).cast("int")
+    return mixing.mixing_rates(docs, model).select(
+        "doc_id",
+        "source",
+        F.element_at(F.lit(model.domains), likeliest).cast("string").alias("domain"),
+        membership.alias("membership"),
+        "n_tokens",
+        "rate",
+        "draws",
+    )
