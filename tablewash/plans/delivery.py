@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.concurrency import run_together
@@ -143,13 +143,20 @@ def _per_source(job: Callable, spark: SparkSession, inputs: Inputs, folder: str)
     return run_together(spark, *(partial(job, spark, *source, folder) for source in paths.items()))
 
 
-def _tally(scan: Scan, *by: str) -> DataFrame:
-    is_rejected, is_file = F.col("reason").isNotNull(), F.col("entry_no").isNull()
-    return scan.entries.groupBy(*by).agg(
+def _tallies() -> list[Column]:
+    is_rejected, piece_no = F.col("reason").isNotNull(), F.col("piece_no")
+    return [
         F.count_if(~is_rejected).alias("rows_loaded"),
-        F.count_if(is_rejected & ~is_file).alias("rows_rejected"),
-        F.count_if(is_file).alias("files_rejected"),
-    )
+        F.count_if(is_rejected & piece_no.isNull()).alias("rows_rejected"),
+        F.count_if(piece_no == 0).alias("files_rejected"),
+    ]
+
+
+def _parse_now(scan: Scan, source: str) -> tuple[Scan, SourceReport]:
+    """Materialize a scan, counting its entries on the way."""
+    seen = Observation()
+    stored = Scan(scan.entries.observe(seen, *_tallies())).materialized()
+    return stored, SourceReport(source, **seen.get)
 
 
 def _reject_unconvertible(scan: Scan) -> Scan:
@@ -166,9 +173,9 @@ def _sift(
 ) -> tuple[DataFrame, SourceReport]:
     """Quarantine what cannot be loaded of one source, and return the rest with a report."""
     scan = FORMATS[source].scan(spark, path)
-    scan = (_reject_unconvertible(scan) if source == METADATA else scan).materialized()
-    counts, _ = run_together(spark, _tally(scan).first, partial(_set_aside, scan, folder, source))
-    return scan.rows, SourceReport(source, *counts)
+    scan, report = _parse_now(_reject_unconvertible(scan) if source == METADATA else scan, source)
+    _set_aside(scan, folder, source)
+    return scan.rows, report
 
 
 def _earlier_copies(digests: DataFrame) -> DataFrame:
@@ -182,21 +189,16 @@ def _earlier_copies(digests: DataFrame) -> DataFrame:
 def _store_and_audit(spark: SparkSession, source: str, path: str, folder: str) -> DataFrame:
     started, file_format = time.monotonic(), FORMATS[source]
     files = open_delivery(spark, path, file_format.separator)
-    scan = file_format.parse(files).materialized()
+    scan, report = _parse_now(file_format.parse(files), source)
     table = FolderTable(spark, f"{folder}/{source}")
-    counts, *_ = run_together(
-        spark,
-        _tally(scan).first,
-        partial(table.create, scan.rows),
-        partial(_set_aside, scan, folder, source),
-    )
+    run_together(spark, partial(table.create, scan.rows), partial(_set_aside, scan, folder, source))
 
-    stored, accepted = table.count(), counts.rows_loaded
+    stored, accepted = table.count(), report.rows_loaded
     if stored != accepted:
         raise LoadCheckError(f"{source}: {stored} rows stored, but {accepted} accepted")
 
     copies = _earlier_copies(checkpoint(files.digests()))
-    audit = copies.join(_tally(scan, "file"), "file", "left")
+    audit = copies.join(scan.entries.groupBy("file").agg(*_tallies()), "file", "left")
     return fill_nulls(audit, ["rows_loaded", "rows_rejected", "files_rejected"]).select(
         F.lit(source).alias("source_table"),
         "file",

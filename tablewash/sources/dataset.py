@@ -63,6 +63,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The stored size of one table of the dataset."""
+    return Folder(spark, _path(data_dir, name)).size()
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """No rows, with the named table's schema."""
     return spark.read.schema(SCHEMAS[name]).parquet()
@@ -76,7 +81,7 @@ def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table`, dealt out to all cores if it has too few row groups to keep them busy."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = Folder(spark, _path(data_dir, name)).size()
+    size = table_bytes(spark, data_dir, name)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return table.repartition(tasks) if tasks > 1 + size // _ROW_GROUP_BYTES else table
 

@@ -37,29 +37,17 @@ class Files:
         )
 
 
-def files_up_to(rows: DataFrame, size: int) -> DataFrame:
-    """The rows that a file scan gets from files of at most `size` bytes. No other is opened."""
-    return rows.where(F.col("_metadata.file_size") <= size)
-
-
-def lines_of_files_over(
-    spark: SparkSession, path: str, size: int, separator: str = "\n"
-) -> DataFrame | None:
-    """`read_lines` for the files of more than `size` bytes, or None if there are none."""
-    lines = read_lines(spark.read, path, separator).where(F.col("size") > size)
-    return None if lines.isEmpty() else lines
-
-
 def open_files(spark: SparkSession, path: str, separator: str = "\n") -> Files:
     """The non-empty files under a path. `separator` ends the lines of the large ones."""
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     # Spark would start a task, and write an output file, for every few dozen tiny files.
     small = (
-        files_up_to(texts, WHOLE_FILE_BYTES)
+        texts.where(F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
         .selectExpr("_metadata.file_path AS file", "value AS text")
         .coalesce(task_count(spark, Folder(spark, path).size()))
     )
-    return Files(small, lines_of_files_over(spark, path, WHOLE_FILE_BYTES, separator))
+    large = read_lines(spark.read, path, separator).where(F.col("size") > WHOLE_FILE_BYTES)
+    return Files(small, None if large.isEmpty() else large)
 
 
 def open_delivery(spark: SparkSession, path: str, separator: str = "\n") -> Files:

@@ -44,23 +44,24 @@ def _entries_of_texts(texts: DataFrame) -> DataFrame:
     return scan_json_arrays(texts).entries
 
 
-def _entries_of_parts(lines: DataFrame) -> DataFrame:
+def _entries_of_parts(runs: DataFrame) -> DataFrame:
     # A later part starts right after an element, so an empty object stands in for that one.
-    is_later, text = F.col("part_no") > 0, F.col("text")
-    closed = F.when(F.col("is_last"), F.left(text, F.length(text) - 1))
-    array = F.concat(
-        F.when(is_later, "[{}").otherwise(""), closed.otherwise(F.concat(text, F.lit("]")))
-    )
-    arrays = parts.cut_into_parts(lines, JSON_ARRAY).withColumn("text", array)
+    is_later = F.col("part_no") > 0
+    opening, closing = F.when(is_later, "[{}"), F.when(~F.col("is_last"), "]")
+    array = F.concat(opening.otherwise(""), "text", closing.otherwise(""))
+    arrays = parts.gather_parts(runs).withColumn("text", array)
     entries = parts.parse_parts(arrays, scan_json_arrays)
     return drop_where(entries, is_later & (F.col("entry_no") == 0))
 
 
 def scan_json_files(files: Files) -> Scan:
     """`scan_json_arrays` for files of any size, opened with the separator of `JSON_ARRAY`."""
-    return Scan(
-        files.apply(_entries_of_texts, lambda lines: parts.rejoin_parts(_entries_of_parts(lines)))
-    )
+
+    def in_parts(lines: DataFrame) -> DataFrame:
+        runs = parts.cut_into_runs(lines, JSON_ARRAY)
+        return parts.rejoin_parts(_entries_of_parts(runs), runs)
+
+    return Scan(files.apply(_entries_of_texts, in_parts))
 
 
 def numbered_records(rows: DataFrame) -> DataFrame:
@@ -70,9 +71,11 @@ def numbered_records(rows: DataFrame) -> DataFrame:
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """The records of JSON array files, taken in order of name. A broken file fails the job."""
-    entries = open_files(spark, path, JSON_ARRAY.separator).apply(
-        _entries_of_texts, lambda lines: parts.in_file_order(_entries_of_parts(lines))
-    )
+
+    def in_parts(lines: DataFrame) -> DataFrame:
+        return parts.in_file_order(_entries_of_parts(parts.cut_into_runs(lines, JSON_ARRAY)))
+
+    entries = open_files(spark, path, JSON_ARRAY.separator).apply(_entries_of_texts, in_parts)
     is_element = F.col("entry_no").isNotNull()
     return numbered_records(require_of_files(entries, is_element, "Not a complete JSON array"))
 

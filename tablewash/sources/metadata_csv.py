@@ -12,7 +12,7 @@ from tablewash.operators.columns import compute_once, require_columns
 from tablewash.operators.joins import join_balanced
 from tablewash.sources import parts
 from tablewash.sources.dataset import METADATA_COLUMNS
-from tablewash.sources.files import Files, files_up_to, lines_of_files_over
+from tablewash.sources.files import Files, open_files
 from tablewash.sources.lines import without_byte_order_mark
 from tablewash.sources.scan import Scan, require_of_files, text_fault, to_scan, unfold_entries
 from tablewash.storage import materialize
@@ -22,6 +22,8 @@ from tablewash.storage import materialize
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
+# Text after a closing quote shows that the quote was meant to open a later field.
+_STRICT_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"){_PLAIN})'
 _ROW = rf"{_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FILE = rf"\A{_ROW}(?:\r?\n{_ROW})*+\z"
 _NEXT_ROW = rf"\G(?:\r?\n)*+(?!\z)({_ROW})"
@@ -29,9 +31,6 @@ _NEXT_FIELD = rf"\G({_FIELD}),"
 
 QUOTED_CSV = parts.Syntax("\n", is_closed=lambda text: text.rlike(_CLOSED_FILE))
 
-# Spark's reader gives a whole file with quoted line breaks to one task. Larger files are cut first.
-ONE_TASK_BYTES = 128 * 2**20
-
 
 def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
@@ -48,7 +47,7 @@ def _rows(text: Column) -> Column:
 
 
 def _first_row(text: Column) -> Column:
-    return F.regexp_extract(text, _NEXT_ROW, 1)
+    return F.regexp_extract(without_byte_order_mark(text), _NEXT_ROW, 1)
 
 
 def scan_metadata_csv(texts: DataFrame, names: Sequence[str] = METADATA_COLUMNS) -> Scan:
@@ -75,8 +74,8 @@ def scan_metadata_csv(texts: DataFrame, names: Sequence[str] = METADATA_COLUMNS)
     return to_scan(compute_once(entries, "values", values), no_fault, no_fault, *columns)
 
 
-def _parts_with_headers(lines: DataFrame) -> DataFrame:
-    cut, text = materialize(parts.cut_into_parts(lines, QUOTED_CSV)), F.col("text")
+def _parts_with_headers(runs: DataFrame) -> DataFrame:
+    cut, text = materialize(parts.gather_parts(runs)), F.col("text")
     headers = materialize(
         cut.select("file", "part_no", _first_row(text).alias("header"))
         .where(F.col("header") != "")
@@ -90,41 +89,45 @@ def _parts_with_headers(lines: DataFrame) -> DataFrame:
 def scan_metadata_files(files: Files, names: Sequence[str] = METADATA_COLUMNS) -> Scan:
     """`scan_metadata_csv` for files of any size."""
     parse = partial(scan_metadata_csv, names=names)
-    entries = files.apply(
-        lambda texts: parse(texts).entries,
-        lambda lines: parts.rejoin_parts(parts.parse_parts(_parts_with_headers(lines), parse)),
-    )
-    return Scan(entries)
+
+    def in_parts(lines: DataFrame) -> DataFrame:
+        runs = parts.cut_into_runs(lines, QUOTED_CSV)
+        return parts.rejoin_parts(parts.parse_parts(_parts_with_headers(runs), parse), runs)
+
+    return Scan(files.apply(lambda texts: parse(texts).entries, in_parts))
 
 
-def _rows_in_parts(lines: DataFrame, header: list[str]) -> DataFrame:
-    """What Spark's reader would find in files with this header, with each `file` and `entry_no`."""
-    cut, text = parts.cut_into_parts(lines, QUOTED_CSV), F.col("text")
-    is_closed = text.isNotNull() & (~F.col("is_last") | QUOTED_CSV.is_closed(text))
-    has_header = (F.col("part_no") > 0) | (_fields(_first_row(text)) == F.lit(header))
-    sound = require_of_files(cut, is_closed & has_header, "Another header or an unclosed quote")
+def _checked_rows(texts: DataFrame, header: list[str]) -> DataFrame:
+    """The rows of (file, part_no, text), with `file` and `entry_no`. Any fault fails the job."""
+    text = without_byte_order_mark(F.col("text"))
+    fitting_row = rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{0,{len(header) - 1}}}+"
+    is_sound = text.rlike(rf"\A{fitting_row}(?:\r?\n{fitting_row})*+\z")
+    has_header = (F.col("part_no") > 0) | (_fields(_first_row(F.col("text"))) == F.lit(header))
+    texts = require_of_files(texts, has_header, "Another header")
+    texts = require_of_files(texts, is_sound, "An unclosed quote or a row longer than the header")
+
     row = F.posexplode_outer(_rows(text)).alias("entry_no", "row")
-    rows = parts.in_file_order(sound.select("file", "part_no", row)).where(F.col("entry_no") > 0)
+    rows = parts.in_file_order(texts.select("file", "part_no", row)).where(F.col("entry_no") > 0)
     schema = ", ".join(f"field_{no} string" for no in range(len(header)))
     parsed = compute_once(rows, "row", F.from_csv("row", schema, {"escape": '"'}))
-    values = (F.col(f"row.field_{header.index(name)}").alias(name) for name in METADATA_COLUMNS)
-    return parsed.select("file", "entry_no", *values)
+    values = (f"row.field_{header.index(name)} AS {name}" for name in METADATA_COLUMNS)
+    return parsed.selectExpr("file", "entry_no", *values)
 
 
 def read_metadata_csv(
     spark: SparkSession, path: str, null_markers: Sequence[str] = ()
 ) -> DataFrame:
-    """Files with one common header, as text. Short rows end in nulls; extra fields are ignored.
+    """Files with one common header, as text. `row_no` sorts by file name, then by row.
 
-    `row_no` sorts by file name, then by row. A file with another header fails the job.
+    Short rows end in nulls. Another header, an unclosed quote or a row with too many fields fails
+    the job, whatever the file's size. Spark's own reader would lose rows or shift values instead.
     """
-    found = spark.read.csv(
-        path, header=True, multiLine=True, escape='"', enforceSchema=False, recursiveFileLookup=True
-    )
+    found = spark.read.csv(path, header=True, multiLine=True, escape='"', recursiveFileLookup=True)
     require_columns(found, METADATA_COLUMNS)
-    place = ("_metadata.file_path AS file", "monotonically_increasing_id() AS entry_no")
-    rows = files_up_to(found, ONE_TASK_BYTES).selectExpr(*place, *METADATA_COLUMNS)
-    if (lines := lines_of_files_over(spark, path, ONE_TASK_BYTES)) is not None:
-        rows = rows.unionByName(_rows_in_parts(lines, found.columns))
+    texts = open_files(spark, path).apply(
+        lambda whole: whole.selectExpr("file", "0L AS part_no", "text"),
+        lambda lines: parts.gather_parts(parts.cut_into_runs(lines, QUOTED_CSV)).drop("is_last"),
+    )
+    rows = _checked_rows(texts, found.columns)
     rows = rows.select(F.struct("file", "entry_no").alias("row_no"), *METADATA_COLUMNS)
     return rows.replace(list(null_markers), None) if null_markers else rows

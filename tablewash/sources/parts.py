@@ -45,11 +45,12 @@ def _in_order(text: Column, place: str) -> Column:
 
 
 def _part_numbers(runs: DataFrame, syntax: Syntax) -> DataFrame:
-    """Per run: its `part_no`, and whether that part `is_last` and `is_oversized`."""
+    """Per run: its numbers, and what `cut_into_runs` needs to know of its part and its file."""
     outside, inside = F.col("marks"), F.concat(F.lit('"'), "marks")
     summaries = runs.withColumn("marks", syntax.shorten(F.col("text"))).select(
         "file",
         "run",
+        "size",
         F.octet_length("text").alias("bytes"),
         (~syntax.is_closed(outside)).alias("opens"),
         (~syntax.is_closed(inside)).alias("stays_open"),
@@ -66,7 +67,8 @@ def _part_numbers(runs: DataFrame, syntax: Syntax) -> DataFrame:
     last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(0))
     in_quotes, part_no = F.col("in_quotes"), F.col("part_no")
     nesting = F.when(in_quotes, F.col("nesting_inside")).otherwise(F.col("nesting_outside"))
-    part_bytes = F.sum("bytes").over(Window.partitionBy("file", part_no))
+    whole_file, in_part = Window.partitionBy("file"), Window.partitionBy("file", part_no)
+    uncut_bytes = F.sum("bytes").over(in_part) - F.max("bytes").over(in_part)
     return (
         summaries.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
         .withColumn("in_quotes", (flips + last_settled) % 2 == 1)
@@ -76,26 +78,39 @@ def _part_numbers(runs: DataFrame, syntax: Syntax) -> DataFrame:
             "file",
             "run",
             part_no,
-            (part_no == F.max(part_no).over(Window.partitionBy("file"))).alias("is_last"),
-            (part_bytes > MAX_PART_BYTES).alias("is_oversized"),
+            (F.count("*").over(so_far) - 1).alias("piece_no"),
+            (part_no == F.max(part_no).over(whole_file)).alias("is_last"),
+            (uncut_bytes > MAX_PART_BYTES).alias("is_oversized"),
+            (F.col("run") == F.max("run").over(whole_file)).alias("ends_file"),
+            (F.col("size") + 1 - F.sum("bytes").over(whole_file)).alias("unread_bytes"),
         )
     )
 
 
-def cut_into_parts(lines: DataFrame, syntax: Syntax) -> DataFrame:
-    """(file, part_no, is_last, text) from the `read_lines` of files, split at the separator.
+def cut_into_runs(lines: DataFrame, syntax: Syntax) -> DataFrame:
+    """The `read_lines` of files, split at the separator, as runs that each belong to one part.
 
-    Every text ends with the separator, even a file's last. An oversized part has no text.
+    In the order of their `piece_no`, the texts of a file's runs are exactly that file.
     """
     numbered = lines.withColumn("id", F.monotonically_increasing_id())
     run = F.expr(f"named_struct('block', block, 'run_no', id div {LINES_PER_RUN})").alias("run")
     whole_line = F.concat("line", F.lit(syntax.separator))
-    runs = materialize(numbered.groupBy("file", run).agg(_in_order(whole_line, "id")))
+    runs = materialize(numbered.groupBy("file", "size", run).agg(_in_order(whole_line, "id")))
+
+    # The line reader drops a byte order mark (3 bytes) and a final separator (1) without a trace.
+    text, unread = F.col("text"), F.col("unread_bytes")
+    mark = F.when((F.col("piece_no") == 0) & (unread >= 3), "\N{BYTE ORDER MARK}").otherwise("")
+    ending = F.when(F.col("ends_file") & (unread % 3 == 0), F.left(text, F.length(text) - 1))
+    placed = runs.join(materialize(_part_numbers(runs, syntax)), ["file", "run"], "left")
+    return placed.withColumn("text", F.concat(mark, ending.otherwise(text)))
+
+
+def gather_parts(runs: DataFrame) -> DataFrame:
+    """(file, part_no, is_last, text). An oversized part has no text."""
     usable_text = F.when(~F.col("is_oversized"), F.col("text"))
     return (
-        runs.join(materialize(_part_numbers(runs, syntax)), ["file", "run"], "left")
-        .groupBy("file", "part_no", "is_last", "is_oversized")
-        .agg(_in_order(usable_text, "run"))
+        runs.groupBy("file", "part_no", "is_last", "is_oversized")
+        .agg(_in_order(usable_text, "piece_no"))
         .select("file", "part_no", "is_last", usable_text.alias("text"))
     )
 
@@ -113,27 +128,26 @@ def in_file_order(entries: DataFrame) -> DataFrame:
     return entries.withColumn("entry_no", entry_no).drop("part_no")
 
 
-def rejoin_parts(entries: DataFrame) -> DataFrame:
+def rejoin_parts(entries: DataFrame, runs: DataFrame) -> DataFrame:
     """Make the result of `parse_parts` what parsing the whole files would have given.
 
-    Entries are numbered through their file. If a part is rejected whole then so is the file, for
-    which that part's text stands.
+    Entries are numbered through their file. If a part is rejected whole then so is the file, whose
+    text is kept in its runs.
     """
     entries = materialize(entries)
     entry_no, part_no = F.col("entry_no"), F.col("part_no")
+    first_reason = F.min_by("reason", part_no).alias("reason")
+    verdicts = materialize(entries.where(entry_no.isNull()).groupBy("file").agg(first_reason))
+    pieces = runs.selectExpr("file", "piece_no", "text AS rejected_text")
+
     sizes = entries.groupBy("file", part_no).agg(
         F.count(entry_no).alias("entry_count"), F.max(entry_no).alias("last_no")
     )
-    in_file = Window.partitionBy("file")
-    places = sizes.select(
-        "file",
-        part_no,
-        (F.sum("entry_count").over(in_file.orderBy(part_no)) - 1 - F.col("last_no")).alias("shift"),
-        F.max(F.when(F.col("entry_count") == 0, part_no)).over(in_file).alias("rejected_part"),
-    )
+    so_far = F.sum("entry_count").over(Window.partitionBy("file").orderBy(part_no))
+    places = sizes.select("file", part_no, (so_far - 1 - F.col("last_no")).alias("shift"))
     return (
-        join_balanced(entries, places, ["file", "part_no"], "left")
-        .where(part_no == F.coalesce("rejected_part", part_no))
+        join_balanced(entries, places.join(verdicts, "file", "left_anti"), ["file", "part_no"])
         .withColumn("entry_no", entry_no + F.col("shift"))
-        .drop("part_no", "shift", "rejected_part")
+        .drop("part_no", "shift")
+        .unionByName(join_balanced(pieces, verdicts, ["file"]), allowMissingColumns=True)
     )

@@ -47,14 +47,16 @@ def scan_rating_lines(lines: DataFrame) -> Scan:
     """
     line, line_no, header_no = F.col("line"), F.col("line_no"), F.col("header_no")
     fits = F.col("layout") > 0
-    # A file that is rejected whole is stood for by its header.
-    is_entry = F.when(fits, (line_no > header_no) & (line != "")).otherwise(line_no == header_no)
+    # The pieces of a file that is rejected whole are its first line and all that are not blank.
+    is_piece = (line_no == 0) | (line != "")
+    is_entry = F.when(fits, (line_no > header_no) & (line != "")).otherwise(is_piece)
     entries = (
         lines.withColumn("line", without_return(line))
         .where(is_entry)
         .withColumns(
             {
                 "entry_no": F.when(fits, line_no),
+                "piece_no": F.when(~fits, line_no),
                 "file_fault": F.when(F.col("size") == 0, "empty_file").when(~fits, "wrong_header"),
                 "file_text": line,
                 "fields": F.split(line, ","),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewash.operators.columns import compute_once
 from tablewash.storage import materialize
 
-REJECT_COLUMNS = ("file", "entry_no", "reason", "rejected_text")
+REJECT_COLUMNS = ("file", "entry_no", "reason", "rejected_text", "piece_no")
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,8 @@ class Scan:
     """The outcome of parsing files, in which nothing is lost silently.
 
     `entries` has `REJECT_COLUMNS` and the parsed columns. An accepted entry has no `reason`. A
-    file that is rejected whole is one entry without `entry_no`.
+    file that is rejected whole has no `entry_no`. Its text is kept in one or more pieces, in the
+    order of their `piece_no`, of which the first is 0.
     """
 
     entries: DataFrame
@@ -24,7 +25,7 @@ class Scan:
     @property
     def rows(self) -> DataFrame:
         """The accepted entries."""
-        return self.entries.where(F.col("reason").isNull()).drop("reason", "rejected_text")
+        return self.entries.where(F.col("reason").isNull()).drop(*REJECT_COLUMNS[2:])
 
     @property
     def rejects(self) -> DataFrame:
@@ -56,6 +57,7 @@ def unfold_entries(files: DataFrame, entries: Column) -> DataFrame:
     unfolded = F.posexplode_outer(F.when(~is_rejected, entries)).alias("entry_no", "entry")
     return (
         files.withColumn("file_text", F.when(is_rejected, F.col("text")))
+        .withColumn("piece_no", F.when(is_rejected, 0).cast("bigint"))
         .select("*", unfolded)
         .where(is_rejected | F.col("entry_no").isNotNull())
         .withColumn("entry_no", F.col("entry_no").cast("bigint"))

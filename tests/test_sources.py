@@ -4,7 +4,7 @@ import csv
 import io
 import json
 import random
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import hypothesis
 import pytest
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewash.concurrency import SCAN_TASKS_SETTING
 from tablewash.functions.conversions import NULL_MARKERS
-from tablewash.sources import files, metadata_csv, parts
+from tablewash.sources import files, parts
 from tablewash.sources.dataset import METADATA_COLUMNS, RATING_COLUMNS
 from tablewash.sources.json_files import (
     JSON_ARRAY,
@@ -74,9 +74,9 @@ def test_json_objects_survive_and_other_elements_are_rejected(elements):
 def test_broken_json_files_are_rejected_whole_with_their_text():
     broken = ["", "{}", '[{"a": 1}, {"b', "[] []", "<html>"]
     assert rows_of(scan_json_arrays(texts(*broken, "[]", '[{}, "{}"]')).rejects) == [
-        (0, None, "empty_file", ""),
-        *((no, None, "not_an_array", broken[no]) for no in range(1, 5)),
-        (6, 1, "not_an_object", "{}"),
+        (0, None, "empty_file", "", 0),
+        *((no, None, "not_an_array", broken[no], 0) for no in range(1, 5)),
+        (6, 1, "not_an_object", "{}", None),
     ]
 
 
@@ -154,13 +154,14 @@ def test_rating_scan_sets_aside_files_and_lines(spark, tmp_path, monkeypatch, wh
     scan = scan_rating_files(files.open_delivery(spark, path))
     assert rows_of(scan.rows, *RATING_COLUMNS) == [(1, 2, None, None)]
     assert rows_of(named(scan.rejects)) == [
-        ("blank", None, "wrong_header", ""),
-        ("empty", None, "empty_file", ""),
-        ("good", 3, "not_a_number", HEADER),
-        ("good", 4, "wrong_field_count", "1,2"),
-        ("good", 5, "not_a_number", "1,2,3,4.5"),
-        ("headless", None, "wrong_header", "1,2,3,4"),
-        ("mark", None, "wrong_header", ""),
+        ("blank", None, "wrong_header", "", 0),
+        ("empty", None, "empty_file", "", 0),
+        ("good", 3, "not_a_number", HEADER, None),
+        ("good", 4, "wrong_field_count", "1,2", None),
+        ("good", 5, "not_a_number", "1,2,3,4.5", None),
+        ("headless", None, "wrong_header", "1,2,3,4", 0),
+        ("headless", None, "wrong_header", "1,2,3,4", 1),
+        ("mark", None, "wrong_header", "", 0),
     ]
 
 
@@ -203,7 +204,6 @@ def as_if_large(max_part_bytes: int = parts.MAX_PART_BYTES):
     """Treat every file as a large one, of many blocks and of runs of three lines."""
     with pytest.MonkeyPatch.context() as patch, settings(SMALL_BLOCKS):
         patch.setattr(files, "WHOLE_FILE_BYTES", 0)
-        patch.setattr(metadata_csv, "ONE_TASK_BYTES", 0)
         patch.setattr(parts, "LINES_PER_RUN", 3)
         patch.setattr(parts, "MAX_PART_BYTES", max_part_bytes)
         yield
@@ -222,6 +222,18 @@ def with_damaged_copies(rng: random.Random, *sound: str) -> dict[str, str]:
     return {f"file_{no}": text for no, text in enumerate(copies)}
 
 
+def with_whole_rejects(entries) -> tuple[list, dict]:
+    """The entries of the accepted files, and by name and reason the others' pieces put together."""
+    kept, rejected = [], {}
+    for row in sorted(named(entries).collect(), key=lambda r: (r.file, r.entry_no, r.piece_no)):
+        if row.piece_no is None:
+            kept.append(row)
+        else:
+            so_far = rejected[row.file, row.reason] if row.piece_no else ""
+            rejected[row.file, row.reason] = so_far + row.rejected_text
+    return kept, rejected
+
+
 def test_a_json_array_read_in_parts_gives_the_same_entries(spark, tmp_path):
     rng = random.Random(1)
     shapes = (lambda t: {t: t}, lambda t: {"a": [{}, {"b": t}]}, lambda t: t, lambda t: [{}, {}])
@@ -229,17 +241,18 @@ def test_a_json_array_read_in_parts_gives_the_same_entries(spark, tmp_path):
     contents = with_damaged_copies(rng, json.dumps(elements), json.dumps(elements, indent=1) + "\n")
     # These go wrong exactly where a file is cut.
     seams = dict(gap="[{},{},{} {}]", comma="[{},{},{},]", open="[{},{},{}", two="[{},{}][{}]")
+    seams |= dict(brace="[{},{},{}]}", mark="\ufeff[{},{},{}]", both="\ufeff[{},{},{}]}")
     path = write_files(tmp_path, **contents, **seams, short="[{},{},{}]", none="[]")
 
-    def entries() -> list[tuple]:
+    def entries() -> tuple[list, dict]:
         scan = scan_json_files(files.open_files(spark, path, JSON_ARRAY.separator))
-        return rows_of(scan.entries.select("file", "entry_no", "reason", F.to_json("record")))
+        return with_whole_rejects(scan.entries.withColumn("record", F.to_json("record")))
 
     whole = entries()
     with as_if_large():
         assert entries() == whole
         lines = read_lines(spark.read, f"{path}/file_0", JSON_ARRAY.separator)
-        assert parts.cut_into_parts(lines, JSON_ARRAY).count() > 4
+        assert parts.gather_parts(parts.cut_into_runs(lines, JSON_ARRAY)).count() > 4
 
 
 def test_a_csv_file_read_in_parts_gives_the_same_entries(spark, tmp_path):
@@ -249,26 +262,27 @@ def test_a_csv_file_read_in_parts_gives_the_same_entries(spark, tmp_path):
     late_header = "\N{BYTE ORDER MARK}" + "\r\n" * 8 + csv_text(table)
     path = write_files(tmp_path, **with_damaged_copies(rng, late_header, stray_quotes))
 
-    def entries() -> list[tuple]:
+    def entries() -> tuple[list, dict]:
         scan = scan_metadata_files(files.open_files(spark, path), ["a", "b"])
-        return rows_of(scan.entries.drop("rejected_text"))
+        return with_whole_rejects(scan.entries)
 
     whole = entries()
     with as_if_large():
         assert entries() == whole
 
 
-def test_the_text_after_an_unclosed_quote_is_never_gathered(spark, tmp_path):
-    path = write_files(tmp_path, broken='a\n1\n2\n"3\n' + "4\n" * 100, sound="a\n" + "4\n" * 100)
+def test_the_text_after_an_unclosed_quote_is_kept_but_never_gathered(spark, tmp_path):
+    broken = 'a\n1\n2\n"3\n' + "4\n" * 100
+    path = write_files(tmp_path, broken=broken, sound="a\n" + f"{'4' * 60}\n" * 100)
     with as_if_large(max_part_bytes=50):
         scan = scan_metadata_files(files.open_files(spark, path), ["a"])
-        assert rows_of(named(scan.rejects)) == [("broken", None, "oversized_entry", None)]
+        assert with_whole_rejects(scan.entries)[1] == {("broken", "oversized_entry"): broken}
         assert scan.rows.count() == 100
 
 
 def test_metadata_reader_treats_large_files_like_small_ones(spark, tmp_path):
     rows = [METADATA_COLUMNS, *([no, "NA", "", ' a,\n"b"\\ '] for no in range(20))]
-    path = write_files(tmp_path / "sound", b=csv_text(rows[:5]), a=csv_text(rows))
+    path = write_files(tmp_path / "sound", b="\ufeff" + csv_text(rows[:5]), a=csv_text(rows))
 
     def in_order(folder: str) -> list:
         return read_metadata_csv(spark, folder).orderBy("row_no").drop("row_no").collect()
@@ -280,6 +294,14 @@ def test_metadata_reader_treats_large_files_like_small_ones(spark, tmp_path):
             in_order(write_files(tmp_path / "sound", narrow="id\n1"))
 
 
+@pytest.mark.parametrize("size", [nullcontext, as_if_large])
+@pytest.mark.parametrize("bad_row", ['1,"open', '1,"open\n2,"b"', "1," * 24 + "x", "1," * 24])
+def test_metadata_reader_refuses_open_quotes_and_overlong_rows(spark, tmp_path, size, bad_row):
+    lines = [",".join(METADATA_COLUMNS), *["1,a"] * 20, bad_row, *["1,a"] * 20]
+    with size(), pytest.raises(Exception, match="unclosed quote or a row longer.*export"):
+        read_metadata_csv(spark, write_files(tmp_path, export="\n".join(lines))).count()
+
+
 def test_json_reader_keeps_the_order_across_parts(spark, tmp_path):
     pages = json.dumps([{"n": no} for no in range(60)])
     with as_if_large():
