@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import run_together
 from tablewash.functions.dates import SECONDS_PER_DAY, epoch_date, epoch_day, epoch_timestamp
-from tablewash.operators.filters import drop_where
 from tablewash.operators.history import sessions
 from tablewash.plans import ratings
 from tablewash.sinks.folder_table import FolderTable
@@ -34,49 +34,45 @@ class LiveRatingCounts(StreamJob):
 class DailyActivity(StreamJob):
     """Counts valid ratings per film and UTC day. Rows for a closed day go to `late_rows`.
 
-    Only open days are held in state. Whether a row is late follows from its own two times, not
-    from the watermark, so batching does not change the result. Deliveries must land in order: a
-    row is then never rated after it was received, and the watermark never passes an open day.
+    Whether a row is late follows from its own two times, and each batch's totals are added to a
+    table. There is no watermark, so neither batching nor the order of deliveries loses a row.
     """
 
+    _KEYS = ("movie_id", "rated_on")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = PublishedTable(spark, f"{folder}/daily_activity", ["movie_id", "rated_on"])
+        self._days = MergedTable(spark, f"{folder}/daily_activity", self._KEYS, self._add_up)
         self.late_rows = FolderTable(spark, f"{folder}/late_ratings")
         self.appended_tables = [self.late_rows]
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
         feed = ratings.valid_feed(watch_table(self.spark, inbox, "rating_feed"))
+        return {"daily_activity": (feed, self._store)}
+
+    def _store(self, feed: DataFrame, label: str) -> None:
         day_end = (epoch_day(F.col("rated_at")).cast("bigint") + 1) * SECONDS_PER_DAY
         is_late = F.col("received_at") > epoch_timestamp(day_end + DAY_CLOSES_AFTER_HOURS * 3600)
-        days = (
-            drop_where(feed, is_late)
-            .withColumn("rated_ts", F.timestamp_seconds("rated_at"))
-            .withWatermark("rated_ts", f"{DAY_CLOSES_AFTER_HOURS} hours 1 second")
-            .groupBy("movie_id", F.window("rated_ts", "1 day"))
-            .agg(*ratings.totals())
-            .withColumn("rated_on", epoch_date(F.unix_seconds("window.start")))
-            .drop("window")
+        rows = feed.select(
+            "movie_id",
+            epoch_date(F.col("rated_at")).alias("rated_on"),
+            F.when(is_late, 0).otherwise(1).cast("bigint").alias("on_time_count"),
+            F.when(is_late, 1).otherwise(0).cast("bigint").alias("late_count"),
+            F.when(is_late, 0).otherwise(F.col("rating")).alias("rating_sum"),
+        )
+        run_together(
+            self.spark,
+            lambda: self._days.merge(rows, label),
+            lambda: self.late_rows.append(feed.where(is_late), label),
         )
-        return {
-            "daily_activity": (days, self._days.publish),
-            "late_ratings": (feed.where(is_late), self.late_rows.append),
-        }
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("on_time_count", "late_count", "rating_sum"))
+        return rows.groupBy(*self._KEYS).agg(*sums)
 
     def read(self) -> DataFrame:
-        late = (
-            self.late_rows.read()
-            .groupBy("movie_id", epoch_date(F.col("rated_at")).alias("rated_on"))
-            .agg(F.count("*").alias("late_count"))
-        )
-        days = self._days.read().join(late, ["movie_id", "rated_on"], "full")
-        return days.select(
-            "movie_id",
-            "rated_on",
-            F.coalesce("rating_count", F.lit(0)).alias("on_time_count"),
-            F.coalesce("late_count", F.lit(0)).alias("late_count"),
-            ratings.mean_rating(),
-        )
+        mean = F.try_divide("rating_sum", "on_time_count")
+        return self._days.read().withColumn("mean_rating", mean).drop("rating_sum")
 
 
 class LanguageVolume(StreamJob):

@@ -1,5 +1,7 @@
 """Streams that fill base tables: rating files, the rating feed and scraped pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import RATING_COLUMNS, empty_table
 from tablewash.sources.lines import line_digests, number_by_ids, read_lines, with_line_ids
 from tablewash.sources.ratings_csv import KNOWN_HEADERS, scan_rating_lines
-from tablewash.storage import materialize
+from tablewash.storage import Folder, materialize
 from tablewash.streaming.job import Store, StreamJob, stream_reader, watch_table
 
 
@@ -28,11 +30,12 @@ class RatingFileLoader(StreamJob):
         self.appended_tables = [self._ratings, self._loaded, self.quarantine]
 
     def flows(self, inbox: str) -> dict[str, tuple[DataFrame, Store]]:
-        return {"rating_files": (read_lines(stream_reader(self.spark), inbox), self._store)}
+        lines = read_lines(stream_reader(self.spark), inbox)
+        return {"rating_files": (lines, partial(self._store, Folder(self.spark, inbox)))}
 
-    def _store(self, lines: DataFrame, label: str) -> None:
+    def _store(self, inbox: Folder, lines: DataFrame, label: str) -> None:
         # The lines are read four times, and a batch is often thousands of tiny files.
-        gathered = materialize(with_line_ids(lines.coalesce(task_count(self.spark))))
+        gathered = materialize(with_line_ids(lines.coalesce(task_count(self.spark, inbox.size()))))
         lines = number_by_ids(gathered, KNOWN_HEADERS)
         fresh = line_digests(lines).groupBy("digest").agg(F.min("file").alias("file"))
         if self._loaded.exists():

@@ -1,13 +1,13 @@
 """Each stream is killed between storing a batch and recording it, and must still come out right."""
 
 import json
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablewash.cli import main
-from tablewash.errors import LoadCheckError
 from tablewash.plans.metadata import catalog
 from tablewash.streaming import activity, ingest
 from tests.support import film, frame, page, rows_of, write_files, write_parquet
@@ -123,13 +123,22 @@ def test_a_day_closes_exactly_two_days_after_its_end(spark, folder, run_with_cra
     assert job.late_rows.count() == 2
 
 
-def test_deliveries_out_of_order_are_not_lost_silently(spark, folder, tmp_path):
-    job, inbox = activity.DailyActivity(spark, folder), tmp_path / "inbox"
-    write_parquet(inbox / "newer.parquet", [(1, 1, 4.0, 30 * DAY, at(720))], "rating_feed")
-    job.run(str(inbox))
-    write_parquet(inbox / "older.parquet", [(1, 1, 4.0, 0, at(1))], "rating_feed")
-    with pytest.raises(LoadCheckError):
+def test_a_delivery_that_lands_out_of_order_is_counted(spark, folder, run_with_crash):
+    newer, older = [(1, 1, 4.0, 30 * DAY, at(720))], [(1, 1, 2.0, 0, at(1))]
+    assert rows_of(run_with_crash(activity.DailyActivity(spark, folder), newer, older)) == [
+        (1, date(1970, 1, 1), 1, 0, 2.0),
+        (1, date(1970, 1, 31), 1, 0, 4.0),
+    ]
+
+
+def test_a_file_dated_a_month_back_is_streamed_once(spark, folder, tmp_path):
+    job, inbox = activity.LiveRatingCounts(spark, folder), tmp_path / "inbox"
+    for name, age in (("today", 0), ("backfill", 30 * DAY)):
+        write_parquet(inbox / name, [(1, 1, 4.0, 0, at(1))], "rating_feed")
+        os.utime(inbox / name, (0, inbox.stat().st_mtime - age))
         job.run(str(inbox))
+    job.run(str(inbox))
+    assert rows_of(job.read(), "rating_4_0") == [(2,)]
 
 
 def test_unlisted_films_are_told_from_films_without_a_language(spark, folder, run_with_crash):
