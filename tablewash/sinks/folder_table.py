@@ -1,12 +1,13 @@
 """A Parquet table whose writes are all-or-nothing and can be repeated safely.
 
-Every write goes to a new subfolder, such as `table_segment=00000007-add-batch_3`, and counts once
-it holds a `_SUCCESS` marker. The table is the last complete `all` segment plus the complete `add`
-segments after it. A write that stops halfway therefore changes nothing, and as nothing is renamed
-or deleted, this also holds on object stores.
-
-One job at a time may write to a table. Unfinished segments and those before the last `all` are
-never read; `obsolete_paths` lists them for the owner's retention policy.
+Every write is a segment, such as `table_segment=00000007-add-batch_3`. It is written under
+`_staged`, moved into the table's folder, and counts once it holds a `_SUCCESS` marker there. The
+table is the last complete `all` segment plus the complete `add` segments after it. A commit moves
+all others to `_retired`. Parquet readers skip both of these folders, so they see the current rows.
+
+Only `read` is right in the middle of a commit too, as it goes by the markers. What a job that dies
+just then leaves in view is retired by the next write. One job at a time may write to a table.
+Nothing is deleted; `obsolete_paths` lists what the owner's retention policy may remove.
 """
 
 import json
@@ -33,6 +34,7 @@ _SEGMENT = "table_segment"
 _SEGMENT_FILE = re.compile(rf"/{_SEGMENT}=(\d+)-(all|add)-(\w*)/[^/]+$")
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_SUCCESS"
+_IN_VIEW, _STAGED, _RETIRED = "", "_staged/", "_retired/"
 
 
 @dataclass(frozen=True, order=True)
@@ -66,9 +68,13 @@ class FolderTable(Table):
 
     def obsolete_paths(self) -> list[str]:
         """The superseded and abandoned segments, which may go once their last readers are done."""
-        current = self.segments()
-        started = self._segments_holding(_SCHEMA_FILE) if current else []
-        return [f"{self.name}/{s.name}" for s in started if s < current[-1] and s not in current]
+        newest = max((segment.number for segment in self.segments()), default=0)
+        return [
+            f"{self.name}/{place}{segment.name}"
+            for place in (_STAGED, _RETIRED)
+            for segment in self._segments_holding(_SCHEMA_FILE, place)
+            if segment.number < newest
+        ]
 
     def size_of(self, segment: Segment) -> int:
         """The bytes that a segment takes."""
@@ -76,26 +82,27 @@ class FolderTable(Table):
 
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
-        return {segment.label for segment in self._segments_holding(_MARKER_FILE)} - {""}
+        complete = (self._segments_holding(_MARKER_FILE, place) for place in (_IN_VIEW, _RETIRED))
+        return {segment.label for segments in complete for segment in segments} - {""}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.segments())
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
+        """The table as it is now. The frame can be used until the table is next replaced."""
         return self.read_segments(self.segments())
 
-    def read_segments(self, segments: Sequence[Segment]) -> DataFrame:
+    def read_segments(self, segments: Sequence[Segment], place: str = _IN_VIEW) -> DataFrame:
         """The rows of some of the table's segments."""
         if not segments:
             raise TableMissingError(f"There is no table at {self.name}")
-        schema = self._schema(segments[0])
+        schema, base = self._schema(segments[0], place), f"{self.name}/{place}"
         reader = self.spark.read.schema(schema)
         if not _has_segment_column(schema.names):
             # Without a common base, Spark refuses to read partitions that lie in several folders.
-            reader = reader.option("basePath", self.name)
-        rows = reader.parquet(*(f"{self.name}/{segment.name}" for segment in segments))
+            reader = reader.option("basePath", base)
+        rows = reader.parquet(*(base + segment.name for segment in segments))
         return select_columns(rows, schema.names)
 
     def count(self) -> int:
@@ -125,27 +132,31 @@ class FolderTable(Table):
             self.replace(rows, segments[-1].label)
 
     def _stage(self, rows: DataFrame, mode: Mode, label: str) -> Staged:
-        rows, started = self._conform(rows), self._segments_holding(_SCHEMA_FILE)
-        number = started[-1].number + 1 if started else 1
+        rows = self._conform(rows)
+        started = (self._segments_holding(_SCHEMA_FILE, place) for place in (_IN_VIEW, "_*/"))
+        number = 1 + max((segments[-1].number for segments in started if segments), default=0)
         segment = Segment(number, "add" if mode == "append" else "all", label)
-        self._folder.create_text(f"{segment.name}/{_SCHEMA_FILE}", rows.schema.json())
+        self._folder.create_text(f"{_STAGED}{segment.name}/{_SCHEMA_FILE}", rows.schema.json())
         (
             rows.write.mode("append")
             .partitionBy(*self._partition_by)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .parquet(f"{self.name}/{segment.name}")
-        )
-        return Staged(
-            read=lambda: self.read_segments([segment]),
-            commit=lambda: self._folder.create_text(f"{segment.name}/{_MARKER_FILE}", ""),
+            .parquet(f"{self.name}/{_STAGED}{segment.name}")
         )
+        return Staged(lambda: self.read_segments([segment], _STAGED), lambda: self._commit(segment))
+
+    def _commit(self, segment: Segment) -> None:
+        self._folder.move(_STAGED + segment.name, segment.name)
+        self._folder.create_text(f"{segment.name}/{_MARKER_FILE}", "")
+        for other in set(self._segments_holding(_SCHEMA_FILE)) - set(self.segments()):
+            self._folder.move(other.name, _RETIRED + other.name)
 
-    def _segments_holding(self, file_name: str) -> list[Segment]:
-        found = map(_SEGMENT_FILE.search, self._folder.glob(f"{_SEGMENT}=*/{file_name}"))
+    def _segments_holding(self, file_name: str, place: str = _IN_VIEW) -> list[Segment]:
+        found = map(_SEGMENT_FILE.search, self._folder.glob(f"{place}{_SEGMENT}=*/{file_name}"))
         return sorted(Segment(int(hit[1]), hit[2], hit[3]) for hit in found)
 
-    def _schema(self, segment: Segment) -> StructType:
-        text = self._folder.read_text(f"{segment.name}/{_SCHEMA_FILE}")
+    def _schema(self, segment: Segment, place: str = _IN_VIEW) -> StructType:
+        text = self._folder.read_text(f"{place}{segment.name}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
 
     def _conform(self, rows: DataFrame) -> DataFrame:

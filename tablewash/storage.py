@@ -29,6 +29,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with the scheme that Spark would resolve it to."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def glob(self, pattern: str) -> list[str]:
         """Full paths of the entries that match a pattern relative to this folder."""
         found = self._files.globStatus(self._child(pattern)) or []
@@ -55,6 +59,13 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place within this folder; fail if that is taken."""
+        place = self._child(new_name)
+        self._files.mkdirs(place.getParent())
+        if self._files.exists(place) or not self._files.rename(self._child(name), place):
+            raise TablewashError(f"Could not move {name} to {new_name} in {self.path}")
+
 
 class _Temporary(Folder):
     """A new, uniquely named folder that is removed when the application exits, if not before."""
@@ -93,11 +104,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `frame` once into Parquet, so later reads prune columns and know its true size."""
     spark = frame.sparkSession
     path = f"{_scope_folder.get() or scratch_folder(spark, 'stage')}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

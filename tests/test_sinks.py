@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +144,21 @@ def test_only_segments_that_can_never_count_again_are_obsolete(spark, tmp_path):
     assert [path.split("-")[-1] for path in table.obsolete_paths()] == ["abandoned", "superseded"]
 
 
+@pytest.mark.parametrize("partition_by", [(), ["year"]])
+def test_any_parquet_reader_sees_just_the_current_rows(spark, tmp_path, partition_by):
+    table = FolderTable(spark, str(tmp_path), partition_by)
+    rows = [frame([(n, 1999)], "n int, year int") for n in range(4)]
+    table.create(rows[0], "first")
+    table.replace(rows[1])
+    table.append(rows[2])
+    table.stage(rows[3], "replace")
+    with pytest.raises(Exception, match="bad input"):
+        table.append(spark.range(1).selectExpr("int(raise_error('bad input')) AS n", "1 AS year"))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "n", "year") == [(1, 1999), (2, 1999)]
+    assert sorted(pq.read_table(tmp_path)["n"].to_pylist()) == [1, 2]
+    assert table.labels() == {"first"}
+
+
 def test_partitioned_tables_keep_their_columns_even_when_empty(spark, tmp_path):
     table, schema = FolderTable(spark, str(tmp_path), ["year"]), "year int, n int"
     table.create(frame([], schema))
