@@ -132,16 +132,21 @@ def ratings_by_version(versions: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def ratings_before_release(catalog: DataFrame, log: DataFrame) -> DataFrame:
-    """The films with valid ratings dated before their release, and how many of all those are."""
-    days = _film_periods(log, epoch_date(F.col("rated_at")).alias("rated_on"))
-    early = F.when(F.col("rated_on") < F.col("release_date"), F.col("rating_count"))
+    """The films with valid ratings dated before their release, and how many of all those are.
+
+    The time 0 stands for an unknown one, so such ratings are only counted, as `undated_count`.
+    """
+    day = epoch_date(F.nullif("rated_at", F.lit(0))).alias("rated_on")
+    rated_on, count = F.col("rated_on"), F.col("rating_count")
     return (
-        days.join(catalog.select("movie_id", "release_date"), "movie_id")
+        _film_periods(log, day)
+        .join(catalog.select("movie_id", "release_date"), "movie_id")
         .groupBy("movie_id", "release_date")
         .agg(
-            F.min("rated_on").alias("first_rated_on"),
-            F.sum(early).alias("early_count"),
-            F.sum("rating_count").alias("rating_count"),
+            F.min(rated_on).alias("first_rated_on"),
+            F.sum(F.when(rated_on < F.col("release_date"), count)).alias("early_count"),
+            F.sum(F.when(rated_on.isNull(), count).otherwise(0)).alias("undated_count"),
+            F.sum(count).alias("rating_count"),
         )
         .where(F.col("early_count") > 0)
     )
@@ -158,21 +163,21 @@ def feed_lateness(feed: DataFrame) -> DataFrame:
 
 def rater_profiles(log: DataFrame) -> DataFrame:
     """Each user's activity and habits. The exact median comes from the user's ten counts."""
-    valid, rating = valid_ratings(log), F.col("rating")
-    users = valid.groupBy("user_id").agg(
+    rating = F.col("rating")
+    users = valid_ratings(log).groupBy("user_id").agg(
         F.count("*").alias("rating_count"),
+        F.count_distinct("movie_id").alias("film_count"),
         F.avg(rating).alias("mean_rating"),
         F.min("rated_at").alias("first_rated_at"),
         F.max("rated_at").alias("last_rated_at"),
         *(F.count_if(rating == value).alias(name) for value, name in COUNT_COLUMNS.items()),
     )
-    film_counts = valid.groupBy("user_id").agg(F.count_distinct("movie_id").alias("film_count"))
 
     counts, total = [F.col(name) for name in COUNT_COLUMNS.values()], F.col("rating_count")
     reached = dict(zip(SCALE, accumulate(counts)))
     lower = F.coalesce(*(F.when(n * 2 >= total, value) for value, n in reached.items()))
     upper = F.coalesce(*(F.when(n * 2 > total, value) for value, n in reached.items()))
-    return users.join(film_counts, "user_id").select(
+    return users.select(
         "user_id",
         "rating_count",
         "film_count",

@@ -7,7 +7,13 @@ from tablewash.functions.cells import KINDS, cell_text
 from tablewash.functions.dates import DATE_FORMS, parse_date
 from tablewash.functions.durations import DURATION_FORMS, parse_minutes
 from tablewash.functions.money import MONEY_FORMS, parse_money
-from tablewash.functions.second_reading import read_day, read_dollars, read_minutes
+from tablewash.functions.second_reading import (
+    duration_misreading,
+    money_misreading,
+    read_day,
+    read_dollars,
+    read_minutes,
+)
 from tablewash.functions.text import matches, text_shape
 from tablewash.operators.columns import compute_once
 from tablewash.operators.filters import is_unmatched
@@ -65,14 +71,17 @@ def _differing_readings(texts: DataFrame, loaded: Column, recovered: Column) ->
 
 
 def misread_measures(kept: DataFrame) -> DataFrame:
-    """The money and duration texts whose `recovered` value is not the `loaded` one."""
-    field, text = F.col("field"), F.col("cell_text")
+    """The money and duration texts that a known `misreading` keeps from their `recovered` value."""
+    field, text, loaded = F.col("field"), F.col("cell_text"), F.col("loaded")
     is_money = field.isin(*wiki.MONEY_FIELDS)
-    return _differing_readings(
+    differing = _differing_readings(
         wiki.field_texts(kept, *wiki.MONEY_FIELDS, "Running time"),
         F.when(is_money, parse_money(wiki.tidy_money(field, text))).otherwise(parse_minutes(text)),
         F.when(is_money, read_dollars(text)).otherwise(read_minutes(text)),
     )
+    of_money = F.when(is_money, money_misreading(text, loaded))
+    misreading = of_money.otherwise(duration_misreading(text, loaded))
+    return differing.withColumn("misreading", misreading).dropna(subset=["misreading"])
 
 
 def misread_dates(kept: DataFrame) -> DataFrame:

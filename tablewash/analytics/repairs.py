@@ -5,19 +5,47 @@ amounts and running times get the wider second reading, and a page's gaps are fi
 film's later pages.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.analytics.linking import link_by_title
+from tablewash.functions import second_reading
 from tablewash.functions.cells import cell_text
-from tablewash.functions.second_reading import read_dollars, read_minutes
 from tablewash.operators.changes import changed_rows
 from tablewash.operators.dedup import first_values
 from tablewash.operators.joins import join_balanced
 from tablewash.plans import films, metadata, wiki
 from tablewash.storage import checkpoint, materialize
 
-_WIDER_READERS = {"box_office": read_dollars, "budget": read_dollars, "running_time": read_minutes}
+_MONEY = second_reading.read_dollars, second_reading.money_misreading
+_DURATION = second_reading.read_minutes, second_reading.duration_misreading
+_WIDER_READERS = {"box_office": _MONEY, "budget": _MONEY, "running_time": _DURATION}
+
+
+def _reread(name: str) -> Column:
+    """A measure's second reading where the load's is known to fail, and else the load's."""
+    (read, misreading), text = _WIDER_READERS[name], cell_text(wiki.cell(wiki.PARSED_FIELDS[name]))
+    return F.coalesce(F.when(misreading(text, F.col(name)).isNotNull(), read(text)), name)
+
+
+def filled_pages(pages: DataFrame, reread: bool = False) -> DataFrame:
+    """The first of each film's `wiki.film_pages`, typed, with its gaps filled from later ones.
+
+    A link can lead to another film, so a later page is trusted only if it also has the first one's
+    address, or its title and year.
+    """
+    typed = pages.dropna(subset=["imdb_id"]).select(*wiki.typed_columns(), "record")
+    measures = {name: _reread(name) for name in _WIDER_READERS if reread}
+    year = cell_text(wiki.cell("year"))
+    typed = materialize(typed.withColumns({**measures, "year": year}).drop("record"))
+    first = F.min_by(F.struct("record_no", "url", "title", "year"), "record_no").alias("first")
+
+    def agrees(name: str) -> Column:
+        return (F.col(name) == F.col(f"first.{name}")) & (F.col(name).cast("string") != "")
+
+    compared = join_balanced(typed, typed.groupBy("imdb_id").agg(first), ["imdb_id"])
+    own = compared.where(agrees("record_no") | agrees("url") | (agrees("title") & agrees("year")))
+    return first_values(own.drop("first", "year"), "imdb_id", "record_no")
 
 
 def _mended_metadata(raw: DataFrame) -> DataFrame:
@@ -30,17 +58,8 @@ def _mended_pages(records: DataFrame, catalog: DataFrame) -> DataFrame:
     # Short titles are often an edit or two from another film's, so only equal ones are trusted.
     links = link_by_title(records, catalog).where(F.col("edits") == 0)
     linked = join_balanced(links, catalog, ["movie_id"]).select("record_no", "imdb_id")
-    pages = (
-        wiki.film_pages(records)
-        .unionByName(records.join(materialize(linked), "record_no"))
-        .dropna(subset=["imdb_id"])
-        .select(*wiki.typed_columns(), "record")
-    )
-    reread = {
-        name: F.coalesce(read(cell_text(wiki.cell(wiki.PARSED_FIELDS[name]))), name)
-        for name, read in _WIDER_READERS.items()
-    }
-    return first_values(pages.withColumns(reread).drop("record"), "imdb_id", "record_no")
+    pages = wiki.film_pages(records).unionByName(records.join(materialize(linked), "record_no"))
+    return filled_pages(pages, reread=True)
 
 
 def repaired_films(records: DataFrame, raw_metadata: DataFrame) -> DataFrame:

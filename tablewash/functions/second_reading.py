@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.dates import MONTHS
 from tablewash.functions.money import strip_citations
-from tablewash.functions.text import any_of, capture_groups, strip_pattern
+from tablewash.functions.text import any_of, capture_groups, matches, strip_pattern
 
 _NUMBER = r"\d++(?:[,.]\d++)*+"
-_AMOUNT = rf"(?i)\$\s*(?:{_NUMBER}\s*[-–—]\s*\$?)?({_NUMBER})\s*(?:([kmb])(?:illi?on|n?\b))?"
-_SCALES = {"k": 1e3, "m": 1e6, "b": 1e9}
+_REGULAR_NUMBER = r"\A(?:\d+|\d{1,3}(?:,\d{3})++)(?:\.\d+)?\z"
+_DOTTED_NUMBER = r"\A\d{1,3}(?:\.\d{3}){2,}+\z"
+_SCALE = r"(?:thousand|k|[mb](?:illi?ons?|il|n)?)(?![a-z])"
+_LOWER_END = rf"{_NUMBER}\s*(?:{_SCALE})?\s*(?:[-–—]|to)\s*(?:US)?\$?\s*(?=\d)"
+# A range's lower end, the number, its scale, and the first letter of any other word after it.
+_AMOUNT = rf"(?i)\$\s*({_LOWER_END})?({_NUMBER})\s*(?:({_SCALE})|([a-z]))?"
+# Without a scale, a smaller number is no amount. Before an unknown word, a larger one is needed.
+_LEAST_AMOUNT, _LEAST_BEFORE_WORD = 3000, 100_000
+_SCALES = {"t": 1e3, "k": 1e3, "m": 1e6, "b": 1e9}
 
 _SHORT_MONTHS = [name[:3] for name in MONTHS.split()]
 _MONTH = rf"({'|'.join(_SHORT_MONTHS)})[a-z]*\.?"
@@ -32,13 +39,33 @@ _DURATION_LAYOUTS = (
 def read_dollars(text: Column) -> Column:
     """The first dollar amount, also if written '$35M', '$10000000' or '$12.073.771'.
 
-    A range that shares its scale word, such as '$10–12 million', gives its upper end.
+    A range gives its upper end. Irregular grouping or an unknown scale word gives null.
     """
-    digits, letter = capture_groups(strip_citations(text), _AMOUNT)
-    dots_group = F.regexp_count(digits, F.lit(r"\.")) > 1
-    number = F.when(dots_group, strip_pattern(digits, r"\.")).otherwise(strip_pattern(digits, ","))
-    scales = (F.when(letter.isin(key, key.upper()), scale) for key, scale in _SCALES.items())
-    return number.try_cast("double") * F.coalesce(*scales, F.lit(1.0))
+    _, digits, scale_word, other_word = capture_groups(strip_citations(text), _AMOUNT)
+    number = (
+        F.when(matches(digits, _DOTTED_NUMBER), strip_pattern(digits, r"\."))
+        .when(matches(digits, _REGULAR_NUMBER), strip_pattern(digits, ","))
+        .try_cast("double")
+    )
+    scales = (F.when(F.lower(scale_word).startswith(key), size) for key, size in _SCALES.items())
+    least = F.when(other_word.isNull(), _LEAST_AMOUNT).otherwise(_LEAST_BEFORE_WORD)
+    return number * F.coalesce(*scales, F.when(number >= least, 1.0))
+
+
+def money_misreading(text: Column, loaded: Column) -> Column:
+    """The name of the known way in which the load fails on an amount; null if there is none."""
+    lower_end = capture_groups(strip_citations(text), _AMOUNT)[0]
+    return F.when(loaded.isNull(), "unread").when(lower_end.isNotNull(), "range")
+
+
+def duration_misreading(text: Column, loaded: Column) -> Column:
+    """The name of the known way in which the load fails on a duration; null if there is none."""
+    return (
+        F.when(loaded == 0, "unread")
+        .when(matches(text, r"\A\D*\d+\.\d+\s*[hm]"), "fraction")
+        .when(matches(text, r"\A\D*\d+\s*h[a-z]*\s*(?:[,.]|and)\s*\d"), "detached_minutes")
+        .when(matches(text, r"\A\D*\d+:\d\d"), "clock")
+    )
 
 
 def read_day(text: Column) -> Column:

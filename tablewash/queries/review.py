@@ -39,8 +39,7 @@ def metadata_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_from_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraped film with the gaps of its first page filled from its later pages."""
-    pages = wiki.film_pages(read_scrape(spark, data_dir)).dropna(subset=["imdb_id"])
-    return dedup.first_values(pages.select(*wiki.typed_columns()), "imdb_id", "record_no")
+    return repairs.filled_pages(wiki.film_pages(read_scrape(spark, data_dir)))
 
 
 def person_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

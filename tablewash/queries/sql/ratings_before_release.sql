@@ -2,8 +2,9 @@
 SELECT
     movie_id,
     release_date,
-    min(rated_on) AS first_rated_on,
-    count(*) FILTER (rated_on < release_date) AS early_count,
+    min(rated_on) FILTER (rated_at > 0) AS first_rated_on,
+    count(*) FILTER (rated_at > 0 AND rated_on < release_date) AS early_count,
+    count(*) FILTER (rated_at = 0) AS undated_count,
     count(*) AS rating_count
 FROM dated_ratings JOIN dedup_catalog USING (movie_id)
 GROUP BY movie_id, release_date

@@ -52,6 +52,14 @@ def test_misread_measures_are_recovered_and_sound_ones_are_not_listed(spark, scr
         ("Length", "1.5 hours", 90),
         ("Length", "1:45:30", 105.5),
         ("Length", "95 Minutes", 95),
+        ("Budget", "$500 thousand", 5e5),
+        ("Budget", "$2.5 mil", 2.5e6),
+        ("Box office", "$12 million—$15 million", 15e6),
+        ("Budget", "$12 million—$15 million", None),
+        ("Budget", "$10 to $12 million", None),
+        ("Budget", "$12,5 million", None),
+        ("Budget", "$4500 crore", None),
+        ("Budget", "$2M in tax credits, $9 million in all", None),
         ("Budget", "$21.5 million", None),
         ("Budget", "£3 million", None),
         ("Length", ["1h", None, "45m"], None),
@@ -80,7 +88,7 @@ def test_every_day_survives_every_layout(spark, scrape):
 def test_gaps_are_filled_from_the_earliest_page_that_has_a_value(spark, scrape):
     pick = random.Random(5).choice
     facts = [(pick(range(12)), pick([None, f"T{no}"]), pick([None, [], ["A"]])) for no in range(40)]
-    pages = [page(no, {"title": title, "Starring": cast}) for no, title, cast in facts]
+    pages = [page(no, {"url": "u", "title": name, "Starring": cast}) for no, name, cast in facts]
     expected = {}
     for number, *values in facts:
         merged = expected.setdefault(number, [*values, set()])
@@ -95,6 +103,22 @@ def test_gaps_are_filled_from_the_earliest_page_that_has_a_value(spark, scrape):
     } == expected
 
 
+def test_a_wrongly_linked_page_donates_nothing(spark, scrape):
+    own = {"url": "dune_road", "title": "Dune Road", "year": 1999}
+    donors = [
+        {**own, "title": "Dune Road (film)"},
+        {**own, "url": "mirror", "year": "1999"},
+        {**own, "url": "remake", "year": 2015},
+        {**own, "url": "other", "title": "Oak"},
+        {},
+    ]
+    pages = [page(no, own) for no in range(len(donors))]
+    pages += [page(no, {**donor, "Starring": "B. Moss"}) for no, donor in enumerate(donors)]
+    found = review.fill_from_duplicates(spark, scrape(*pages))
+    casts = [cast for _, cast in rows_of(found, "imdb_id", "starring")]
+    assert casts == [["B. Moss"], ["B. Moss"], None, None, None]
+
+
 def test_names_are_one_across_case_and_unicode_form_but_not_across_accents(spark, scrape):
     decomposed = unicodedata.normalize("NFD", "Zoë Vale")
     names = ["Zoë Vale", "Zoë Vale", "ZOË VALE", decomposed, "Zoe Vale", "B. MOSS", "B. Moss", None]
@@ -127,8 +151,9 @@ def test_each_repair_shows_in_the_film_table(spark, scrape):
     data_dir = scrape(
         page(1, {"Budget": "$7 million"}),
         page(2, {"Budget": "$35M"}),
-        page(3),
-        page(3, {"Starring": ["B. Moss"], "Director": "C. Reed"}),
+        page(3, {"url": "three"}),
+        page(3, {"url": "three", "Starring": ["B. Moss"], "Director": "C. Reed"}),
+        page(1, {"url": "wrongly linked", "Starring": ["D. Fenn"]}),
         {**unlinked, "title": "Dune Road (film)"},
         {**unlinked, "title": "Oat"},
         page(6),
