@@ -4,6 +4,8 @@ A record is a MAP<STRING, VARIANT>. Unlike an inferred struct, it tells an absen
 null, a string from a list under the same key, and keys that differ only in case.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,24 +15,26 @@ RECORD_TYPE = "map<string,variant>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def _parse_whole(text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON value of the given type; null otherwise.
 
-    `from_json` ignores whatever follows the first value. Inside an envelope, such a rest is a
-    syntax error, or keeps the parser from reaching the end mark.
+    `from_json` ignores whatever follows the first value. So the text is put into a list, before a
+    seal that it cannot know. Only if the text is one value does the list hold just these two.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"end_mark":true}'))
+    seal = f'[{{"{_SEAL}":0}}]' if schema.startswith("array") else f'{{"{_SEAL}":0}}'
     parsed = F.from_json(
-        envelope,
-        f"body array<{schema}>, end_mark boolean, fault string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}")),
+        f"{_SEAL} array<{schema}>, fault string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"},
     )
 
     def body(found: Column) -> Column:
-        is_whole = found["end_mark"] & found["fault"].isNull() & (F.size(found["body"]) == 1)
-        return F.when(is_whole, found["body"][0])
+        values = found[_SEAL]
+        is_sealed = (F.size(values) == 2) & F.get(values, 1).cast("string").contains(_SEAL)
+        return F.when(found["fault"].isNull() & is_sealed, values[0])
 
     return let(parsed, body)
 
@@ -40,14 +44,19 @@ def _outline(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, '""')
 
 
-def _parse_cell_by_cell(text: Column) -> Column:
+def _parse_cell_by_cell(text: Column, is_cell: bool = False) -> Column:
     """The slow way to a record, for one whose nested object repeats a key.
 
-    VARIANT cannot hold such an object, so that one cell is kept as its JSON text.
+    VARIANT cannot hold such an object. A cell that contains one is taken apart in turn, so it stays
+    a list or an object; only further inside is it kept as JSON text.
     """
 
     def to_cell(raw: Column, outline: Column) -> Column:
         parsed = F.try_parse_json(F.coalesce(raw, F.lit("null")))
+        if not is_cell:
+            as_list = F.to_variant_object(F.from_json(raw, "array<string>"))
+            as_object = F.to_variant_object(_parse_cell_by_cell(raw, is_cell=True))
+            parsed = F.coalesce(parsed, F.when(raw.startswith("["), as_list).otherwise(as_object))
         return F.coalesce(F.when(~outline.eqNullSafe(""), parsed), raw.cast("variant"))
 
     def to_record(texts: Column) -> Column:

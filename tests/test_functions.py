@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewash.functions import cells, conversions, dates, durations, money, text
 from tablewash.functions import records as record_functions
 from tablewash.plans import wiki
-from tests.support import by_key, frame, records
+from tests.support import by_key, frame, records, rows_of
 
 
 def check(function, cases: dict, input_type: str = "string") -> None:
@@ -144,7 +144,7 @@ def as_dicts(parsed, record) -> list:
 
 def test_only_exactly_one_json_object_is_a_record():
     texts = ["", "null", "[{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1']
-    texts += ["{} x", "{}{}", "{},{}", "{}]}"]
+    texts += ["{} x", "{}{}", "{},{}", "{}]}", '{"a":1}],"x":[1', '{"a":1},{}],"x":[1']
     assert as_dicts(records(*texts, " {} "), F.col("record")) == [*[None] * len(texts), {}]
 
 
@@ -154,10 +154,16 @@ def test_a_repeated_key_keeps_its_last_value():
     assert [row[0] for row in parsed.select(F.size("record")).collect()] == [2, 4]
     assert as_dicts(parsed, F.col("record")) == [
         {"a": None, "b": 2},
-        {"a": "1", "b": '{"x":1,"x":2}', "c": [2], "d": None},
+        {"a": "1", "b": {"x": 2}, "c": [2], "d": None},
     ]
 
 
+def test_a_list_stays_a_list_even_if_an_object_in_it_repeats_a_key():
+    parsed, cell = records('{"a": ["x", null, {"k": 1, "k": 2}]}'), F.col("record")["a"]
+    found = parsed.select(cells.cell_kind(cell), cells.cell_text(cell))
+    assert rows_of(found) == [("list", 'x {"k":1,"k":2}')]
+
+
 def test_the_strongest_present_synonym_wins_even_if_null():
     pages = records(
         {"Writer(s)": "A", "Screenplay by": "B", "Story by": "C", "other": 1},
