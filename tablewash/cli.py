@@ -63,6 +63,7 @@ def _options(args: argparse.Namespace) -> load.LoadOptions:
         resolve_box_office_ranges=args.resolve_box_office_ranges,
         drop_date_conflicts=args.drop_date_conflicts,
         rating_counts=not args.no_rating_counts,
+        observed_ratings=args.observed_ratings,
         json_lines=args.json_lines,
         null_markers=tuple(args.null_marker),
         film_table=args.film_table,
@@ -181,6 +182,7 @@ def _add_rules(command: argparse.ArgumentParser, formats: bool = True) -> None:
     switch("--resolve-box-office-ranges", "read takings of '$10-12 million' as 12 million")
     switch("--drop-date-conflicts", "leave out films whose release dates show a wrong link")
     switch("--no-rating-counts", "store the films without their rating counts")
+    switch("--observed-ratings", "count every rating value that occurs, on whatever scale")
     command.add_argument("--film-table", default=load.LoadOptions.film_table)
     command.add_argument("--rating-table", default=load.LoadOptions.rating_table)
     if formats:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,11 @@ def pivot_counts(
 
 def observed_headings(frame: DataFrame, across: str) -> dict[object, str]:
     """Headings for `pivot_counts` from the values that occur, such as 0.5 to 'rating_0.5'."""
-    return {value: f"{across}_{value}" for value in column_headings(frame.select(across))}
+
+    def plain(value: object) -> object:
+        return np.format_float_positional(value, trim="0") if isinstance(value, float) else value
+
+    return {value: f"{across}_{plain(value)}" for value in column_headings(frame.select(across))}
 
 
 def value_counts(frame: DataFrame, name: str, count_nulls: bool = False) -> DataFrame:

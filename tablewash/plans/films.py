@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.columns import fill_zero_from, rename_columns, select_columns, stack
+from tablewash.operators.counting import observed_headings, pivot_counts
 from tablewash.operators.dedup import keep_first
 from tablewash.operators.filters import drop_where
 from tablewash.operators.joins import join_lookup, join_suffixed
@@ -147,3 +148,13 @@ def build_films(
 def with_rating_counts(films: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add each film's ten rating counts. The log is reduced to one row per film before the join."""
     return join_lookup(films, rating_counts(ratings), "kaggle_id", "movie_id", missing=0)
+
+
+def with_observed_counts(films: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add a count for every finite rating that any film got, such as `rating_7.5`, lowest first."""
+    is_usable = F.col("movie_id").isNotNull() & (F.abs("rating") < float("inf"))
+    # Adding zero turns a negative zero into a plain one.
+    usable = ratings.where(is_usable).withColumn("rating", F.col("rating") + 0.0)
+    headings = observed_headings(usable, "rating")
+    counts = pivot_counts(usable, "movie_id", "rating", "user_id", headings)
+    return join_lookup(films, counts, "kaggle_id", "movie_id", missing=0)

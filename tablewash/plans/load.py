@@ -1,28 +1,31 @@
 """The full load: three kinds of source file in, a film table and a raw ratings table out."""
 
-import hashlib
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import run_together
 from tablewash.errors import TableExistsError
 from tablewash.operators.columns import rename_columns
 from tablewash.plans import metadata
-from tablewash.plans.films import build_films, with_rating_counts
+from tablewash.plans.films import build_films, with_observed_counts, with_rating_counts
 from tablewash.plans.ratings import STORED_COUNT_NAMES
 from tablewash.sinks.table import Mode
 from tablewash.sinks.target import LoadReport, PendingLoad, Target, append_rows
 from tablewash.sources.json_files import read_json_arrays, read_json_lines
 from tablewash.sources.metadata_csv import read_metadata_csv
 from tablewash.sources.ratings_csv import read_ratings_csv
-from tablewash.storage import scratch_scope
+from tablewash.storage import Folder, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# A rating file goes into a portion whole if at least this many of its size would fit there.
+FILES_PER_PORTION = 4
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -40,6 +43,7 @@ class LoadOptions:
     resolve_box_office_ranges: read takings of '$10–12 million' as 12 million, like budgets.
     drop_date_conflicts: leave out the pairs whose release dates show a wrong link.
     rating_counts: store each film with its ten rating counts.
+    observed_ratings: make that one count for every rating value that occurs, on whatever scale.
     json_lines: the scrape has one object per line instead of one array per file.
     null_markers: texts in the metadata, such as 'NA', that stand for a missing value.
     """
@@ -47,6 +51,7 @@ class LoadOptions:
     resolve_box_office_ranges: bool = False
     drop_date_conflicts: bool = False
     rating_counts: bool = True
+    observed_ratings: bool = False
     json_lines: bool = False
     null_markers: tuple[str, ...] = ()
     film_table: str = "films"
@@ -66,6 +71,8 @@ def film_table_rows(films: DataFrame, ratings: DataFrame, options: LoadOptions)
     """The film table as it is stored."""
     if not options.rating_counts:
         return films
+    if options.observed_ratings:
+        return with_observed_counts(films, ratings)
     return rename_columns(with_rating_counts(films, ratings), STORED_COUNT_NAMES)
 
 
@@ -75,18 +82,16 @@ def read_records(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> D
 
 
 def read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> DataFrame:
-    """The films of the source files. Raises `ConversionError` at once for unreadable metadata."""
-    typed_metadata = metadata.clean(read_metadata_csv(spark, inputs.metadata, options.null_markers))
-    return reconcile_films(read_records(spark, inputs, options), typed_metadata, options)
-
-
-def _file_names(rows: DataFrame) -> list[str]:
-    return sorted(map(unquote, rows.inputFiles()))
+    """The films of the source files. Malformed or unreadable metadata fails at once."""
+    raw = materialize(read_metadata_csv(spark, inputs.metadata, options.null_markers))
+    return reconcile_films(read_records(spark, inputs, options), metadata.clean(raw), options)
 
 
-def _fingerprint(work: object) -> str:
-    """A label by which a later run recognises the same work."""
-    return hashlib.sha256(repr(work).encode()).hexdigest()[:16]
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """A label by which a later run recognises the same files, unchanged in size and date."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return f"files_{files.agg(F.hex(digest)).first()[0]}"
 
 
 def _load_both(
@@ -105,10 +110,14 @@ def _load_both(
     film_table = target.table(spark, options.film_table)
     rating_table = target.table(spark, options.rating_table)
     # The label tells `resume_load` which ratings a film table still lacks. A reload is just rerun.
-    label = _fingerprint(_file_names(ratings)) if rating_mode == "append" else ""
+    label = _fingerprint(spark, inputs.ratings) if rating_mode == "append" else ""
 
-    rating_load = PendingLoad(rating_table, ratings, rating_mode, label)
-    film_rows = film_table_rows(films, rating_load.rows(), options)
+    built, rating_load = run_together(
+        spark,
+        lambda: materialize(films),
+        lambda: PendingLoad(rating_table, ratings, rating_mode, label),
+    )
+    film_rows = film_table_rows(built, rating_load.rows(), options)
     film_load = PendingLoad(film_table, film_rows, film_mode, label)
     return [film_load.commit(), rating_load.commit()]
 
@@ -139,24 +148,24 @@ def reload_catalog(
     return _load_both(spark, inputs, target, options, "replace", "replace")
 
 
-@dataclass(frozen=True)
-class _Portion:
-    """Of the rows in some rating files, one of `slices` equal shares."""
+def _deal_ratings(spark: SparkSession, path: str, count: int) -> Callable[[range], DataFrame]:
+    """A function that gives the ratings of some of `count` portions, the same in every run.
 
-    files: list[str]
-    slice_no: int
-    slices: int
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = read_ratings_csv(spark, self.files)
-        return rows.where(F.pmod(F.xxhash64(*rows.columns), self.slices) == self.slice_no)
+    Small files are dealt out whole, so a portion opens only its own. The rows of large ones are
+    dealt out one by one, and stored by portion so that the files are parsed only once.
+    """
+    rows = read_ratings_csv(spark, path)
+    limit = Folder(spark, path).size() // (count * FILES_PER_PORTION)
+    is_whole = (F.col("_metadata.file_size") <= limit) | F.lit(count == 1)
+    of_file = F.pmod(F.xxhash64("_metadata.file_path"), count)
+    of_row = F.pmod(F.xxhash64(*rows.columns), count)
+    dealt = materialize(rows.where(~is_whole).withColumn("portion", of_row), "portion")
 
+    def read(nos: range) -> DataFrame:
+        from_small_files = rows.where(is_whole & of_file.isin(*nos))
+        return from_small_files.union(dealt.where(F.col("portion").isin(*nos)).drop("portion"))
 
-def _rating_portions(files: list[str], count: int, target: Target) -> list[_Portion]:
-    groups = [files[no::count] for no in range(min(count, len(files)))]
-    # Every slice parses its files anew, which only the slow inserts of a database make worthwhile.
-    slices = count // len(groups) if groups and target.is_database else 1
-    return [_Portion(group, no, slices) for group in groups for no in range(slices)]
+    return read
 
 
 def resume_load(
@@ -169,34 +178,33 @@ def resume_load(
 ) -> int:
     """Load in portions, carrying on where an earlier run stopped.
 
-    A portion is a set of whole rating files, or for a database a share of one if there are too few.
-    Its label is committed together with its rows, which makes the tables their own record of
-    progress. `max_portions` ends the run early, for instance to fit a maintenance window. Returns
-    the number of portions still to load.
+    The ratings make `portions` portions, however many files they come in. A portion's label is
+    committed together with its rows, which makes the tables their own record of progress. Rating
+    files that have changed since the first run are refused. `max_portions` ends the run early, for
+    instance to fit a maintenance window. Returns the number of portions still to load.
 
     This also finishes a `load_catalog` that died between its two commits, in a single portion.
     """
-    all_ratings = read_ratings_csv(spark, inputs.ratings)
-    files = _file_names(all_ratings)
-    all_portions = _rating_portions(files, portions, target)
-    plan, in_one_go = _fingerprint(all_portions), _fingerprint(files)
-    by_label = {f"{plan}_{no}": portion for no, portion in enumerate(all_portions)}
-
     films = target.table(spark, options.film_table)
     ratings = target.table(spark, options.rating_table)
-    if in_one_go in films.labels():
-        by_label = {in_one_go: _Portion(files, slice_no=0, slices=1)}
-    elif plan not in films.labels():
-        if films.exists():
-            raise TableExistsError(f"{films.name} was loaded from other files or in other portions")
-        reconciled = read_films(spark, inputs, options)
-        films.create(film_table_rows(reconciled, all_ratings, options), plan)
-
+    files = _fingerprint(spark, inputs.ratings)
+    plan = f"{files}_in_{portions}"
+    labels = [files] if files in films.labels() else [f"{plan}_{no}" for no in range(portions)]
+    if films.exists() and not {files, plan} & films.labels():
+        raise TableExistsError(f"{films.name} was loaded from other files or in other portions")
     done = ratings.labels()
-    pending = [label for label in by_label if label not in done]
-    for label in pending[:max_portions]:
-        started = time.monotonic()
-        with scratch_scope(spark):
-            ratings.append(by_label[label].read(spark), label)
-        log.info("%s: portion %s loaded in %.1f s", ratings.name, label, time.monotonic() - started)
+    pending = [(no, label) for no, label in enumerate(labels) if label not in done]
+    if films.exists() and not pending[:max_portions]:
+        return len(pending)
+
+    with scratch_scope(spark):
+        reconciled = None if films.exists() else read_films(spark, inputs, options)
+        read = _deal_ratings(spark, inputs.ratings, len(labels))
+        if reconciled is not None:
+            films.create(film_table_rows(reconciled, read(range(portions)), options), plan)
+        for no, label in pending[:max_portions]:
+            started = time.monotonic()
+            with scratch_scope(spark):
+                ratings.append(read(range(no, no + 1)), label)
+            log.info("%s: %s loaded in %.1f s", ratings.name, label, time.monotonic() - started)
     return len(pending) - len(pending[:max_portions])

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tablewash.operators.changes import row_differences
 from tablewash.operators.columns import union_labelled
 from tablewash.operators.joins import join_lookup
-from tablewash.plans.films import with_rating_counts
-from tablewash.plans.load import Inputs, LoadOptions, read_films
+from tablewash.plans.load import Inputs, LoadOptions, film_table_rows, read_films
 from tablewash.plans.ratings import STORED_COUNT_NAMES
 from tablewash.plans.wiki import LIST_FIELDS
 from tablewash.sinks.target import Target
 from tablewash.sources.ratings_csv import read_ratings_csv
 from tablewash.storage import materialize
 
+_PLAIN_NAMES = {dotted: plain for plain, dotted in STORED_COUNT_NAMES.items()}
+
 
 @dataclass(frozen=True)
 class LoadedCatalog:
@@ -30,7 +31,7 @@ class LoadedCatalog:
         stored = self.target.table(self.spark, self.options.film_table).read()
         lists_as_json = [n for n, kind in stored.dtypes if n in LIST_FIELDS and kind == "string"]
         decoded = stored.withColumns({n: F.from_json(n, "array<string>") for n in lists_as_json})
-        return decoded.withColumnsRenamed({dot: plain for plain, dot in STORED_COUNT_NAMES.items()})
+        return decoded.withColumnsRenamed(_PLAIN_NAMES)
 
     def ratings(self) -> DataFrame:
         """The raw ratings table."""
@@ -71,10 +72,9 @@ class LoadedCatalog:
         A row with a changed value counts in both `missing_rows` and `surplus_rows`.
         """
         ratings = materialize(read_ratings_csv(self.spark, inputs.ratings))
-        films = read_films(self.spark, inputs, self.options)
-        if self.options.rating_counts:
-            films = with_rating_counts(films, ratings)
-        film_rows = row_differences(materialize(films), self.films())
+        films = film_table_rows(read_films(self.spark, inputs, self.options), ratings, self.options)
+        expected = materialize(films.withColumnsRenamed(_PLAIN_NAMES))
+        film_rows = row_differences(expected, self.films())
         rating_rows = row_differences(ratings, self.ratings())
         tables = {
             self.options.film_table: film_rows.selectExpr("kaggle_id AS movie_id", "surplus"),

@@ -13,6 +13,7 @@ from tablewash.errors import ConversionError, TableExistsError
 from tablewash.plans import delivery, load
 from tablewash.plans.loaded import LoadedCatalog
 from tablewash.queries import catalog
+from tablewash.sinks.table import Table
 from tablewash.sinks.target import PendingLoad, Target
 from tablewash.sources.dataset import METADATA_COLUMNS, read_table
 from tests.support import (
@@ -118,26 +119,29 @@ def test_bad_input_changes_nothing(spark, inputs, folder, tmp_path):
     load.load_catalog(spark, inputs, Target(folder))
     for bad in (
         bad_metadata,
+        replace(inputs, metadata=write_files(tmp_path / "q", a=metadata_text() + 'False,"cut\n')),
         replace(inputs, wiki=write_files(tmp_path / "w", a="[{")),
         replace(inputs, ratings=write_files(tmp_path / "r", a=f"{HEADER}1,1,4.0,yesterday")),
     ):
-        with pytest.raises(Exception, match="Unreadable|JSON array|FAILED_READ_FILE"):
+        with pytest.raises(Exception, match="Unreadable|unclosed|JSON array|FAILED_READ_FILE"):
             load.reload_catalog(spark, bad, Target(folder))
     assert len(list(tmp_path.glob("target/*/*/_SUCCESS"))) == 2
 
 
 def test_a_stopped_load_resumes_without_loss_or_doubling(spark, inputs, target, tmp_path):
     assert load.resume_load(spark, inputs, target, portions=3, max_portions=1) == 2
-    # The second portion's file is unreadable for a while, so its write dies halfway.
-    second = tmp_path / "rating files" / "b"
-    content = second.read_text()
-    second.write_text(content + "broken")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    loaded, stage = LoadedCatalog(spark, target), Table.stage
+    first_portion = rows_of(loaded.ratings())
+
+    def die_before_the_commit(*write):
+        stage(*write)
+        raise OSError("killed")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(Table, "stage", die_before_the_commit)
         load.resume_load(spark, inputs, target, portions=3)
-    loaded = LoadedCatalog(spark, target)
-    assert loaded.ratings().count() == 2
+    assert rows_of(loaded.ratings()) == first_portion
 
-    second.write_text(content)
     assert load.resume_load(spark, inputs, target, portions=3) == 0
     written = set(tmp_path.glob("target/*/*"))
     assert load.resume_load(spark, inputs, target, portions=3) == 0
@@ -169,16 +173,35 @@ def test_a_load_that_dies_between_its_commits_is_finished(spark, inputs, target,
         assert rows_of(loaded.ratings()) == [*RATINGS, earlier]
 
 
-def test_a_single_file_reaches_a_database_in_portions(spark, inputs, tmp_path):
-    rows = [(no // 2, 1, 4.0, None) for no in range(40)]
-    text = HEADER + "".join(f"{user},1,4.0,\n" for user, *_ in rows)
-    inputs = replace(inputs, ratings=write_files(tmp_path / "one", ratings=text))
-    loaded = LoadedCatalog(spark, Target(database_url()))
-    assert load.resume_load(spark, inputs, loaded.target, portions=3, max_portions=1) == 2
+@pytest.mark.parametrize("small_files", [0, 30])
+def test_ratings_come_in_portions_however_they_are_filed(
+    spark, inputs, target, tmp_path, small_files
+):
+    rows = [(no // 2, 1, 4.0, None) for no in range(60)]
+    lines = [f"{user},1,4.0,\n" for user, *_ in rows]
+    texts = {f"small_{no}": HEADER + line for no, line in enumerate(lines[:small_files])}
+    large = HEADER + "".join(lines[small_files:])
+    inputs = replace(inputs, ratings=write_files(tmp_path / "dealt", large=large, **texts))
+    loaded = LoadedCatalog(spark, target)
+    assert load.resume_load(spark, inputs, target, portions=3, max_portions=1) == 2
     assert 0 < loaded.ratings().count() < len(rows)
-    assert load.resume_load(spark, inputs, loaded.target, portions=3) == 0
+    assert load.resume_load(spark, inputs, target, portions=3) == 0
     assert rows_of(loaded.ratings()) == rows
 
+    write_files(tmp_path / "dealt", large=large.replace("4.0", "3.0"))
+    with pytest.raises(TableExistsError, match="other files"):
+        load.resume_load(spark, inputs, target, portions=3)
+
+
+def test_a_load_can_count_the_ratings_of_another_scale(spark, inputs, folder, tmp_path):
+    lines = ["1,1,10,", "2,1,10,", "1,1,9,", ",2,2,", "1,9,-0.0,", "1,2,1e-7,", "1,,6,", "1,1,NaN,"]
+    ratings = write_files(tmp_path / "of ten", a=HEADER + "\n".join(lines))
+    arguments = [inputs.wiki, inputs.metadata, ratings, folder, "--observed-ratings"]
+    assert main(["load", *arguments]) == 0 == main(["verify", *arguments])
+    films = Target(folder).table(spark, "films").read()
+    assert films.columns[31:] == [f"rating_{n}" for n in ("0.0", "0.0000001", "2.0", "9.0", "10.0")]
+    assert [row[31:] for row in rows_of(films)] == [(0, 0, 0, 1, 2), (0, 1, 0, 0, 0)]
+
 
 @pytest.fixture
 def rough_inputs(inputs, tmp_path) -> load.Inputs:
