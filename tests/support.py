@@ -21,6 +21,8 @@ from tablewash.sources.dataset import SCHEMAS
 
 def dataset(name: str) -> str:
     """The folder of one of the supplied datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
