@@ -77,10 +77,10 @@ def fit_domains(labelled: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS)
         .agg(F.array(*(F.count_if(F.col("no") == no) for no in nos)).alias("counts"))
     )
     totals = [total or 1 for total in counts.agg(*(F.sum(counts.counts[no]) for no in nos)).first()]
-    pooled = _POOLED_SHARE * _total(F.col("counts")) / sum(totals)
-    likelihoods = F.zip_with(
-        "counts", F.lit(totals), lambda n, total: F.log((1 - _POOLED_SHARE) * n / total + pooled)
-    )
+    shares = F.zip_with("counts", F.lit(totals), lambda count, total: count / total)
+    # A word that a domain lacks gets a little of its mean share in all domains.
+    pooled = _POOLED_SHARE * _total(shares) / len(domains)
+    likelihoods = let(pooled, lambda floor: F.transform(shares, lambda own: F.log(own + floor)))
     weights = counts.select("bucket", likelihoods.cast("array<float>").alias("log_likelihoods"))
     return DomainModel(domains, weights)
 

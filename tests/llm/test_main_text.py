@@ -20,11 +20,11 @@ STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Oh</p><p>{SECOND}</p>"
 OTHER = "<p>This sentence is long and fluent, but it is no part of the story at all.</p>"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a><li><a href="/s">Shop</a></ul>'
 LAYOUTS = (
-    f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{STORY}</article>{OTHER}<footer>x</footer>",
+    f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{STORY}</article>{OTHER}<footer>x",
     f'<main><article>{STORY}<div class="ad-slot">{OTHER}</div></article>{OTHER}</main>',
     f'<article>{STORY}<section id="comments"><article>{OTHER}</article></section></article>',
     f'<body class="has-sidebar"><div id="content">{STORY}</div><div id="sideBar">{OTHER}</div>',
-    f'<form><div class="cookie_notice">{OTHER}</div><main>{STORY}<form>{OTHER}</form></main></form>',
+    f'<form><div class="cookie_bar">{OTHER}</div><main>{STORY}<form>{OTHER}</form></main></form>',
     f"<div>{LINKS}</div><div>{STORY}</div><div><div>© 2024 The Valley Post</div></div>",
     f"<table><tr><td>{LINKS}<td>{STORY}</table>",
     f"<article><header><h1>Flood</h1></header>{FIRST}<br>Oh<aside>{OTHER}</aside><div>{SECOND}",

@@ -32,7 +32,7 @@ def model():
 
 def test_totals_meet_the_targets_with_odd_rows(model):
     long = prose(random.Random(3), 50_000)
-    odd = [(-1, None), (-2, " "), (-3, "kra la"), (-4, "unheard"), (None, "la"), *[(-5, "ша")] * 3]
+    odd = [(-1, None), (-2, " "), (-3, "kra la"), (-4, "new"), (None, "la"), *[(-5, "ша")] * 3]
     docs = documents([row[:2] for row in corpus(2)] + odd + [(-6, long)])
     weights = {"east": 1, "north": 1, "south": 2}
     rated = mixing.mixing_rates(docs.selectExpr("*", "'old' AS rate"), model, weights, 20_000)
