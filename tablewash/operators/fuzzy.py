@@ -4,40 +4,78 @@ Cut a text into five pieces. Two edits spoil at most two of them, so the other t
 edited text too: those before the spoilt ones at its start, those after them at its end, and those
 between at most one character off. Hashes of these remainders serve as ordinary join keys, and only
 texts that share one are compared.
+
+Many texts can share a remainder, such as 'untitled project' followed by anything. Their spoilt
+pieces are again at most two edits apart, so a crowded block is split in the same way by just those,
+until it is small or no more than two characters are left to differ in.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.operators.joins import join_balanced
+from tablewash.storage import materialize
+
 MAX_EDITS = 2
 PIECES = 5
+# A block with more indexed texts than this is split further.
+BLOCK_ROWS = 16
+
 
+def _split(frame: DataFrame, growths: Sequence[int]) -> DataFrame:
+    """A row per choice of two spoilt pieces, each having changed length by one of `growths`.
 
-def _with_signatures(frame: DataFrame, name: str, growths: Sequence[int]) -> DataFrame:
-    """A row per choice of two spoilt pieces, each having changed length by one of `growths`."""
+    The other pieces of `_rest` go into the `_signature`, and the spoilt ones are the new rest.
+    """
     choices = [
         f"named_struct('i', {i}, 'j', {j}, 'shift', {first}, 'growth', {first + second})"
         for i, j in combinations(range(PIECES), 2)
         for first, second in product(growths, repeat=2)
     ]
-    text, choice = F.col(name), F.col("_choice")
-    i, j, length = choice["i"], choice["j"], F.col("_length") - choice["growth"]
-    start_i, end_i, start_j, end_j = (
-        (length * piece / PIECES).cast("int") for piece in (i, i + 1, j, j + 1)
+    text, choice = F.col("_rest"), F.col("_choice")
+    i, j, shift, growth = (choice[name] for name in ("i", "j", "shift", "growth"))
+    length = F.col("_length") - growth
+    moves = ((i, 0), (i + 1, shift), (j, shift), (j + 1, growth), (PIECES, growth))
+    ends = [(length * piece / PIECES).cast("int") + moved for piece, moved in moves]
+    before, first, between, second, after = (
+        F.substring(text, start + 1, end - start) for start, end in zip([0, *ends], ends)
     )
-    before, after = F.substring(text, 1, start_i), F.substr(text, end_j + choice["growth"] + 1)
-    between = F.substring(text, end_i + choice["shift"] + 1, start_j - end_i)
     return (
         frame.withColumn("_length", F.length(text))
         .withColumn("_choice", F.explode(F.expr(f"array({', '.join(choices)})")))
-        .withColumn("_signature", F.xxhash64(length, i, j, before, between, after))
+        .withColumn("_signature", F.xxhash64("_signature", length, i, j, before, between, after))
+        .withColumn("_rest", F.concat(first, second))
         .drop("_length", "_choice")
     )
 
 
+def candidate_pairs(
+    probes: DataFrame, index: DataFrame, probe_text: str, index_text: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs of rows with equal `keys`, some repeated, among which are all with similar texts."""
+    probes, index = (
+        side.withColumns({"_rest": F.col(text), "_signature": F.xxhash64(F.lit(0), *keys)})
+        for side, text in ((probes, probe_text), (index, index_text))
+    )
+    found = []
+    while True:
+        probes, index = _split(probes, (-1, 0, 1)), materialize(_split(index, (0,)))
+        sizes = index.where(F.length("_rest") > MAX_EDITS).groupBy("_signature").count()
+        crowded = materialize(sizes.where(F.col("count") > BLOCK_ROWS))
+        settled = join_balanced(index, crowded, ["_signature"], "left_anti").drop("_rest")
+        found.append(probes.drop("_rest").join(settled, [*keys, "_signature"]).drop("_signature"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found)
+        probes, index = (
+            materialize(join_balanced(side, crowded, ["_signature"], "left_semi").distinct())
+            for side in (probes, index)
+        )
+
+
 def join_within_two_edits(
     probes: DataFrame, index: DataFrame, probe_text: str, index_text: str, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -45,8 +83,6 @@ def join_within_two_edits(
 
     Pass the smaller table as `probes`, and remove repeated texts from both first.
     """
-    candidates = _with_signatures(probes, probe_text, (-1, 0, 1)).join(
-        _with_signatures(index, index_text, (0,)), [*keys, "_signature"]
-    )
+    candidates = candidate_pairs(probes, index, probe_text, index_text, keys)
     edits = F.levenshtein(probe_text, index_text, MAX_EDITS)
-    return candidates.drop("_signature").withColumn("edits", edits).where("edits >= 0").distinct()
+    return candidates.withColumn("edits", edits).where("edits >= 0").distinct()

@@ -4,12 +4,14 @@ A self-join on the member would make a row of every two items that the member ha
 items are dealt to cells of similar work. Each cell receives the item lists of its items' members
 as arrays and counts overlaps in NumPy, so only pairs that can qualify become rows.
 
-Two kinds of hot key are handled exactly:
+Hot keys are handled exactly:
 
 - An item with too much work for a cell is cut into shards by member; their counts are added up.
-- A qualifying pair shares `min_shared` members, so at least one who is not among the
-  `min_shared - 1` members with the most items. The lists of those few are never expanded. Each
-  item notes which of them it has in a bit mask, which completes the counts afterwards.
+- Of many items with the same members, only the first few can be anyone's neighbour. The others take
+  no part, and get those few as their neighbours.
+- The lists of the members with the most items are never expanded. Each item notes which of these
+  giants it has in a bit mask, which completes the counts afterwards. Among items that share only
+  giants, the smallest are the most similar, so just those are paired with it.
 """
 
 from collections.abc import Callable
@@ -28,6 +30,9 @@ SHARD_WORK = 1_000_000
 SHARDS_PER_CELL = 4
 # Beyond this many cells, a task works through several in turn.
 MAX_TASKS = 50_000
+# A member is a giant if it alone would make this many pairs for every link of the input.
+GIANT_PAIRS_PER_LINK = 20
+MAX_GIANTS = 10
 
 
 def _overlap_counter() -> Callable[[pa.Table], pa.Table]:
@@ -65,7 +70,7 @@ def _spread(parts: Column, *values: Column | str) -> Column:
 def _shared_counts(
     links: DataFrame, cell_count: int, min_shared: int, shard_work: int
 ) -> DataFrame:
-    """(first, second, shared) over the expanded members, for every pair that could qualify."""
+    """Parts of (first, second, shared) over the expanded members, for pairs that could qualify."""
     shards = F.ceil(F.col("work") / shard_work)
     cell = _spread(F.lit(cell_count), "item", _spread(shards, "member"))
     need = F.when(shards > 1, 1).otherwise(min_shared - F.bit_count("mask"))
@@ -80,29 +85,49 @@ def _shared_counts(
         .repartitionById(min(cell_count, MAX_TASKS), "cell")
         .groupBy("cell")
         .applyInArrow(_overlap_counter(), "first bigint, second bigint, shared bigint")
-        .groupBy("first", "second")
-        .agg(F.sum("shared").alias("shared"))
     )
 
 
-def nearest_by_overlap(
-    memberships: DataFrame,
-    item: str,
-    member: str,
-    count: int,
-    min_shared: int,
-    shard_work: int = SHARD_WORK,
-) -> DataFrame:
-    """Each integer item's `count` best neighbours by Jaccard similarity, ties by lowest item.
+def _pairs_through_giants(items: DataFrame, giants: int, count: int, min_shared: int) -> DataFrame:
+    """(first, second, 0): per item and number of shared giants, the smallest such other items."""
+    marked, order = items.where(F.bit_count("mask") >= min_shared), ["size", "other"]
+    offers = (
+        top_per_group(marked.withColumnRenamed("item", "other"), ["mask"], order, count + 1)
+        .withColumn("asker", F.explode(F.sequence(F.lit(0), F.lit(2**giants - 1))))
+        .withColumn("common", F.bit_count(F.col("mask").bitwiseAND(F.col("asker"))))
+        .where(F.col("common") >= min_shared)
+    )
+    best = top_per_group(offers, ["asker", "common"], order, count + 1)
+    return (
+        join_balanced(marked, best.selectExpr("asker AS mask", "other"), ["mask"])
+        .where("item != other")
+        .select(F.least("item", "other"), F.greatest("item", "other"), F.lit(0))
+    )
 
-    Returns (item, place, other, shared, similarity) for pairs with at least `min_shared` members.
-    """
-    pairs = memberships.select(item, member).toDF("item", "member")
-    links = materialize(pairs.dropna().distinct())
+
+def _without_late_twins(links: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The links without the items that follow over `count` equal ones, and those items' result."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in range(2))
+    members = F.struct(F.count("*").alias("size"), *digests).alias("members")
+    items = materialize(links.groupBy("item").agg(members))
+    firsts = materialize(top_per_group(items, ["members"], ["item"], count + 1))
+    late = materialize(items.join(firsts, "item", "left_anti"))
+    twins = firsts.where(F.col("place") <= count).withColumnRenamed("item", "other")
+    result = join_balanced(late, twins, ["members"]).selectExpr(
+        "item", "place", "other", "members.size AS shared", "1D AS similarity"
+    )
+    return join_balanced(links, late, ["item"], "left_anti"), result
+
+
+def _scored_pairs(links: DataFrame, count: int, min_shared: int, shard_work: int) -> DataFrame:
+    """(item, other, shared, similarity) for pairs among which are each item's `count` best."""
     degrees = links.groupBy("member").agg(F.count("*").alias("degree"))
     degrees = materialize(degrees.where(F.col("degree") > 1))
-    largest = degrees.orderBy(F.desc("degree"), "member").take(min(min_shared - 1, 31))
-    is_giant = [F.col("member") == row.member for row in largest]
+    affordable = GIANT_PAIRS_PER_LINK * (degrees.agg(F.sum("degree")).first()[0] or 0)
+    largest = enumerate(degrees.orderBy(F.desc("degree"), "member").take(MAX_GIANTS), 1)
+    # Fewer than `min_shared` giants cannot make a pair by themselves, so they cost nothing.
+    giants = [row.member for no, row in largest if no < min_shared or row.degree**2 > affordable]
+    is_giant = [F.col("member") == giant for giant in giants]
     bit = sum((test.cast("int") * (1 << no) for no, test in enumerate(is_giant)), F.lit(0))
 
     links = join_balanced(links, degrees.where(bit == 0), ["member"], "left")
@@ -116,16 +141,36 @@ def nearest_by_overlap(
         work // (shard_work * SHARDS_PER_CELL), items.sparkSession.sparkContext.defaultParallelism
     )
     useful = join_balanced(links.dropna(subset=["degree"]), items, ["item"])
-    pairs = _shared_counts(useful, cell_count, min_shared, shard_work)
+    counts = _shared_counts(useful, cell_count, min_shared, shard_work)
+    if len(giants) >= min_shared:
+        counts = counts.union(_pairs_through_giants(items, len(giants), count, min_shared))
+    pairs = counts.groupBy("first", "second").agg(F.sum("shared").alias("shared"))
     for end in ("first", "second"):
         facts = items.drop("work").toDF(end, f"{end}_size", f"{end}_mask")
         pairs = join_balanced(pairs, facts, [end])
 
     shared = F.col("shared") + F.bit_count(F.col("first_mask").bitwiseAND(F.col("second_mask")))
-    directed = pairs.where(shared >= min_shared).select(
+    return pairs.where(shared >= min_shared).select(
         F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "other"),
         shared.alias("shared"),
         (shared / (F.col("first_size") + F.col("second_size") - shared)).alias("similarity"),
     )
-    best = top_per_group(directed, ["item"], [F.desc("similarity"), "other"], count)
-    return best.select("item", "place", "other", "shared", "similarity")
+
+
+def nearest_by_overlap(
+    memberships: DataFrame,
+    item: str,
+    member: str,
+    count: int,
+    min_shared: int,
+    shard_work: int = SHARD_WORK,
+) -> DataFrame:
+    """Each integer item's `count` best neighbours by Jaccard similarity, ties by lowest item.
+
+    Returns (item, place, other, shared, similarity) for pairs with at least `min_shared` members.
+    """
+    pairs = memberships.select(item, member).toDF("item", "member")
+    links, twins = _without_late_twins(materialize(pairs.dropna().distinct()), count)
+    scored = _scored_pairs(links, count, min_shared, shard_work)
+    best = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], count)
+    return best.select(*twins.columns).union(twins.where(F.col("shared") >= min_shared))

@@ -38,15 +38,15 @@ def distinct_estimates(summaries: DataFrame, key: str) -> DataFrame:
 
 
 def approximate_percentiles(
-    frame: DataFrame, by: str, name: str, percents: Sequence[int]
+    frame: DataFrame, by: str, name: str, percents: Sequence[int], input_bytes: int
 ) -> DataFrame:
     """One (pct, value_count, estimate) row per group with values and per percentage."""
     estimates = F.percentile_approx(name, [pct / 100 for pct in percents], QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), estimates)
-    # One task merges a group's summaries, so make one per core rather than one per input split.
+    # One task merges a group's summaries, so tiny files do not each get one of their own.
     summary = (
         frame.dropna(subset=[name])
-        .coalesce(task_count(frame.sparkSession))
+        .coalesce(task_count(frame.sparkSession, input_bytes))
         .groupBy(by)
         .agg(F.count("*").alias("value_count"), by_percent.alias("estimates"))
     )

@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import cache
 from itertools import groupby
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from tablewash.operators import graph, history, screening, sketches
+from tablewash.operators import graph, history, overlap, screening, sketches
 from tablewash.operators.changes import row_differences
-from tablewash.operators.fuzzy import join_within_two_edits
+from tablewash.operators.fuzzy import candidate_pairs, join_within_two_edits
 from tablewash.operators.ordering import with_position
 from tablewash.operators.overlap import SHARD_WORK, nearest_by_overlap
 from tablewash.operators.quantiles import exact_quantiles
@@ -72,21 +73,48 @@ def test_fuzzy_join_finds_every_pair_within_two_edits(dice):
     assert rows_of(found) == [pair for pair in distances if pair[2] <= 2]
 
 
+def test_titles_with_a_common_beginning_are_not_all_compared(dice):
+    def titles(count: int, letters: str) -> list[str]:
+        endings = {"".join(dice.choices(letters, k=dice.randint(5, 6))) for _ in range(count)}
+        return [f"untitled horror project {ending}" for ending in sorted(endings)]
+
+    def both_sides(texts: list[str]) -> tuple:
+        return frame(zip(texts), "a string"), frame(zip(texts), "b string"), "a", "b"
+
+    dense = titles(70, "ab")
+    distances = ((a, b, edit_distance(a, b)) for a in dense for b in dense)
+    assert rows_of(join_within_two_edits(*both_sides(dense))) == [p for p in distances if p[2] <= 2]
+    for count in (500, 2000):
+        assert candidate_pairs(*both_sides(titles(count, ascii_lowercase))).count() < 500 * count
+
+
+def plain_neighbours(rows: list[tuple], count: int, min_shared: int) -> list[tuple]:
+    members, expected = defaultdict(set), []
+    for item, member in rows:
+        members[item].add(member)
+    for item, own in sorted(members.items()):
+        scored = [(-len(own & m) / len(own | m), o, len(own & m)) for o, m in members.items()]
+        best = sorted(pair for pair in scored if pair[1] != item and pair[2] >= min_shared)[:count]
+        expected += [(item, no, other, n, -score) for no, (score, other, n) in enumerate(best, 1)]
+    return expected
+
+
+def test_members_with_most_items_do_not_pair_them_all(dice):
+    rows = [(item, giant) for giant in range(-5, 0) for item in range(600) if dice.random() < 0.9]
+    rows += [(dice.randrange(400), dice.randrange(700)) for _ in range(1200)]
+    table = frame(rows, "item bigint, member bigint")
+    found = nearest_by_overlap(table, "item", "member", 4, 3)
+    assert rows_of(found) == plain_neighbours(rows, 4, 3)
+    assert overlap._scored_pairs(table.distinct(), 4, 3, SHARD_WORK).count() < 40 * 600
+
+
 @pytest.mark.parametrize(("min_shared", "shard_work"), [(3, SHARD_WORK), (3, 30), (1, SHARD_WORK)])
 def test_overlap_neighbours_are_exact_with_hot_items_and_members(dice, min_shared, shard_work):
     items = [2**40, *range(-2, 33)]
     rows = [(dice.choice(items), dice.randrange(25)) for _ in range(90)]
     rows += [(item, giant) for giant in (100, 101, 102) for item in items if dice.random() < 0.9]
     rows += [(0, member) for member in range(60)] + [(None, 1), (1, None)]
-    members = defaultdict(set)
-    for item, member in rows[:-2]:
-        members[item].add(member)
-
-    expected = []
-    for item, own in sorted(members.items()):
-        scored = [(-len(own & m) / len(own | m), o, len(own & m)) for o, m in members.items()]
-        best = sorted(pair for pair in scored if pair[1] != item and pair[2] >= min_shared)[:4]
-        expected += [(item, no, other, n, -score) for no, (score, other, n) in enumerate(best, 1)]
+    expected = plain_neighbours(rows[:-2], 4, min_shared)
     table = frame(rows * 2, "film bigint, fan bigint")
     assert rows_of(nearest_by_overlap(table, "film", "fan", 4, min_shared, shard_work)) == expected
 
@@ -200,7 +228,7 @@ def test_frequent_values_among_more_than_the_summary_tracks(spark, many_partitio
 
 def test_approximate_percentiles_are_close_in_rank(spark):
     table = spark.range(1, 200_001).selectExpr("'x' AS name", "id")
-    found = sketches.approximate_percentiles(table, "name", "id", [1, 50, 99])
+    found = sketches.approximate_percentiles(table, "name", "id", [1, 50, 99], input_bytes=0)
     expected = {pct: pct * 2000 for pct in (1, 50, 99)}
     assert by_key(found, "pct", "estimate") == pytest.approx(expected, abs=200)
 
