@@ -3,8 +3,6 @@
 Models learn from the older films and are tested on the newer ones, as they will be used.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,16 +12,14 @@ from tablewash.functions.conversions import has_content
 from tablewash.functions.text import words
 from tablewash.models.evaluation import Evaluation, root_mean_square
 from tablewash.operators.filters import is_untrue
+from tablewash.operators.joins import join_balanced
 from tablewash.plans.metadata import genre_names
-from tablewash.storage import checkpoint
+from tablewash.storage import checkpoint, materialize
 
 FIRST_TEST_YEAR = 2015
 
 # Rarer words are mostly names, which say nothing about another film's genre.
 MIN_OVERVIEWS_PER_WORD = 3
-VOCABULARY_SIZE = 2**16
-# Every task gets the model, a weight per genre and word, so many genres mean a smaller vocabulary.
-MAX_MODEL_WEIGHTS = 2**22
 
 # The exponential of anything within this bound is a finite double above zero.
 _MAX_LOG = 700.0
@@ -72,26 +68,42 @@ def impute_revenue(catalog: DataFrame) -> tuple[DataFrame, Evaluation]:
     )
 
 
-def _guess_genres(films: DataFrame, training: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The films with `prediction`, a place in the returned genres, the most frequent first.
+def _genre_weights(training: DataFrame) -> DataFrame:
+    """(word, guess, uses, weight): how much rarer a word gets once a genre's uses are left out."""
+    pairs = materialize(
+        training.groupBy("word", F.col("genre").alias("guess")).agg(
+            F.sum("count").alias("uses"), F.count("*").alias("overviews")
+        )
+    )
+    totals = pairs.groupBy("word").agg(F.sum("uses").alias("total"), F.sum("overviews").alias("n"))
+    known = join_balanced(pairs, totals.where(F.col("n") >= MIN_OVERVIEWS_PER_WORD), ["word"])
+    weight = F.log1p("total") - F.log1p(F.col("total") - F.col("uses"))
+    return known.select("word", "guess", "uses", weight.alias("weight"))
+
 
-    The complement form of naive Bayes does not favour the genres with the most training text.
+def _guess_genres(films: DataFrame) -> DataFrame:
+    """(movie_id, guess) for the films that have a known word.
+
+    The complement form of naive Bayes picks the genre whose rivals explain the words worst, and so
+    does not favour those with the most training text. The model is a table, of any size.
     """
-    unlearned = films.withColumn("prediction", F.lit(0))
-    if training.isEmpty():
-        return unlearned, []
-    indexer = StringIndexer(inputCol="genre", outputCol="label").fit(training)
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=MIN_OVERVIEWS_PER_WORD,
-        vocabSize=min(VOCABULARY_SIZE, MAX_MODEL_WEIGHTS // len(indexer.labels)),
-    ).fit(training)
-    examples = counter.transform(indexer.transform(training))
-    if not examples.select("features").first().features.size:
-        return unlearned, indexer.labels
-    classifier = NaiveBayes(modelType="complement").fit(examples)
-    return classifier.transform(counter.transform(films)), indexer.labels
+    uses = films.select("movie_id", "split", "genre", F.explode("words").alias("word"))
+    uses = materialize(uses.groupBy(*uses.columns).count())
+    weights = materialize(_genre_weights(uses.where(F.col("split") == "train")))
+    smoothed_uses = weights.agg(F.sum("uses") + F.count_distinct("word")).first()[0] or 0
+    genres = weights.groupBy("guess").agg(F.log(smoothed_uses - F.sum("uses")).alias("base"))
+
+    met = join_balanced(uses, weights, ["word"])
+    evidence = met.groupBy("movie_id", "guess").agg(F.expr("sum(count * weight) AS evidence"))
+    known = join_balanced(uses, weights.select("word").distinct(), ["word"], "left_semi")
+    lengths = known.groupBy("movie_id").agg(F.sum("count").alias("length"))
+    loss = F.round(-F.col("length") * F.col("base") - F.col("evidence"), 9)
+    return (
+        join_balanced(evidence, genres, ["guess"])
+        .join(lengths, "movie_id")
+        .groupBy("movie_id")
+        .agg(F.min(F.struct(loss, "guess"))["guess"].alias("guess"))
+    )
 
 
 def impute_genre(catalog: DataFrame) -> tuple[DataFrame, Evaluation]:
@@ -105,10 +117,12 @@ def impute_genre(catalog: DataFrame) -> tuple[DataFrame, Evaluation]:
             words(F.col("overview")).alias("words"),
         )
     )
-    scored, genres = _guess_genres(films, films.where(F.col("split") == "train"))
-    names = F.lit(genres).cast("array<string>")
-    scored = scored.withColumn("predicted_genre", F.get(names, F.col("prediction").cast("int")))
-    guesses = F.col("predicted_genre"), F.get(names, 0)
+    sizes = films.where(F.col("split") == "train").groupBy("genre").count()
+    largest = sizes.orderBy(F.desc("count"), "genre").first()
+    commonest = F.lit(largest and largest.genre).cast("string")
+    scored = films.drop("words").join(checkpoint(_guess_genres(films)), "movie_id", "left")
+    scored = scored.withColumn("predicted_genre", F.coalesce("guess", commonest))
+    guesses = F.col("predicted_genre"), commonest
     hits = [(guess == F.col("genre")).cast("int") for guess in guesses]
     figures = scored.where(F.col("split") == "test").agg(F.count("*"), *map(F.avg, hits)).first()
     return (

@@ -98,7 +98,7 @@ def _evidence(records: DataFrame) -> DataFrame:
     key, field = F.col("key"), F.col("field")
     listed = F.array_compact(F.transform(F.map_keys("record"), _listed_under))
     cells = materialize(
-        wiki.film_pages(records)
+        records.where(F.col("record").isNotNull())
         .withColumn("page_fields", listed)
         .select("page_fields", F.posexplode("record").alias("key_no", "key", "cell"))
         .withColumns({"listed_under": _listed_under(key), "values": cell_list(F.col("cell"))})
@@ -147,7 +147,7 @@ def _evidence(records: DataFrame) -> DataFrame:
 
 
 def propose_synonyms(records: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """For each key of a film page, the field it most likely stands for, with the evidence.
+    """For each key of any record, the field it most likely stands for, with the evidence.
 
     `status` is 'new' for a key that no list has yet, else 'confirmed' or 'questioned'.
     """

@@ -64,6 +64,18 @@ def test_predictions_beat_the_film_mean(taste_log):
     assert evaluation.model < 0.6 * evaluation.baseline
 
 
+def test_fitting_hot_ids_in_shards_costs_little_accuracy(taste_log):
+    split = taste.hold_out_latest(frame(taste_log, "ratings"))
+
+    def error(ratings_per_shard: int) -> float:
+        model = taste.fit_taste(split.training, ratings_per_shard)
+        rows = split.held_out.join(model.users, "user_id").join(model.films, "movie_id").collect()
+        guesses = [r.user_bias + r.film_bias + np.dot(r.user_factors, r.film_factors) for r in rows]
+        return np.std([row.rating - guess for row, guess in zip(rows, guesses)])
+
+    assert error(30) < 1.1 * error(taste.RATINGS_PER_SHARD)
+
+
 def test_recommendations_equal_scoring_every_film(taste_log):
     split = taste.hold_out_latest(frame(taste_log, "ratings"))
     model = taste.fit_taste(split.training, ratings_per_shard=30)
@@ -149,6 +161,15 @@ def test_genre_is_learned_from_the_whole_overview_in_any_case(dice):
     assert unknown.keys() == {100, 102} and unknown[100] == "Horror" and unknown[102] in clues
 
 
+def test_a_clue_that_is_rarer_than_70_000_other_words_still_decides():
+    filler = " ".join(f"w{no}" for no in range(70_000))
+    taught = [("Comedy", filler), ("Horror", filler)] * 2 + [("Horror", "dread")] * 3
+    taught += [("Comedy", "mixup")] * 4
+    rows = [film(no, overview=o, genres=str([{"name": g}])) for no, (g, o) in enumerate(taught)]
+    found, _ = imputation.impute_genre(catalog_of([*rows, film(99, overview="dread")]))
+    assert by_key(found, "movie_id", "predicted_genre")[99] == "Horror"
+
+
 def test_nothing_is_predicted_without_training_rows():
     untaught = catalog_of([film(1, budget="5", overview="text")])
     assert rows_of(imputation.impute_revenue(untaught)[0]) == [(1, "unknown", None, None)]
@@ -206,3 +227,10 @@ def test_renamed_keys_are_proposed_and_mere_lookalikes_are_not(dice):
         pages.append(page(no, fields))
     proposals = synonyms.propose_synonyms(records(*pages, "[]")).where("status = 'new'")
     assert by_key(proposals, "key", "field") == {"Box Office": "Box office", "Cut by": "Editor(s)"}
+
+
+def test_a_renamed_director_key_is_proposed(dice):
+    keys = ["Director", "Director", "Directors"] * 100
+    pages = ({"imdb_link": "x", key: f"Person {dice.randrange(20)}"} for key in keys)
+    proposals = synonyms.propose_synonyms(records(*pages)).where("status = 'new'")
+    assert by_key(proposals, "key", "field") == {"Directors": "Director"}
