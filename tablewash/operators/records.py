@@ -3,7 +3,7 @@
 All of these expect the record in a column named `record`.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from tablewash.functions.cells import KINDS, cell_kind, is_filled
 from tablewash.functions.json_text import last_per_key, parse_object
 from tablewash.functions.records import Synonyms, has_keys, spellings
 from tablewash.operators.columns import column, column_headings, compute_once, quoted, stack
+from tablewash.operators.ordering import with_position
 from tablewash.storage import checkpoint
 
 SPARSE_PERCENT = 90
@@ -114,9 +115,17 @@ def key_sparsity(records: DataFrame, sparse_percent: int = SPARSE_PERCENT) -> Da
     )
 
 
-def all_keys(records: DataFrame) -> list[str]:
-    """Every key that occurs."""
-    return column_headings(records.select(F.explode(F.map_keys("record")).alias("field")))
+def key_groups(records: DataFrame, size: int) -> Iterator[list[str]]:
+    """Every key that occurs, in at least one group of up to `size`, the commonest group first."""
+    counts = checkpoint(record_cells(records).groupBy("field").count())
+    total = counts.count()
+    if total <= size:
+        yield column_headings(counts.select("field"))
+        return
+    ranked = with_position(counts, [F.desc("count"), "field"])
+    for first in range(0, total, size):
+        group = ranked.where(F.col("position").between(first, first + size - 1))
+        yield column_headings(group.select("field"))
 
 
 def dense_keys(sparsity: DataFrame) -> list[str]:

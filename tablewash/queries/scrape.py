@@ -7,11 +7,11 @@ from tablewash.functions.cells import cell_kind, cell_text
 from tablewash.functions.dates import date_token, token_date
 from tablewash.functions.durations import duration_parts, parse_minutes
 from tablewash.functions.money import money_token, token_dollars
-from tablewash.functions.records import only_keys
+from tablewash.functions.records import only_keys, without_keys
 from tablewash.operators.columns import compute_once, derive_column
 from tablewash.operators.records import (
-    all_keys,
     dense_keys,
+    key_groups,
     key_sparsity,
     narrow,
     synonym_winners,
@@ -20,19 +20,16 @@ from tablewash.operators.records import (
 from tablewash.plans import wiki
 from tablewash.sinks.folder_table import store
 from tablewash.sources.dataset import read_scrape
-from tablewash.storage import checkpoint
+from tablewash.storage import checkpoint, materialize, scratch_folder
 
+# Planning and writing a table takes ever longer per column beyond about this many.
+KEYS_PER_TABLE = 1000
 
-def records_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the records as a table with one text column per key, and list its non-null cells.
 
-    The table's `other_kinds` map notes the cells that were not strings before they were flattened.
-    """
-    records = read_scrape(spark, data_dir)
+def _stored_cells(records: DataFrame, keys: list[str], folder: str, name: str) -> DataFrame:
     kinds = F.transform_values("record", lambda _, cell: cell_kind(cell))
     noted = records.withColumn("other_kinds", F.map_filter(kinds, lambda _, k: k != "string"))
-    table = store(widen(noted, all_keys(records), cell_text), output, "wide_records")
-    return narrow(table).selectExpr(
+    return narrow(store(widen(noted, keys, cell_text), folder, name)).selectExpr(
         "record_no",
         "field",
         "coalesce(other_kinds[field], 'string') AS kind",
@@ -40,6 +37,25 @@ def records_to_table(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def records_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the records as a table with one text column per key, and list its non-null cells.
+
+    The table's `other_kinds` map notes the cells that were not strings before they were flattened.
+    The rarer keys that do not fit into `wide_records` go on in `wide_records_2` and so forth, which
+    have a row for each record that uses them.
+    """
+    records, folder = read_scrape(spark, data_dir), output or scratch_folder(spark, "table")
+    groups = key_groups(records, KEYS_PER_TABLE)
+    keys = next(groups)
+    cells = _stored_cells(records, keys, folder, "wide_records")
+    for no, next_keys in enumerate(groups, 2):
+        rest = records.withColumn("record", without_keys(F.col("record"), keys))
+        records, keys = materialize(rest.where(F.size("record") > 0)), next_keys
+        own = records.withColumn("record", only_keys(F.col("record"), keys)).dropna()
+        cells = cells.union(_stored_cells(own, keys, folder, f"wide_records_{no}"))
+    return cells
+
+
 def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every record: its title id, and whether it is kept, a duplicate or no film."""
     return wiki.record_verdicts(read_scrape(spark, data_dir))

@@ -1,5 +1,7 @@
 """The relational operators, on small tables with nulls, repeats and awkward names."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tablewash.operators.batches import arrival_batches
 from tablewash.operators.dedup import keep_first
 from tablewash.operators.ordering import TOP_K_ROWS, slice_rows, tail_rows
 from tablewash.operators.quantiles import describe_numeric
-from tests.support import by_key, frame, records, rows_of
+from tablewash.queries import scrape
+from tests.support import by_key, frame, records, rows_of, write_dataset
 
 
 def test_unknown_column_names_are_errors():
@@ -92,7 +95,7 @@ def test_a_column_that_is_exactly_nine_tenths_null_is_sparse():
 def test_widening_keeps_keys_apart_that_differ_in_case():
     given = {"Budget": "a", "budget": "b", "budget_2": "c", "record_no": "d", "": "e", "a.`b": "f"}
     pages = records(given, {})
-    wide = record_operators.widen(pages, record_operators.all_keys(pages), cell_text)
+    wide = record_operators.widen(pages, next(record_operators.key_groups(pages, 99)), cell_text)
     assert wide.count() == 2 and len({name.lower() for name in wide.columns}) == len(given) + 1
     assert by_key(record_operators.narrow(wide), "field", "cell") == given
 
@@ -121,3 +124,14 @@ def test_batches_cover_the_backlog_and_keep_deliveries_whole():
     batches = [rows_of(b) for b in arrival_batches(frame(zip(arrivals), "at bigint"), "at", 4)]
     assert [at for batch in batches for (at,) in batch] == arrivals
     assert len(batches) == 3 and batches[0] == [(1,)] * 10
+
+
+def test_more_keys_than_any_table_may_have_all_keep_their_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(columns, "MAX_COLUMNS", 10)
+    monkeypatch.setattr(scrape, "KEYS_PER_TABLE", 10)
+    pages = [{"title": "T", f"key {no}": str(no)} for no in range(25)] + [{}]
+    data_dir = write_dataset(tmp_path / "data", wiki_records=enumerate(map(json.dumps, pages)))
+    cells = [(no, key, "string", text) for no, one in enumerate(pages) for key, text in one.items()]
+    assert rows_of(scrape.records_to_table(spark, data_dir, str(tmp_path))) == sorted(cells)
+    first = spark.read.parquet(str(tmp_path / "wide_records"))
+    assert first.count() == len(pages) and "title" in first.columns
