@@ -6,6 +6,7 @@ Each merge is all-or-nothing, gives the same table however the deliveries are ba
 """
 
 import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,12 +54,15 @@ def metadata_versions(raw_metadata: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class CurrentCatalog:
-    """The catalogue with the newest export of every film.
+    """The catalogue with the `values` of every film's newest export.
 
     A removed film stays as a hidden row, so that an older export arriving late cannot revive it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, values: Sequence[str] = metadata.CATALOG_VALUES
+    ):
+        self._values = values
         self._films = MergedTable(spark, f"{folder}/catalog", ["movie_id"], self._newest_export)
         self.quarantine = FolderTable(spark, f"{folder}/quarantine/metadata_updates")
 
@@ -67,7 +71,7 @@ class CurrentCatalog:
         self._films.start(
             metadata.catalog(raw_metadata).selectExpr(
                 "movie_id",
-                *metadata.CATALOG_VALUES,
+                *self._values,
                 "CAST(NULL AS bigint) AS update_no",
                 "CAST(NULL AS timestamp_ntz) AS exported_at",
                 "false AS is_removed",
@@ -80,7 +84,7 @@ class CurrentCatalog:
         faulty = updates.withColumn("reason", _update_fault()).dropna(subset=["reason"])
         changes = usable_updates(updates).select(
             "movie_id",
-            *metadata.CATALOG_VALUES,
+            *self._values,
             "update_no",
             "exported_at",
             is_untrue(metadata.is_not_adult()).alias("is_removed"),
@@ -92,9 +96,8 @@ class CurrentCatalog:
             lambda: self._films.merge(changes),
         )
 
-    @staticmethod
-    def _newest_export(rows: DataFrame) -> DataFrame:
-        row = F.struct(*metadata.CATALOG_VALUES, "update_no", "exported_at", "is_removed")
+    def _newest_export(self, rows: DataFrame) -> DataFrame:
+        row = F.struct(*self._values, "update_no", "exported_at", "is_removed")
         return (
             rows.groupBy("movie_id")
             .agg(
@@ -114,7 +117,7 @@ class CurrentCatalog:
         return (
             self._films.read()
             .where(~F.col("is_removed"))
-            .select("movie_id", *metadata.CATALOG_VALUES, "update_no", outcome.alias("outcome"))
+            .select("movie_id", *self._values, "update_no", outcome.alias("outcome"))
         )
 
 

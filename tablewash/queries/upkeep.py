@@ -7,6 +7,7 @@ from tablewash.operators.batches import arrival_batches
 from tablewash.operators.changes import changed_rows
 from tablewash.operators.columns import union_labelled
 from tablewash.plans import metadata, ratings, upkeep, wiki
+from tablewash.plans.refresh import PublishedFilms
 from tablewash.queries.inputs import read_catalog
 from tablewash.sinks.folder_table import store, store_all
 from tablewash.sources.dataset import read_archived_files, read_scrape, read_table
@@ -112,3 +113,18 @@ def rating_counts_refresh(
     for batch in arrival_batches(feed, "received_at", BATCHES):
         counts.merge(batch)
     return counts.read()
+
+
+def refresh_film_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored film table after the later scrape, exports and ratings are applied in batches."""
+    table = PublishedFilms(spark, output or scratch_folder(spark, "films"))
+    raw_metadata, log = (read_table(spark, data_dir, name) for name in ("film_metadata", "ratings"))
+    table.start(read_scrape(spark, data_dir), raw_metadata, log)
+    for merge, backlog, arrival in (
+        (table.merge_scrape, read_archived_files(spark, data_dir, "wiki_files"), "file"),
+        (table.merge_metadata, read_table(spark, data_dir, "metadata_updates"), "update_no"),
+        (table.merge_ratings, read_table(spark, data_dir, "rating_feed"), "received_at"),
+    ):
+        for batch in arrival_batches(backlog, arrival, BATCHES):
+            merge(batch)
+    return table.read()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.plans import upkeep
+from tablewash.plans.refresh import PublishedFilms
 from tablewash.sinks.merged_table import MergedTable
 from tests.support import by_key, film, frame, page, records, rows_of
 
@@ -79,3 +80,32 @@ def test_each_delivery_is_counted_once_whatever_the_batches(spark, tmp_path, mon
     restarted.merge(deliveries(2, 3))
     restarted.merge(deliveries(1, 2, 3))
     assert rows_of(restarted.read(), "movie_id", "rating_4_0") == [(1, 4), (2, 3)]
+
+
+def test_the_film_table_follows_its_three_sources(spark, tmp_path, monkeypatch):
+    def shown() -> list[tuple]:
+        return rows_of(table.read(), "kaggle_id", "imdb_id", "starring", "rating_4_0")
+
+    def stop(*_) -> None:
+        raise OSError("killed")
+
+    table = PublishedFilms(spark, str(tmp_path))
+    table.start(
+        records(page(1, {"Starring": "B. Moss"}), page(2), page(4)),
+        frame([film(no) for no in (1, 2, 3)], "film_metadata"),
+        frame([(1, 3, 4.0, 0)], "ratings"),
+    )
+    before = shown()
+    changes = enumerate([film(1, imdb_id="tt0000004"), film(2, adult="True")])
+    updates = [{**row, "update_no": no, "exported_at": at(1)} for no, row in changes]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(table, "_build", stop)
+        table.merge_metadata(frame(updates, "metadata_updates"))
+    assert shown() == before == [(1, "tt0000001", ["B. Moss"], 0), (2, "tt0000002", None, 0)]
+
+    feed = frame([(2, 3, 4.0, 0, at(1))], "rating_feed")
+    table.merge_ratings(feed)
+    table.merge_metadata(frame(updates, "metadata_updates"))
+    table.merge_scrape(frame([("a", json.dumps([page(3)]))], "file string, text string"))
+    table.merge_ratings(feed)
+    assert shown() == [(1, "tt0000004", None, 0), (3, "tt0000003", None, 2)]
