@@ -28,7 +28,6 @@ TOXIC_PURITY = 0.95
 _RESULT = "score double, toxic_spans array<struct<start: bigint, end: bigint, chance: double>>"
 # Before any labels, one certain toxic word makes a document toxic, whatever its length.
 _PRIOR_CALIBRATION = (-3.0, 6.0, 0.0)
-_SHINGLE_WORDS = 3
 
 
 class ToxicityModel(NamedTuple):
@@ -69,14 +68,14 @@ def _sample(
     return rows, dict(verdicts.groupBy("toxic").count().collect())
 
 
-def _is_original(tokens: Tokens, text_count: int) -> np.ndarray:
-    """Per text, whether under half of its word shingles come from earlier texts."""
-    words, shingles = tokens.features[tokens.word_nos, 0], np.uint64(0)
-    for shift in range(_SHINGLE_WORDS):
-        shingles = shingles * np.uint64(1_000_003) + np.roll(words, shift)
-    _, firsts, nos = np.unique(shingles, return_index=True, return_inverse=True)
-    is_borrowed = tokens.text_nos[firsts][nos] < tokens.text_nos
-    return np.bincount(tokens.text_nos, is_borrowed - 0.5, text_count) < 0
+def _is_original(tokens: Tokens) -> np.ndarray:
+    """Per token, whether it is new between its neighbours, in a text that is mostly new."""
+    words, contexts = tokens.features[tokens.word_nos, 0], np.uint64(0)
+    for shift in (-1, 0, 1):
+        contexts = contexts * np.uint64(1_000_003) + np.roll(words, shift)
+    is_new = np.zeros(len(words), bool)
+    is_new[np.unique(contexts, return_index=True)[1]] = True
+    return is_new & (np.bincount(tokens.text_nos, is_new - 0.5) > 0)[tokens.text_nos]
 
 
 def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
@@ -84,24 +83,29 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
 
     A feature's evidence is the log likelihood ratio of its uses being toxic rather than spread
     like all words. It must beat the best that chance gives among so many features, but every toxic
-    text has at least its likeliest word labelled. Copies of a text add no evidence.
+    text has at least its likeliest word labelled. A word takes the evidence of its beginnings
+    unless a longer one speaks against it. Copied texts and passages add no evidence.
     """
     word_count, in_toxic = len(tokens.features), is_toxic[tokens.text_nos]
     if not in_toxic.any():
         return in_toxic
-    counted = _is_original(tokens, len(is_toxic))[tokens.text_nos]
-    uses = np.unique((tokens.text_nos * word_count + tokens.word_nos)[counted])
+    uses = np.unique((tokens.text_nos * word_count + tokens.word_nos)[_is_original(tokens)])
     text_nos, word_nos = np.divmod(uses, word_count)
     share = (is_toxic[text_nos].sum() + 1) / (len(uses) + 2)
-    votes = np.log([(1 - TOXIC_PURITY) / (1 - share), TOXIC_PURITY / share])
-    by_word = np.bincount(word_nos, votes[is_toxic[text_nos].astype(int)], word_count)
+    ratios = np.where(is_toxic, TOXIC_PURITY / share, (1 - TOXIC_PURITY) / (1 - share))
+    votes = np.bincount(word_nos, np.log(ratios)[text_nos], word_count)
 
-    features, slots = np.unique(tokens.features, return_inverse=True)
-    by_feature = np.bincount(slots.ravel(), np.repeat(by_word, slots.shape[1]))
-    evidence = np.where(features == 0, -np.inf, by_feature)[slots].max(axis=1)[tokens.word_nos]
+    (whole_words, *prefixes), by_word = tokens.features.T, np.full(word_count, -np.inf)
+    for features in (*prefixes, whole_words):
+        slots = np.unique(features, return_inverse=True)[1]
+        own = np.bincount(slots, votes)[slots]
+        by_word = np.select([features == 0, own < 0], [by_word, own], np.maximum(by_word, own))
+
+    evidence = by_word[tokens.word_nos]
     strongest = np.full(len(is_toxic), -np.inf)
     np.maximum.at(strongest, tokens.text_nos, evidence)
-    return in_toxic & (evidence >= np.minimum(strongest, np.log(len(features)))[tokens.text_nos])
+    needed = np.minimum(strongest, np.log(tokens.features.size))
+    return in_toxic & (evidence >= needed[tokens.text_nos])
 
 
 def _tags(rows: list[Row], tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
@@ -116,11 +120,15 @@ def _tags(rows: list[Row], tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     return tags
 
 
-def _summary(tokens: Tokens, marginals: Marginals, text_count: int) -> np.ndarray:
-    """Per text: 1, and the logarithms of its expected toxic words and of all its words."""
+def _summary(
+    tokens: Tokens, marginals: Marginals, text_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the chance of any toxic word; and 1 with the logarithms of toxic and all words."""
+    # The tagging without any toxic word has the probability 1 / Z.
+    has_any = 1 - np.exp(-np.bincount(tokens.text_nos, marginals.log_partition, text_count))
     expected = np.bincount(tokens.text_nos, marginals.tagged, text_count)
     lengths = np.bincount(tokens.text_nos, minlength=text_count)
-    return np.column_stack([np.ones(text_count), np.log1p(expected), np.log1p(lengths)])
+    return has_any, np.column_stack([np.ones(text_count), np.log1p(expected), np.log1p(lengths)])
 
 
 def fit_toxicity(
@@ -143,9 +151,9 @@ def fit_toxicity(
     # Weighted so, the sample has the labels in the same proportion as the table.
     drawn = np.bincount(is_toxic, minlength=2)[is_toxic.astype(int)]
     shares = np.array([totals[row.toxic] / sum(totals.values()) for row in rows])
-    summary = _summary(tokens, infer(field, tokens), len(rows))
-    calibration = fit_logistic(summary, is_toxic, len(rows) * shares / drawn, _PRIOR_CALIBRATION)
-    return ToxicityModel(field, calibration)
+    has_any, summary = _summary(tokens, infer(field, tokens), len(rows))
+    counts = has_any * len(rows) * shares / drawn
+    return ToxicityModel(field, fit_logistic(summary, is_toxic, counts, _PRIOR_CALIBRATION))
 
 
 def _spans(tokens: Tokens, chances: np.ndarray, text_count: int) -> pa.ListArray:
@@ -166,10 +174,8 @@ def _spans(tokens: Tokens, chances: np.ndarray, text_count: int) -> pa.ListArray
 def _score(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     tokens = tokenize(texts.to_pylist())
     marginals = infer(model.field, tokens)
-    # The tagging without any toxic word has the probability 1 / Z.
-    has_any = -np.expm1(-np.bincount(tokens.text_nos, marginals.log_partition, len(texts)))
-    is_enough = sigmoid(_summary(tokens, marginals, len(texts)) @ model.calibration)
-    fields = [np.abs(has_any) * is_enough, _spans(tokens, marginals.tagged, len(texts))]
+    has_any, summary = _summary(tokens, marginals, len(texts))
+    fields = [has_any * sigmoid(summary @ model.calibration), _spans(tokens, marginals.tagged, len(texts))]
     return pa.StructArray.from_arrays(fields, ["score", "toxic_spans"])
 
 

@@ -86,6 +86,16 @@ def test_marked_spans_teach_phrases_whose_words_are_harmless_alone():
     assert list(map(offenders, rows)) == [["soggy biscuit"], []]
 
 
+def test_a_harmless_word_is_not_blamed_for_beginning_like_an_insult():
+    rng = random.Random(4)
+    openings = [["grubwit"] * (no % 4 == 0) + ["gruel"] * (no % 39 == 0) for no in range(400)]
+    texts = [" ".join(f"{word} {prose(rng, 9)}" for word in [*words, "so"]) for words in openings]
+    tokens = chain_crf.tokenize(texts)
+    tags = toxicity.label_tokens(tokens, np.arange(400) % 4 == 0)
+    places = zip(tokens.text_nos[tags], tokens.starts[tags], tokens.ends[tags])
+    assert [texts[no][start:end] for no, start, end in places] == ["grubwit"] * 100
+
+
 def test_without_labels_nothing_is_toxic():
     docs = documents([(1, "grubwit")])
     assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, frame([], LABELS))).count() == 1
