@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.errors import TablewashError
-from tablewash.llm.documents import lot, whole_text, with_fields
+from tablewash.llm.documents import document_key, lot, whole_text, with_fields
 from tablewash.llm.pieces import as_bytes, map_texts
 from tablewash.operators.dedup import top_per_group
 
@@ -29,7 +29,7 @@ SAMPLE_BYTES = 2**16
 PASSAGE_CHARS = 256
 LANE_BYTES = 512
 # An automaton has under three edges per byte of its sample, so this bounds what tasks are sent.
-MAX_TOTAL_SAMPLE_BYTES = 2**23
+TOTAL_SAMPLE_BYTES = 2**23
 
 _RESULT = "lang_pred string, score double, cross_entropy double, mean_match double"
 _LETTER = r"\p{L}"
@@ -117,30 +117,34 @@ def _normalise(texts: pa.Array) -> list[bytes]:
     return [b" %b " % b" ".join([word for word, _ in groupby(words)]) for words in split]
 
 
-def fit_languages(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> dict[str, Automaton]:
+def fit_languages(
+    labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, total_bytes: int = TOTAL_SAMPLE_BYTES
+) -> dict[str, Automaton]:
     """An automaton per `lang` of the documents, the language with the most text first.
 
     Each is built from at most `sample_bytes` of passages, drawn from anywhere in the language's
-    texts. Rows without a language or without a letter teach nothing.
+    texts, and all together from at most `total_bytes`. Rows without a language or without a letter
+    teach nothing.
     """
-    texts = labelled.select("doc_id", "lang", whole_text().alias("text"))
+    texts = labelled.select(document_key(), "lang", whole_text().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = texts.withColumn("passages", F.ceil(F.length("text") / PASSAGE_CHARS))
-    most = MAX_TOTAL_SAMPLE_BYTES // sample_bytes
+    most = total_bytes // PASSAGE_CHARS
     totals = texts.groupBy("lang").agg(F.sum("passages").alias("passages"))
     sizes = dict(totals.orderBy(F.desc("passages"), "lang").take(most + 1))
     if len(sizes) > most:
-        raise TablewashError(f"Over {most} languages need a smaller sample for each.")
+        raise TablewashError(f"Over {most} languages cannot share {total_bytes} bytes of samples.")
     if not sizes:
         return {}
 
+    sample_bytes = min(sample_bytes, total_bytes // len(sizes))
     # Some passages are short or repeated, so more are drawn than would fill the sample.
     wanted = 2 * ceil(sample_bytes / PASSAGE_CHARS)
     rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * wanted / n for n in sizes.values()]))
     passage = F.substring("text", F.col("no") * PASSAGE_CHARS + 1, PASSAGE_CHARS)
     drawn = (
         texts.withColumn("no", F.explode(F.sequence(F.lit(0), F.col("passages") - 1)))
-        .withColumn("lot", lot("doc_id", "no"))
+        .withColumn("lot", lot("key", "no"))
         .where(F.col("lot") < rates[F.col("lang")])
         .select("lang", "lot", passage.alias("text"))
     )

@@ -115,7 +115,7 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dic
 
     Pages that mark their article label their own blocks. Without any, the prior weights remain.
     """
-    drawn = pages.where(lot("html") * pages.count() < sample_pages)
+    drawn = pages.select("html").where(lot("html") * pages.count() < sample_pages).distinct()
     looks = map_texts(whole_text("html"), _marked_looks, "array<array<double>>")
     tally = sorted(drawn.select(F.explode(looks).alias("look")).groupBy("look").count().collect())
     rows = np.array([look for look, _ in tally]).reshape(-1, 1 + len(PRIOR_WEIGHTS))

@@ -22,9 +22,11 @@ from tablewash.functions.binding import let
 from tablewash.llm.documents import attach, keyed_texts, lot, whole_text
 from tablewash.storage import materialize
 
-# The classifier is broadcast. It has at most one float for each bucket of words and each domain.
+# The classifier has at most one float for each bucket of words and each domain. It is broadcast up
+# to the first number of domains. Each is a column, so more than the second cannot be planned.
 WORD_BUCKETS = 2**17
-MAX_DOMAINS = 64
+MAX_BROADCAST_DOMAINS = 64
+MAX_DOMAINS = 1000
 SAMPLE_ROWS = 2000
 MAX_RATE = 8.0
 MAX_STEPS = 200
@@ -71,7 +73,7 @@ def fit_domains(labelled: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS)
     nos = range(len(domains))
     counts = materialize(
         rows.withColumn("no", place.cast("int"))
-        .where(lot("doc_id") < F.get(rates, "no"))
+        .where(lot("doc_id", "text") < F.get(rates, "no"))
         .select("no", F.explode(_tokens()).alias("token"))
         .groupBy(_bucket())
         .agg(F.array(*(F.count_if(F.col("no") == no) for no in nos)).alias("counts"))
@@ -95,11 +97,12 @@ def _memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     best = F.array_max("sums")
     odds = F.transform("sums", lambda own: F.exp(F.nvl(own - best, F.lit(0)) / scale))
     posterior = let(odds, lambda odds: F.transform(odds, lambda own: own / _total(odds)))
+    is_small = len(model.domains) <= MAX_BROADCAST_DOMAINS
     return (
         keyed_texts(docs)
         .select("key", F.posexplode_outer(_tokens()).alias("no", "token"))
         .select("key", "no", F.when(F.col("no").isNotNull(), _bucket()).alias("bucket"))
-        .join(F.broadcast(model.weights), "bucket", "left")
+        .join(F.broadcast(model.weights) if is_small else model.weights, "bucket", "left")
         .groupBy("key")
         .agg(
             F.count("no").alias("mass"),

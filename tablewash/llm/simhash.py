@@ -9,11 +9,13 @@ close fingerprints agree on all but a few, so they share a cell. No link is lost
 
 - equal fingerprints are collapsed first, however many documents have them;
 - a crowded cell is cut into shards, and every two shards meet in a tile of bounded size;
+- where that would copy a fingerprint too often, it meets its neighbours halfway instead, at every
+  value within half the distance, which keeps even the densest cell's work linear;
 - a task returns a spanning forest of its links, which connects the same fingerprints.
 """
 
 from itertools import combinations, count, islice, repeat
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +120,42 @@ def _spanning_links(rows: pa.Table, pivots: np.ndarray, max_distance: int) -> pa
     return pa.table({"a": prints[is_linked], "b": prints[roots[is_linked]]})
 
 
+def _midpoint_tiles(prints: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, tile) for every value that differs from it in at most `radius` bits."""
+    tiles = prints.selectExpr("fingerprint", "fingerprint AS tile", "-1 AS bit")
+    for _ in range(radius):
+        later_bits = F.expr(f"explode(sequence(least(bit + 1, {BITS}), {BITS}))")
+        flipped = F.expr(f"if(bit < {BITS}, tile ^ shiftleft(1L, bit), tile)")
+        tiles = tiles.withColumn("bit", later_bits).withColumn("tile", flipped)
+    return tiles.drop("bit")
+
+
+def _tiles(prints: DataFrame, max_distance: int, shard_rows: int) -> tuple[DataFrame, int]:
+    """(fingerprint, tile), such that close fingerprints share a tile, and a bound on their rows."""
+    total, radius = prints.count(), ceil(max_distance / 2)
+    masks = cell_masks(total, max_distance)
+    midpoints = sum(comb(BITS, flips) for flips in range(radius + 1))
+    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("cell")
+    cells = prints.withColumn("mask", F.explode(F.lit(masks))).select("fingerprint", cell)
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    crowded, shards = materialize(sizes.where("shards > 1")), F.coalesce("shards", F.lit(1))
+    copies = shard_rows * shards * F.least(shards, F.lit(midpoints))
+    extra_rows, most_shards = (n or 0 for n in crowded.agg(F.sum(copies), F.max(shards)).first())
+
+    cells = join_balanced(cells, crowded, ["cell"], "left")
+    own = F.pmod(F.xxhash64("fingerprint"), shards)
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    tiles = (
+        cells.where(shards <= midpoints)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .select("fingerprint", tile.alias("tile"))
+    )
+    if most_shards > midpoints:
+        densest = cells.where(shards > midpoints).select("fingerprint").distinct()
+        tiles = tiles.union(_midpoint_tiles(densest, radius))
+    return tiles, total * len(masks) + extra_rows
+
+
 def link_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
@@ -125,24 +163,13 @@ def link_fingerprints(
 
     `prints` holds each `fingerprint` once, and is read several times, so pass it materialized.
     """
-    prints, total = prints.select("fingerprint"), prints.count()
+    prints = prints.select("fingerprint")
     drawn = prints.orderBy(F.xxhash64("fingerprint")).take(PIVOTS)
     pivots = np.array([row.fingerprint for row in drawn], np.int64)
-
-    masks = cell_masks(total, max_distance)
-    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    cells = prints.withColumn("mask", F.explode(F.lit(masks))).withColumn("cell", cell)
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    crowded, shards = materialize(sizes.where("shards > 1")), F.coalesce("shards", F.lit(1))
-    tiled_rows = crowded.agg(F.sum(shards * shards * shard_rows)).first()[0] or 0
-    bins = max(task_count(prints.sparkSession), (total * len(masks) + tiled_rows) // BIN_ROWS)
-
-    own = F.pmod(F.xxhash64("fingerprint"), shards)
-    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    tiles, size = _tiles(prints, max_distance, shard_rows)
+    bins = max(task_count(prints.sparkSession), size // BIN_ROWS)
     return (
-        join_balanced(cells.drop("mask"), crowded, ["cell"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .select("fingerprint", tile.alias("tile"), F.pmod(tile, bins).alias("bin"))
+        tiles.withColumn("bin", F.pmod(F.xxhash64("tile"), bins))
         .groupBy("bin")
         .applyInArrow(lambda rows: _spanning_links(rows, pivots, max_distance), "a long, b long")
     )

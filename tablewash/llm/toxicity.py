@@ -38,10 +38,10 @@ class ToxicityModel(NamedTuple):
 
 
 def _sample(
-    docs: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int
+    docs: DataFrame, labels: DataFrame, spans: str | None, sample_rows: int, sample_bytes: int
 ) -> tuple[list[Row], dict[bool, int]]:
     """Whole labelled documents within both bounds for each label, and how many each label has."""
-    marks = F.col("spans") if "spans" in labels.columns else F.lit(None).cast("string")
+    marks = F.col(spans) if spans else F.lit(None).cast("string")
     verdicts = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -134,16 +134,17 @@ def _summary(
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
+    spans: str | None = None,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityModel:
-    """Learn from `labels`: doc_id, `toxic` and, optionally, the `spans` (start, end) that offend.
+    """Learn from (doc_id, toxic). `spans` may name a column with the (start, end) that offend.
 
     Of each label, at most `sample_rows` whole documents of together `sample_bytes` are drawn, none
     of which may take over a quarter of that. Null labels and labels without a document are ignored.
     If a document's labels disagree, toxic wins. With no toxic example, nothing is found toxic.
     """
-    rows, totals = _sample(docs, labels, sample_rows, sample_bytes)
+    rows, totals = _sample(docs, labels, spans, sample_rows, sample_bytes)
     tokens = tokenize([row.text for row in rows])
     is_toxic = np.array([row.toxic for row in rows], bool)
     field = train(tokens, _tags(rows, tokens, is_toxic))

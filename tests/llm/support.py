@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import dataset, frame
 
 # Names that the operators use for their own work, and one that needs quoting.
-CLASHING = ("key", "row", "_row", "digest", "fingerprint", "hash", "count", "visit", "a.b")
+CLASHING = ("key", "row", "_row", "fingerprint", "hash", "count", "visit", "spans", "a.b")
 SYLLABLES = {
     "north": "kra vik sto lund hol mer ska ny".split(),
     "south": "la mi ña que ro su ta bo".split(),

@@ -70,7 +70,9 @@ def test_empty_tables(automata):
     assert tally(found, "lang_pred", "score") == {("und", 0.0): 1}
 
 
-def test_too_many_languages_are_refused():
-    rows = frame([(no, "text", str(no)) for no in range(3)], LABELLED)
+def test_many_languages_share_the_sample_until_it_is_too_small():
+    rows = frame([(no, prose(random.Random(no), 900), str(no)) for no in range(3)], LABELLED)
+    automata = language.fit_languages(rows, total_bytes=3000)
+    assert [automaton.sample_bytes for automaton in automata.values()] == [1000] * 3
     with pytest.raises(TablewashError, match="Over 2 languages"):
-        language.fit_languages(rows, language.MAX_TOTAL_SAMPLE_BYTES // 2)
+        language.fit_languages(rows, total_bytes=2 * language.PASSAGE_CHARS)

@@ -76,13 +76,14 @@ def test_an_empty_table_has_no_groups():
     assert simhash.near_duplicate_groups(documents([])).isEmpty()
 
 
-def test_crowded_cells_lose_no_link():
+@pytest.mark.parametrize("limit, shard_rows, bits", [(4, 16, range(63)), (2, 1, range(0, 63, 3))])
+def test_crowded_cells_lose_no_link(limit, shard_rows, bits):
     rng = random.Random(2)
-    flips = (sum(1 << bit for bit in rng.sample(range(63), rng.randint(2, 6))) for _ in range(300))
+    flips = (sum(1 << bit for bit in rng.sample(bits, rng.randint(2, 6))) for _ in range(300))
     prints = {0x1234_5678_9ABC_DEF0 ^ flip for flip in flips}
     table = frame([(value,) for value in prints], "fingerprint bigint")
-    links = simhash.link_fingerprints(table, shard_rows=16).collect()
-    expected = plain_groups(prints)
+    links = simhash.link_fingerprints(table, limit, shard_rows).collect()
+    expected = plain_groups(prints, limit)
     assert groups_of(prints, links) == expected and 1 < len(set(expected.values())) < 250
 
 

@@ -80,7 +80,7 @@ def test_marked_spans_teach_phrases_whose_words_are_harmless_alone():
         docs.append((no, f"{opening} {prose(rng, 20)}"))
         labels.append((no, int(no % 4 == 0), [(0, 13)] if no % 4 == 0 else []))
     marked = frame(labels, f"{LABELS}, spans array<struct<start: int, end: int>>")
-    fitted = toxicity.fit_toxicity(documents(docs), marked)
+    fitted = toxicity.fit_toxicity(documents(docs), marked, "spans")
     tested = documents([(1, "kra soggy biscuit vik"), (2, "soggy kra vik biscuit")])
     rows = toxicity.score_toxicity(tested, fitted).collect()
     assert list(map(offenders, rows)) == [["soggy biscuit"], []]
