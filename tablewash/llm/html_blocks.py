@@ -48,6 +48,8 @@ WORD_REGIONS = {
         "comment comments complementary recommended related replies reply".split(), MARGIN
     ),
 }
+# A name with one of these, such as `has-sidebar`, describes an element's state and not its region.
+STATE_WORDS = frozenset("closed enabled has no open with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -88,7 +90,8 @@ def _read_attributes(attributes: str) -> tuple[set[str], bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            words.update(map(str.lower, _NAME_WORD.findall(value)))
+            names = ({word.lower() for word in _NAME_WORD.findall(one)} for one in value.split())
+            words.update(*(one for one in names if not one & STATE_WORDS))
         is_hidden |= name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value)))
     return words, is_hidden
 

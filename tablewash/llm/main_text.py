@@ -8,6 +8,7 @@ keeps a short line inside an article and drops a fluent one inside a menu.
 Pages are independent, so extraction is one pass without a shuffle.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import compress, pairwise
 from math import log
@@ -37,6 +38,8 @@ PRIOR_WEIGHTS = {
 }
 # The log odds for a block in the page's main region, for one beside it, and for one in furniture.
 INSIDE_ODDS, BESIDE_ODDS, FURNITURE_ODDS = 7.0, -7.0, -16.0
+# Where the markup names no main region: for and against a block, by where most of the text lies.
+BULK_ODDS = 3.0
 # A block's look never counts for more than this, so that clear markup outweighs it.
 MAX_LOOK_ODDS = 6.0
 ADJACENT_BOND, SIBLING_BOND = 1.5, 0.5
@@ -61,12 +64,16 @@ def _look(block: Block) -> tuple[float, ...]:
     )
 
 
+def _prose_size(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share) * (block.node.region < FURNITURE)
+
+
 def _markup_odds(blocks: list[Block]) -> list[float]:
     """What the regions say. The main one is the most specific that has a fair share of the text."""
     sizes = dict.fromkeys((ARTICLE, CONTENT, PLAIN), 0.0)
     for block in blocks:
         if block.node.region < FURNITURE:
-            sizes[block.node.region] += len(block.text) * (1 - block.link_share)
+            sizes[block.node.region] += _prose_size(block)
     main = next(region for region, size in sizes.items() if 20 * size >= sum(sizes.values()))
     inside = 0.0 if main == PLAIN else INSIDE_ODDS
     return [
@@ -75,6 +82,18 @@ def _markup_odds(blocks: list[Block]) -> list[float]:
     ]
 
 
+def _bulk_odds(blocks: list[Block]) -> np.ndarray:
+    """For the element whose children have the most text, and against the rest but for titles."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.node.parent_box] += _prose_size(block)
+    bulk = max(sizes, key=sizes.get)
+    children = [no for no, block in enumerate(blocks) if block.node.parent_box == bulk]
+    odds = np.array([0 if block.node.box_tag == "h1" else -BULK_ODDS for block in blocks], float)
+    odds[children[0] : children[-1] + 1] = BULK_ODDS / 2
+    return odds
+
+
 def _bonds(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     nodes, last_child = [block.node for block in blocks], {}
     for no, (left, right) in enumerate(pairwise(nodes)):
@@ -92,7 +111,10 @@ def page_text(html: str, weights: np.ndarray) -> str:
     if not (blocks := read_blocks(html)):
         return ""
     looks = np.array([_look(block) for block in blocks]) @ weights
-    odds = looks.clip(-MAX_LOOK_ODDS, MAX_LOOK_ODDS) + _markup_odds(blocks)
+    markup = _markup_odds(blocks)
+    odds = looks.clip(-MAX_LOOK_ODDS, MAX_LOOK_ODDS) + markup
+    if INSIDE_ODDS not in markup:
+        odds += _bulk_odds(blocks)
     gains = np.rint(_CAPACITY_UNITS * odds).astype(int).tolist()
     edges = ((a, b, round(_CAPACITY_UNITS * bond)) for a, b, bond in _bonds(blocks))
     return " ".join(block.text for block in compress(blocks, source_side(gains, edges)))

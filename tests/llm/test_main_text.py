@@ -26,6 +26,8 @@ LAYOUTS = (
     f'<body class="has-sidebar"><div id="content">{STORY}</div><div id="sideBar">{OTHER}</div>',
     f'<form><div class="cookie_bar">{OTHER}</div><main>{STORY}<form>{OTHER}</form></main></form>',
     f"<div>{LINKS}</div><div>{STORY}</div><div><div>© 2024 The Valley Post</div></div>",
+    f'<div class="page has-sidebar comments-open"><div>{STORY}</div></div><div>Buy it now.</div>',
+    f"<div>We use cookies to count our visitors.</div><div>{STORY}</div><div>Rights kept.</div>",
     f"<table><tr><td>{LINKS}<td>{STORY}</table>",
     f"<article><header><h1>Flood</h1></header>{FIRST}<br>Oh<aside>{OTHER}</aside><div>{SECOND}",
 )
@@ -71,7 +73,7 @@ def test_the_story_is_found_in_every_layout(weights, no):
 
 
 def test_neighbours_overrule_a_doubtful_block(weights, monkeypatch):
-    page = f"<div><p>{FIRST}</p><div>Photo: Jo</div><p>{SECOND}</p></div>"
+    page = f"<div><p>{FIRST}</p><div><a>Photo</a>: Jo</div><p>{SECOND}</p></div>"
     assert "Photo" in main_text.page_text(page, weights)
     monkeypatch.setattr(main_text, "ADJACENT_BOND", 0)
     assert "Photo" not in main_text.page_text(page, weights)
