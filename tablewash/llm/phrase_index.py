@@ -6,6 +6,7 @@ building it needs no shuffle and even the commonest word has no long list. It is
     segment, term, count, gaps    a term's positions in the segment, each less the one before
     segment, key, count, gaps     a document, its number of words and its first position
 
+The gaps are packed as little-endian 32-bit integers, which a table stores far faster than a list.
 A search shuffles only the lists of the terms it asks for, and sends a phrase only to the segments
 that have its rarest term. There the lists are shifted by their terms' offsets in the phrase and
 intersected, from the shortest to the longest.
@@ -19,12 +20,13 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.documents import keyed_texts
-from tablewash.llm.pieces import as_bytes, ranges, runs, text_runs
+from tablewash.llm.pieces import as_bytes, packed, ranges, runs, text_runs
 from tablewash.operators.joins import join_balanced
 from tablewash.storage import materialize
 
@@ -40,6 +42,7 @@ _BYTES_PER_BROADCAST_ROW = 48
 _FOLDED = bytes(byte if re.match(WORD, chr(byte)) else 32 for byte in bytes(range(256)).lower())
 # A posting is one integer: its term's number times this, plus its position.
 _STRIDE = 2**32
+_GAP = np.dtype("<i4")
 
 
 def words(text: Column) -> Column:
@@ -51,7 +54,7 @@ def _invert(docs: pa.RecordBatch, segment: int) -> Iterator[pa.RecordBatch]:
     """The document rows and the term rows of one segment."""
 
     def rows(terms, keys, counts, gaps, sizes) -> pa.RecordBatch:
-        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), gaps.astype(np.int32))
+        lists = packed(gaps.astype(_GAP), sizes)
         columns = [np.full(len(counts), segment), terms, keys, counts.astype(np.int32), lists]
         return pa.record_batch(columns, ["segment", "term", "key", "count", "gaps"])
 
@@ -74,17 +77,19 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     """The index of every word of every text. Store it, and search the stored table.
 
     A text lies in one segment, however long it is. Null and empty texts are listed with no words.
+    Segments are named after their texts, so the index of further texts can be appended to it.
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = count(TaskContext.get().partitionId() * _STRIDE)
+        places = count(TaskContext.get().partitionId() * _STRIDE)
         for batch in batches:
             for run in text_runs(batch["text"], segment_bytes):
-                yield from _invert(batch[run], next(segments))
+                digests = batch[run]["key"].field("digest").to_numpy()
+                yield from _invert(batch[run], xxhash.xxh3_64_intdigest(digests, next(places)) >> 1)
 
     texts = keyed_texts(docs)
     key = texts.schema["key"].dataType.simpleString()
-    schema = f"segment bigint, term string, key {key}, count int, gaps array<int>"
+    schema = f"segment bigint, term string, key {key}, count int, gaps binary"
     return texts.withColumn("key", F.col("key").cast(key)).mapInArrow(invert, schema)
 
 
@@ -93,13 +98,17 @@ def indexed_documents(index: DataFrame) -> DataFrame:
     return index.where("term IS NULL").select("key", F.col("count").cast("bigint").alias("n_words"))
 
 
+def _gaps(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["gaps"].to_pylist()), _GAP)
+
+
 class _Postings:
     """The lists of one segment as a single sorted array."""
 
     def __init__(self, lists: pa.Table):
         self.counts = lists["count"].to_numpy().astype(np.int64)
         self.heads = np.cumsum(self.counts) - self.counts
-        sums = np.cumsum(np.append(0, lists["gaps"].combine_chunks().flatten().to_numpy()))
+        sums = np.cumsum(np.append(0, _gaps(lists)))
         bases = np.arange(len(lists)) * _STRIDE - sums[self.heads]
         self.entries = sums[1:] + np.repeat(bases, self.counts)
         self._fenced = np.concatenate([[-_STRIDE], self.entries, [len(lists) * _STRIDE]])
@@ -136,7 +145,7 @@ class _Postings:
 
 def _search_segment(rows: pa.Table, phrases: pa.Array, slop: int) -> Iterator[pa.RecordBatch]:
     docs, lists = rows.filter(rows["term"].is_null()), rows.filter(rows["term"].is_valid())
-    firsts = pc.list_flatten(docs["gaps"]).to_numpy()
+    firsts = _gaps(docs)
     keys, firsts = docs["key"].combine_chunks().take(np.argsort(firsts)), np.sort(firsts)
     postings = _Postings(lists)
 

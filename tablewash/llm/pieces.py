@@ -37,6 +37,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive stretches of the values as a binary array, without a copy."""
+    offsets = (values.itemsize * np.append(0, np.cumsum(sizes))).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def map_texts(
     text: Column,
     compute: Callable[[pa.Array], pa.Array],
