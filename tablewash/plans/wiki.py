@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.cells import cell_list, cell_string, cell_text
 from tablewash.functions.dates import parse_date
 from tablewash.functions.durations import parse_minutes
+from tablewash.functions.json_text import RECORD_TYPE
 from tablewash.functions.money import collapse_ranges, parse_money, strip_citations
 from tablewash.functions.records import (
     field_cell,
@@ -20,13 +21,14 @@ from tablewash.functions.records import (
     only_keys,
     spellings,
     with_cells,
+    without_keys,
 )
 from tablewash.functions.text import first_match
 from tablewash.operators.columns import compute_once, stack
 from tablewash.operators.dedup import keep_first
 from tablewash.operators.joins import join_balanced
 from tablewash.operators.records import dense_keys, filter_by_keys, key_sparsity, widen
-from tablewash.storage import checkpoint
+from tablewash.storage import checkpoint, materialize
 
 # The keys that tell a film's page from other pages, and the title id inside its link.
 DIRECTOR_KEYS = ("Director", "Directed by")
@@ -212,10 +214,13 @@ def _as_cell(name: str) -> Column:
 
 def clean_films_with_extras(records: DataFrame) -> DataFrame:
     """`clean_films`, the map `alt_titles`, and a text column per other key that is not sparse."""
-    kept, record = checkpoint(kept_records(records)), F.col("record")
+    record = F.col("record")
     fields = (*TEXT_FIELDS, *PARSED_FIELDS.values(), *LIST_FIELDS.values(), *ALT_TITLE_KEYS)
-    used = {key for field in fields for key in spellings(field, SYNONYMS)}
-    extras = [key for key in dense_keys(key_sparsity(kept)) if key not in used]
-    titles = F.transform_values(only_keys(record, ALT_TITLE_KEYS), lambda _, c: cell_text(c))
-    typed = kept.select(*typed_columns(), titles.alias(ALT_TITLES), record)
-    return widen(typed.withColumn("record", only_keys(record, extras)), extras, cell_text)
+    used = [key for field in fields for key in spellings(field, SYNONYMS)]
+    titles, others = (
+        F.transform_values(cells, lambda _, cell: cell_text(cell))
+        for cells in (only_keys(record, ALT_TITLE_KEYS), without_keys(record, used))
+    )
+    columns = (*typed_columns(), titles.alias(ALT_TITLES), others.alias("record"))
+    kept = materialize(first_per_film(film_pages(records).select(*columns)))
+    return widen(kept, dense_keys(key_sparsity(kept.select(record.cast(RECORD_TYPE)))))
