@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tablewash.sinks.target import LoadReport, PendingLoad, Target, append_rows
 from tablewash.sources.json_files import read_json_arrays, read_json_lines
 from tablewash.sources.metadata_csv import read_metadata_csv
 from tablewash.sources.ratings_csv import read_ratings_csv
-from tablewash.storage import Folder, materialize, scratch_scope
+from tablewash.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -87,11 +88,18 @@ def read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> Dat
     return reconcile_films(read_records(spark, inputs, options), metadata.clean(raw), options)
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """A label by which a later run recognises the same files, unchanged in size and date."""
+class _Listing(NamedTuple):
+    """A label by which a later run knows files to be the same in name, size and date."""
+
+    label: str
+    total_bytes: int
+
+
+def _list_files(spark: SparkSession, path: str) -> _Listing:
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return f"files_{files.agg(F.hex(digest)).first()[0]}"
+    hashes = F.xxhash64("path", "length", "modificationTime")
+    digest, size = files.agg(F.hex(F.bit_xor(hashes)), F.sum("length")).first()
+    return _Listing(f"files_{digest}", size or 0)
 
 
 def _load_both(
@@ -110,7 +118,7 @@ def _load_both(
     film_table = target.table(spark, options.film_table)
     rating_table = target.table(spark, options.rating_table)
     # The label tells `resume_load` which ratings a film table still lacks. A reload is just rerun.
-    label = _fingerprint(spark, inputs.ratings) if rating_mode == "append" else ""
+    label = _list_files(spark, inputs.ratings).label if rating_mode == "append" else ""
 
     built, rating_load = run_together(
         spark,
@@ -148,14 +156,13 @@ def reload_catalog(
     return _load_both(spark, inputs, target, options, "replace", "replace")
 
 
-def _deal_ratings(spark: SparkSession, path: str, count: int) -> Callable[[range], DataFrame]:
+def _deal_ratings(rows: DataFrame, total_bytes: int, count: int) -> Callable[[range], DataFrame]:
     """A function that gives the ratings of some of `count` portions, the same in every run.
 
     Small files are dealt out whole, so a portion opens only its own. The rows of large ones are
     dealt out one by one, and stored by portion so that the files are parsed only once.
     """
-    rows = read_ratings_csv(spark, path)
-    limit = Folder(spark, path).size() // (count * FILES_PER_PORTION)
+    limit = total_bytes // (count * FILES_PER_PORTION)
     is_whole = (F.col("_metadata.file_size") <= limit) | F.lit(count == 1)
     of_file = F.pmod(F.xxhash64("_metadata.file_path"), count)
     of_row = F.pmod(F.xxhash64(*rows.columns), count)
@@ -187,7 +194,7 @@ def resume_load(
     """
     films = target.table(spark, options.film_table)
     ratings = target.table(spark, options.rating_table)
-    files = _fingerprint(spark, inputs.ratings)
+    files, total_bytes = _list_files(spark, inputs.ratings)
     plan = f"{files}_in_{portions}"
     labels = [files] if files in films.labels() else [f"{plan}_{no}" for no in range(portions)]
     if films.exists() and not {files, plan} & films.labels():
@@ -199,7 +206,7 @@ def resume_load(
 
     with scratch_scope(spark):
         reconciled = None if films.exists() else read_films(spark, inputs, options)
-        read = _deal_ratings(spark, inputs.ratings, len(labels))
+        read = _deal_ratings(read_ratings_csv(spark, inputs.ratings), total_bytes, len(labels))
         if reconciled is not None:
             films.create(film_table_rows(reconciled, read(range(portions)), options), plan)
         for no, label in pending[:max_portions]:
