@@ -12,7 +12,6 @@ from tablewash.operators.overlap import nearest_by_overlap
 from tablewash.plans.ratings import (
     COUNT_COLUMNS,
     SCALE,
-    film_totals,
     mean_rating,
     totals,
     valid_feed,
@@ -60,9 +59,7 @@ def monthly_trend(log: DataFrame) -> DataFrame:
     )
 
 
-def rating_bursts(log: DataFrame) -> DataFrame:
-    """The days on which a film got a flood of ratings compared with the weeks before."""
-    days = _film_periods(log, epoch_day(F.col("rated_at")).alias("day_no"))
+def _bursts_among(days: DataFrame) -> DataFrame:
     before = Window.partitionBy("movie_id").orderBy("day_no").rangeBetween(-BURST_LOOKBACK_DAYS, -1)
     count, prior = F.col("rating_count"), F.col("prior_count")
     return days.select(
@@ -74,24 +71,31 @@ def rating_bursts(log: DataFrame) -> DataFrame:
     ).where((count >= BURST_MIN_RATINGS) & (count * BURST_LOOKBACK_DAYS >= prior * BURST_FACTOR))
 
 
+def rating_bursts(log: DataFrame) -> DataFrame:
+    """The days on which a film got a flood of ratings compared with the weeks before."""
+    return _bursts_among(_film_periods(log, epoch_day(F.col("rated_at")).alias("day_no")))
+
+
 def burst_impact(log: DataFrame) -> DataFrame:
     """Each flooded film's mean with and without the burst votes of accounts that rate only it."""
-    valid, movie_id = valid_ratings(log), F.col("movie_id")
-    bursts = materialize(rating_bursts(log).select("movie_id", "rated_on"))
-    dated = valid.withColumn("rated_on", epoch_date(F.col("rated_at")))
-    flooders = dated.join(bursts, bursts.columns, "left_semi").groupBy("user_id").agg(*totals())
-    one_film_users = (
-        valid.groupBy("user_id")
-        .agg(F.min(movie_id).alias("movie_id"), F.max(movie_id).alias("highest_id"))
-        .where(movie_id == F.col("highest_id"))
-    )
+    rated_at, movie_id, keys = F.col("rated_at"), F.col("movie_id"), ["movie_id", "day_no"]
+    day_no = F.when(rated_at.between(0, LAST_SECOND), epoch_day(rated_at))
+    valid = valid_ratings(log).withColumn("day_no", day_no)
+    days = materialize(valid.groupBy(*keys).agg(*totals()))
+    bursts = _bursts_among(days.dropna()).select(movie_id, F.unix_date("rated_on"), F.lit(True))
+    flood_vote = F.when(F.col("is_burst"), F.col("rating"))
     suspect = (
-        flooders.join(one_film_users, "user_id")
+        valid.join(materialize(bursts.toDF(*keys, "is_burst")), keys, "left")
+        .groupBy("user_id")
+        .agg(F.min(movie_id), F.max(movie_id), F.count(flood_vote), F.sum(flood_vote))
+        .toDF("user_id", "movie_id", "highest_id", "votes", "stars")
+        .where("movie_id = highest_id AND votes > 0")
         .groupBy(movie_id)
-        .agg(F.sum("rating_count").alias("suspect_count"), F.sum("rating_sum").alias("suspect_sum"))
+        .agg(F.sum("votes").alias("suspect_count"), F.sum("stars").alias("suspect_sum"))
     )
+    sums = (F.sum(name).alias(name) for name in ("rating_count", "rating_sum"))
     trusted = F.expr("try_divide(rating_sum - suspect_sum, rating_count - suspect_count)")
-    return suspect.join(film_totals(log), "movie_id").select(
+    return suspect.join(days.groupBy(movie_id).agg(*sums), "movie_id").select(
         movie_id, "rating_count", mean_rating(), "suspect_count", trusted.alias("trusted_mean")
     )
 
