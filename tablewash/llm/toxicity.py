@@ -24,6 +24,8 @@ SAMPLE_BYTES = 4 * 2**20
 THRESHOLD = 0.5
 # The share of a toxic word's uses that are taken to lie in documents labelled toxic.
 TOXIC_PURITY = 0.95
+# Every word has some chance of being toxic. Below this one, a long text must not add them up.
+NOISE_FLOOR = 0.05
 
 _RESULT = "score double, toxic_spans array<struct<start: bigint, end: bigint, chance: double>>"
 # Before any labels, one certain toxic word makes a document toxic, whatever its length.
@@ -126,7 +128,8 @@ def _summary(
     """Per text, the chance of any toxic word; and 1 with the logarithms of toxic and all words."""
     # The tagging without any toxic word has the probability 1 / Z.
     has_any = 1 - np.exp(-np.bincount(tokens.text_nos, marginals.log_partition, text_count))
-    expected = np.bincount(tokens.text_nos, marginals.tagged, text_count)
+    notable = np.where(marginals.tagged > NOISE_FLOOR, marginals.tagged, 0)
+    expected = np.bincount(tokens.text_nos, notable, text_count)
     lengths = np.bincount(tokens.text_nos, minlength=text_count)
     return has_any, np.column_stack([np.ones(text_count), np.log1p(expected), np.log1p(lengths)])
 
@@ -154,7 +157,11 @@ def fit_toxicity(
     shares = np.array([totals[row.toxic] / sum(totals.values()) for row in rows])
     has_any, summary = _summary(tokens, infer(field, tokens), len(rows))
     counts = has_any * len(rows) * shares / drawn
-    return ToxicityModel(field, fit_logistic(summary, is_toxic, counts, _PRIOR_CALIBRATION))
+    calibration = fit_logistic(summary, is_toxic, counts, _PRIOR_CALIBRATION)
+    # Length may excuse a few toxic words, but must never accuse a text by itself.
+    if calibration[-1] > 0:
+        calibration = fit_logistic(summary * [1, 1, 0], is_toxic, counts, _PRIOR_CALIBRATION)
+    return ToxicityModel(field, calibration)
 
 
 def _spans(tokens: Tokens, chances: np.ndarray, text_count: int) -> pa.ListArray:
@@ -176,8 +183,9 @@ def _score(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     tokens = tokenize(texts.to_pylist())
     marginals = infer(model.field, tokens)
     has_any, summary = _summary(tokens, marginals, len(texts))
-    fields = [has_any * sigmoid(summary @ model.calibration), _spans(tokens, marginals.tagged, len(texts))]
-    return pa.StructArray.from_arrays(fields, ["score", "toxic_spans"])
+    scores = has_any * sigmoid(summary @ model.calibration)
+    spans = _spans(tokens, marginals.tagged, len(texts))
+    return pa.StructArray.from_arrays([scores, spans], ["score", "toxic_spans"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -68,6 +68,7 @@ def test_spans_point_at_the_offending_words(model):
 
 def test_only_toxic_rows_go(model):
     rows = [(1, "grubwit kra grubling"), (2, "kra vik"), (2, "kra vik"), (3, None), (None, "")]
+    rows.append((4, prose(random.Random(5), 400_000)))
     kept = toxicity.drop_toxic(documents(rows), model).collect()
     assert [(row.doc_id, row.text) for row in kept] == rows[1:] and keeps_clashes(kept)
     assert toxicity.drop_toxic(documents([]), model).isEmpty()
