@@ -1,48 +1,42 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
 The index is partitioned by document. Each task inverts its texts in segments of bounded size, so
-building it needs no shuffle and even the commonest word has no long list. It is one table:
+even the commonest word has no long list. A segment is one row of a table:
 
-    segment, term, count, gaps    a term's positions in the segment, each less the one before
-    segment, key, count, gaps     a document, its number of words and its first position
+    documents   the key and the number of words of each text, in the order of their positions
+    postings    a compressed Arrow table of every term with its positions, each less the one before
 
-The gaps are packed as little-endian 32-bit integers, which a table stores far faster than a list.
-A search shuffles only the lists of the terms it asks for, and sends a phrase only to the segments
-that have its rarest term. There the lists are shifted by their terms' offsets in the phrase and
-intersected, from the shortest to the longest.
+Neither building nor searching shuffles it. The phrases go to the segments instead, in blocks of
+bounded size. There the lists of a phrase's terms are shifted by their offsets in the phrase and
+intersected, from the rarest term to the commonest.
 """
 
 import re
 from collections.abc import Iterator
-from itertools import count
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.documents import keyed_texts
-from tablewash.llm.pieces import as_bytes, packed, ranges, runs, text_runs
-from tablewash.operators.joins import join_balanced
+from tablewash.llm.pieces import as_bytes, ranges, runs, text_runs
 from tablewash.storage import materialize
 
 # A word is a run of digits, letters a to z and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SEGMENT_BYTES = 8 * 2**20
-# The searched terms are sent to the index if they fit into this size, and shuffled otherwise.
-MAX_BROADCAST_BYTES = 32 * 2**20
+SEGMENT_BYTES = 4 * 2**20
+# About this much of the phrases is sent to the tasks at once. More takes further passes.
+BLOCK_BYTES = 32 * 2**20
 # How many possible occurrences a task follows at a time.
 CANDIDATES_AT_ONCE = 2**18
 
-_BYTES_PER_BROADCAST_ROW = 48
 _FOLDED = bytes(byte if re.match(WORD, chr(byte)) else 32 for byte in bytes(range(256)).lower())
 # A posting is one integer: its term's number times this, plus its position.
 _STRIDE = 2**32
-_GAP = np.dtype("<i4")
 
 
 def words(text: Column) -> Column:
@@ -50,65 +44,57 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
 
-def _invert(docs: pa.RecordBatch, segment: int) -> Iterator[pa.RecordBatch]:
-    """The document rows and the term rows of one segment."""
-
-    def rows(terms, keys, counts, gaps, sizes) -> pa.RecordBatch:
-        lists = packed(gaps.astype(_GAP), sizes)
-        columns = [np.full(len(counts), segment), terms, keys, counts.astype(np.int32), lists]
-        return pa.record_batch(columns, ["segment", "term", "key", "count", "gaps"])
-
+def _invert(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """The row of one segment."""
     folded = (text.translate(_FOLDED).strip() or None for text in as_bytes(docs["text"]))
     split = pc.ascii_split_whitespace(pa.array(folded, pa.string()))
-    lengths = split.value_lengths().fill_null(0).to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    yield rows(pa.nulls(len(docs), pa.string()), docs["key"], lengths, starts, np.ones_like(starts))
+    lengths = split.value_lengths().fill_null(0).cast(pa.int64())
+    documents = pa.StructArray.from_arrays([docs["key"], lengths], ["key", "n_words"])
 
     coded = split.flatten().dictionary_encode()
-    terms, term_nos = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    counts = np.bincount(term_nos)
-    positions = np.sort(term_nos * _STRIDE + np.arange(len(term_nos))) & (_STRIDE - 1)
-    gaps, heads = np.diff(positions, prepend=0), np.cumsum(counts) - counts
-    gaps[heads] = positions[heads]
-    yield rows(terms, pa.nulls(len(terms), docs["key"].type), counts, gaps, counts)
+    term_nos = coded.indices.to_numpy().astype(np.int64)
+    positions = np.sort(term_nos * _STRIDE + np.arange(len(term_nos))).astype(np.int32)
+    bounds = np.append(0, np.cumsum(np.bincount(term_nos)))
+    gaps = np.diff(positions, prepend=np.int32(0))
+    gaps[bounds[:-1]] = positions[bounds[:-1]]
+    lists = pa.table({"term": coded.dictionary, "gaps": pa.ListArray.from_arrays(bounds, gaps)})
+
+    stream, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(stream, lists.schema, options=options) as writer:
+        writer.write(lists)
+    listed = pa.ListArray.from_arrays([0, len(docs)], documents)
+    return pa.record_batch({"documents": listed, "postings": [stream.getvalue().to_pybytes()]})
 
 
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The index of every word of every text. Store it, and search the stored table.
 
     A text lies in one segment, however long it is. Null and empty texts are listed with no words.
-    Segments are named after their texts, so the index of further texts can be appended to it.
+    Segments are independent, so the index of further texts can simply be appended.
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = count(TaskContext.get().partitionId() * _STRIDE)
         for batch in batches:
-            for run in text_runs(batch["text"], segment_bytes):
-                digests = batch[run]["key"].field("digest").to_numpy()
-                yield from _invert(batch[run], xxhash.xxh3_64_intdigest(digests, next(places)) >> 1)
+            yield from (_invert(batch[run]) for run in text_runs(batch["text"], segment_bytes))
 
     texts = keyed_texts(docs)
-    key = texts.schema["key"].dataType.simpleString()
-    schema = f"segment bigint, term string, key {key}, count int, gaps binary"
-    return texts.withColumn("key", F.col("key").cast(key)).mapInArrow(invert, schema)
+    key = dict(texts.dtypes)["key"]
+    schema = f"documents array<struct<key: {key}, n_words: bigint>>, postings binary"
+    return texts.mapInArrow(invert, schema)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
     """(key, n_words) of every row that was indexed."""
-    return index.where("term IS NULL").select("key", F.col("count").cast("bigint").alias("n_words"))
-
-
-def _gaps(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["gaps"].to_pylist()), _GAP)
+    return index.select(F.inline("documents"))
 
 
 class _Postings:
     """The lists of one segment as a single sorted array."""
 
     def __init__(self, lists: pa.Table):
-        self.counts = lists["count"].to_numpy().astype(np.int64)
+        self.counts = pc.list_value_length(lists["gaps"]).to_numpy().astype(np.int64)
         self.heads = np.cumsum(self.counts) - self.counts
-        sums = np.cumsum(np.append(0, _gaps(lists)))
+        sums = np.cumsum(np.append(0, pc.list_flatten(lists["gaps"]).to_numpy()))
         bases = np.arange(len(lists)) * _STRIDE - sums[self.heads]
         self.entries = sums[1:] + np.repeat(bases, self.counts)
         self._fenced = np.concatenate([[-_STRIDE], self.entries, [len(lists) * _STRIDE]])
@@ -143,25 +129,29 @@ class _Postings:
         return nos[is_match], starts[is_match], stops[is_match]
 
 
-def _search_segment(rows: pa.Table, phrases: pa.Array, slop: int) -> Iterator[pa.RecordBatch]:
-    docs, lists = rows.filter(rows["term"].is_null()), rows.filter(rows["term"].is_valid())
-    firsts = _gaps(docs)
-    keys, firsts = docs["key"].combine_chunks().take(np.argsort(firsts)), np.sort(firsts)
+def _search_segment(
+    segment: pa.RecordBatch, phrases: pa.Array, coded: pa.DictionaryArray, slop: int
+) -> Iterator[pa.RecordBatch]:
+    """The occurrences in one row of the index. `coded` has the words of all phrases in a row."""
+    keys, sizes = segment["documents"].flatten().flatten()
+    firsts = np.cumsum(sizes.to_numpy()) - sizes.to_numpy()
+    lists = pa.ipc.open_stream(segment["postings"][0].as_buffer()).read_all()
+    lists = lists.filter(pc.is_in(lists["term"], coded.dictionary))
     postings = _Postings(lists)
 
-    split = pc.split_pattern(phrases, " ")
-    term_nos = pc.index_in(split.flatten(), lists["term"].combine_chunks()).fill_null(-1)
-    term_nos, lengths = term_nos.to_numpy().astype(np.int64), split.value_lengths().to_numpy()
+    places = pc.index_in(coded.dictionary, lists["term"].combine_chunks()).fill_null(-1)
+    term_nos = places.to_numpy().astype(np.int64)[coded.indices.to_numpy()]
+    lengths = pc.count_substring(phrases, " ").to_numpy() + 1
     for length in np.unique(lengths):
         terms = term_nos[np.repeat(lengths == length, lengths)].reshape(-1, length)
         is_possible = (terms >= 0).all(axis=1)
-        terms, names = terms[is_possible], phrases.filter(lengths == length).filter(is_possible)
+        terms, phrase_nos = terms[is_possible], np.flatnonzero(lengths == length)[is_possible]
         for run in runs(postings.counts[terms].min(axis=1), CANDIDATES_AT_ONCE):
             nos, starts, stops = postings.matches(terms[run], slop)
             doc_nos, last_doc_nos = np.searchsorted(firsts, [starts, stops - 1], "right") - 1
             found = {
                 "key": keys.take(doc_nos),
-                "phrase": names[run].take(nos),
+                "phrase": phrases.take(phrase_nos[run][nos]),
                 "start": starts - firsts[doc_nos],
                 "stop": stops - firsts[doc_nos],
                 "extra_words": stops - starts - length,
@@ -169,14 +159,17 @@ def _search_segment(rows: pa.Table, phrases: pa.Array, slop: int) -> Iterator[pa
             yield pa.record_batch(found).filter(doc_nos == last_doc_nos)
 
 
-def _probes(lists: DataFrame, terms: DataFrame) -> DataFrame:
-    """(segment, phrase) for the segments that have the phrase's rarest term in the whole corpus."""
-    directory = materialize(lists.select("segment", "term", "count"))
-    totals = directory.groupBy("term").agg(F.sum("count").alias("total"))
-    # A term that the corpus lacks has a null total, which comes first and leads to no segment.
-    rarest = F.min(F.struct("total", "term"))["term"].alias("term")
-    anchors = join_balanced(terms, totals, ["term"], "left").groupBy("phrase").agg(rarest)
-    return join_balanced(directory, anchors, ["term"]).select("segment", "phrase")
+def _search_block(index: DataFrame, block: DataFrame, slop: int) -> DataFrame:
+    phrases = block.toArrow()["phrase"].combine_chunks()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coded = pc.split_pattern(phrases, " ").flatten().dictionary_encode()
+        for segment in (batch.slice(no, 1) for batch in batches for no in range(len(batch))):
+            yield from _search_segment(segment, phrases, coded, slop)
+
+    key = dict(indexed_documents(index).dtypes)["key"]
+    schema = f"key {key}, phrase string, start bigint, stop bigint, extra_words bigint"
+    return materialize(index.mapInArrow(search, schema))
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -187,24 +180,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     between them, and that cannot be shortened. It is exact if `extra_words` is 0. Positions count
     words from 0, and `stop` is exclusive.
     """
-
-    def search(rows: pa.Table, probes: pa.Table) -> pa.Table:
-        places = [(name, pa.int64()) for name in ("start", "stop", "extra_words")]
-        schema = pa.schema([("key", rows["key"].type), ("phrase", probes["phrase"].type), *places])
-        found = _search_segment(rows, probes["phrase"].combine_chunks(), slop)
-        return pa.Table.from_batches(found, schema)
-
-    terms = phrases.select("phrase", F.explode(F.split("phrase", " ")).alias("term"))
-    wanted = materialize(terms.select("term").distinct())
-    size = wanted.agg(F.sum(F.octet_length("term") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        wanted = F.broadcast(wanted)
-    lists = index.join(wanted, "term", "left_semi")
-
-    rows = lists.unionByName(index.where("term IS NULL AND count > 0"))
-    key = index.schema["key"].dataType.simpleString()
-    return (
-        rows.groupBy("segment")
-        .cogroup(_probes(lists, terms).groupBy("segment"))
-        .applyInArrow(search, f"key {key}, phrase string, start long, stop long, extra_words long")
-    )
+    phrases = phrases.select("phrase").dropna().distinct()
+    count = 1 + (phrases.agg(F.sum(F.octet_length("phrase"))).first()[0] or 0) // BLOCK_BYTES
+    blocks = (phrases.where(F.pmod(F.xxhash64("phrase"), count) == no) for no in range(count))
+    return reduce(DataFrame.union, (_search_block(index, block, slop) for block in blocks))

@@ -93,7 +93,7 @@ def test_an_empty_side_hits_nothing(docs, items):
 
 
 def test_proximity_search_finds_every_shortest_stretch(monkeypatch):
-    monkeypatch.setattr(phrase_index, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(phrase_index, "BLOCK_BYTES", 100)
     rng, slop = random.Random(2), 2
     texts = [rng.choices("abcde", [9, 5, 3, 2, 1], k=rng.randint(0, 40)) for _ in range(40)]
     phrases = {" ".join(rng.choices("abcdef", k=rng.randint(1, 5))) for _ in range(60)}
