@@ -9,9 +9,9 @@ import unicodedata
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from tablewash.llm.logistic import sigmoid
+from tablewash.llm.pieces import packed, ranges
 
 # A word's features are itself and its beginnings of these lengths, which inflections share.
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
@@ -55,28 +55,30 @@ def _folded(code: int) -> int:
     return ord(chr(code).lower()[0]) if unicodedata.category(chr(code))[0] in "LMN" else 0
 
 
+def _features(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The features of words that are spelt one after the other, as polynomial hashes."""
+    powers = np.cumprod(np.full(sizes.max(initial=0), _HASH_BASE, np.uint64))
+    sums = np.pad(np.cumsum(letters * powers[ranges(np.zeros_like(sizes), sizes)]), (1, 0))
+    firsts = np.cumsum(sizes) - sizes
+    lengths = (sizes, *(length * (sizes >= length) for length in PREFIX_LENGTHS))
+    whole, *prefixes = (sums[firsts + length] - sums[firsts] for length in lengths)
+    return np.column_stack([~whole, *prefixes])
+
+
 def tokenize(texts: list[str]) -> Tokens:
     """Cut texts into runs of letters, marks and digits, ignoring case."""
     codes = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.int32)
-    table = np.bincount(codes).astype(np.uint32)
+    table = np.zeros(codes.max() + 1, np.uint32)
+    table[codes] = 1
     table[table > 0] = [_folded(code) for code in np.flatnonzero(table)]
-    codes = table.take(codes)
+    codes = table[codes]
     starts, ends = np.flatnonzero(np.diff(codes > 0)).reshape(-1, 2).T
 
-    # The polynomial hash of any stretch follows from two running sums.
-    inverse = pow(_HASH_BASE, -1, 2**64)
-    sums = np.cumsum(codes * np.cumprod(np.full(len(codes), _HASH_BASE, np.uint64)))
-    scales = np.cumprod(np.full(len(codes), inverse, np.uint64))
-
-    def hashes(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return (sums[last] - sums[first]) * scales[first]
-
-    coded = pa.array(hashes(starts, ends)).dictionary_encode()
+    coded = packed(codes[codes > 0], ends - starts).dictionary_encode()
     word_nos, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
     examples[word_nos] = np.arange(len(starts))
-    first, sizes = starts[examples], (ends - starts)[examples]
-    prefixes = (hashes(first, first + length * (sizes >= length)) for length in PREFIX_LENGTHS)
-    features = np.column_stack([~coded.dictionary.to_numpy(), *prefixes])
+    sizes = ends[examples] - starts[examples]
+    features = _features(codes[ranges(starts[examples] + 1, sizes)], sizes)
 
     origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
     text_nos = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, origins)))
