@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.concurrency import task_count
-from tablewash.llm.documents import document_key, keyed_texts, seniority
+from tablewash.llm.documents import attach, document_key, keyed_texts, seniority
 from tablewash.llm.pieces import as_bytes, map_texts
 from tablewash.operators.columns import column
 from tablewash.operators.dedup import keep_first
@@ -208,8 +208,14 @@ def drop_near_duplicates(
 
     Rows that tie in the id are told apart by their content, so that every run keeps the same.
     """
-    _, groups = _group(docs, shingle_words, max_distance)
-    details = F.to_json(F.struct(*map(column, docs.drop("text").columns)))
-    rows = docs.select(document_key(), F.struct("*").alias("row"), F.xxhash64(details).alias("tie"))
-    kept = groups.select(F.col("first").alias("key"))
-    return keep_first(rows, ["key"], ["tie"]).join(kept, "key", "left_semi").select("row.*")
+    members, groups = _group(docs, shingle_words, max_distance)
+    firsts = join_balanced(members, groups, ["leader"]).where("key = first")
+    counts = materialize(firsts.groupBy("key").count())
+    single, repeated = (counts.where(f"count {sign} 1").select("key") for sign in "=>")
+
+    # Only the few rows that share their key are shuffled a second time to choose among them.
+    details = F.xxhash64(F.to_json(F.struct(*map(column, docs.drop("text").columns))))
+    rivals = attach(docs, materialize(repeated), "left_semi")
+    rivals = rivals.select(document_key(), F.struct("*").alias("row"), details.alias("details"))
+    chosen = keep_first(rivals, ["key"], ["details"]).select("row.*")
+    return attach(docs, single, "left_semi").union(chosen)
