@@ -1,7 +1,8 @@
 """Removing repeated passages, by hashing sliding runs of consecutive sentences.
 
 A run counts if it has enough sentences and enough words; the latter keeps "Yes. No. Maybe." from
-being a repeat. Every such run is covered by the shortest ones that start or end at one of its
+being a repeat. A long passage counts even if it lacks the stops that would make it several
+sentences. Every such run is covered by the shortest ones that start or end at one of its
 sentences, so only those are hashed. They are joined across the whole corpus, and a sentence goes
 if any run over it has occurred before, in a document with a smaller id or earlier in its own.
 
@@ -32,10 +33,11 @@ _EDIT = "text string, removed_spans array<struct<start: int, end: int>>"
 
 
 class RunSize(NamedTuple):
-    """The least that a run of sentences must have for its repetition to count."""
+    """A repeated run counts if it has so many `sentences` and `words`, or else `passage_words`."""
 
     sentences: int = 2
     words: int = 25
+    passage_words: int = 50
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -53,8 +55,10 @@ def _shortest_runs(sentences: list[list[str]], size: RunSize) -> list[tuple[int,
     """In order, the (first, stop) of the shortest run from each sentence, and of that up to it."""
     before, runs = [0, *accumulate(map(len, sentences))], set()
     for no, words in enumerate(before):
-        runs.add((no, max(bisect_left(before, words + size.words), no + size.sentences)))
-        runs.add((min(bisect_right(before, words - size.words) - 1, no - size.sentences), no))
+        stop = max(bisect_left(before, words + size.words), no + size.sentences)
+        first = min(bisect_right(before, words - size.words) - 1, no - size.sentences)
+        runs.add((no, min(stop, bisect_left(before, words + size.passage_words))))
+        runs.add((max(first, bisect_right(before, words - size.passage_words) - 1), no))
     return sorted(run for run in runs if run[0] >= 0 and run[1] <= len(sentences))
 
 

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tablewash.llm import queries
 from tablewash.llm.repeated_spans import RunSize, remove_repeated_spans, sentence_bounds
 from tests.llm.support import documents, keeps_clashes, prose, supplied
@@ -16,7 +18,8 @@ def plain_removal(texts: list[list[str]], size: RunSize) -> list[str]:
         removed = set()
         for first, stop in combinations(range(len(sentences) + 1), 2):
             words = tuple("".join(sentences[first:stop]).split())
-            if stop - first >= size.sentences and len(words) >= size.words:
+            needed = size.words if stop - first >= size.sentences else size.passage_words
+            if len(words) >= needed:
                 removed.update(range(first, stop) if words in seen else ())
                 seen.add(words)
         results.append("".join(one for no, one in enumerate(sentences) if no not in removed))
@@ -30,8 +33,9 @@ def test_sentences_end_at_stops_and_lines():
     assert found == ['"Go!" ', "she said. ", "It is 3.5 m\n\n", "long?  ", "你好。", "再见"]
 
 
-def test_every_run_that_came_before_is_removed():
-    rng, size = random.Random(1), RunSize(sentences=3, words=9)
+@pytest.mark.parametrize("passage_words", [50, 11, 9])
+def test_every_run_that_came_before_is_removed(passage_words):
+    rng, size = random.Random(1), RunSize(sentences=3, words=9, passage_words=passage_words)
     stock = [prose(rng, words) for words in (1, 1, 2, 3, 5, 9)]
     texts = [
         [rng.choice(stock) + rng.choice([". ", ".\n"]) for _ in range(rng.randint(0, 12))]
@@ -41,6 +45,14 @@ def test_every_run_that_came_before_is_removed():
     assert by_key(found, "doc_id", "text") == dict(enumerate(plain_removal(texts, size)))
 
 
+def test_a_long_passage_without_stops_is_a_repeat():
+    rng = random.Random(3)
+    long, short = prose(rng, 60), prose(rng, 40)
+    texts = [f"One\n{long}\nTwo\n{short}\nThree", f"Four\n{long}\nFive\n{short}\nSix"]
+    found = by_key(remove_repeated_spans(documents(enumerate(texts))), "doc_id", "text")
+    assert found == {0: texts[0], 1: f"Four\nFive\n{short}\nSix"}
+
+
 def test_odd_rows_all_stay():
     rng = random.Random(2)
     passage, long = ("".join(f"{prose(rng, 12)}. " for _ in range(n)) for n in (5, 10_000))
