@@ -49,7 +49,7 @@ WORD_REGIONS = {
     ),
 }
 # A name with one of these, such as `has-sidebar`, describes an element's state and not its region.
-STATE_WORDS = frozenset("closed enabled has no open with without".split())
+STATE_WORDS = frozenset("category closed enabled has no open with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -64,10 +64,15 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Node(NamedTuple):
-    """An open element. `box` numbers the nearest element, itself included, that is not inline."""
+    """An open element.
+
+    Among itself and its ancestors, `wrappers` counts those that are named as furniture, and `box`
+    numbers the nearest that is not inline.
+    """
 
     tag: str
     region: int
+    wrappers: int
     is_link: bool
     is_unseen: bool
     box: int
@@ -97,30 +102,32 @@ def _read_attributes(attributes: str) -> tuple[set[str], bool]:
 
 
 def _region(outer: int, tag: str, words: set[str]) -> int:
+    """The region that an element begins within the outer one; `PLAIN` if it begins none."""
     if outer == MARGIN or tag in ("html", "body"):
-        return outer
+        return PLAIN
     # An article's own header holds its title.
     neutral = {"header"} if outer == ARTICLE else set()
     named = [WORD_REGIONS.get(word, PLAIN) for word in words - neutral]
     own = PLAIN if tag in neutral else TAG_REGIONS.get(tag, PLAIN)
     if own not in (CONTENT, ARTICLE) or MARGIN in named:
         own = max([own, *named])
-    return outer if own == PLAIN or (own == CONTENT and outer == ARTICLE) else own
+    return PLAIN if own == CONTENT and outer == ARTICLE else own
 
 
 def _open(outer: Node, tag: str, attributes: str, number: int) -> Node:
-    region, is_unseen = outer.region, outer.is_unseen or tag in UNSEEN
+    own, is_unseen = PLAIN, outer.is_unseen or tag in UNSEEN
     if attributes or tag in TAG_REGIONS:
         words, is_hidden = _read_attributes(attributes)
-        region, is_unseen = _region(region, tag, words), is_unseen or is_hidden
+        own, is_unseen = _region(outer.region, tag, words), is_unseen or is_hidden
+    place = outer.region if own == PLAIN else own, outer.wrappers + (own == FURNITURE)
     if tag in INLINE:
-        return Node(tag, region, outer.is_link or tag == "a", is_unseen, *outer[4:])
-    return Node(tag, region, outer.is_link, is_unseen, number, tag, outer.box_depth + 1, outer.box)
+        return Node(tag, *place, outer.is_link or tag == "a", is_unseen, *outer[5:])
+    return Node(tag, *place, outer.is_link, is_unseen, number, tag, outer.box_depth + 1, outer.box)
 
 
 def read_blocks(html: str) -> list[Block]:
     """The visible text in page order, with references decoded and white space collapsed."""
-    path, open_tags = [Node("", PLAIN, False, False, -1, "", 0, -2)], Counter()
+    path, open_tags = [Node("", PLAIN, 0, False, False, -1, "", 0, -2)], Counter()
     blocks, pending = [], []
 
     def end_block() -> None:

@@ -68,6 +68,22 @@ def _prose_size(block: Block) -> float:
     return len(block.text) * (1 - block.link_share) * (block.node.region < FURNITURE)
 
 
+def _page_blocks(html: str) -> list[Block]:
+    """A page's blocks. What lies deeper in furniture than most of its prose is furniture too.
+
+    So a form may wrap the whole article, but the `content` of a notice or the teaser in a sidebar
+    is none. A title may lie in a header.
+    """
+    blocks, sizes = read_blocks(html), Counter({0: 0})
+    for block in blocks:
+        sizes[block.node.wrappers] += _prose_size(block)
+    usual = max(sizes, key=sizes.get)
+    for no, (text, link_share, node) in enumerate(blocks):
+        if node.region < FURNITURE and node.wrappers > usual and node.box_tag != "h1":
+            blocks[no] = Block(text, link_share, node._replace(region=FURNITURE))
+    return blocks
+
+
 def _markup_odds(blocks: list[Block]) -> list[float]:
     """What the regions say. The main one is the most specific that has a fair share of the text."""
     sizes = dict.fromkeys((ARTICLE, CONTENT, PLAIN), 0.0)
@@ -108,7 +124,7 @@ def _bonds(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
 
 def page_text(html: str, weights: np.ndarray) -> str:
     """The blocks on the content side of the cut, joined by spaces."""
-    if not (blocks := read_blocks(html)):
+    if not (blocks := _page_blocks(html)):
         return ""
     looks = np.array([_look(block) for block in blocks]) @ weights
     markup = _markup_odds(blocks)
@@ -128,7 +144,7 @@ def _marked_looks(pages: pa.Array) -> pa.Array:
         found = [(float(odds > 0), *_look(block)) for block, odds in judged if odds]
         return found if any(label for label, *_ in found) else []
 
-    found = [marked(read_blocks(html)) for html in pages.to_pylist()]
+    found = [marked(_page_blocks(html)) for html in pages.to_pylist()]
     return pa.array(found, pa.list_(pa.list_(pa.float64())))
 
 

@@ -30,6 +30,12 @@ LAYOUTS = (
     f"<div>We use cookies to count our visitors.</div><div>{STORY}</div><div>Rights kept.</div>",
     f"<table><tr><td>{LINKS}<td>{STORY}</table>",
     f"<article><header><h1>Flood</h1></header>{FIRST}<br>Oh<aside>{OTHER}</aside><div>{SECOND}",
+    f'<div class="cookie-notice"><div class="content">{OTHER}</div></div><main>{STORY}</main>',
+    f'<article>{STORY}</article><div id="sidebar"><article>{OTHER}</article></div>',
+    f'<form><main>{STORY}</main><div class="promo"><div class="story">{OTHER}</div></div></form>',
+    f'<div>{STORY}</div><div class="modal"><div class="content">{OTHER}</div></div>',
+    f'<div class="post category-advertising">{STORY}</div>{OTHER}',
+    f'<main><header><h1 class="post-title">Flood</h1></header><p>{FIRST}<p>Oh<p>{SECOND}</main>',
 )
 
 
