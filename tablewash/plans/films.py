@@ -134,6 +134,14 @@ def measure_suppliers(pairs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def merge_sources(
+    wiki_films: DataFrame, typed_metadata: DataFrame, drop_date_conflicts: bool = False
+) -> DataFrame:
+    """The film table from both cleaned sources."""
+    pairs = match_sources(wiki_films, typed_metadata)
+    return reconcile(drop_where(pairs, dates_conflict()) if drop_date_conflicts else pairs)
+
+
 def build_films(
     records: DataFrame,
     typed_metadata: DataFrame,
@@ -141,8 +149,8 @@ def build_films(
     drop_date_conflicts: bool = False,
 ) -> DataFrame:
     """The film table from scraped records and cleaned metadata."""
-    pairs = match_sources(wiki.clean_films(records, resolve_box_office_ranges), typed_metadata)
-    return reconcile(drop_where(pairs, dates_conflict()) if drop_date_conflicts else pairs)
+    wiki_films = wiki.clean_films(records, resolve_box_office_ranges)
+    return merge_sources(wiki_films, typed_metadata, drop_date_conflicts)
 
 
 def with_rating_counts(films: DataFrame, ratings: DataFrame) -> DataFrame:

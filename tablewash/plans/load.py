@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from tablewash.concurrency import run_together
 from tablewash.errors import TableExistsError
 from tablewash.operators.columns import rename_columns
-from tablewash.plans import metadata
-from tablewash.plans.films import build_films, with_observed_counts, with_rating_counts
+from tablewash.plans import metadata, wiki
+from tablewash.plans.films import (
+    build_films,
+    merge_sources,
+    with_observed_counts,
+    with_rating_counts,
+)
 from tablewash.plans.ratings import STORED_COUNT_NAMES
 from tablewash.sinks.table import Mode
 from tablewash.sinks.target import LoadReport, PendingLoad, Target, append_rows
@@ -83,9 +88,18 @@ def read_records(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> D
 
 
 def read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> DataFrame:
-    """The films of the source files. Malformed or unreadable metadata fails at once."""
-    raw = materialize(read_metadata_csv(spark, inputs.metadata, options.null_markers))
-    return reconcile_films(read_records(spark, inputs, options), metadata.clean(raw), options)
+    """The films of the source files. Both sources are parsed now, so any fault fails at once."""
+
+    def clean_pages() -> DataFrame:
+        records = read_records(spark, inputs, options)
+        return materialize(wiki.clean_films(records, options.resolve_box_office_ranges))
+
+    def clean_metadata() -> DataFrame:
+        raw = read_metadata_csv(spark, inputs.metadata, options.null_markers)
+        return metadata.clean(materialize(raw))
+
+    wiki_films, typed_metadata = run_together(spark, clean_pages, clean_metadata)
+    return merge_sources(wiki_films, typed_metadata, options.drop_date_conflicts)
 
 
 class _Listing(NamedTuple):
@@ -112,7 +126,8 @@ def _load_both(
 ) -> list[LoadReport]:
     """Stage both tables, then commit the films and then the ratings.
 
-    The rating files, by far the largest input, are parsed once: the counts come from staged rows.
+    The rating files, by far the largest input, are copied only after the other sources have proved
+    sound. They are parsed once: the counts come from staged rows.
     """
     films, ratings = read_films(spark, inputs, options), read_ratings_csv(spark, inputs.ratings)
     film_table = target.table(spark, options.film_table)
@@ -120,12 +135,8 @@ def _load_both(
     # The label tells `resume_load` which ratings a film table still lacks. A reload is just rerun.
     label = _list_files(spark, inputs.ratings).label if rating_mode == "append" else ""
 
-    built, rating_load = run_together(
-        spark,
-        lambda: materialize(films),
-        lambda: PendingLoad(rating_table, ratings, rating_mode, label),
-    )
-    film_rows = film_table_rows(built, rating_load.rows(), options)
+    rating_load = PendingLoad(rating_table, ratings, rating_mode, label)
+    film_rows = film_table_rows(films, rating_load.rows(), options)
     film_load = PendingLoad(film_table, film_rows, film_mode, label)
     return [film_load.commit(), rating_load.commit()]
 
