@@ -21,11 +21,11 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return ends.where("a != b").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the lowest hash among itself and its neighbours."""
-    lots = [F.expr(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)") for end in "ab"]
-    ends = F.explode(F.array("a", "b"))
-    offers = edges.select(ends.alias("node"), F.least(*lots).alias("offer"))
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, its neighbour with the lowest hash. In even steps it may choose itself."""
+    a, b = (F.expr(f"struct(xxhash64({step}, {end}) AS lot, {end} AS id)") for end in "ab")
+    offered = F.array(b, a) if step % 2 else F.array_repeat(F.least(a, b), 2)
+    offers = edges.select(F.inline(F.arrays_zip(F.array("a", "b"), offered))).toDF("node", "offer")
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
@@ -34,21 +34,22 @@ def components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every step merges each node
     into its leader, which removes a constant share of the nodes, so even a chain of n nodes takes
-    O(log n) steps on an ever smaller graph.
+    O(log n) steps on an ever smaller graph. In every other step no node leads itself, so that all
+    the leaves of a hub merge at once.
     """
-    edges, steps = checkpoint(_without_loops(edges)), []
-    labels = edges.limit(0).toDF("node", "leader")
+    # Unlike a checkpoint, a stored table has its true size, so small steps join without a shuffle.
+    edges, steps = materialize(_without_loops(edges)), []
     while not edges.isEmpty():
-        leaders = checkpoint(_choose_leaders(edges, len(steps)))
+        leaders = materialize(_choose_leaders(edges, len(steps)))
         for end in "ab":
             moved = join_balanced(edges, leaders.withColumnRenamed("node", end), [end])
             edges = moved.drop(end).withColumnRenamed("leader", end)
-        # A checkpoint would keep the plan's size estimate, which each step cubes.
         edges = materialize(_without_loops(edges))
         steps.append(leaders)
+    labels = steps.pop() if steps else edges.toDF("node", "leader")
     for leaders in reversed(steps):
         followed = join_balanced(leaders, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
     return labels
 
 
