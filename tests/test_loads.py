@@ -128,6 +128,13 @@ def test_bad_input_changes_nothing(spark, inputs, folder, tmp_path):
     assert len(list(tmp_path.glob("target/*/*/_SUCCESS"))) == 2
 
 
+def test_a_broken_scrape_is_found_before_the_ratings_are_copied(spark, inputs, folder, tmp_path):
+    broken = replace(inputs, wiki=write_files(tmp_path / "w", a="[{"))
+    with pytest.raises(Exception, match="JSON array"):
+        load.load_catalog(spark, broken, Target(folder))
+    assert not (tmp_path / "target").exists()
+
+
 def test_a_stopped_load_resumes_without_loss_or_doubling(spark, inputs, target, tmp_path):
     assert load.resume_load(spark, inputs, target, portions=3, max_portions=1) == 2
     loaded, stage = LoadedCatalog(spark, target), Table.stage
