@@ -6,10 +6,11 @@ the bits that point into the sample, so the number of phrases estimates the cros
 language that needs the fewest of these normalised phrases wins.
 
 Prediction is one pass without a shuffle. Texts are laid out in lanes of equal length, which step
-through an automaton side by side. A phrase ends with its lane, in every language alike.
+through an automaton side by side. The parse is then carried over from each lane into the next until
+it meets that lane's own, so the phrases are those of reading the whole text from its start.
 """
 
-from itertools import groupby
+from itertools import count, groupby
 from math import ceil, log2
 from typing import NamedTuple
 
@@ -93,21 +94,46 @@ def _parse_table(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
     return columns, table.ravel()
 
 
+def _join_lanes(states: np.ndarray, symbols: np.ndarray, table: np.ndarray) -> None:
+    """Correct the states of lanes that were each parsed from the start state, in place.
+
+    Two parses of a text nearly always meet within a few phrases, so all seams are mended at once.
+    In a periodic text they may never do, and the rest is walked once, from left to right.
+    """
+    due = np.arange(LANE_BYTES, len(states), LANE_BYTES)
+    for _ in range(LANE_BYTES):
+        moved = table[(states[due - 1] >> 1) + symbols[due]]
+        differs = moved >> 1 != states[due] >> 1
+        states[due] = moved
+        if not len(due := due[differs] + 1):
+            return
+
+    states, symbols, table = map(memoryview, (states, symbols, table))
+    for start in due.tolist():
+        for place in count(start):
+            before, states[place] = states[place], table[(states[place - 1] >> 1) + symbols[place]]
+            if before >> 1 == states[place] >> 1:
+                break
+
+
 def count_phrases(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
     """The number of longest matches that each text (row) needs in each automaton (column)."""
-    lane_counts = [ceil(len(text) / LANE_BYTES) for text in texts]
+    # Every text ends in padding, which leads back to the start state.
+    lane_counts = [len(text) // LANE_BYTES + 1 for text in texts]
     padded = b"".join(text.ljust(n * LANE_BYTES, b"\0") for text, n in zip(texts, lane_counts))
     steps = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES).T.copy()
     owners = np.repeat(np.arange(len(texts)), lane_counts)
 
     totals = np.empty((len(texts), len(automata)))
+    by_step, by_lane = np.empty(steps.shape, np.int32), np.empty(steps.T.shape, np.int32)
     for no, automaton in enumerate(automata):
-        columns, table = _parse_table(automaton)
-        states, phrases = np.zeros((2, len(owners)), np.int32)
-        for symbols in steps:
-            states = table.take((states >> 1) + columns.take(symbols))
-            phrases += states & 1
-        totals[:, no] = np.bincount(owners, phrases, len(texts))
+        (columns, table), states = _parse_table(automaton), np.zeros(len(owners), np.int32)
+        for step, symbols in enumerate(steps):
+            states = by_step[step] = table.take((states >> 1) + columns.take(symbols))
+        by_lane[:] = by_step.T
+        _join_lanes(by_lane.ravel(), np.frombuffer(padded.translate(columns), np.uint8), table)
+        by_lane &= 1
+        totals[:, no] = np.bincount(owners, by_lane.sum(axis=1), len(texts))
     return totals
 
 

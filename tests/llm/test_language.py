@@ -16,7 +16,7 @@ def plain_phrases(text: bytes, sample: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         stop = start + 1
-        while stop < len(text) and stop % language.LANE_BYTES and text[start : stop + 1] in sample:
+        while stop < len(text) and text[start : stop + 1] in sample:
             stop += 1
         phrases, start = phrases + 1, stop
     return phrases
@@ -38,6 +38,15 @@ def test_phrases_are_the_longest_matches():
     assert found.tolist() == [[plain_phrases(text, one) for one in samples] for text in texts]
 
 
+def test_periodic_texts_keep_their_phase_from_lane_to_lane():
+    samples = [b"aaa", b"aaaaab", b"abababa", b"abcab"]
+    sizes = (511, 512, 513, 1024, 5000)
+    texts = [(unit * 5000)[:size] for unit in (b"a", b"ab", b"abc", b"aaaab") for size in sizes]
+    found = language.count_phrases(texts, [language.build_automaton(one) for one in samples])
+    assert found.tolist() == [[plain_phrases(text, one) for one in samples] for text in texts]
+    assert language.count_phrases([b"a" * 900_000], [language.build_automaton(b"aaa")]) == 300_000
+
+
 def test_held_out_documents_get_their_language(spark):
     truth = dict(supplied("documents", "doc_id", "lang", scale="sf0.01"))
     rows = queries.document_languages(spark, dataset("sf0.01")).collect()
