@@ -9,11 +9,14 @@ close fingerprints agree on all but a few, so they share a cell. No link is lost
 
 - equal fingerprints are collapsed first, however many documents have them;
 - a crowded cell is cut into shards, and every two shards meet in a tile of bounded size;
-- where that would copy a fingerprint too often, it meets its neighbours halfway instead, at every
-  value within half the distance, which keeps even the densest cell's work linear;
+- where that would take too many shards, the cell's fingerprints are dealt out again by more and
+  shorter blocks, so the work on a crowd of near copies does not grow with its square;
+- the last of them meet their neighbours halfway, at every value within half the distance;
 - a task returns a spanning forest of its links, which connects the same fingerprints.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, count, islice, repeat
 from math import ceil, comb
 
@@ -42,6 +45,10 @@ SHARD_ROWS = 1024
 BIN_ROWS = 100_000
 # Shuffling a row costs about as much as testing this many pairs.
 PAIRS_PER_ROW = 100
+# How many times more blocks fingerprints are cut into when they are dealt out again.
+REFINEMENT = 1.5
+
+_TILE_ROW_BYTES = 16
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -66,17 +73,18 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return map_texts(text, compute, "bigint")
 
 
-def cell_masks(rows: int, max_distance: int) -> list[int]:
-    """Bit masks, under one of which any two fingerprints within the distance are equal.
-
-    More blocks make smaller cells but more masks; the cheapest number for `rows` is taken.
-    """
+def block_count(rows: int, max_distance: int) -> int:
+    """The cheapest number of blocks for so many rows. More make smaller cells, but more masks."""
 
     def cost(blocks: int) -> float:
         cell_rows = rows / 2 ** (BITS * (blocks - max_distance) / blocks)
         return comb(blocks, max_distance) * (PAIRS_PER_ROW + cell_rows)
 
-    blocks = min(range(max_distance + 1, max_distance + 6), key=cost)
+    return min(range(max_distance + 1, max_distance + 6), key=cost)
+
+
+def cell_masks(blocks: int, max_distance: int) -> list[int]:
+    """Bit masks, under one of which any two fingerprints within the distance are equal."""
     parts = [sum(1 << bit for bit in range(first, BITS, blocks)) for first in range(blocks)]
     masks = [sum(chosen) for chosen in combinations(parts, blocks - max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
@@ -130,30 +138,52 @@ def _midpoint_tiles(prints: DataFrame, radius: int) -> DataFrame:
     return tiles.drop("bit")
 
 
-def _tiles(prints: DataFrame, max_distance: int, shard_rows: int) -> tuple[DataFrame, int]:
-    """(fingerprint, tile), such that close fingerprints share a tile, and a bound on their rows."""
-    total, radius = prints.count(), ceil(max_distance / 2)
-    masks = cell_masks(total, max_distance)
-    midpoints = sum(comb(BITS, flips) for flips in range(radius + 1))
+def _cells(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """(fingerprint, cell) under every mask."""
     cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("cell")
-    cells = prints.withColumn("mask", F.explode(F.lit(masks))).select("fingerprint", cell)
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    crowded, shards = materialize(sizes.where("shards > 1")), F.coalesce("shards", F.lit(1))
-    copies = shard_rows * shards * F.least(shards, F.lit(midpoints))
-    extra_rows, most_shards = (n or 0 for n in crowded.agg(F.sum(copies), F.max(shards)).first())
-
-    cells = join_balanced(cells, crowded, ["cell"], "left")
-    own = F.pmod(F.xxhash64("fingerprint"), shards)
-    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
-    tiles = (
-        cells.where(shards <= midpoints)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .select("fingerprint", tile.alias("tile"))
-    )
-    if most_shards > midpoints:
-        densest = cells.where(shards > midpoints).select("fingerprint").distinct()
-        tiles = tiles.union(_midpoint_tiles(densest, radius))
-    return tiles, total * len(masks) + extra_rows
+    return prints.withColumn("mask", F.explode(F.lit(masks))).select("fingerprint", cell)
+
+
+def _shard_tiles(cells: DataFrame) -> DataFrame:
+    """(fingerprint, tile) for every two of a cell's `shards`."""
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("shards"))
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
+    others = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    return cells.withColumn("other", others).select("fingerprint", tile)
+
+
+def tile_tables(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: int = SHARD_ROWS
+) -> Iterator[tuple[DataFrame, int]]:
+    """Ever finer tables of (fingerprint, tile), each with a bound on its rows.
+
+    Two close fingerprints share a cell. Either they meet in one of its tiles, or the cell is so
+    crowded that the next table is cheaper, and both move on to that.
+    """
+    radius, total = ceil(max_distance / 2), prints.count()
+    midpoints = sum(comb(BITS, flips) for flips in range(radius + 1))
+    blocks, shards = block_count(total, max_distance), F.col("shards")
+    while (copies := comb(blocks, max_distance)) < midpoints:
+        cells = _cells(prints, cell_masks(blocks, max_distance))
+        sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+        crowded = materialize(sizes.where(shards > 1))
+        cells = join_balanced(cells, crowded, ["cell"], "left").fillna(1, ["shards"])
+
+        blocks = ceil(REFINEMENT * blocks)
+        finer_copies = min(comb(blocks, max_distance), midpoints)
+        stays = shards <= ceil(PAIRS_PER_ROW * finer_copies / SHARD_ROWS)
+        extra_rows, moving = crowded.agg(
+            F.sum(F.when(stays, shard_rows * shards * shards)), F.count_if(~stays)
+        ).first()
+        yield _shard_tiles(cells.where(stays)), total * copies + (extra_rows or 0)
+        if not moving:
+            return
+        prints = materialize(cells.where(~stays).select("fingerprint").distinct())
+        total = prints.count()
+        # A small file makes a large table, so the copying is spread over tasks by its output.
+        tasks = task_count(prints.sparkSession, total * finer_copies * _TILE_ROW_BYTES)
+        prints = prints.repartition(tasks, "fingerprint")
+    yield _midpoint_tiles(prints, radius), total * midpoints
 
 
 def link_fingerprints(
@@ -166,10 +196,11 @@ def link_fingerprints(
     prints = prints.select("fingerprint")
     drawn = prints.orderBy(F.xxhash64("fingerprint")).take(PIVOTS)
     pivots = np.array([row.fingerprint for row in drawn], np.int64)
-    tiles, size = _tiles(prints, max_distance, shard_rows)
-    bins = max(task_count(prints.sparkSession), size // BIN_ROWS)
+    tables, sizes = zip(*tile_tables(prints, max_distance, shard_rows))
+    bins = max(task_count(prints.sparkSession), sum(sizes) // BIN_ROWS)
     return (
-        tiles.withColumn("bin", F.pmod(F.xxhash64("tile"), bins))
+        reduce(DataFrame.union, tables)
+        .withColumn("bin", F.pmod(F.xxhash64("tile"), bins))
         .groupBy("bin")
         .applyInArrow(lambda rows: _spanning_links(rows, pivots, max_distance), "a long, b long")
     )

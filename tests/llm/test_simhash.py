@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import pytest
 import xxhash
@@ -87,10 +88,22 @@ def test_crowded_cells_lose_no_link(limit, shard_rows, bits):
     assert groups_of(prints, links) == expected and 1 < len(set(expected.values())) < 250
 
 
+def test_a_crowd_is_dealt_out_again_instead_of_being_paired():
+    rng = random.Random(4)
+    prints = {sum(1 << bit for bit in rng.sample(range(0, 63, 3), 4)) for _ in range(900)}
+    table = frame([(value,) for value in prints], "fingerprint bigint")
+    tables = [(tally(tiles, "tile"), size) for tiles, size in simhash.tile_tables(table, 2, 2)]
+    assert len(tables) > 2 and all(tiles.total() <= size for tiles, size in tables)
+    pairs = sum(comb(rows, 2) for tiles, _ in tables for rows in tiles.values())
+    assert pairs < comb(len(prints), 2) / 4
+    links = simhash.link_fingerprints(table, 2, 2).collect()
+    assert groups_of(prints, links) == plain_groups(prints, 2)
+
+
 @pytest.mark.parametrize("rows", [0, 10**7, 10**11])
 @pytest.mark.parametrize("limit", [0, 3, 4])
 def test_close_fingerprints_share_a_cell_at_every_size(rows, limit):
-    rng, masks = random.Random(3), simhash.cell_masks(rows, limit)
+    rng, masks = random.Random(3), simhash.cell_masks(simhash.block_count(rows, limit), limit)
     for _ in range(500):
         difference = sum(1 << bit for bit in rng.sample(range(64), limit))
         assert any(not mask & difference for mask in masks)
