@@ -18,6 +18,7 @@ from tablewash.llm.chain_crf import Field, Marginals, Tokens, infer, tokenize, t
 from tablewash.llm.documents import whole_text, with_fields
 from tablewash.llm.logistic import fit_logistic, sigmoid
 from tablewash.llm.pieces import map_texts
+from tablewash.operators.dedup import keep_first
 
 SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 4 * 2**20
@@ -61,7 +62,7 @@ def _sample(
         .join(F.broadcast(toxic.union(clean)), "doc_id")
         .withColumn("text", whole_text())
         .where(size <= sample_bytes // 4)
-        .distinct()
+        .transform(keep_first, ["doc_id"], ["text"])
         .withColumn("so_far", so_far)
         .where(F.col("so_far") <= sample_bytes)
         .collect()
@@ -145,7 +146,8 @@ def fit_toxicity(
 
     Of each label, at most `sample_rows` whole documents of together `sample_bytes` are drawn, none
     of which may take over a quarter of that. Null labels and labels without a document are ignored.
-    If a document's labels disagree, toxic wins. With no toxic example, nothing is found toxic.
+    If a document's labels disagree, toxic wins, and of several texts under one id only the first in
+    sort order teaches. With no toxic example, nothing is found toxic.
     """
     rows, totals = _sample(docs, labels, spans, sample_rows, sample_bytes)
     tokens = tokenize([row.text for row in rows])

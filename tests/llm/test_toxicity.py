@@ -97,6 +97,15 @@ def test_a_harmless_word_is_not_blamed_for_beginning_like_an_insult():
     assert [texts[no][start:end] for no, start, end in places] == ["grubwit"] * 100
 
 
+def test_an_id_with_many_texts_teaches_with_one():
+    rng = random.Random(6)
+    clean = [(no, prose(rng, 30)) for no in range(1, 20)]
+    docs = documents([(0, "grubwit"), *((0, f"teapot {no}") for no in range(500)), *clean])
+    fitted = toxicity.fit_toxicity(docs, frame([(no, int(no == 0)) for no in range(20)], LABELS))
+    rows = toxicity.score_toxicity(documents([(1, "grubwit kra teapot")]), fitted).collect()
+    assert list(map(offenders, rows)) == [["grubwit"]]
+
+
 def test_without_labels_nothing_is_toxic():
     docs = documents([(1, "grubwit")])
     assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, frame([], LABELS))).count() == 1
