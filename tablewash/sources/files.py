@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +55,19 @@ def open_delivery(spark: SparkSession, path: str, separator: str = "\n") -> File
     return Files(files.small.unionByName(_empty_files(spark, path)), files.large)
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    """(file) of all that Spark has listed for a scan, without fetching each name into Python."""
+    spark = files.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    names = sequences.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("file")
+
+
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     """(file, text) for the files that Spark lists but never scans. No file is opened."""
     found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"file": pa.array(found.inputFiles(), pa.string())}))
+    listed = _listing(found)
     # The listing writes 'file:///a' where a scan writes 'file:/a'.
     as_scanned = F.regexp_replace("file", "^([^:/]+):///", "$1:/").alias("file")
     scanned = found.selectExpr("_metadata.file_path AS file").coalesce(task_count(spark))

@@ -316,3 +316,13 @@ def test_large_copies_have_equal_digests(spark, tmp_path):
     with as_if_large():
         digests = by_key(named(files.open_files(spark, path, "}").digests()), "file", "digest")
     assert digests["a"] == digests["b"] != digests["c"]
+
+
+def test_empty_files_are_found_without_fetching_the_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
+    (tmp_path / "later").mkdir()
+    texts = {"full": "a", "blank": "", "later/blank": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    found = files.open_delivery(spark, str(tmp_path)).small.collect()
+    assert sorted(found) == sorted((f"file:{tmp_path}/{name}", texts[name]) for name in texts)
