@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.models import audiences, recommendation, taste
+from tablewash.operators.overlap import nearest_by_overlap
 from tablewash.storage import materialize
 from tests.support import rows_of, settings
 
@@ -93,3 +94,9 @@ def test_candidate_films_are_scored_where_their_users_are(footprint, monkeypatch
     assert cost.shuffled_bytes < 800 * 20_000
     monkeypatch.setattr(recommendation, "RANKS_PER_RUN", 7)
     assert rows_of(recommendation.recommend(model, seen, members)) == rows_of(cost.rows)
+
+
+def test_the_lists_of_keen_members_are_not_copied_whole_to_every_cell(footprint):
+    log = rating_log(30_000, 60, 10_000)
+    cost = footprint(lambda: nearest_by_overlap(log, "movie_id", "user_id", 10, 3, 30_000))
+    assert cost.shuffled_bytes < 200 * 30_000
