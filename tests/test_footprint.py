@@ -100,3 +100,9 @@ def test_the_lists_of_keen_members_are_not_copied_whole_to_every_cell(footprint)
     log = rating_log(30_000, 60, 10_000)
     cost = footprint(lambda: nearest_by_overlap(log, "movie_id", "user_id", 10, 3, 30_000))
     assert cost.shuffled_bytes < 200 * 30_000
+
+
+def test_holding_out_shuffles_the_ratings_once(footprint):
+    log = rating_log(200_000, 2000, 5000)
+    once = footprint(lambda: taste.latest_ratings(log)).shuffled_bytes
+    assert footprint(lambda: taste.hold_out_latest(log).training).shuffled_bytes < 1.3 * once
