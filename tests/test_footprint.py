@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.models import audiences, recommendation, taste
+from tablewash.models.biases import adjusted_film_ratings
 from tablewash.operators.overlap import nearest_by_overlap
 from tablewash.storage import materialize
 from tests.support import rows_of, settings
@@ -106,3 +107,9 @@ def test_holding_out_shuffles_the_ratings_once(footprint):
     log = rating_log(200_000, 2000, 5000)
     once = footprint(lambda: taste.latest_ratings(log)).shuffled_bytes
     assert footprint(lambda: taste.hold_out_latest(log).training).shuffled_bytes < 1.3 * once
+
+
+def test_further_bias_steps_shuffle_nothing_per_user(footprint):
+    log = rating_log(200_000, 50_000, 100)
+    few, more = (footprint(lambda steps=n: adjusted_film_ratings(log, steps)) for n in (2, 4))
+    assert more.shuffled_bytes - few.shuffled_bytes < 4 * 50_000
