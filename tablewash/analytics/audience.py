@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import tasks_for_rows
 from tablewash.functions.dates import LAST_SECOND, epoch_date, epoch_day, epoch_timestamp
 from tablewash.operators.history import join_as_of
 from tablewash.operators.ordering import with_position
@@ -167,8 +168,10 @@ def feed_lateness(feed: DataFrame) -> DataFrame:
 
 def rater_profiles(log: DataFrame) -> DataFrame:
     """Each user's activity and habits. The exact median comes from the user's ten counts."""
-    rating = F.col("rating")
-    users = valid_ratings(log).groupBy("user_id").agg(
+    rating, valid = F.col("rating"), valid_ratings(log)
+    # Counting distinct films keeps every aggregate per user and film, so tasks are sized by rows.
+    dealt = valid.repartition(tasks_for_rows(log.sparkSession, log.count()), "user_id", "movie_id")
+    users = dealt.groupBy("user_id").agg(
         F.count("*").alias("rating_count"),
         F.count_distinct("movie_id").alias("film_count"),
         F.avg(rating).alias("mean_rating"),

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewash.analytics.audience import rater_profiles
 from tablewash.models import audiences, recommendation, taste
 from tablewash.models.biases import adjusted_film_ratings
 from tablewash.operators.overlap import nearest_by_overlap
@@ -113,3 +114,10 @@ def test_further_bias_steps_shuffle_nothing_per_user(footprint):
     log = rating_log(200_000, 50_000, 100)
     few, more = (footprint(lambda steps=n: adjusted_film_ratings(log, steps)) for n in (2, 4))
     assert more.shuffled_bytes - few.shuffled_bytes < 4 * 50_000
+
+
+def test_a_profiling_task_does_not_grow_with_the_log(footprint, monkeypatch):
+    monkeypatch.setattr("tablewash.concurrency.ROWS_PER_TASK", 50_000)
+    logs = (rating_log(count, count // 50, 5000) for count in (100_000, 1_000_000))
+    small, large = (footprint(lambda rows=log: rater_profiles(rows)) for log in logs)
+    assert large.task_bytes < 1.5 * max(small.task_bytes, 64 * 2**20)
