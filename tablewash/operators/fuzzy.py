@@ -13,15 +13,19 @@ until it is small or no more than two characters are left to differ in.
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations, product
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.concurrency import tasks_for_rows
 from tablewash.operators.joins import join_balanced
 from tablewash.storage import materialize
 
 MAX_EDITS = 2
 PIECES = 5
+# How an edit can change the length of a piece.
+GROWTHS = (-1, 0, 1)
 # A block with more indexed texts than this is split further.
 BLOCK_ROWS = 16
 
@@ -57,22 +61,33 @@ def candidate_pairs(
     probes: DataFrame, index: DataFrame, probe_text: str, index_text: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Pairs of rows with equal `keys`, some repeated, among which are all with similar texts."""
+    signature, block = F.xxhash64(F.lit(0), *keys), [*keys, "_signature"]
     probes, index = (
-        side.withColumns({"_rest": F.col(text), "_signature": F.xxhash64(F.lit(0), *keys)})
+        materialize(side.withColumns({"_rest": F.col(text), "_signature": signature}))
         for side, text in ((probes, probe_text), (index, index_text))
     )
     found = []
     while True:
-        probes, index = _split(probes, (-1, 0, 1)), materialize(_split(index, (0,)))
-        sizes = index.where(F.length("_rest") > MAX_EDITS).groupBy("_signature").count()
+        # The rows that a text is split into compress so well that Spark, going by their bytes,
+        # would give millions to one task or broadcast them. So tasks are sized by rows.
+        rows = comb(PIECES, 2) * (len(GROWTHS) ** 2 * probes.count() + index.count())
+        tasks = tasks_for_rows(index.sparkSession, rows)
+        probes = _split(probes.repartition(tasks), GROWTHS)
+        index = materialize(_split(index.repartition(tasks), (0,)))
+        divisible = index.where(F.length("_rest") > MAX_EDITS).repartition(tasks, "_signature")
+        sizes = divisible.groupBy("_signature").count()
         crowded = materialize(sizes.where(F.col("count") > BLOCK_ROWS))
-        settled = join_balanced(index, crowded, ["_signature"], "left_anti").drop("_rest")
-        found.append(probes.drop("_rest").join(settled, [*keys, "_signature"]).drop("_signature"))
+        settled = join_balanced(index, crowded, ["_signature"], "left_anti")
+        left, right = (side.drop("_rest").repartition(tasks, *block) for side in (probes, settled))
+        # The probes stream past the small settled blocks, however many of them share a signature.
+        found.append(left.join(right.hint("shuffle_hash"), block).drop("_signature"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, found)
+        unsettled = (
+            join_balanced(side, crowded, ["_signature"], "left_semi") for side in (probes, index)
+        )
         probes, index = (
-            materialize(join_balanced(side, crowded, ["_signature"], "left_semi").distinct())
-            for side in (probes, index)
+            materialize(side.repartition(tasks, *side.columns).distinct()) for side in unsettled
         )
 
 

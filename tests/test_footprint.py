@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.analytics.audience import rater_profiles
+from tablewash.analytics.linking import link_by_title
 from tablewash.models import audiences, recommendation, taste
 from tablewash.models.biases import adjusted_film_ratings
 from tablewash.operators.overlap import nearest_by_overlap
+from tablewash.plans import metadata
 from tablewash.storage import materialize
-from tests.support import rows_of, settings
+from tests.support import film, frame, records, rows_of, settings
 
 
 @pytest.fixture
@@ -121,3 +123,19 @@ def test_a_profiling_task_does_not_grow_with_the_log(footprint, monkeypatch):
     logs = (rating_log(count, count // 50, 5000) for count in (100_000, 1_000_000))
     small, large = (footprint(lambda rows=log: rater_profiles(rows)) for log in logs)
     assert large.task_bytes < 1.5 * max(small.task_bytes, 64 * 2**20)
+
+
+def unlinked_sources(count: int) -> tuple[DataFrame, DataFrame]:
+    """Pages without a title id, and the metadata rows of the same titles and numbers."""
+    titles = [np.random.default_rng(no).bytes(8).hex() for no in range(count)]
+    pages = records(*({"title": title, "year": 2000, "Director": "A. Vale"} for title in titles))
+    rows = [film(no, title=title, release_date="2000-01-01") for no, title in enumerate(titles, 1)]
+    return materialize(pages), materialize(frame(rows, "film_metadata"))
+
+
+def test_title_matching_sizes_its_tasks_by_the_split_rows(footprint, monkeypatch):
+    monkeypatch.setattr("tablewash.concurrency.ROWS_PER_TASK", 10_000)
+    pages, raw = unlinked_sources(1000)
+    cost = footprint(lambda: link_by_title(pages, metadata.catalog(raw)))
+    assert rows_of(cost.rows) == [(no, no, 0, 0) for no in range(1, 1001)]
+    assert cost.task_rows < 15_000
