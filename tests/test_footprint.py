@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.analytics.audience import rater_profiles
 from tablewash.analytics.linking import link_by_title
+from tablewash.analytics.repairs import repaired_films
 from tablewash.models import audiences, recommendation, taste
 from tablewash.models.biases import adjusted_film_ratings
 from tablewash.operators.overlap import nearest_by_overlap
@@ -139,3 +140,11 @@ def test_title_matching_sizes_its_tasks_by_the_split_rows(footprint, monkeypatch
     cost = footprint(lambda: link_by_title(pages, metadata.catalog(raw)))
     assert rows_of(cost.rows) == [(no, no, 0, 0) for no in range(1, 1001)]
     assert cost.task_rows < 15_000
+
+
+def test_repairs_link_every_page_in_tasks_of_bounded_size(footprint, monkeypatch):
+    monkeypatch.setattr("tablewash.concurrency.ROWS_PER_TASK", 10_000)
+    pages, raw = unlinked_sources(1000)
+    cost = footprint(lambda: repaired_films(pages, raw))
+    assert rows_of(cost.rows, "row_no", "change") == [(no, "added") for no in range(1, 1001)]
+    assert cost.task_rows < 15_000
