@@ -1,6 +1,6 @@
 """Comparing two versions of a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.columns import column, compute_once, nested_columns, quoted
@@ -8,6 +8,7 @@ from tablewash.storage import checkpoint
 
 # Tables are compared by this many checksums, so at most as many rows are broadcast.
 CHECKSUMS = 2**16
+CHECKSUMS_PER_PERIOD = 32
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -28,22 +29,30 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
-def row_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+def row_differences(
+    expected: DataFrame, found: DataFrame, period: Column | None = None
+) -> DataFrame:
     """The rows that two tables without a key hold unequally often, and the `surplus` in `found`.
 
     Rows are dealt to buckets by their hash, and only the buckets whose checksums differ are
     compared row by row. Tables that agree are therefore read, but never shuffled.
+
+    A whole stray or lost delivery would spoil every bucket. Given a row's `period`, such as its
+    day, each period keeps to a few buckets, so that most rows of the others are still spared.
     """
     names, nested = expected.columns, nested_columns(expected.schema)
     surplus, row_hash = F.col("surplus"), F.col("row_hash")
     # The hash function skips nulls, also within lists, so their places have to be spelt out.
     values = [F.to_json(column(name)) if name in nested else column(name) for name in names]
+    place = row_hash
+    if period is not None:
+        place = F.xxhash64(period, F.pmod(row_hash, CHECKSUMS_PER_PERIOD))
     rows = (
         expected.withColumn("surplus", F.lit(-1))
         .unionByName(found.withColumn("surplus", F.lit(1)))
         # As a plain column over many renamed ones, the hash would take exponential time to plan.
         .transform(compute_once, "row_hash", F.xxhash64(*values, *map(F.isnull, values)))
-        .withColumn("bucket", F.pmod(row_hash, CHECKSUMS))
+        .withColumn("bucket", F.pmod(place, CHECKSUMS))
     )
     checksums = rows.groupBy("bucket").agg(
         F.sum(surplus).alias("count_gap"), F.sum(surplus * F.shiftright(row_hash, 32)).alias("gap")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.functions.dates import SECONDS_PER_DAY
 from tablewash.operators.changes import row_differences
 from tablewash.operators.columns import union_labelled
 from tablewash.operators.joins import join_lookup
@@ -75,7 +76,8 @@ class LoadedCatalog:
         films = film_table_rows(read_films(self.spark, inputs, self.options), ratings, self.options)
         expected = materialize(films.withColumnsRenamed(_PLAIN_NAMES))
         film_rows = row_differences(expected, self.films())
-        rating_rows = row_differences(ratings, self.ratings())
+        day_no = F.floor(F.col("rated_at") / SECONDS_PER_DAY)
+        rating_rows = row_differences(ratings, self.ratings(), day_no)
         tables = {
             self.options.film_table: film_rows.selectExpr("kaggle_id AS movie_id", "surplus"),
             self.options.rating_table: rating_rows.select("movie_id", "surplus"),

@@ -7,12 +7,14 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.analytics.audience import rater_profiles
 from tablewash.analytics.linking import link_by_title
 from tablewash.analytics.repairs import repaired_films
 from tablewash.models import audiences, recommendation, taste
 from tablewash.models.biases import adjusted_film_ratings
+from tablewash.operators.changes import row_differences
 from tablewash.operators.overlap import nearest_by_overlap
 from tablewash.plans import metadata
 from tablewash.storage import materialize
@@ -148,3 +150,12 @@ def test_repairs_link_every_page_in_tasks_of_bounded_size(footprint, monkeypatch
     cost = footprint(lambda: repaired_films(pages, raw))
     assert rows_of(cost.rows, "row_no", "change") == [(no, "added") for no in range(1, 1001)]
     assert cost.task_rows < 15_000
+
+
+def test_a_stray_delivery_does_not_make_the_other_days_be_compared(footprint):
+    found = rating_log(500_000, 50_000, 5000)
+    expected, day = found.where("rated_at < 450000 * 600"), F.floor(F.col("rated_at") / 86_400)
+    by_day = footprint(lambda: row_differences(expected, found, day))
+    by_hash = footprint(lambda: row_differences(expected, found))
+    assert by_day.rows.count() == 50_000 and rows_of(by_day.rows) == rows_of(by_hash.rows)
+    assert by_day.shuffled_bytes < 0.6 * by_hash.shuffled_bytes
