@@ -57,7 +57,9 @@ def _mended_metadata(raw: DataFrame) -> DataFrame:
 def _mended_pages(records: DataFrame, catalog: DataFrame) -> DataFrame:
     # Short titles are often an edit or two from another film's, so only equal ones are trusted.
     links = link_by_title(records, catalog).where(F.col("edits") == 0)
-    linked = join_balanced(links, catalog, ["movie_id"]).select("record_no", "imdb_id")
+    # Two columns of the catalogue look so small to Spark that it would send them to every task.
+    title_ids = catalog.select("movie_id", "imdb_id").hint("merge")
+    linked = join_balanced(links, title_ids, ["movie_id"]).select("record_no", "imdb_id")
     pages = wiki.film_pages(records).unionByName(records.join(materialize(linked), "record_no"))
     return filled_pages(pages, reread=True)
 

@@ -18,7 +18,20 @@ from tablewash.operators.changes import row_differences
 from tablewash.operators.overlap import nearest_by_overlap
 from tablewash.plans import metadata
 from tablewash.storage import materialize
-from tests.support import film, frame, records, rows_of, settings
+from tests.support import film, frame, page, records, rows_of, settings
+
+
+def largest_broadcast(events: list[dict]) -> int:
+    """The most rows that were sent to every task at once."""
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    counters = set()
+    while nodes:
+        node = nodes.pop()
+        nodes += node["children"]
+        if node["nodeName"] == "BroadcastExchange":
+            counters |= {m["accumulatorId"] for m in node["metrics"] if "output rows" in m["name"]}
+    updates = (update for event in events for update in event.get("accumUpdates", []))
+    return max((rows for counter, rows in updates if counter in counters), default=0)
 
 
 @pytest.fixture
@@ -44,12 +57,14 @@ def footprint(spark, tmp_path_factory, monkeypatch):
             context.removeSparkListener(log)
             log.stop()
         lines = (line for path in folder.rglob("events_*") for line in path.read_text().split("\n"))
-        tasks = [json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line]
+        events = [json.loads(line) for line in lines if line]
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
         return SimpleNamespace(
             rows=rows,
             shuffled_bytes=sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks),
             task_rows=max(t["Shuffle Read Metrics"]["Total Records Read"] for t in tasks),
             task_bytes=max(t["Peak Execution Memory"] for t in tasks),
+            broadcast_rows=largest_broadcast(events),
         )
 
     return measure
@@ -152,6 +167,31 @@ def test_repairs_link_every_page_in_tasks_of_bounded_size(footprint, monkeypatch
     assert cost.task_rows < 15_000
 
 
+def test_repairs_send_no_task_a_row_of_every_film(spark, footprint):
+    pages, raw = unlinked_sources(20)
+    head, tail = film(30, overview="a"), {"row_no": 40, "adult": "b"}
+    others = spark.range(100, 20_000, numPartitions=2).selectExpr(
+        "id AS row_no",
+        "'False' AS adult",
+        "string(id) AS id",
+        "format_string('tt%07d', id) AS imdb_id",
+        "sha2(string(id), 512) AS overview",
+    )
+    raw = raw.union(frame([head, tail], "film_metadata"))
+    raw = materialize(raw.unionByName(others, allowMissingColumns=True))
+    pages = materialize(pages.union(records(page(30)).withColumn("record_no", F.lit(30))))
+
+    def job() -> DataFrame:
+        # The export is over this limit, but a few of its columns are under it.
+        with settings({"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+            return materialize(repaired_films(pages, raw))
+
+    cost = footprint(job)
+    added = [(no, "added", None) for no in range(1, 21)]
+    assert rows_of(cost.rows, "row_no", "change", "overview") == [*added, (30, "changed", "a\nb")]
+    assert 0 < cost.broadcast_rows < 100
+
+
 def test_a_stray_delivery_does_not_make_the_other_days_be_compared(footprint):
     found = rating_log(500_000, 50_000, 5000)
     expected, day = found.where("rated_at < 450000 * 600"), F.floor(F.col("rated_at") / 86_400)
