@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.columns import column, quoted
 from tablewash.operators.joins import join_balanced
+from tablewash.operators.screening import screen
+from tablewash.storage import materialize
 
 
 def top_per_group(
@@ -33,6 +35,15 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")
 
 
+def split_repeated(stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their key with another, and those that do not. Nulls equal nulls.
+
+    Only keys are shuffled. `stored` must give the same rows whenever it is read.
+    """
+    copies = stored.groupBy(column(key)).agg(F.count("*").alias("_copies"))
+    return screen(stored, materialize(copies.where(F.col("_copies") > 1)), [key])
+
+
 def first_with_copies(frame: DataFrame, key: str, order: str) -> DataFrame:
     """`keep_first` by the unique column `order`, with each key's number of rows as `copies`."""
     row = F.struct(*(quoted(name) for name in frame.columns if name != key))

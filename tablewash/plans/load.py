@@ -25,7 +25,7 @@ from tablewash.sinks.target import LoadReport, PendingLoad, Target, append_rows
 from tablewash.sources.json_files import read_json_arrays, read_json_lines
 from tablewash.sources.metadata_csv import read_metadata_csv
 from tablewash.sources.ratings_csv import read_ratings_csv
-from tablewash.storage import materialize, scratch_scope
+from tablewash.storage import compact_codec, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -92,11 +92,11 @@ def read_films(spark: SparkSession, inputs: Inputs, options: LoadOptions) -> Dat
 
     def clean_pages() -> DataFrame:
         records = read_records(spark, inputs, options)
-        return materialize(wiki.clean_films(records, options.resolve_box_office_ranges))
+        return wiki.clean_films(records, options.resolve_box_office_ranges, eager=True)
 
     def clean_metadata() -> DataFrame:
         raw = read_metadata_csv(spark, inputs.metadata, options.null_markers)
-        return metadata.clean(materialize(raw))
+        return metadata.clean(materialize(raw, codec=compact_codec(spark)))
 
     wiki_films, typed_metadata = run_together(spark, clean_pages, clean_metadata)
     return merge_sources(wiki_films, typed_metadata, options.drop_date_conflicts)

@@ -25,10 +25,10 @@ from tablewash.functions.records import (
 )
 from tablewash.functions.text import first_match
 from tablewash.operators.columns import compute_once, stack
-from tablewash.operators.dedup import keep_first
+from tablewash.operators.dedup import keep_first, split_repeated
 from tablewash.operators.joins import join_balanced
 from tablewash.operators.records import dense_keys, filter_by_keys, key_sparsity, widen
-from tablewash.storage import checkpoint, materialize
+from tablewash.storage import checkpoint, compact_codec, materialize
 
 # The keys that tell a film's page from other pages, and the title id inside its link.
 DIRECTOR_KEYS = ("Director", "Directed by")
@@ -192,12 +192,20 @@ def typed_columns(resolve_box_office_ranges: bool = False) -> tuple[Column, ...]
     )
 
 
-def clean_films(records: DataFrame, resolve_box_office_ranges: bool = False) -> DataFrame:
+def clean_films(
+    records: DataFrame, resolve_box_office_ranges: bool = False, eager: bool = False
+) -> DataFrame:
     """One row of `CLEAN_COLUMNS` per film.
 
     Typing comes before deduplication, so the shuffle carries only the columns a caller uses.
+    With `eager` the pages are parsed and stored now, and a film's only page skips that shuffle.
     """
-    return first_per_film(film_pages(records).select(*typed_columns(resolve_box_office_ranges)))
+    pages = film_pages(records).select(*typed_columns(resolve_box_office_ranges))
+    if not eager:
+        return first_per_film(pages)
+    stored = materialize(pages, codec=compact_codec(pages.sparkSession))
+    repeated, single = split_repeated(stored, "imdb_id")
+    return single.unionByName(first_per_film(repeated))
 
 
 def tidy_records(records: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from tablewash.operators.columns import select_columns
 from tablewash.operators.joins import join_balanced
 from tablewash.operators.screening import screen
 from tablewash.sinks.table import Mode, Staged, Table
-from tablewash.storage import Folder, materialize, scratch_folder
+from tablewash.storage import Folder, compact_codec, materialize, scratch_folder
 
 # A smaller table is shuffled faster than it is screened for the keys of new rows.
 SCREEN_FROM_BYTES = 64 * 2**20
@@ -140,6 +140,7 @@ class FolderTable(Table):
         (
             rows.write.mode("append")
             .partitionBy(*self._partition_by)
+            .option("compression", compact_codec(self.spark))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(f"{self.name}/{_STAGED}{segment.name}")
         )

@@ -16,9 +16,11 @@ from tablewash.models import audiences, recommendation, taste
 from tablewash.models.biases import adjusted_film_ratings
 from tablewash.operators.changes import row_differences
 from tablewash.operators.overlap import nearest_by_overlap
-from tablewash.plans import metadata
-from tablewash.storage import materialize
-from tests.support import film, frame, page, records, rows_of, settings
+from tablewash.plans import load, metadata, wiki
+from tablewash.sinks.folder_table import FolderTable
+from tablewash.sources.dataset import METADATA_COLUMNS
+from tablewash.storage import Folder, materialize
+from tests.support import film, frame, page, records, rows_of, settings, write_files
 
 
 def largest_broadcast(events: list[dict]) -> int:
@@ -199,3 +201,38 @@ def test_a_stray_delivery_does_not_make_the_other_days_be_compared(footprint):
     by_hash = footprint(lambda: row_differences(expected, found))
     assert by_day.rows.count() == 50_000 and rows_of(by_day.rows) == rows_of(by_hash.rows)
     assert by_day.shuffled_bytes < 0.6 * by_hash.shuffled_bytes
+
+
+def test_a_load_shuffles_only_repeated_pages_to_find_the_first(spark, footprint, tmp_path):
+    urls = [np.random.default_rng(no).bytes(250).hex() for no in range(2000)]
+    pages = [page(no, {"url": url}) for no, url in enumerate(urls)] + [page(7, {"url": "later"})]
+    export = frame([film(7), film(8)], "film_metadata").select(*METADATA_COLUMNS)
+    export.write.csv(str(tmp_path / "metadata"), header=True)
+    scrape = write_files(tmp_path / "wiki", a=json.dumps(pages))
+    inputs = load.Inputs(scrape, str(tmp_path / "metadata"), "")
+
+    def films() -> DataFrame:
+        return load.read_films(spark, inputs, load.LoadOptions())
+
+    assert footprint(lambda: films().select("kaggle_id")).shuffled_bytes < 100 * 2000
+    assert rows_of(films(), "kaggle_id", "wikipedia_url") == [(7, urls[7]), (8, urls[8])]
+
+
+def test_eager_cleaning_keeps_the_same_pages_and_shuffles_few(footprint):
+    pages = [page(no, {"url": np.random.default_rng(no).bytes(250).hex()}) for no in range(2000)]
+    without_id = [page(0, {"imdb_link": link}) for link in ("none", None)]
+    scrape = materialize(records(*pages, page(7), page(7), page(1999), *without_id))
+    lazy = footprint(lambda: wiki.clean_films(scrape))
+    eager = footprint(lambda: wiki.clean_films(scrape, eager=True))
+    assert eager.rows.count() == 2001 and rows_of(eager.rows) == rows_of(lazy.rows)
+    assert eager.shuffled_bytes < 0.2 * lazy.shuffled_bytes
+
+
+def test_tables_are_stored_compactly_unless_the_session_names_a_codec(spark, tmp_path):
+    log = rating_log(100_000, 50_000, 500_000)
+    compact, chosen = (FolderTable(spark, str(tmp_path / name)) for name in ("compact", "chosen"))
+    compact.replace(log)
+    with settings({"spark.sql.parquet.compression.codec": "snappy"}):
+        chosen.replace(log)
+    assert rows_of(compact.read()) == rows_of(log)
+    assert Folder(spark, compact.name).size() < 0.8 * Folder(spark, chosen.name).size()
