refresh_film_table: read only what a batch can change

Symptom: Every batch reread the stored tables several times, and new ratings rebuilt whole films although only their counts had changed.
Evidence: With 9 million ratings on three executors, the job read 24.0 million rows in 146 scans and 221 stages and shuffled 767 MB. The 1 million feed rows were read ten times.
Fix: A rating batch stores only the new counts, and lists its films and deliveries in one pass. New pages and exports look their films up in one scan of the catalogue.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1429 s, shuffle 6.04 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.94 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 4340 -> 4604 s, shuffle 51.30 -> 26.09 GB, spill 0.00 -> 0.00 GB, read 28.57 -> 17.22 GB, longest task 30 -> 41 s, peak JVM execution memory of a task 721 -> 371 MB; with hot keys, at 1 GB of input CPU 1644 -> 1708 s, shuffle 5.80 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.94 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -1,19 +1,22 @@
 """Keeping the published film table current, without loading everything again.
 
 Beside the table lie its three ingredients, each kept by its own merge. A batch is merged into its
-ingredient, and then just the films that it names are built anew. Both steps can be repeated, so a
-batch whose refresh stopped is simply offered again.
+ingredient, and then just the films that it names are stored anew: whole after pages or metadata,
+and only their counts after ratings. Both steps can be repeated, so a batch whose refresh stopped is
+simply offered again.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.concurrency import run_together
 from tablewash.operators.dedup import keep_first
 from tablewash.operators.joins import join_balanced, join_lookup
+from tablewash.operators.screening import screen
 from tablewash.plans import films, upkeep
+from tablewash.plans.ratings import COUNT_COLUMNS
 from tablewash.sinks.merged_table import MergedTable
 from tablewash.sources.dataset import METADATA_COLUMNS
 from tablewash.storage import materialize, scratch_scope
@@ -21,6 +24,19 @@ from tablewash.storage import materialize, scratch_scope
 _METADATA_VALUES = [name for name in METADATA_COLUMNS if name not in ("adult", "id")]
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each film's last whole row, with its latest counts. Counts only grow, so those are highest.
+
+    A row that brings only counts has no `refresh_no`. A film has at most one row per segment.
+    """
+    order = [F.desc_nulls_last("refresh_no")]
+    # With the same order, the counts and the choice of the row share one sort.
+    ordered = Window.partitionBy("kaggle_id").orderBy(*order)
+    film = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {name: F.max(name).over(film) for name in COUNT_COLUMNS.values()}
+    return keep_first(rows.withColumns(counts), ["kaggle_id"], order)
+
+
 class PublishedFilms:
     """One row per catalogue film that has a page, with its rating counts."""
 
@@ -29,8 +45,7 @@ class PublishedFilms:
         self.pages = upkeep.ScrapedFilms(spark, folder)
         self.catalog = upkeep.CurrentCatalog(spark, folder, _METADATA_VALUES)
         self.counts = upkeep.RatingDistributions(spark, folder)
-        newest = partial(keep_first, keys=["kaggle_id"], order=[F.desc("refresh_no")])
-        self._films = MergedTable(spark, f"{folder}/published_films", ["kaggle_id"], newest)
+        self._films = MergedTable(spark, f"{folder}/published_films", ["kaggle_id"], _newest)
 
     def start(self, records: DataFrame, raw_metadata: DataFrame, log: DataFrame) -> None:
         """Create the tables from a full delivery, unless an earlier run has done so."""
@@ -40,15 +55,17 @@ class PublishedFilms:
             partial(self.catalog.start, raw_metadata),
             partial(self.counts.start, log),
         )
-        rows = self._build(self.catalog.read(), self.counts.read())
+        rows = self._build(self.pages.read(), self.catalog.read(), self.counts.read())
         self._films.start(rows.withColumn("refresh_no", F.lit(0)))
 
     def merge_scrape(self, files: DataFrame) -> None:
-        """Apply JSON array files, given as (file, text)."""
+        """Apply JSON array files, given as (file, text). Their pages can only add films."""
         self.pages.merge(files)
         names = files.select(F.col("file").cast("string"))
-        brought = join_balanced(self.pages.read(), names, ["file"], "left_semi")
-        self._refresh(join_balanced(self.catalog.read(), brought, ["imdb_id"], "left_semi"))
+        with scratch_scope(self._spark):
+            brought = materialize(join_balanced(self.pages.read(), names, ["file"], "left_semi"))
+            catalog, _ = screen(self.catalog.read(), brought, ["imdb_id"])
+            self._store(self._build(brought, catalog, self.counts.read()))
 
     def merge_metadata(self, updates: DataFrame) -> None:
         """Apply later exports, which add, change, relink and remove films."""
@@ -56,27 +73,32 @@ class PublishedFilms:
         self._refresh(upkeep.usable_updates(updates))
 
     def merge_ratings(self, feed: DataFrame) -> None:
-        """Apply whole deliveries of the feed."""
-        self.counts.merge(feed)
-        self._refresh(feed)
+        """Apply whole deliveries of the feed. Neither pages nor metadata are read."""
+        keys = feed.groupingSets([["received_at"], ["movie_id"]], "received_at", "movie_id")
+        with scratch_scope(self._spark):
+            named = materialize(keys.agg((F.grouping("movie_id") == 0).alias("is_film")))
+            self.counts.merge(feed, deliveries=named.where(~F.col("is_film")))
+            counts = self.counts.read(named.where("is_film").select("movie_id"))
+            rows = counts.withColumnRenamed("movie_id", "kaggle_id")
+            no_films = self._films.folder.read().limit(0)
+            self._films.merge(no_films.unionByName(rows, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The current films."""
         return self._films.read().where(F.col("imdb_id").isNotNull()).drop("refresh_no")
 
-    def _build(self, catalog: DataFrame, counts: DataFrame) -> DataFrame:
-        pairs = films.match_sources(self.pages.read(), catalog.withColumnRenamed("movie_id", "id"))
+    def _build(self, pages: DataFrame, catalog: DataFrame, counts: DataFrame) -> DataFrame:
+        pairs = films.match_sources(pages, catalog.withColumnRenamed("movie_id", "id"))
         return join_lookup(films.reconcile(pairs), counts, "kaggle_id", "movie_id", missing=0)
 
     def _refresh(self, touched: DataFrame) -> None:
         """Store the touched films anew. One that no longer belongs becomes a row of nulls."""
         with scratch_scope(self._spark):
             ids = materialize(touched.select("movie_id").dropna().distinct())
-            catalog, counts = (
-                table.read().join(ids, "movie_id", "left_semi")
-                for table in (self.catalog, self.counts)
-            )
-            built = self._build(materialize(catalog), counts)
-            rows = ids.toDF("kaggle_id").join(built, "kaggle_id", "left")
-            number = self._films.folder.segments()[-1].number
-            self._films.merge(rows.withColumn("refresh_no", F.lit(number)))
+            catalog = materialize(self.catalog.read(ids))
+            built = self._build(self.pages.read(), catalog, self.counts.read(ids))
+            self._store(ids.toDF("kaggle_id").join(built, "kaggle_id", "left"))
+
+    def _store(self, rows: DataFrame) -> None:
+        number = self._films.folder.segments()[-1].number
+        self._films.merge(rows.withColumn("refresh_no", F.lit(number)))

@@ -107,15 +107,15 @@ class CurrentCatalog:
             .select("movie_id", "newest.*", "was_in_start")
         )
 
-    def read(self) -> DataFrame:
-        """The current films, each with the update that won and its `outcome`."""
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """The current films, or those of `ids`, with the update that won and its `outcome`."""
         outcome = (
             F.when(F.col("update_no").isNull(), "untouched")
             .when(F.col("was_in_start"), "updated")
             .otherwise("inserted")
         )
         return (
-            self._films.read()
+            self._films.read(ids)
             .where(~F.col("is_removed"))
             .select("movie_id", *self._values, "update_no", outcome.alias("outcome"))
         )
@@ -197,11 +197,15 @@ class RatingDistributions:
         paths = [f"{self._lists}/{label}" for label in labels[-1:]]
         return self._spark.read.schema("received_at timestamp_ntz").parquet(*paths)
 
-    def merge(self, feed: DataFrame) -> None:
-        """Add whole deliveries of the feed, skipping those that are already counted."""
+    def merge(self, feed: DataFrame, deliveries: DataFrame | None = None) -> None:
+        """Add whole deliveries of the feed, skipping those that are already counted.
+
+        A caller that has listed the feed's `received_at` saves a scan by passing `deliveries`.
+        """
+        deliveries = feed if deliveries is None else deliveries
         applied, label = self.applied_deliveries(), uuid.uuid4().hex
         fresh = join_balanced(feed, applied, ["received_at"], "left_anti")
-        offered = applied.unionByName(feed.select("received_at")).distinct()
+        offered = applied.unionByName(deliveries.select("received_at")).distinct()
         offered.write.parquet(f"{self._lists}/{label}")
         self._counts.merge(ratings.rating_counts(fresh), label)
 
@@ -210,6 +214,6 @@ class RatingDistributions:
         sums = (F.sum(name).alias(name) for name in ratings.COUNT_COLUMNS.values())
         return counts.groupBy("movie_id").agg(*sums)
 
-    def read(self) -> DataFrame:
-        """One row per film."""
-        return self._counts.read()
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """One row per film, or per film of `ids`, that has been rated."""
+        return self._counts.read(ids)

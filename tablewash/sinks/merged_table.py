@@ -61,9 +61,12 @@ class MergedTable:
         if len(segments) > 1:
             self.folder.replace(self.read(), segments[-1].label)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given `wanted`, just those with its non-null keys, from one scan."""
         segments = self.folder.segments()
+        if wanted is not None:
+            rows = self.folder.read_segments(segments).join(wanted, list(self._keys), "left_semi")
+            return rows if len(segments) == 1 else self._combine(rows)
         base = self.folder.read_segments(segments[:1])
         if len(segments) == 1:
             return base

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from datetime import datetime
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,6 +18,7 @@ from tablewash.models.biases import adjusted_film_ratings
 from tablewash.operators.changes import row_differences
 from tablewash.operators.overlap import nearest_by_overlap
 from tablewash.plans import load, metadata, wiki
+from tablewash.plans.refresh import PublishedFilms
 from tablewash.sinks.folder_table import FolderTable
 from tablewash.sources.dataset import METADATA_COLUMNS
 from tablewash.storage import Folder, materialize
@@ -63,6 +65,7 @@ def footprint(spark, tmp_path_factory, monkeypatch):
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
         return SimpleNamespace(
             rows=rows,
+            rows_read=sum(t["Input Metrics"]["Records Read"] for t in tasks),
             shuffled_bytes=sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks),
             task_rows=max(t["Shuffle Read Metrics"]["Total Records Read"] for t in tasks),
             task_bytes=max(t["Peak Execution Memory"] for t in tasks),
@@ -236,3 +239,34 @@ def test_tables_are_stored_compactly_unless_the_session_names_a_codec(spark, tmp
         chosen.replace(log)
     assert rows_of(compact.read()) == rows_of(log)
     assert Folder(spark, compact.name).size() < 0.8 * Folder(spark, chosen.name).size()
+
+
+@pytest.fixture
+def published(spark, tmp_path, monkeypatch):
+    """2,000 films without ratings, in tables that keep their changes beside them."""
+    monkeypatch.setattr("tablewash.sinks.merged_table.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("tablewash.sinks.merged_table.MAX_CHANGED_SHARE", 1000)
+    table, numbers = PublishedFilms(spark, str(tmp_path)), range(2000)
+    export = frame(map(film, numbers), "film_metadata")
+    table.start(records(*map(page, numbers)), export, frame([], "ratings"))
+    return table
+
+
+def test_new_ratings_take_two_scans_of_the_feed_and_none_of_the_films(spark, footprint, published):
+    log = rating_log(5000, 100, 20)
+    feed = log.selectExpr("*", "make_timestamp_ntz(2024, 1, 1, user_id % 9, 0, 0) AS received_at")
+    cost = footprint(lambda: published.merge_ratings(feed) or spark.range(0))
+    assert cost.rows_read < 2 * 5000 + 2000
+    rated = rows_of(published.read().where("rating_4_0 > 0"), "kaggle_id", "rating_4_0")
+    assert rated == rows_of(log.where("rating = 4").groupBy("movie_id").count())
+
+
+def test_new_pages_and_exports_take_one_scan_of_the_catalogue(spark, footprint, published):
+    files = frame([("a", json.dumps([page(5000)]))], "file string, text string")
+    update = {**film(5000), "update_no": 1, "exported_at": datetime(2024, 1, 1)}
+    updates = frame([update], "metadata_updates")
+    scraped = footprint(lambda: published.merge_scrape(files) or spark.range(0))
+    exported = footprint(lambda: published.merge_metadata(updates) or spark.range(0))
+    # Each also reads the 2,000 pages once.
+    assert max(scraped.rows_read, exported.rows_read) < 3 * 2000
+    assert published.read().count() == 2001

@@ -109,3 +109,39 @@ def test_the_film_table_follows_its_three_sources(spark, tmp_path, monkeypatch):
     table.merge_scrape(frame([("a", json.dumps([page(3)]))], "file string, text string"))
     table.merge_ratings(feed)
     assert shown() == [(1, "tt0000004", None, 0), (3, "tt0000003", None, 2)]
+
+
+@pytest.mark.parametrize("changed_share", [0, 1000], ids=["folded in", "kept beside"])
+def test_odd_ratings_neither_hide_nor_revive_a_film(spark, tmp_path, monkeypatch, changed_share):
+    def shown() -> list[tuple]:
+        return rows_of(table.read(), "kaggle_id", "title", "rating_4_0", "rating_1_0")
+
+    def export(hour: int, row: dict) -> None:
+        update = {**row, "update_no": hour, "exported_at": at(hour)}
+        table.merge_metadata(frame([update, update, {**update, "id": None}], "metadata_updates"))
+
+    def rate(hour: int, *rows: tuple) -> None:
+        table.merge_ratings(frame([(*row, 0, at(hour)) for row in rows], "rating_feed"))
+
+    monkeypatch.setattr("tablewash.sinks.merged_table.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("tablewash.sinks.merged_table.MAX_CHANGED_SHARE", changed_share)
+    table = PublishedFilms(spark, str(tmp_path))
+    table.start(
+        records(page(1), page(2)),
+        frame([film(no, title="Old") for no in (1, 2, 3)], "film_metadata"),
+        frame([(1, 1, 1.0, 0)], "ratings"),
+    )
+    export(1, film(2, adult="True"))
+    unusable = [(None, 1, 4.0), (1, None, 4.0), (1, 1, None), (1, 1, 7.0)]
+    rate(1, (1, 1, 4.0), (1, 1, 4.0), (1, 2, 4.0), (1, 3, 4.0), (1, 9, 4.0), *unusable)
+    rate(2, (1, None, 4.0))
+    rate(3)
+    assert shown() == [(1, "Old", 2, 1)]
+    assert rows_of(table.counts.applied_deliveries()) == [(at(1),), (at(2),)]
+
+    export(2, film(2))
+    texts = [("a", json.dumps([page(3), page(3)])), ("b", None)]
+    table.merge_scrape(frame(texts, "file string, text string"))
+    rate(4, (2, 2, 1.0))
+    rate(4, (2, 2, 1.0))
+    assert shown() == [(1, "Old", 2, 1), (2, None, 1, 1), (3, "Old", 1, 0)]
