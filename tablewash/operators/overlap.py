film_similarity: stop shuffling rows that cannot change a top ten

Symptom: The query shuffled eight times the size of its input.
Evidence: With 9 million ratings on three executors, 518 MB were written and read. Ranking 6.7 million film pairs took 172 MB, two joins of the fans to lookup tables 82 MB, and the fans' film lists 146 MB.
Fix: The counting tasks take films in order of size and drop a pair once both its films have ten better ones. The largest films and keenest fans, never more than 100,000 of each, are broadcast; other films still go through a join. Lists use 32-bit ids where those fit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3184 -> 2207 s, shuffle 5.50 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.89 GB, longest task 49 -> 22 s, peak JVM execution memory of a task 1901 -> 1029 MB; at 6 GB of input CPU 12139 -> 7981 s, shuffle 56.08 -> 49.15 GB, spill 1.78 -> 1.47 GB, read 9.72 -> 11.93 GB, longest task 62 -> 21 s, peak JVM execution memory of a task 2148 -> 1747 MB; with hot keys, at 1 GB of input CPU 2422 -> 1541 s, shuffle 3.43 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.53 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 1497 -> 826 MB.

@@ -5,6 +5,10 @@ items are dealt to cells of similar work. Each cell receives the item lists of i
 as arrays and counts overlaps in NumPy, so only pairs that can qualify become rows. All lists are in
 one order and a pair is counted at its earlier item, so a cell needs only a list's end.
 
+Most links and pairs belong to the largest items, a fixed number of which is sent to every task.
+Their links are not shuffled by item, and a cell drops the pairs among them that are outdone at both
+ends. Small items come first, so a cell has many pairs of each later item to choose from.
+
 Hot keys are handled exactly:
 
 - An item with too much work for a cell is cut into shards by member; their counts are added up.
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.dedup import top_per_group
 from tablewash.operators.joins import join_balanced
+from tablewash.operators.ordering import with_position
 from tablewash.storage import materialize
 
 # The most list entries that one shard of an item expands, and how many such shards fill a cell.
@@ -36,6 +41,8 @@ MAX_TASKS = 50_000
 # A member is a giant if it alone would make this many pairs for every link of the input.
 GIANT_PAIRS_PER_LINK = 20
 MAX_GIANTS = 10
+# At most this many items, and as many members, are sent to every task: a few megabytes.
+MAX_BROADCAST_ROWS = 100_000
 
 
 def _overlap_counter(batch_work: int) -> Callable[[pa.Table], pa.Table]:
@@ -44,7 +51,7 @@ def _overlap_counter(batch_work: int) -> Callable[[pa.Table], pa.Table]:
     def count_overlaps(cell: pa.Table) -> pa.Table:
         needs, lists = cell["needs"].combine_chunks(), cell["items"]
         coded = pc.list_flatten(lists).dictionary_encode().combine_chunks()
-        items, item_nos = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        items, item_nos = coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy()
 
         # A list begins with its anchors, one for each need. Each meets all the items after it.
         rows = needs.value_parent_indices().to_numpy()
@@ -72,22 +79,109 @@ def _overlap_counter(batch_work: int) -> Callable[[pa.Table], pa.Table]:
     return count_overlaps
 
 
-def _spread(parts: Column, *values: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*values), parts)
+def _pair_pruner(
+    largest: pa.Table, count: int, min_shared: int, batch_size: int
+) -> Callable[[pa.Table], pa.Table]:
+    """Drops each pair of the `largest` items for which both ends have `count` better ones at hand.
 
+    A pair with another item, or one that is counted in parts, has no similarity yet and stays.
+    """
+    largest = largest.sort_by("item").select(["item", "size", "mask", "shards"])
+    items, sizes, masks, shards = (values.to_numpy() for values in largest.columns)
+    bit_counts = np.array([mask.bit_count() for mask in range(2**MAX_GIANTS)])
 
-def _shared_counts(
-    links: DataFrame, cell_count: int, min_shared: int, shard_work: int
-) -> DataFrame:
-    """Parts of (first, second, shared) over the expanded members, for pairs that could qualify."""
+    def prune_batch(pairs: pa.RecordBatch) -> pa.RecordBatch:
+        # Places in `items` sort like the items themselves, and so break ties the same way.
+        first, second = (
+            pc.index_in(pairs[end], pa.array(items)).fill_null(-1).to_numpy()
+            for end in ("first", "second")
+        )
+        rows = np.flatnonzero((first >= 0) & (second >= 0))
+        rows = rows[(shards[first[rows]] == 1) | (shards[second[rows]] == 1)]
+        first, second = first[rows], second[rows]
+        shared = pairs["shared"].to_numpy()[rows] + bit_counts[masks[first] & masks[second]]
+        similarity = (shared >= min_shared) * shared / (sizes[first] + sizes[second] - shared)
+
+        ends, others = np.concatenate([first, second]), np.concatenate([second, first])
+        order = np.lexsort([others, -np.tile(similarity, 2), ends])
+        places = np.arange(len(ends)) - np.searchsorted(ends[order], ends[order])
+        keep = np.ones(len(pairs), bool)
+        keep[rows] = False
+        keep[np.tile(rows, 2)[order[places < count]]] = True
+        return pairs.filter(keep)
+
+    def prune(pairs: pa.Table) -> pa.Table:
+        batches = pairs.combine_chunks().to_batches(batch_size)
+        return pa.Table.from_batches(map(prune_batch, batches), pairs.schema)
+
+    return prune
+
+
+def _largest(rows: DataFrame, measure: str, key: str) -> DataFrame:
+    """The rows with the highest `measure`, few enough to broadcast however large the input is."""
+    return materialize(rows.orderBy(F.desc(measure), key).limit(MAX_BROADCAST_ROWS))
+
+
+def _deal_to_cells(items: DataFrame, min_shared: int, shard_work: int) -> tuple[DataFrame, int]:
+    """The items that have work, with their `shards`, `spare` and `turn`, and the number of cells.
+
+    The turn of an item in one shard is its cell. The others come after the last cell.
+    """
     shards = F.ceil(F.col("work") / shard_work)
-    cell = _spread(F.lit(cell_count), "item", _spread(shards, "member")).cast("int")
-    turn = F.when(shards > 1, cell_count).otherwise(cell)
+    work, uncut_work = items.agg(F.sum("work"), F.sum(F.when(shards == 1, F.col("work")))).first()
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    cell_count = max((work or 0) // (shard_work * SHARDS_PER_CELL), cores)
     # Giants may add `spare` members to a pair. Items with the fewest come first, so a pair is
     # judged by the stricter of its two items. A shard cannot judge, and reports every pair.
     most = F.lit(min_shared - 1)
     spare = F.when(shards > 1, most).otherwise(F.least(F.bit_count("mask"), most))
-    entry = F.struct(spare.alias("spare"), turn.alias("turn"), "item", cell.alias("cell"))
+    items = items.dropna(subset=["work"]).withColumns({"shards": shards, "spare": spare})
+    ordered = with_position(items, ["shards", "spare", "size", "item"], "work")
+    share_before = F.col("position") / (uncut_work or 1)
+    turn = F.when(shards > 1, cell_count).otherwise(share_before * cell_count).cast("int")
+    return materialize(ordered.withColumn("turn", turn).drop("position", "work")), cell_count
+
+
+def _spread(parts: Column, *values: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*values), parts)
+
+
+def _links_by_member(
+    links: DataFrame, items: DataFrame, largest: DataFrame, tasks: int
+) -> DataFrame:
+    """The links of the `items`, dealt out by member, with their `shards`, `spare` and `turn`.
+
+    The `largest` items join after that shuffle, so their links travel only once and stay narrow.
+    """
+    route = F.struct("shards", "spare", "turn")
+    sent = F.broadcast(largest.select("item", route.alias("sent")))
+    joined = items.select("item", route.alias("joined"))
+    rest = join_balanced(links.join(sent, "item", "left_anti"), joined, ["item"])
+    return (
+        links.join(sent, "item", "left_semi")
+        .unionByName(rest, allowMissingColumns=True)
+        .repartition(tasks, "member")
+        .join(sent, "item", "left")
+        .withColumn("route", F.coalesce("sent", "joined"))
+        .select("member", "item", "route.*")
+    )
+
+
+def _shared_counts(
+    links: DataFrame, items: DataFrame, count: int, min_shared: int, shard_work: int
+) -> DataFrame:
+    """Parts of (first, second, shared) over the expanded members, for pairs that could qualify."""
+    items, cell_count = _deal_to_cells(items, min_shared, shard_work)
+    largest, tasks = _largest(items, "size", "item"), min(cell_count, MAX_TASKS)
+    count_overlaps = _overlap_counter(shard_work)
+    prune = _pair_pruner(largest.toArrow(), count, min_shared, shard_work)
+
+    # A list is copied to many cells, so its ids are no wider than they need to be.
+    short_id, shards = F.col("item").try_cast("int"), F.col("shards")
+    item = short_id if items.agg(F.bool_and(short_id.isNotNull())).first()[0] else F.col("item")
+    of_shard = _spread(F.lit(cell_count), "item", _spread(shards, "member")).cast("int")
+    cell = F.when(shards > 1, of_shard).otherwise(F.col("turn"))
+    entry = F.struct("spare", "turn", item.alias("item"), cell.alias("cell"))
     needs = F.transform("entries.spare", lambda each: min_shared - each).alias("needs")
     # A list is sent once for each run of its items that lie in one cell, from that run on.
     cells, start, length = F.col("cells"), F.col("start"), F.size("items")
@@ -97,10 +191,9 @@ def _shared_counts(
     )
     stop = F.coalesce(F.get("starts", F.col("run_no") + 1), length)
     return (
-        links.select("member", entry.alias("entry"))
-        .repartition(min(cell_count, MAX_TASKS), "member")
+        _links_by_member(links, items, largest, tasks)
         .groupBy("member")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .where(F.size("entries") > 1)
         .select(F.col("entries.cell").alias("cells"), needs, F.col("entries.item").alias("items"))
         .withColumn("starts", starts)
@@ -110,9 +203,11 @@ def _shared_counts(
             F.slice("needs", start, stop - start).alias("needs"),
             F.slice("items", start, length).alias("items"),
         )
-        .repartitionById(min(cell_count, MAX_TASKS), "cell")
+        .repartitionById(tasks, "cell")
         .groupBy("cell")
-        .applyInArrow(_overlap_counter(shard_work), "first bigint, second bigint, shared bigint")
+        .applyInArrow(
+            lambda lists: prune(count_overlaps(lists)), "first bigint, second bigint, shared bigint"
+        )
     )
 
 
@@ -157,24 +252,24 @@ def _scored_pairs(links: DataFrame, count: int, min_shared: int, shard_work: int
     degrees = links.groupBy("member").agg(F.count("*").alias("degree"))
     degrees = materialize(degrees.where(F.col("degree") > 1))
     affordable = GIANT_PAIRS_PER_LINK * (degrees.agg(F.sum("degree")).first()[0] or 0)
-    largest = enumerate(degrees.orderBy(F.desc("degree"), "member").take(MAX_GIANTS), 1)
+    keen = _largest(degrees, "degree", "member")
+    keenest = enumerate(keen.orderBy(F.desc("degree"), "member").take(MAX_GIANTS), 1)
     # Fewer than `min_shared` giants cannot make a pair by themselves, so they cost nothing.
-    giants = [row.member for no, row in largest if no < min_shared or row.degree**2 > affordable]
+    giants = [row.member for no, row in keenest if no < min_shared or row.degree**2 > affordable]
     is_giant = [F.col("member") == giant for giant in giants]
     bit = sum((test.cast("int") * (1 << no) for no, test in enumerate(is_giant)), F.lit(0))
 
+    # Work only decides where an item is counted, so a mean degree serves for the other members.
+    others = degrees.join(F.broadcast(keen), "member", "left_anti")
+    usual = others.agg(F.ceil(F.sum(F.pow("degree", 2)) / F.sum("degree"))).first()[0]
+    work = F.sum(F.when(bit == 0, F.coalesce("degree", F.lit(usual))))
     items = materialize(
-        join_balanced(links, degrees.where(bit == 0), ["member"], "left")
+        links.join(F.broadcast(keen), "member", "left")
         .groupBy("item")
-        .agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"), F.sum("degree").alias("work"))
+        .agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"), work.alias("work"))
         .where(F.col("size") >= min_shared)
     )
-    work = items.agg(F.sum("work")).first()[0] or 0
-    cell_count = max(
-        work // (shard_work * SHARDS_PER_CELL), items.sparkSession.sparkContext.defaultParallelism
-    )
-    useful = join_balanced(links.where(bit == 0), items.dropna(subset=["work"]), ["item"])
-    counts = _shared_counts(useful, cell_count, min_shared, shard_work)
+    counts = _shared_counts(links.where(bit == 0), items, count, min_shared, shard_work)
     if len(giants) >= min_shared:
         counts = counts.union(_pairs_through_giants(items, len(giants), count, min_shared))
     firsts, seconds = (

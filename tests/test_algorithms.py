@@ -119,6 +119,21 @@ def test_overlap_neighbours_are_exact_with_hot_items_and_members(dice, min_share
     assert rows_of(nearest_by_overlap(table, "film", "fan", 4, min_shared, shard_work)) == expected
 
 
+@pytest.mark.parametrize(("broadcast_rows", "last_fans"), [(25, 2), (1000, 9)])
+def test_overlap_neighbours_are_exact_with_ties_and_odd_rows(
+    dice, monkeypatch, broadcast_rows, last_fans
+):
+    monkeypatch.setattr(overlap, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = [(item, fan) for item in range(-5, 55) for fan in dice.sample(range(14), 4 + item % 3)]
+    rows += [(item, giant) for giant in (-1, -2) for item in range(55) if dice.random() < 0.8]
+    rows += [(hot, fan) for hot in (70, 71, 72) for fan in range(hot - 58)]
+    # With too few fans to take part, this id does not keep the others from being narrowed.
+    rows += [(2**40, fan) for fan in range(last_fans)]
+    table = frame([*rows, *rows[::3], (None, 1), (1, None), (None, None)], "film long, fan long")
+    found = nearest_by_overlap(table, "film", "fan", 2, 3, 200)
+    assert rows_of(found) == plain_neighbours(rows, 2, 3)
+
+
 def test_clusters_follow_long_chains_and_large_groups(dice):
     chain = dice.sample(range(1000), 200)
     rows = [(node, f"link {no + step}") for no, node in enumerate(chain) for step in (0, 1)]

@@ -129,6 +129,20 @@ def test_the_lists_of_keen_members_are_not_copied_whole_to_every_cell(footprint)
     assert cost.shuffled_bytes < 200 * 30_000
 
 
+def test_pairs_that_neither_film_would_list_are_not_shuffled(footprint):
+    log = rating_log(40_000, 300, 1000)
+    cost = footprint(lambda: nearest_by_overlap(log, "movie_id", "user_id", 10, 3))
+    assert cost.rows.count() == 10 * 1000
+    assert cost.shuffled_bytes < 120 * 40_000
+
+
+def test_the_overlap_count_broadcasts_a_fixed_number_of_rows(footprint, monkeypatch):
+    monkeypatch.setattr("tablewash.operators.overlap.MAX_BROADCAST_ROWS", 50)
+    log = rating_log(10_000, 500, 500)
+    cost = footprint(lambda: nearest_by_overlap(log, "movie_id", "user_id", 10, 3))
+    assert cost.broadcast_rows == 50
+
+
 def test_holding_out_shuffles_the_ratings_once(footprint):
     log = rating_log(200_000, 2000, 5000)
     once = footprint(lambda: taste.latest_ratings(log)).shuffled_bytes
