@@ -12,7 +12,7 @@ Nothing is deleted; `obsolete_paths` lists what the owner's retention policy may
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +25,7 @@ from tablewash.operators.columns import select_columns
 from tablewash.operators.joins import join_balanced
 from tablewash.operators.screening import screen
 from tablewash.sinks.table import Mode, Staged, Table
-from tablewash.storage import Folder, compact_codec, materialize, scratch_folder
+from tablewash.storage import Folder, compact_codec, count_parquet_rows, materialize, scratch_folder
 
 # A smaller table is shuffled faster than it is screened for the keys of new rows.
 SCREEN_FROM_BYTES = 64 * 2**20
@@ -107,7 +107,16 @@ class FolderTable(Table):
 
     def count(self) -> int:
         """The number of stored rows; 0 if there is no table."""
-        return self.read().count() if self.exists() else 0
+        return self._count(self.segments())
+
+    def watch_growth(self) -> Callable[[], int]:
+        """Segments never change, so only those that appear after this call are counted."""
+        before = set(self.segments())
+        return lambda: self._count([each for each in self.segments() if each not in before])
+
+    def _count(self, segments: Sequence[Segment]) -> int:
+        folders = [f"{self.name}/{segment.name}" for segment in segments]
+        return count_parquet_rows(self.spark, *folders) if folders else 0
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], label: str = "", within: Column | None = None

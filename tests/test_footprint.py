@@ -20,6 +20,7 @@ from tablewash.operators.overlap import nearest_by_overlap
 from tablewash.plans import load, metadata, wiki
 from tablewash.plans.refresh import PublishedFilms
 from tablewash.sinks.folder_table import FolderTable
+from tablewash.sinks.target import append_rows, replace_rows
 from tablewash.sources.dataset import METADATA_COLUMNS
 from tablewash.storage import Folder, materialize
 from tests.support import film, frame, page, records, rows_of, settings, write_files
@@ -284,3 +285,11 @@ def test_new_pages_and_exports_take_one_scan_of_the_catalogue(spark, footprint,
     # Each also reads the 2,000 pages once.
     assert max(scraped.rows_read, exported.rows_read) < 3 * 2000
     assert published.read().count() == 2001
+
+
+@pytest.mark.parametrize(("write", "stored"), [(append_rows, 21_000), (replace_rows, 1000)])
+def test_checking_a_load_reads_no_stored_rows(spark, footprint, tmp_path, write, stored):
+    table, batch = FolderTable(spark, str(tmp_path)), rating_log(1000, 100, 20)
+    table.create(rating_log(20_000, 100, 20))
+    cost = footprint(lambda: write(table, batch) and spark.range(0))
+    assert table.read().count() == stored and cost.rows_read < 1000 + 10

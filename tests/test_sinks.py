@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.errors import LoadCheckError, SchemaMismatchError, TableExistsError
@@ -58,6 +59,33 @@ def test_a_write_that_loses_rows_is_noticed(table, monkeypatch):
         append_rows(table, frame([(1,), (None,)], "n bigint"))
 
 
+@pytest.mark.parametrize("partition_by", [[], ["n"]])
+def test_null_repeated_and_no_rows_are_counted_as_they_are_read(spark, tmp_path, partition_by):
+    table, before = FolderTable(spark, str(tmp_path), partition_by), spark.conf.getAll
+    odd, none = (frame(rows, "n int, text string") for rows in ([(1, ""), (None, None)] * 2, []))
+    assert table.count() == 0
+    for write, rows, stored in [
+        (append_rows, none, 0),
+        (append_rows, odd, 4),
+        (append_rows, odd, 8),
+        (replace_rows, odd, 4),
+        (replace_rows, none, 0),
+    ]:
+        assert write(table, rows).rows_loaded == rows.count()
+        assert table.count() == table.read().count() == stored
+    assert SparkSession.active() is spark and spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_a_file_that_is_lost_before_the_commit_is_noticed(spark, tmp_path, mode):
+    table = FolderTable(spark, str(tmp_path))
+    table.create(spark.range(5))
+    load = PendingLoad(table, spark.range(10, numPartitions=2), mode)
+    next(tmp_path.glob("_staged/*/*.parquet")).unlink()
+    with pytest.raises(LoadCheckError):
+        load.commit()
+
+
 def test_a_label_is_applied_once(table):
     for label in ("first", "second", "first"):
         table.append(numbers(1), label)
